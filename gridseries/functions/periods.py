@@ -4,6 +4,7 @@ A month is dated on its first day and a quarter on its last.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -104,6 +105,11 @@ def coerce_date(text: Column, day_first: bool = False) -> Column:
     return F.when(iso.rlike(_ISO_DATE), iso.substr(1, 10).try_cast("date"))
 
 
+def local_moment(moment: datetime) -> Column:
+    """A zoneless timestamp literal. A plain ``lit`` would be shifted by the machine's and the session's zones."""
+    return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+
+
 def timestamp_text(moment: Column, separator: str = " ") -> Column:
     """A date or zoneless timestamp written to the second, whatever the session's time zone."""
     return F.replace(moment.cast("timestamp_ntz").cast("string").substr(1, 19), F.lit(" "), F.lit(separator))

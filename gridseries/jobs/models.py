@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.periods import local_moment
 from gridseries.operators.series.clusters import annual_paths, cluster_paths
 from gridseries.operators.series.forecast import backtest, forecast_series
 from gridseries.operators.sheets.row_roles import evaluate_roles, predict_roles, row_features, train_role_model
@@ -35,7 +36,7 @@ def write_role_model(
 
     All other labels are ``held_out``. They reach only the ``evaluation``, which is written beside the ``model``.
     """
-    early = releases.where(F.col("published_at") < F.lit(train_before.isoformat()).cast("timestamp_ntz"))
+    early = releases.where(F.col("published_at") < local_moment(train_before))
     labels = row_roles.where("role IS NOT NULL")
     held_out = labels.join(early, "path", "left_anti")
     features = materialize(row_features(cells))

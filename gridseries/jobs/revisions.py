@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.operators.tidy import revisions
-from gridseries.operators.tidy.rows import with_year
-from gridseries.schemas import FIGURE_KEY, INPUT_TABLES, TIDY_COLUMNS
+from gridseries.operators.tidy.rows import first_figures, with_year
+from gridseries.schemas import FIGURE_KEY, INPUT_TABLES
 from gridseries.storage.store import Store, Table
 from gridseries.storage.workspace import materialize
 
@@ -39,7 +39,7 @@ class FigureStore(Store):
         if not self.has("start"):
             rows = {"figures": revisions.unrevised_figures(tidy)}
             if self._with_annual_means:
-                rows["annual_means"] = _annual_means(rows["figures"])
+                rows["annual_means"] = _annual_means(first_figures(tidy).withColumn("withdrawn", F.lit(False)))
             self.commit("start", **rows)
 
     def merge(self, feed: DataFrame) -> None:
@@ -58,8 +58,8 @@ class FigureStore(Store):
         return rows
 
     def current_figures(self) -> DataFrame:
-        """The tidy columns of the figures in force, and the ``revision_id`` that set each, if any did."""
-        return self.read("figures").where("NOT withdrawn").select(*TIDY_COLUMNS, "revision_id")
+        """The figures in force, one per date and indicator."""
+        return revisions.in_force(self.read("figures"))
 
     def annual_means(self) -> DataFrame:
         """The mean and number of the figures in force, per year and indicator."""

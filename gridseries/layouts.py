@@ -1,7 +1,9 @@
 """Layouts say where a series lies in a sheet. Adding a series means adding a layout, not code."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,9 @@ MONTHLY_CROSSTAB = "monthly_crosstab"
 LABELLED_QUARTERLY_CROSSTAB = "labelled_quarterly_crosstab"
 QUARTERLY_PANEL = "quarterly_panel"
 
+PANEL_YEAR_COL = 1
+PANEL_QUARTER_COL = 2
+
 
 @dataclass(frozen=True, kw_only=True)
 class Layout:
@@ -103,6 +108,12 @@ PRESETS = (INVESTMENT, EMPLOYMENT, *CIVIL_WORKS)
 REQUIRED_SHEETS = {"cuentas": INVESTMENT.sheet, "empleo": EMPLOYMENT.sheet, "obras": CIVIL_WORKS[0].sheet}
 
 
+def load_layouts(path: str) -> list[Layout]:
+    """Read layouts from a JSON file that holds a list of objects with the fields of ``Layout``."""
+    entries = json.loads(Path(path).read_text(encoding="utf-8"))
+    return [Layout(**{**entry, "header_labels": tuple(entry["header_labels"])}) for entry in entries]
+
+
 def sheet_names(layouts: Sequence[Layout]) -> list[str]:
     """The distinct sheets that the layouts read."""
     return sorted({layout.sheet for layout in layouts})

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.functions.periods import local_moment
 from gridseries.functions.text import content_hash
 from gridseries.operators.ordered import keep_first
 from gridseries.storage.workspace import materialize
@@ -19,8 +20,7 @@ def fingerprint(files: DataFrame) -> DataFrame:
 
 def file_manifest(files: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
     """One audit row per file. All rows carry the same local time, to the second; by default the present one."""
-    moment = (ingested_at or datetime.now()).strftime("%Y-%m-%d %H:%M:%S")
-    stamped = files.withColumn("ingested_at", F.lit(moment).cast("timestamp_ntz"))
+    stamped = files.withColumn("ingested_at", local_moment((ingested_at or datetime.now()).replace(microsecond=0)))
     return fingerprint(stamped).select("file", "path", "sha256", "size_bytes", "ingested_at")
 
 

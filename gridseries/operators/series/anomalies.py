@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from gridseries.operators.series.points import (
     SERIES_KEY,
+    follows_directly,
     in_time_order,
     median_of_three,
     months_around,
+    same_season,
     series_points,
     whole_series,
     year_earlier,
@@ -35,26 +37,23 @@ def anomaly_report(tidy: DataFrame, min_score: float = 3.5, min_changes: int = 8
 
 
 def _underlying_levels(tidy: DataFrame) -> DataFrame:
-    """Add ``surprise``, each point's log step beyond the usual step of its season, and ``level``, their running sum."""
-    before = in_time_order()
-    steps = (
-        series_points(tidy, ["value", "unit"])
-        .where("value > 0")
-        .withColumns(
-            {
-                "change": F.log("value") - F.log(F.lag("value").over(before)),
-                "elapsed": F.col("month") - F.lag("month").over(before),
-                "growth": F.log("value") - F.log(year_earlier("value")),
-            }
-        )
+    """Add ``level``, the log value less the usual steps of all periods so far, and ``surprise``, its last step."""
+    ordered, series, season = in_time_order(), whole_series(), same_season()
+    single_step = F.when(follows_directly(), F.log("value") - F.log(F.lag("value").over(ordered)))
+    steps = series_points(tidy, ["value", "unit"]).where("value > 0").withColumn("change", single_step)
+    # Each season's usual step stands on one of its points, so that a sum over the series counts it once.
+    seasons = steps.withColumns(
+        {
+            "usual": F.when(F.col("month") == F.min("month").over(season), F.median("change").over(season)),
+            "n_changes": F.count("change").over(season),
+        }
     )
-    season = Window.partitionBy(*SERIES_KEY, F.month("date"))
-    single_step = F.expr("if(elapsed = step, change, NULL)")
-    knows_season = single_step.isNotNull() & (F.count(single_step).over(season) >= 3)
-    drift = F.when(F.count("growth").over(whole_series()) * F.col("step") > 24, F.median("growth").over(whole_series()))
-    usual = F.when(knows_season, F.median(single_step).over(season)).otherwise(drift * F.col("elapsed") / 12)
-    surprises = steps.withColumn("surprise", F.coalesce(F.col("change") - usual, "change", F.lit(0.0)))
-    return surprises.withColumn("level", F.sum("surprise").over(in_time_order()))
+    in_earlier_years = (F.year("date") - 2000) * F.sum("usual").over(series)
+    in_this_year = F.sum("usual").over(series.orderBy(F.month("date")))
+    # A median of fewer than three steps could be the very shift that is sought.
+    expected = F.when(F.min("n_changes").over(series) >= 3, in_earlier_years + in_this_year).otherwise(0)
+    levels = seasons.withColumn("level", F.log("value") - expected)
+    return levels.withColumn("surprise", F.col("level") - F.lag("level").over(ordered))
 
 
 def _level_at(*offsets: int) -> Column:
@@ -98,7 +97,7 @@ def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: floa
             AND try_divide(year_after - before, shift) >= {_LASTING_SHARE}
             AND try_divide(after - year_before, shift) >= {_LASTING_SHARE}"""
     ).withColumn("decades", F.expr("round(shift / ln(10))"))
-    is_power_of_ten = "decades != 0 AND abs(shift - decades * ln(10)) < greatest(0.2, 3 * noise)"
+    is_power_of_ten = "decades != 0 AND abs(shift - decades * ln(10)) < greatest(0.3, 3 * noise)"
     linked = breaks.withColumn("link_factor", F.expr(f"if({is_power_of_ten}, pow(10, decades), exp(shift))"))
     return linked.select(
         *SERIES_KEY,

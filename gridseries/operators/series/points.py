@@ -33,11 +33,21 @@ def in_time_order() -> WindowSpec:
     return whole_series().orderBy("month")
 
 
+def same_season() -> WindowSpec:
+    """The points of a row's series in the same month or quarter of any year."""
+    return Window.partitionBy(*SERIES_KEY, F.month("date"))
+
+
 def months_around(first: int, last: int) -> WindowSpec:
     """The points from ``first`` to ``last`` months after a row: by the calendar, so a gap is never bridged."""
     return in_time_order().rangeBetween(first, last)
 
 
+def follows_directly() -> Column:
+    """Whether the series has a point in the period just before."""
+    return F.lag("month").over(in_time_order()) == F.expr("month - step")
+
+
 def year_earlier(column: str) -> Column:
     """The column's value in the same period one year before, or null."""
     return F.first(column).over(months_around(-12, -12))

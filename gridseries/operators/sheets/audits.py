@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gridseries.functions.numbers import coerce_number, departs_from, is_finite, is_number
 from gridseries.functions.periods import QUARTER_LABELS, stated_year, valid_year
 from gridseries.functions.text import digit_shape, fold_label, matches_ignore_case, strip_text
-from gridseries.layouts import PRESETS, REQUIRED_SHEETS, Layout
+from gridseries.layouts import PANEL_YEAR_COL, PRESETS, REQUIRED_SHEETS, Layout
 from gridseries.operators.ordered import accumulate, slice_by_range
 from gridseries.operators.sheets.blocks import BLOCK_KEY, Blocks, align_columns, dated_cells, locate_headers
 from gridseries.operators.sheets.cells import fill_down, fill_right
-from gridseries.operators.sheets.extract import PANEL_YEAR_COL, extract
+from gridseries.operators.sheets.extract import extract
 from gridseries.schemas import CELL_KEY, ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import materialize
 

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from gridseries.functions import periods
 from gridseries.functions.numbers import coerce_number, is_number
 from gridseries.functions.text import strip_text
-from gridseries.layouts import CODED_HEADER, LABELLED_HEADER, PANEL_HEADER, PANEL_MEASURES
+from gridseries.layouts import CODED_HEADER, LABELLED_HEADER, PANEL_HEADER, PANEL_QUARTER_COL, PANEL_YEAR_COL
 from gridseries.operators.sheets.cells import extent, fill_down, fill_right, name_columns
-from gridseries.operators.sheets.extract import PANEL_QUARTER_COL, PANEL_YEAR_COL, with_panel_periods
 from gridseries.schemas import ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
 
@@ -177,24 +176,3 @@ def melt_crosstabs(blocks: Blocks) -> DataFrame:
             text.try_cast("double").alias("value"),
         )
     )
-
-
-def panel_wide_table(cells: DataFrame) -> DataFrame:
-    """Every sheet with a panel header as a wide table: ``year``, ``quarter`` and the six named measures."""
-    text = F.col("text")
-    label, number = strip_text(text), coerce_number(text)
-    marks = {
-        "names_year": (PANEL_YEAR_COL, label == PANEL_HEADER[0]),
-        "names_quarter": (PANEL_QUARTER_COL, label == PANEL_HEADER[1]),
-    }
-    header_rows = name_columns(cells.where(F.col("col_idx") <= 2).where(label.isin(*PANEL_HEADER)), marks)
-    headers = header_rows.where("names_year AND names_quarter").groupBy(*SHEET_KEY).agg(F.min("row_idx").alias("header_row"))
-    headers, measures = materialize_measured(headers, size=size_in_memory(headers))
-    headers = headers.hint(join_hint(cells.sparkSession, measures["size"]))
-
-    readings = {
-        "year": (PANEL_YEAR_COL, number),
-        "quarter": (PANEL_QUARTER_COL, periods.quarter_number(label)),
-        **{name: (position, number) for position, name, _ in PANEL_MEASURES},
-    }
-    return with_panel_periods(name_columns(cells, readings), headers, SHEET_KEY).select(*ROW_KEY, *readings)

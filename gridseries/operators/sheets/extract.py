@@ -1,8 +1,7 @@
-"""Extract series from any number of workbooks, driven by a table of layouts.
+"""Extract series from any number of workbooks, driven by layouts.
 
-Extraction has two steps. *Placing* reads only the three leftmost columns to find, for each layout and sheet, the
-header row and the series row, or the reason why there is none. *Reading* then fetches just those rows. Both steps
-shuffle by sheet row or by band of rows, so a sheet with a million rows is spread like any other data.
+The layouts are first placed in the sheets; then just the rows that they point at are read. All work is keyed by
+sheet row or by band of rows, so a sheet with a million rows is spread like any other data.
 """
 
 from collections.abc import Sequence
@@ -11,47 +10,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.functions.numbers import coerce_number, is_number
+from gridseries.functions.numbers import coerce_number
 from gridseries.functions.periods import month_number, month_start, quarter_end, quarter_number, valid_year, year_number
 from gridseries.functions.text import strip_text
-from gridseries.layouts import (
-    LABELLED_QUARTERLY_CROSSTAB,
-    MONTHLY_CROSSTAB,
-    QUARTERLY_CROSSTAB,
-    QUARTERLY_PANEL,
-    Layout,
-    layout_table,
-    sheet_names,
-)
-from gridseries.operators.ordered import keep_first
-from gridseries.operators.sheets.cells import extent, fill_down, fill_right, name_columns
+from gridseries.layouts import MONTHLY_CROSSTAB, QUARTERLY_CROSSTAB, QUARTERLY_PANEL, Layout, layout_table, sheet_names
+from gridseries.operators.sheets.cells import fill_right
+from gridseries.operators.sheets.panels import read_panels
+from gridseries.operators.sheets.placement import place_layouts
 from gridseries.operators.tidy.rows import tidy_projection, union_series
-from gridseries.schemas import SHEET_KEY
 from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
 
-# The header of a quarterly crosstab must lie among this many first rows.
-HEADER_SEARCH_ROWS = 80
-
-PANEL_YEAR_COL = 1
-PANEL_QUARTER_COL = 2
-
-_IS_COMPLETE = f"""coalesce(first_label IS NOT NULL AND CASE kind
-    WHEN '{QUARTERLY_CROSSTAB}' THEN second_label IS NOT NULL AND row_label IS NOT NULL
-    WHEN '{MONTHLY_CROSSTAB}' THEN row_label IS NOT NULL
-    WHEN '{LABELLED_QUARTERLY_CROSSTAB}' THEN row_label IS NOT NULL
-    WHEN '{QUARTERLY_PANEL}' THEN second_label IS NOT NULL AND value_col IS NOT NULL END, false)"""
-
-_IS_HEADER = f"""CASE kind
-    WHEN '{QUARTERLY_CROSSTAB}'
-        THEN label0 = first_label AND label1 = second_label AND numeric2 AND row_idx < {HEADER_SEARCH_ROWS}
-    WHEN '{QUARTERLY_PANEL}' THEN label1 = first_label AND label2 = second_label
-    ELSE label0 = first_label AND numeric1 END"""
-
-_REJECT_REASON = f"""CASE
-    WHEN NOT {_IS_COMPLETE} THEN 'incomplete_layout'
-    WHEN header_row IS NULL THEN 'no_header'
-    WHEN kind != '{QUARTERLY_PANEL}' AND series_row IS NULL THEN 'no_row'
-    WHEN width < min_width THEN 'too_narrow' END"""
+_IS_PANEL = f"kind = '{QUARTERLY_PANEL}'"
 
 
 class RejectedInputError(ValueError):
@@ -98,160 +67,90 @@ def extract(
     too, with a null value where the cell is no number. ``strict`` fails at once if any sheet is rejected.
     """
     if isinstance(layouts, DataFrame):
-        cells = cells.join(layouts, "sheet", "left_semi")
+        named_cells = cells.join(layouts, "sheet", "left_semi")
     else:
-        cells = cells.where(F.col("sheet").isin(sheet_names(layouts)))
+        named_cells = _in_sheets(cells, sheet_names(layouts))
         layouts = layout_table(cells.sparkSession, layouts)
 
     sheet_key = [*keys, "sheet"]
-    placements = place_layouts(cells, layouts, sheet_key)
-    placements, measures = materialize_measured(
-        placements, size=size_in_memory(placements), kinds=F.expr("collect_set(if(reason IS NULL, kind, NULL))")
+    placements = place_layouts(named_cells, layouts, sheet_key)
+    # The sets have at most one entry per layout. As literal filters they reach the scans of the reading step.
+    placements, found = materialize_measured(
+        placements,
+        size=size_in_memory(placements),
+        crosstab_sheets=F.expr(f"collect_set(if(reason IS NULL AND NOT {_IS_PANEL}, sheet, NULL))"),
+        panel_sheets=F.expr(f"collect_set(if(reason IS NULL AND {_IS_PANEL}, sheet, NULL))"),
+        panel_columns=F.expr(f"collect_set(if(reason IS NULL AND {_IS_PANEL}, value_col, NULL))"),
     )
     rejects = placements.where("reason IS NOT NULL").select("layout_id", *sheet_key, "reason")
     if strict:
         fail_on_rejects(rejects)
 
-    placed = placements.where("reason IS NULL").hint(join_hint(cells.sparkSession, measures["size"]))
+    placed = placements.where("reason IS NULL").hint(join_hint(cells.sparkSession, found["size"]))
     parts = []
-    if QUARTERLY_PANEL in measures["kinds"]:
-        parts.append(_read_panels(cells, layouts, placed, sheet_key, provisional_years))
-    if measures["kinds"] != [QUARTERLY_PANEL]:
-        parts.append(_read_crosstabs(cells, placed, sheet_key, provisional_years))
+    if found["panel_sheets"]:
+        panel_cells = _in_sheets(cells, found["panel_sheets"])
+        parts.append(_panel_figures(panel_cells, placed, found["panel_columns"], sheet_key, provisional_years))
+    if found["crosstab_sheets"] or not parts:
+        crosstab_cells = _in_sheets(cells, found["crosstab_sheets"])
+        parts.append(_crosstab_figures(crosstab_cells, placed, sheet_key, provisional_years))
     names = layouts.select("layout_id", "indicator", "source", "unit", "frequency")
     figures = union_series(*parts).join(names, "layout_id")
     return Extraction(tidy_projection(figures, keep=["layout_id", *sheet_key, "row_idx", "col_idx"]), rejects)
 
 
-def _landmark_rows(cells: DataFrame, rules: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
-    """The few rows that matter to a layout: headers, ends of blocks and candidates for the series."""
-    text = F.col("text")
-    label, numeric = strip_text(text), is_number(text)
-    margins = name_columns(
-        cells,
-        {
-            "label0": (0, label),
-            "label1": (1, label),
-            "label2": (2, label),
-            "numeric1": (1, numeric),
-            "numeric2": (2, numeric),
-        },
-        [*sheet_key, "row_idx"],
-    )
-    flagged = margins.join(rules, "sheet").selectExpr(
-        *sheet_key,
-        "layout_id",
-        "row_idx",
-        f"{_IS_HEADER} AS is_header",
-        f"kind = '{QUARTERLY_CROSSTAB}' AND label0 = first_label AS ends_block",
-        "label0 = row_label AS is_series",
-        f"kind = '{QUARTERLY_CROSSTAB}' AND contains(lower(label1), lower(description)) AS is_preferred",
-    )
-    return flagged.where("is_header OR ends_block OR is_series")
+def _in_sheets(cells: DataFrame, sheets: Sequence[str]) -> DataFrame:
+    return cells.where(F.col("sheet").isin(sorted(sheets)))
 
 
-def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str] = SHEET_KEY) -> DataFrame:
-    """One row per layout and sheet of its name: ``header_row``, ``series_row`` and the ``reason`` for a reject."""
-    rules = layouts.selectExpr(
-        "layout_id",
-        "kind",
-        "sheet",
-        "get(header_labels, 0) AS first_label",
-        "get(header_labels, 1) AS second_label",
-        "row_label",
-        "description",
-        "value_col",
-        "min_width" if "min_width" in layouts.columns else "0 AS min_width",
-    )
-    pair_key = [*sheet_key, "layout_id"]
-    landmarks = _landmark_rows(cells, rules, sheet_key)
-    headers = landmarks.where("is_header").groupBy(*pair_key).agg(F.min("row_idx").alias("header_row"))
-    widths = cells.groupBy(*sheet_key).agg(extent("col_idx").alias("width"))
-    every_pair = widths.join(rules.select("sheet", "layout_id"), "sheet")
-
-    evidence = landmarks.join(headers, pair_key).unionByName(every_pair, allowMissingColumns=True)
-    found = evidence.groupBy(*pair_key).agg(
-        F.max("width").alias("width"),
-        F.min("header_row").alias("header_row"),
-        F.expr("min(row_idx) FILTER (WHERE ends_block AND row_idx - header_row > 2) AS block_end"),
-        F.expr("min(row_idx) FILTER (WHERE is_series AND row_idx - header_row >= 2) AS first_row"),
-        F.expr("min(row_idx) FILTER (WHERE is_series AND is_preferred AND row_idx - header_row >= 2) AS best_row"),
-    )
-    series_row = "coalesce(if(best_row >= block_end, NULL, best_row), if(first_row >= block_end, NULL, first_row))"
-    return (
-        found.withColumn("series_row", F.expr(series_row))
-        .join(rules, ["sheet", "layout_id"])
-        .selectExpr(*pair_key, "kind", "header_row", "series_row", "value_col", f"{_REJECT_REASON} AS reason")
-    )
-
-
-def _read_crosstabs(cells: DataFrame, placed: DataFrame, sheet_key: Sequence[str], provisional: bool) -> DataFrame:
+def _crosstab_figures(cells: DataFrame, placed: DataFrame, sheet_key: Sequence[str], provisional: bool) -> DataFrame:
     """Pair each cell of a series row with the year and the month or quarter above it."""
-    wanted_rows = placed.where(f"kind != '{QUARTERLY_PANEL}'").selectExpr(
-        *sheet_key,
-        "layout_id",
+    pair_key = [*sheet_key, "layout_id"]
+    wanted_rows = placed.where(f"NOT {_IS_PANEL}").selectExpr(
+        *pair_key,
         f"kind = '{QUARTERLY_CROSSTAB}' AS coded",
         f"kind = '{MONTHLY_CROSSTAB}' AS monthly",
         "series_row",
-        "explode(map('year', header_row, 'period', header_row + 1, 'value', series_row)) AS (part, row_idx)",
+        "stack(3, 'year', header_row, 'period', header_row + 1, 'value', series_row) AS (part, row_idx)",
     )
-    pair_key = [*sheet_key, "layout_id"]
-    # Three rows per pair: one small shuffle serves the grouping and both windows below.
-    picked = cells.join(wanted_rows, [*sheet_key, "row_idx"]).where("col_idx >= if(coded, 2, 1)").repartition(*pair_key)
+    picked = cells.join(wanted_rows, [*sheet_key, "row_idx"]).where("col_idx >= if(coded, 2, 1)")
 
     text, part, monthly = F.col("text"), F.col("part"), F.col("monthly")
-    period = F.when(monthly, month_number(strip_text(text))).otherwise(quarter_number(strip_text(text)))
-    columns = picked.groupBy(*pair_key, "coded", "monthly", "series_row", "col_idx").agg(
-        F.max(F.when(part == "year", year_number(text, provisional))).alias("year"),
-        F.max(F.when(part == "period", period)).alias("period"),
-        F.max(F.when(part == "value", coerce_number(text))).alias("value"),
+    period_number = F.when(monthly, month_number(strip_text(text))).otherwise(quarter_number(strip_text(text)))
+    # A pair has three rows of cells, so one small shuffle serves both groupings and the window.
+    columns = (
+        picked.repartition(*pair_key)
+        .groupBy(*pair_key, "coded", "monthly", "series_row", "col_idx")
+        .agg(
+            F.max(F.when(part == "year", year_number(text, provisional))).alias("year"),
+            F.max(F.when(part == "period", period_number)).alias("period"),
+            F.max(F.when(part == "value", coerce_number(text))).alias("value"),
+        )
+        .withColumn("year", fill_right("year", pair_key))
     )
     year, period = valid_year(F.col("year")), F.col("period")
-    dated = (
-        columns.withColumn("year", fill_right("year", pair_key))
-        .withColumn("date", F.when(monthly, month_start(year, period)).otherwise(quarter_end(year, period)))
-        .where("NOT coded OR value IS NOT NULL")
-        .withColumn("occurrence", F.expr("if(coded, NULL, col_idx)"))
+    date = F.when(monthly, month_start(year, period)).otherwise(quarter_end(year, period))
+    # Only a coded crosstab merges the columns of a repeated period, into the leftmost one with a number.
+    return (
+        columns.where("NOT coded OR value IS NOT NULL")
+        .groupBy(*pair_key, F.expr("series_row AS row_idx"), date.alias("date"), F.expr("if(coded, -1, col_idx) AS at"))
+        .agg(F.min("col_idx").alias("col_idx"), F.min_by("value", "col_idx").alias("value"))
+        .drop("at")
     )
-    figures = keep_first(dated, [*pair_key, "date", "occurrence"], ["col_idx"])
-    return figures.selectExpr(*pair_key, "series_row AS row_idx", "col_idx", "date", "value")
 
 
-def with_panel_periods(rows: DataFrame, headers: DataFrame, sheet_key: Sequence[str]) -> DataFrame:
-    """Keep the data rows of panels that have a period, with ``year`` filled down and made valid.
-
-    ``rows`` has each row's own ``year`` number and ``quarter``; ``headers`` has the ``header_row`` of each sheet.
-    """
-    year = F.col("year")
-    filled = fill_down(rows, {"year": year, "year_row": F.when(year.isNotNull(), F.col("row_idx"))}, sheet_key)
-    # A year counts only if it was written in the data rows, which start two rows below the header.
-    data_rows = filled.join(headers, [*sheet_key]).where("year_row - header_row >= 2")
-    return data_rows.withColumn("year", valid_year(year)).where("year IS NOT NULL AND quarter IS NOT NULL")
-
-
-def _read_panels(
-    cells: DataFrame, layouts: DataFrame, placed: DataFrame, sheet_key: Sequence[str], provisional: bool
+def _panel_figures(
+    cells: DataFrame, placed: DataFrame, value_columns: Sequence[int], sheet_key: Sequence[str], provisional: bool
 ) -> DataFrame:
-    """Date each panel row once, then give every layout on that sheet its own column of the row."""
-    is_panel = f"kind = '{QUARTERLY_PANEL}'"
-    wanted_columns = layouts.where(is_panel).selectExpr(
-        "sheet", f"explode(array({PANEL_YEAR_COL}, {PANEL_QUARTER_COL}, value_col)) AS col_idx"
-    )
-    text, col_idx = F.col("text"), F.col("col_idx")
-    rows = (
-        cells.join(wanted_columns, ["sheet", "col_idx"], "left_semi")
-        .groupBy(*sheet_key, "row_idx")
-        .agg(
-            F.max(F.when(col_idx == PANEL_YEAR_COL, year_number(text, provisional))).alias("year"),
-            F.max(F.when(col_idx == PANEL_QUARTER_COL, quarter_number(strip_text(text)))).alias("quarter"),
-            F.map_from_entries(F.collect_list(F.struct(col_idx, coerce_number(text)))).alias("numbers"),
-        )
-    )
-    return with_panel_periods(rows, placed.where(is_panel), sheet_key).select(
+    """Read each panel once, then give every layout on that sheet its own column."""
+    measures = {f"measure{number}": position for number, position in enumerate(sorted(value_columns))}
+    rows = read_panels(cells, placed.where(_IS_PANEL), measures, sheet_key, provisional)
+    own_column = " ".join(f"WHEN {position} THEN {name}" for name, position in measures.items())
+    return rows.select(
         *sheet_key,
         "layout_id",
         "row_idx",
-        F.col("value_col").alias("col_idx"),
+        F.expr("value_col AS col_idx"),
         quarter_end(F.col("year"), F.col("quarter")).alias("date"),
-        F.try_element_at("numbers", "value_col").alias("value"),
+        F.expr(f"CASE value_col {own_column} END AS value"),
     )

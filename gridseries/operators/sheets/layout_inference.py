@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from gridseries.functions.numbers import coerce_number, is_number
 from gridseries.functions.periods import MONTH_LABELS, MONTHLY, QUARTER_LABELS, QUARTERLY, valid_year
 from gridseries.functions.text import strip_text
-from gridseries.layouts import LABELLED_QUARTERLY_CROSSTAB, MONTHLY_CROSSTAB, QUARTERLY_CROSSTAB, QUARTERLY_PANEL
+from gridseries.layouts import (
+    LABELLED_QUARTERLY_CROSSTAB,
+    MONTHLY_CROSSTAB,
+    PANEL_QUARTER_COL,
+    QUARTERLY_CROSSTAB,
+    QUARTERLY_PANEL,
+)
 from gridseries.operators.ordered import keep_first
-from gridseries.operators.sheets.extract import PANEL_QUARTER_COL, extract, place_layouts
+from gridseries.operators.sheets.extract import extract
+from gridseries.operators.sheets.placement import place_layouts
 from gridseries.schemas import ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import materialize
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.numbers import is_finite
+from gridseries.functions.periods import local_moment
 from gridseries.operators.ordered import accumulate, keep_first, slice_by_range
 from gridseries.operators.tidy.rows import dedup_keep_first
 from gridseries.schemas import FIGURE_KEY, TIDY_COLUMNS, TIDY_SCHEMA
@@ -37,14 +38,28 @@ def unrevised_figures(tidy: DataFrame) -> DataFrame:
     )
 
 
+def _newest_messages(feed: DataFrame) -> DataFrame:
+    usable = feed.where(_is_usable()).select(*_REVISED_COLUMNS)
+    return keep_first(usable, FIGURE_KEY, [F.desc("released_at"), F.desc("revision_id")])
+
+
 def effective_revisions(figures: DataFrame, feed: DataFrame) -> DataFrame:
     """The newest usable message of each figure, unless that or a newer one has decided the figure already."""
-    usable = feed.where(_is_usable()).select(*_REVISED_COLUMNS)
-    newest = keep_first(usable, FIGURE_KEY, [F.desc("released_at"), F.desc("revision_id")])
     applied = figures.where("revision_id IS NOT NULL")
     superseded = """new.date = old.date AND new.indicator = old.indicator
                     AND (new.released_at, new.revision_id) <= (old.released_at, old.revision_id)"""
-    return newest.alias("new").join(applied.alias("old"), F.expr(superseded), "left_anti")
+    return _newest_messages(feed).alias("new").join(applied.alias("old"), F.expr(superseded), "left_anti")
+
+
+def in_force(figures: DataFrame) -> DataFrame:
+    """The tidy columns of the figures that are not withdrawn, and the ``revision_id`` that set each, if any did."""
+    return figures.where("NOT withdrawn").select(*TIDY_COLUMNS, "revision_id")
+
+
+def figures_as_of(tidy: DataFrame, feed: DataFrame, moment: datetime) -> DataFrame:
+    """The figures in force once all messages released up to and including a moment are applied."""
+    newest = _newest_messages(feed.where(F.col("released_at") <= local_moment(moment)))
+    return in_force(unrevised_figures(tidy).join(newest, [*FIGURE_KEY], "left_anti").unionByName(newest))
 
 
 def revision_history(feed: DataFrame) -> DataFrame:
@@ -67,10 +82,3 @@ def revision_history(feed: DataFrame) -> DataFrame:
         *key, "started - if(value IS NULL, 0, 1) AS version", "released_at AS valid_to"
     )
     return opened.join(closed, [*key, "version"], "left").withColumn("version", F.col("version").cast("int"))
-
-
-def figures_as_of(history: DataFrame, moment: datetime) -> DataFrame:
-    """The value that each figure of a ``revision_history`` had at a past moment."""
-    then = F.lit(moment.isoformat()).cast("timestamp_ntz")
-    valid_to = F.col("valid_to")
-    return history.where((F.col("valid_from") <= then) & (valid_to.isNull() | (valid_to > then)))

@@ -107,6 +107,18 @@ EXTRACT_BY_LAYOUTS = f"""
 WITH {_extraction("SELECT * FROM sheet_layouts", panel_width=0)}
 SELECT layout_id, path, row_idx, col_idx, {TIDY} FROM extracted WHERE value IS NOT NULL"""
 
+LAYOUT_PLACEMENTS = f"""
+WITH {_extraction("SELECT * FROM sheet_layouts")}
+SELECT layout_id, path, l.sheet, h.header_row, s.row_idx AS series_row,
+       CASE WHEN NOT CASE l.kind WHEN 'quarterly_crosstab' THEN len(l.header_labels) >= 2 AND l.row_label IS NOT NULL
+                                 WHEN 'monthly_crosstab' THEN len(l.header_labels) >= 1 AND l.row_label IS NOT NULL
+                                 WHEN 'quarterly_panel' THEN len(l.header_labels) >= 2 AND l.value_col IS NOT NULL
+                                 ELSE false END THEN 'incomplete_layout'
+            WHEN h.header_row IS NULL THEN 'no_header'
+            WHEN l.kind <> 'quarterly_panel' AND s.row_idx IS NULL THEN 'no_row' END AS reason
+FROM layouts l JOIN (SELECT DISTINCT path, sheet FROM sheet_cells) USING (sheet)
+LEFT JOIN headers h USING (layout_id, path) LEFT JOIN series_rows s USING (layout_id, path)"""
+
 EXTRACT_PROVISIONAL_YEARS = f"""
 WITH {_PROVISIONAL} SELECT path, sheet, row_idx, col_idx, {TIDY} FROM extracted WHERE value IS NOT NULL"""
 

@@ -1,12 +1,14 @@
 """Queries that export the stored observations and apply the feed of revisions to them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries.jobs.exports import export_csv, export_parquet
 from gridseries.jobs.revisions import FigureStore
 from gridseries.operators.tidy import revisions
 from gridseries.operators.tidy.summaries import overview
-from gridseries.sources.tables import read_table
+from gridseries.sources.tables import read_table, read_tables
 from gridseries.storage.sinks import sink_parquet
 from gridseries.storage.workspace import output_folder
 
@@ -35,3 +37,8 @@ def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write every value that a figure has had, with its period of validity."""
     history = revisions.revision_history(read_table(spark, data_dir, "revision_feed"))
     return sink_parquet(history, f"{output_folder(spark, 'revision_history', out_dir)}/history")
+
+
+def figures_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 3, 30)) -> DataFrame:
+    """Reproduce the tidy table as it stood at a past moment, from the revisions released until then."""
+    return revisions.figures_as_of(*read_tables(spark, data_dir, "observations", "revision_feed"), moment)

@@ -1,6 +1,6 @@
 """DuckDB statements for what the exports and the merged revisions must hold."""
 
-from gridseries.plans.shared_sql import REVISED_FIGURES, USABLE_MESSAGES, WITHOUT_NAN
+from gridseries.plans.shared_sql import USABLE_MESSAGES, WITHOUT_NAN, revised_figures
 
 SINK_TIDY_CSV = f"""
 WITH {WITHOUT_NAN}
@@ -14,7 +14,9 @@ SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS n_rows, count(value) AS
        count(DISTINCT indicator) AS n_indicators, min(date) AS min_date, max(date) AS max_date
 FROM clean GROUP BY ALL"""
 
-UPSERT_REVISIONS = f"WITH {REVISED_FIGURES} SELECT * FROM revised"
+UPSERT_REVISIONS = f"WITH {revised_figures()} SELECT * FROM revised"
+
+FIGURES_AS_OF = f"""WITH {revised_figures("released_at <= TIMESTAMP '2026-03-30'")} SELECT * FROM revised"""
 
 REVISION_HISTORY = f"""
 WITH {USABLE_MESSAGES},

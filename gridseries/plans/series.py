@@ -1,8 +1,11 @@
 """Queries that derive new series and trends from the stored observations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridseries.operators.series import gaps, territories, transforms, trends
+from gridseries.operators.series import anomalies, gaps, territories, transforms, trends
 from gridseries.operators.tidy import lineage
 from gridseries.sources.tables import read_table, read_tables
 
@@ -32,6 +35,13 @@ def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.interpolate_gaps(read_table(spark, data_dir, "observations"))
 
 
+def link_series_segments(spark: SparkSession, data_dir: str, causes: Sequence[str] = ("unit", "base")) -> DataFrame:
+    """Carry every series across its detected changes of unit or base, onto its latest level."""
+    observations = read_table(spark, data_dir, "observations")
+    shifts = anomalies.detect_level_shifts(observations).where(F.col("cause").isin(*causes))
+    return anomalies.link_segments(observations, shifts)
+
+
 def linear_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a least-squares line to every series."""
     return trends.linear_trend(read_table(spark, data_dir, "observations"))

@@ -107,9 +107,12 @@ messages AS (
     WHERE date IS NOT NULL AND indicator IS NOT NULL AND (withdrawn OR isfinite(value))
 )"""
 
-REVISED_FIGURES = f"""{FIRST_FIGURES}, {USABLE_MESSAGES},
+
+def revised_figures(counts: str = "true") -> str:
+    """``WITH`` entries ending in ``revised``: the figures after the messages that meet a condition."""
+    return f"""{FIRST_FIGURES}, {USABLE_MESSAGES},
 deciding AS (
-    SELECT * FROM messages
+    SELECT * FROM messages WHERE {counts}
     QUALIFY row_number() OVER (PARTITION BY date, indicator ORDER BY released_at DESC, revision_id DESC) = 1
 ),
 revised AS (
@@ -118,6 +121,7 @@ revised AS (
     SELECT {TIDY}, NULL FROM figures ANTI JOIN deciding USING (date, indicator)
 )"""
 
+
 CSV_ROWS = rf"""
 records AS (
     SELECT path, unnest(regexp_extract_all(ltrim(body, chr(65279)), '("[^"]*"|[^"\r\n])+')[2:]) AS record

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.operators.sheets import audits, blocks, cells, profiling
+from gridseries.operators.sheets import audits, blocks, cells, panels, profiling
 from gridseries.sources.tables import read_table
 
 
@@ -42,7 +42,12 @@ def melt_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every panel as a wide table of year, quarter and six measures."""
-    return blocks.panel_wide_table(_archive(spark, data_dir))
+    return panels.panel_wide_table(_archive(spark, data_dir))
+
+
+def melt_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the six measures of all panels, not only the preset sheet, into dated figures."""
+    return panels.melt_panels(_archive(spark, data_dir))
 
 
 def search_labels(spark: SparkSession, data_dir: str, pattern: str = "construcci[oó]n|estructuras") -> DataFrame:

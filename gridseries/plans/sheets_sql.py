@@ -112,6 +112,12 @@ filled AS (
 )
 SELECT * REPLACE ({year_of("year")} AS year) FROM filled WHERE {year_of("year")} IS NOT NULL AND quarter IS NOT NULL"""
 
+MELT_PANELS = f"""
+SELECT path, sheet, row_idx, last_day(make_date(year, quarter * 3, 1)) AS date,
+       unnest(['iioc_total', 'c4001', 'c4002', 'c4003', 'c4004', 'c4008']) AS measure,
+       unnest([iioc_total, c4001, c4002, c4003, c4004, c4008]) AS value
+FROM ({PANEL_WIDE_TABLE})"""
+
 SEARCH_LABELS = f"""
 SELECT sheet, col_idx, {stripped("text")} AS label, count(*) AS n_cells, count(DISTINCT path) AS n_workbooks,
        min(path) AS first_path

@@ -1,6 +1,6 @@
 """DuckDB statements for what each stream must have stored once its input is drained."""
 
-from gridseries.plans.shared_sql import IS_WORKBOOK, REVISED_FIGURES, USABLE_MESSAGES
+from gridseries.plans.shared_sql import IS_WORKBOOK, USABLE_MESSAGES, revised_figures
 
 STREAM_MANIFEST = f"""
 SELECT path, sha256(content) AS sha256, length(hex(content)) // 2 AS size_bytes, count(DISTINCT drop_id) AS n_drops,
@@ -22,6 +22,6 @@ SELECT indicator, date, CAST(released_at AS DATE) AS release_day, count(*) AS n_
 FROM messages WHERE NOT withdrawn GROUP BY ALL HAVING n_unique_values > 1"""
 
 STREAM_ANNUAL_MEAN = f"""
-WITH {REVISED_FIGURES}
+WITH {revised_figures()}
 SELECT CAST(year(date) AS INTEGER) AS year, indicator, avg(value) AS value, count(*) AS n_figures
 FROM revised GROUP BY ALL"""

@@ -1,6 +1,7 @@
 """Files as rows of ``file``, ``path`` and ``content``, from a real folder or from a table of files."""
 
 import re
+from fnmatch import fnmatchcase
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -26,6 +27,12 @@ def _read_bytes(uris: pa.Array) -> pa.Array:
     return pa.array(contents, pa.binary())
 
 
+def _passed_over(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    hidden = [uri for uri in filesystem.glob(spark, folder, "[._]*") if fnmatchcase(uri.rpartition("/")[2], pattern)]
+    hidden_files = {uri for uri in hidden if filesystem.is_file(spark, uri)}
+    return sorted(hidden_files.union(filesystem.empty_files(spark, folder, pattern)))
+
+
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files directly in a folder whose names match the pattern. ``path`` starts with the folder as given.
 
@@ -41,15 +48,10 @@ def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     files = listed.where(F.regexp_count("_metadata.file_path", F.lit("/+")) == len(re.findall("/+", f"{root}/")))
     files = files.select("path", "content")
 
-    passed_over = [
-        entry.uri
-        for entry in filesystem.glob(spark, root, pattern)
-        if entry.is_file and (entry.size == 0 or entry.uri.rpartition("/")[2].startswith((".", "_")))
-    ]
-    if passed_over:
+    if passed_over := _passed_over(spark, root, pattern):
         uris = spark.createDataFrame(pa.table({"path": passed_over}))
         extra = uris.withColumn("content", F.arrow_udf(_read_bytes, "binary")("path"))
-        files = files.where(~F.col("path").rlike(r"/[._][^/]*\z")).unionByName(extra)
+        files = files.where(~F.col("path").rlike("/[._][^/]*$")).unionByName(extra)
 
     name = F.substring_index("path", "/", -1)
     return files.select(name.alias("file"), F.concat(F.lit(f"{folder.rstrip('/')}/"), name).alias("path"), "content")

@@ -6,6 +6,8 @@ from gridseries.schemas import INPUT_TABLES
 from gridseries.storage import filesystem
 from gridseries.storage.sinks import read_parquet
 
+_TASK_BYTES = 128 << 20
+
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
     """Whether the data folder holds this table."""
@@ -30,6 +32,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are costly to process. An input that is split enough is not shuffled."""
+    """Give every core a share of rows that are costly to process.
+
+    Spark sizes tasks by bytes, so a few megabytes of workbooks would keep one core busy for minutes. An input that
+    fills all cores by its size alone is not shuffled.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() < cores else df
+    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(cores, *keys) if estimated_bytes < cores * _TASK_BYTES else df

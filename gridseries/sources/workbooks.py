@@ -69,14 +69,14 @@ def _records(content: bytes, sheets: Collection[str] | None, max_rows: float, wi
         if sheets is not None and sheet not in sheets:
             continue
         try:
-            workbook.check(sheet)
+            cells = workbook.cells(sheet)
         except MemoryError:
             raise
         except Exception as error:
             yield sheet, None, None, repr(error), UNREADABLE_SHEET, None
             continue
         n_cells = 0
-        for row_idx, col_idx, text in workbook.cells(sheet):
+        for row_idx, col_idx, text in cells:
             if row_idx < max_rows:
                 n_cells += 1
                 if with_cells:

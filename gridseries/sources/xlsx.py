@@ -11,6 +11,9 @@ from xml.parsers import expat
 
 from gridseries.schemas import MISSING_WORDS
 
+# Parsed XML takes some twenty times its size in memory, so only parts up to this size are parsed in one piece.
+STREAM_FROM_BYTES = 4 << 20
+
 _BLANK_TEXTS = frozenset((None, *MISSING_WORDS))
 _ROW_NUMBER = re.compile(r"[1-9][0-9]{0,8}")
 _ADDRESS = re.compile(rf"([A-Za-z]{{1,3}})({_ROW_NUMBER.pattern})")
@@ -21,7 +24,10 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 
 def _column_index(letters: str) -> int:
-    return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(reversed(letters.upper()))) - 1
+    number = 0
+    for letter in letters.upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number - 1
 
 
 def _joined_runs(string: ElementTree.Element) -> str:
@@ -53,32 +59,30 @@ class Workbook:
             self.sheets[sheet.attrib["name"]] = related.get(link, ("", ""))[1]
 
         has_strings = "sharedStrings" in parts
-        self._strings = [_joined_runs(s) for s in self._stream(parts["sharedStrings"], "}si")] if has_strings else []
+        self._strings = [_joined_runs(s) for s in self._elements(parts["sharedStrings"], "si")] if has_strings else []
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
 
-    def check(self, sheet: str) -> None:
-        """Raise if the sheet is absent or malformed. This quick pass lets ``cells`` stream without retracting."""
-        with self._archive.open(self.sheets[sheet]) as stream:
-            expat.ParserCreate(namespace_separator="}").ParseFile(stream)
-
     def cells(self, sheet: str) -> Iterator[tuple[int, int, str]]:
-        """Row, column and text of the non-blank cells. A cell without an address follows the one before it."""
+        """Row, column and text of the non-blank cells. A malformed sheet raises at once, before it yields any."""
+        return self._read_rows(self._elements(self.sheets[sheet], "row"))
+
+    def _read_rows(self, rows: Iterator[ElementTree.Element]) -> Iterator[tuple[int, int, str]]:
+        """A row or cell without an address follows the one before it."""
         row_idx, columns = -1, {}
-        for row in self._stream(self.sheets[sheet], "}row"):
-            namespace = row.tag.removesuffix("row")
-            number = row.get("r", "")
+        for row in rows:
+            namespace, number = row.tag.removesuffix("row"), row.get("r", "")
             row_idx, col_idx = (int(number) - 1 if _ROW_NUMBER.fullmatch(number) else row_idx + 1), -1
             for cell in row.findall(f"{namespace}c"):
-                if address := _ADDRESS.fullmatch(cell.get("r", "")):
-                    letters, digits = address.groups()
-                    if letters not in columns:
-                        columns[letters] = _column_index(letters)
-                    row_idx, col_idx = int(digits) - 1, columns[letters]
+                address = cell.get("r", "")
+                if (known := columns.get(address.removesuffix(number))) is not None:
+                    col_idx = known
+                elif parts := _ADDRESS.fullmatch(address):
+                    row_idx, col_idx = int(parts[2]) - 1, _column_index(parts[1])
+                    columns[parts[1]] = col_idx
                 else:
                     col_idx += 1
-                text = self._text(cell, namespace)
-                if text not in _BLANK_TEXTS:
+                if (text := self._text(cell, namespace)) not in _BLANK_TEXTS:
                     yield row_idx, col_idx, text
 
     def _text(self, cell: ElementTree.Element, namespace: str) -> str | None:
@@ -127,9 +131,18 @@ class Workbook:
     def _parse(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, tag_ending: str) -> Iterator[ElementTree.Element]:
+    def _elements(self, part: str, name: str) -> Iterator[ElementTree.Element]:
+        """The elements of one name in a part that has proved well-formed. A large part is checked, then streamed."""
+        if self._archive.getinfo(part).file_size <= STREAM_FROM_BYTES:
+            root = self._parse(part)
+            return root.iter(root.tag[: root.tag.find("}") + 1] + name)
+        with self._archive.open(part) as stream:
+            expat.ParserCreate(namespace_separator="}").ParseFile(stream)
+        return self._stream(part, name)
+
+    def _stream(self, part: str, name: str) -> Iterator[ElementTree.Element]:
         with self._archive.open(part) as stream:
             for _, element in ElementTree.iterparse(stream):
-                if element.tag.endswith(tag_ending):
+                if element.tag.rpartition("}")[2] == name:
                     yield element
                     element.clear()

@@ -2,24 +2,20 @@
 
 import re
 import uuid
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Entry(NamedTuple):
-    """A file or folder found by ``glob``."""
-
-    uri: str
-    size: int
-    is_file: bool
-
-
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def _statuses(spark: SparkSession, folder: str, pattern: str):
+    filesystem, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return filesystem.globStatus(hadoop_path) or ()
+
+
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself. Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -37,11 +33,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(hadoop_path)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[Entry]:
-    """What matches the pattern below the folder, hidden names included."""
-    filesystem, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    statuses = filesystem.globStatus(hadoop_path) or ()
-    return [Entry(status.getPath().toString(), status.getLen(), status.isFile()) for status in statuses]
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file, and not a folder, is there."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.isFile(hadoop_path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files and folders that match the pattern below the folder, hidden names included."""
+    return [status.getPath().toString() for status in _statuses(spark, folder, pattern)]
+
+
+def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The files of no bytes that match the pattern below the folder."""
+    statuses = _statuses(spark, folder, pattern)
+    return [status.getPath().toString() for status in statuses if status.getLen() == 0 and status.isFile()]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -64,10 +70,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a folder with a fresh name below ``parent``. That folder alone is removed when the application ends."""
-    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    filesystem, hadoop_path = _resolve(spark, folder)
-    filesystem.mkdirs(hadoop_path)
-    filesystem.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A newly made folder with a fresh name. It is removed when the application ends, or earlier on request."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/scratch-{uuid.uuid4().hex}"
+        self._filesystem, self._made = _resolve(spark, self.path)
+        self._filesystem.mkdirs(self._made)
+        self._filesystem.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._made, True)
+        self._filesystem.cancelDeleteOnExit(self._made)

@@ -1,7 +1,7 @@
 """CSV, Parquet and text outputs.
 
 A sink replaces its own earlier output and nothing else: it leaves a hidden marker beside each output, and refuses
-a path that exists without one.
+to write where there is content without one.
 """
 
 from collections.abc import Callable, Sequence
@@ -33,8 +33,8 @@ def _claim(spark: SparkSession, path: str) -> None:
     marker = f"{parent}/.{name}.output"
     if filesystem.exists(spark, marker):
         return
-    if filesystem.exists(spark, path):
-        raise FileExistsError(f"{path} exists and is not an earlier output; choose another path")
+    if filesystem.is_file(spark, path) or filesystem.glob(spark, path, "*"):
+        raise FileExistsError(f"{path} holds something that is not an earlier output; choose another path")
     filesystem.write_text(spark, marker, "")
 
 

@@ -4,9 +4,11 @@ A result that several steps read is written there once. Unlike cached blocks it
 write measures it, so that a later step can choose a join by real size instead of an estimate.
 """
 
-import functools
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +20,9 @@ from gridseries.storage import filesystem
 _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 32
 
+_application_scratch: dict[str, str] = {}
+_scoped_scratch: contextvars.ContextVar[str] = contextvars.ContextVar("scratch")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -36,9 +41,23 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-@functools.cache
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within this block at its end. Others last as long as the application."""
+    folder = filesystem.TemporaryFolder(spark, shared_folder(spark))
+    token = _scoped_scratch.set(folder.path)
+    try:
+        yield
+    finally:
+        _scoped_scratch.reset(token)
+        folder.remove()
+
+
 def _scratch_folder(spark: SparkSession) -> str:
-    return filesystem.make_temporary_folder(spark, shared_folder(spark))
+    application = spark.sparkContext.applicationId
+    if application not in _application_scratch:
+        _application_scratch[application] = filesystem.TemporaryFolder(spark, shared_folder(spark)).path
+    return _scoped_scratch.get(_application_scratch[application])
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from gridseries.storage.store import Store, Table
+from gridseries.storage.workspace import scratch_scope
 
 
 def run_into_store(
@@ -25,7 +26,8 @@ def run_into_store(
             # A stop fell between our commit and Spark's. The batch must still run, to advance the stream's state.
             batch.write.format("noop").mode("append").save()
         else:
-            store.commit(label, **rows_of(batch))
+            with scratch_scope(store.spark):
+                store.commit(label, **rows_of(batch))
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{store.folder}/checkpoint")
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
