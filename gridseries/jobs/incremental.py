@@ -46,10 +46,10 @@ class WorkbookStore(Store):
         stored = self.read("manifest").select("path", F.struct("sha256", "modified_at", "drop_id").alias("stored"))
         is_newer = "stored.drop_id IS NULL OR (modified_at, drop_id) > (stored.modified_at, stored.drop_id)"
         newer = latest_drops(drops).join(stored, "path", "left").where(is_newer)
-        updates, counts = materialize_measured(
-            newer.selectExpr("path", "sha256", "size_bytes", "modified_at", "drop_id", "sha256 <=> stored.sha256 AS same"),
-            paths=F.count("*"),
+        updates = newer.selectExpr(
+            "path", "sha256", "size_bytes", "modified_at", "drop_id", "sha256 <=> stored.sha256 AS same"
         )
+        updates, counts = materialize_measured(updates, paths=F.count("*"))
         if counts["paths"]:
             changed = updates.where("NOT same")
             tidy, rejects = tidy_from_workbooks(dropped_files(drops, changed), self._options)

@@ -1,5 +1,6 @@
 """The whole run from one entry point: manifest, tidy table, duplicate audit and quality report."""
 
+import functools
 import hashlib
 from collections.abc import Callable, Sequence
 
@@ -31,16 +32,7 @@ def full_refresh(
     files = landing_files(spark, input_dir)
     manifest = workbooks.write_manifest(files, out_dir)
     version = _input_version(manifest, options)
-
-    def stage(name: str, outputs: Sequence[str], write: Callable[[], object]) -> None:
-        receipt = f"{out_dir}/_{name}.done"
-        if all(filesystem.exists(spark, path) for path in (receipt, *(f"{out_dir}/{output}" for output in outputs))):
-            if filesystem.read_text(spark, receipt) == version:
-                return
-        # The receipt is blanked first, so that an older one cannot vouch for half-written output.
-        sink_text(spark, "", receipt)
-        write()
-        sink_text(spark, version, receipt)
+    stage = functools.partial(_run_unless_finished, spark, out_dir, version)
 
     stage("tidy", workbooks.BUILD_OUTPUTS, lambda: workbooks.build_tidy(files, out_dir, options))
     tidy = read_csv(spark, f"{out_dir}/{workbooks.TIDY_CSV}", TIDY_SCHEMA)
@@ -62,4 +54,26 @@ def full_refresh(
 def _input_version(manifest: DataFrame, options: BuildOptions) -> str:
     """A digest of the options and of every file's path and content, whatever the order of the files."""
     count, checksum = manifest.selectExpr("count(*)", "bit_xor(xxhash64(path, sha256))").first()
-    return hashlib.sha256(repr((count, checksum, options)).encode()).hexdigest()
+    return _digest(count, checksum, options)
+
+
+def _run_unless_finished(
+    spark: SparkSession, out_dir: str, version: str, name: str, outputs: Sequence[str], write: Callable[[], object]
+) -> None:
+    """Run a stage unless its receipt names this version of the input and the very files that are there now."""
+
+    def description() -> str:
+        patterns = [pattern for output in outputs for pattern in (output, f"{output}/*")]
+        return _digest(version, [filesystem.glob(spark, out_dir, pattern) for pattern in patterns])
+
+    receipt = f"{out_dir}/_{name}.done"
+    if filesystem.exists(spark, receipt) and filesystem.read_text(spark, receipt) == description():
+        return
+    # The receipt is blanked first, so that an older one cannot vouch for half-written output.
+    sink_text(spark, "", receipt)
+    write()
+    sink_text(spark, description(), receipt)
+
+
+def _digest(*parts: object) -> str:
+    return hashlib.sha256(repr(parts).encode()).hexdigest()

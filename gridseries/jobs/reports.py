@@ -28,11 +28,16 @@ def write_duplicate_audit(tidy: DataFrame, out_dir: str, conflicts_shown: int =
     totals = duplicates.agg(
         F.count("*").alias("duplicate_rows"), conflicts.agg(F.count("*")).scalar().alias("conflicting_keys")
     )
+
+    def write_ranking() -> None:
+        ranking = quality.duplicates_per_indicator(duplicates)
+        sink_parquet(ranking.orderBy("position"), f"{out_dir}/{DUPLICATES_PER_INDICATOR}")
+
     run_together(
         tidy.sparkSession,
+        write_ranking,
         lambda: sink_csv(sort_series(duplicates), f"{out_dir}/{DUPLICATES_CSV}"),
         lambda: sink_parquet(totals, f"{out_dir}/{DUPLICATE_TOTALS}"),
-        lambda: sink_parquet(quality.duplicates_per_indicator(duplicates), f"{out_dir}/{DUPLICATES_PER_INDICATOR}"),
         lambda: sink_parquet(conflicts.orderBy(*FIGURE_KEY).limit(conflicts_shown), f"{out_dir}/{FIRST_CONFLICTS}"),
     )
     return duplicates
@@ -47,7 +52,7 @@ def write_quality_report(tidy: DataFrame, out_dir: str) -> DataFrame:
 
 
 def write_dashboard_tables(tidy: DataFrame, out_dir: str) -> DataFrame:
-    """Write the overview tables and the data of both charts. Returns the annual means beside each indicator's statistics."""
+    """Write the overview tables and the data of both charts. Returns the annual means beside the statistics."""
 
     def write(name: str, table: DataFrame) -> DataFrame:
         return sink_parquet(table, f"{out_dir}/{name}")

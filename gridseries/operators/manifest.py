@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridseries.functions.periods import local_moment
 from gridseries.functions.text import content_hash
 from gridseries.operators.ordered import keep_first
+from gridseries.operators.skew import join_summary
 from gridseries.storage.workspace import materialize
 
 
@@ -30,7 +31,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     groups = hashed.groupBy("sha256").agg(
         F.count("*").alias("n_copies"), F.min(F.struct("modified_at", "path"))["path"].alias("original_path")
     )
-    copies = hashed.join(groups.where("n_copies > 1"), "sha256")
+    copies = join_summary(hashed, groups.where("n_copies > 1"), ["sha256"])
     return copies.select("path", "sha256", "size_bytes", "n_copies", "original_path")
 
 

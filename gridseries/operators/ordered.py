@@ -111,5 +111,6 @@ def first_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
 
 def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """The first row of each group. ``dropDuplicates`` would keep an arbitrary one."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    # Leading with a hash lets the sorts tell groups apart by one number instead of by long, similar texts.
+    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by))
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

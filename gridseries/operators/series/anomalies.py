@@ -9,7 +9,6 @@ from gridseries.operators.series.points import (
     SERIES_KEY,
     follows_directly,
     in_time_order,
-    median_of_three,
     months_around,
     same_season,
     series_points,
@@ -56,9 +55,10 @@ def _underlying_levels(tidy: DataFrame) -> DataFrame:
     return levels.withColumn("surprise", F.col("level") - F.lag("level").over(ordered))
 
 
-def _level_at(*offsets: int) -> Column:
-    """The median level of three neighbouring points, which a single spike does not move."""
-    return median_of_three(*(F.lead("level", offset).over(in_time_order()) for offset in offsets))
+def _level_from(first: int) -> Column:
+    """The median level of three points from an offset on, which one spike cannot move; null if any is missing."""
+    in_order = F.sort_array(F.slice("nearby", first + 4, 3))
+    return F.when(in_order[0].isNotNull(), in_order[1])
 
 
 def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: float = 5.0) -> DataFrame:
@@ -72,11 +72,13 @@ def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: floa
     ``unit`` if the unit changes or the factor is a power of ten, which is then given exactly; otherwise ``base``.
     """
     ordered = in_time_order()
-    sides = _underlying_levels(tidy).withColumns(
+    nearby = F.array(*(F.lead("level", offset).over(ordered) for offset in range(-3, 3)))
+    levels = _underlying_levels(tidy).withColumn("nearby", nearby)
+    sides = levels.withColumns(
         {
-            "before": _level_at(-3, -2, -1),
-            "after": _level_at(0, 1, 2),
-            "around": _level_at(-1, 0, 1),
+            "before": _level_from(-3),
+            "after": _level_from(0),
+            "around": _level_from(-1),
             "value_before": F.lag("value").over(ordered),
             "unit_before": F.last("unit", ignorenulls=True).over(ordered.rowsBetween(-3, -1)),
             "unit_after": F.first("unit", ignorenulls=True).over(ordered.rowsBetween(0, 2)),
@@ -113,7 +115,7 @@ def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: floa
 
 
 def link_segments(tidy: DataFrame, shifts: DataFrame) -> DataFrame:
-    """Every point with its ``linked_value`` at the series' latest level, given accepted ``detect_level_shifts`` rows."""
+    """Every point with its ``linked_value`` at the series' latest level, given the accepted level shifts."""
     factors = shifts.selectExpr(*SERIES_KEY, "break_date AS date", "link_factor")
     later_points = whole_series().orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.coalesce(F.product("link_factor").over(later_points), F.lit(1.0))

@@ -38,7 +38,7 @@ def _fit(paths: DataFrame, n_clusters: int) -> KMeansModel:
 
 
 def cluster_paths(paths: DataFrame, n_clusters: int = 8) -> tuple[DataFrame, DataFrame]:
-    """Each indicator's ``cluster`` and ``distance`` from its mean path; and each cluster's ``mean_path`` and ``size``."""
+    """Two tables: each indicator's ``cluster`` and ``distance``, and each cluster's ``mean_path`` and ``size``."""
     paths, measures = materialize_measured(paths, length=F.max(F.size("path")))
     if measures["length"] is None:
         members = paths.withColumn("cluster", F.lit(0))

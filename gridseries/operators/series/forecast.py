@@ -48,7 +48,7 @@ def _training_points(tidy: DataFrame, target_years: Sequence[int]) -> DataFrame:
 
 
 def _decompose(points: DataFrame) -> DataFrame:
-    """Add the monthly ``growth``, the seasonal ``effect``, the remaining ``level`` and each point's ``weight`` in it."""
+    """Add the monthly ``growth``, the seasonal ``effect``, the remaining ``level`` and each point's ``weight``."""
     model = Window.partitionBy(*_MODEL_KEY)
     in_order = model.orderBy("time")
     changes = points.withColumn("annual_change", F.col("x") - F.first("x").over(in_order.rangeBetween(-12, -12)))

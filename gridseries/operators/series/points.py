@@ -51,9 +51,3 @@ def follows_directly() -> Column:
 def year_earlier(column: str) -> Column:
     """The column's value in the same period one year before, or null."""
     return F.first(column).over(months_around(-12, -12))
-
-
-def median_of_three(first: Column, second: Column, third: Column) -> Column:
-    """The middle one of three values; null if any is missing."""
-    in_order = F.sort_array(F.array(first, second, third))
-    return F.when(in_order[0].isNotNull(), in_order[1])

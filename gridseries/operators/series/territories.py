@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.periods import quarter_end
 from gridseries.operators.series.points import series_points
+from gridseries.operators.skew import join_summary
 from gridseries.storage.workspace import materialize
 
 # The topics of the data dictionary.
@@ -55,7 +56,7 @@ def indicator_correlations(
     long_enough = _annual_changes(tidy).where(F.size("changes") >= min_quarters)
     series = materialize(long_enough.join(entries, "indicator"))
     tiling = series.groupBy("territory").agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    tiled = series.join(tiling, "territory")
+    tiled = join_summary(series, tiling, ["territory"])
 
     def side(name: str, other: str) -> DataFrame:
         return tiled.selectExpr(
@@ -67,7 +68,7 @@ def indicator_correlations(
         )
 
     pair = ["territory", "indicator_a", "indicator_b"]
-    matrix = side("a", "b").join(side("b", "a").hint("shuffle_hash"), ["territory", "tile_a", "tile_b"])
+    matrix = side("a", "b").join(side("b", "a").hint("merge"), ["territory", "tile_a", "tile_b"])
     quarters = matrix.where("indicator_a < indicator_b").selectExpr("*", "explode(changes_a) AS (quarter, a)")
     shared = quarters.withColumn("b", F.try_element_at("changes_b", "quarter")).where("b IS NOT NULL")
     correlation = """CASE WHEN min(a) < max(a) AND min(b) < max(b)

@@ -10,9 +10,10 @@ from gridseries.functions.periods import QUARTER_LABELS, stated_year, valid_year
 from gridseries.functions.text import digit_shape, fold_label, matches_ignore_case, strip_text
 from gridseries.layouts import PANEL_YEAR_COL, PRESETS, REQUIRED_SHEETS, Layout
 from gridseries.operators.ordered import accumulate, slice_by_range
-from gridseries.operators.sheets.blocks import BLOCK_KEY, Blocks, align_columns, dated_cells, locate_headers
+from gridseries.operators.sheets.blocks import BLOCK_KEY, Blocks, dated_cells, locate_headers
 from gridseries.operators.sheets.cells import fill_down, fill_right
 from gridseries.operators.sheets.extract import extract
+from gridseries.operators.skew import join_summary
 from gridseries.schemas import CELL_KEY, ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import materialize
 
@@ -53,7 +54,7 @@ def provisional_year_audit(blocks: Blocks) -> DataFrame:
 
     panel_rows = blocks.body_rows.where("kind = 'panel'").select(*BLOCK_KEY, "row_idx")
     year_column = blocks.cells.where(F.col("col_idx") == PANEL_YEAR_COL)
-    down = fill_down(year_column.join(panel_rows.hint("shuffle_hash"), [*ROW_KEY]), {"inherited": number}, BLOCK_KEY)
+    down = fill_down(year_column.join(panel_rows.hint(blocks.row_join), [*ROW_KEY]), {"inherited": number}, BLOCK_KEY)
 
     year_cells = across.select(down.columns).unionByName(down).withColumn("label", strip_text(text))
     audited = year_cells.where(~is_number(text)).select(
@@ -86,7 +87,8 @@ def label_variants(cells: DataFrame) -> DataFrame:
     spellings = folded.groupBy("folded").agg(
         F.count("*").alias("n_spellings"), F.expr("min_by(label, (-n_cells, label)) AS usual_label")
     )
-    return folded.join(spellings.where("n_spellings > 1"), "folded").select("label", "folded", "n_cells", "usual_label")
+    variants = join_summary(folded, spellings.where("n_spellings > 1"), ["folded"])
+    return variants.select("label", "folded", "n_cells", "usual_label")
 
 
 def layout_drift(cells: DataFrame, releases: DataFrame) -> DataFrame:
@@ -133,7 +135,7 @@ def annual_total_check(blocks: Blocks, tolerance: float = 0.001) -> DataFrame:
     )
 
     rows = blocks.body_rows.select(*BLOCK_KEY, "row_idx")
-    numbers = align_columns(blocks.cells, rows, columns, "total_col").withColumn("number", coerce_number(text))
+    numbers = blocks.cells_at(rows, columns, "total_col").withColumn("number", coerce_number(text))
     number, is_total = F.col("number"), col_idx == F.col("total_col")
     years = numbers.groupBy(*ROW_KEY, "total_col").agg(
         F.max(F.when(is_total, number)).alias("total"),

@@ -14,11 +14,13 @@ from gridseries.functions.numbers import coerce_number, is_number
 from gridseries.functions.text import strip_text
 from gridseries.layouts import CODED_HEADER, LABELLED_HEADER, PANEL_HEADER, PANEL_QUARTER_COL, PANEL_YEAR_COL
 from gridseries.operators.sheets.cells import extent, fill_down, fill_right, name_columns
+from gridseries.operators.skew import join_summary
 from gridseries.schemas import ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
 
 BLOCK_KEY = (*SHEET_KEY, "block_no")
 
+_IN_BODY = "row_idx - header_row >= 2"
 _COLUMNS_PER_LOOKUP = 64
 
 # The cells that make each kind of header: the label wanted in each column, or None for any number.
@@ -30,11 +32,14 @@ _HEADER_CELLS = {
 
 
 def _header_kind() -> Column:
-    """An aggregate over the cells of a row: the kind of header that they form, or null."""
+    """An aggregate over the cells of a row: the position of their kind of header in ``_HEADER_CELLS``, or null.
+
+    The kind stays a number until the end, because aggregating text would make Spark sort instead of hash.
+    """
     text, col_idx = F.col("text"), F.col("col_idx")
     label, numeric = strip_text(text), is_number(text)
     kinds = []
-    for kind, wanted_cells in _HEADER_CELLS.items():
+    for kind, wanted_cells in enumerate(_HEADER_CELLS.values()):
         fits = [
             F.when(col_idx == position, numeric if wanted is None else label == wanted)
             for position, wanted in wanted_cells.items()
@@ -43,35 +48,45 @@ def _header_kind() -> Column:
     return F.coalesce(*kinds).alias("kind")
 
 
+def _with_kind_name(df: DataFrame) -> DataFrame:
+    return df.withColumn("kind", F.get(F.lit([*_HEADER_CELLS]), "kind"))
+
+
 def locate_headers(cells: DataFrame) -> DataFrame:
     """One row per sheet: the kind and row of its first header, its number of headers, its height and its width."""
     rows = cells.groupBy(*ROW_KEY).agg(_header_kind(), extent("col_idx").alias("width"))
-    return rows.groupBy(*SHEET_KEY).agg(
+    sheets = rows.groupBy(*SHEET_KEY).agg(
         F.expr("min_by(kind, row_idx) FILTER (WHERE kind IS NOT NULL) AS kind"),
         F.expr("min(row_idx) FILTER (WHERE kind IS NOT NULL) AS header_row"),
         F.count("kind").alias("n_headers"),
         F.expr("coalesce(max(row_idx) FILTER (WHERE width > 0) + 1, 0) AS height"),
         F.max("width").alias("width"),
     )
+    return _with_kind_name(sheets)
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """Cells and the blocks found in them. ``rows`` gives each non-blank row's ``block_no``, ``kind`` and ``header_row``."""
+    """Non-blank cells and the blocks found in them.
+
+    ``rows`` gives the ``block_no``, ``kind`` and ``header_row`` of each row in a block. ``header_join`` and
+    ``row_join`` are the join hints that suit the measured size of the headers and of anything derived per row.
+    """
 
     cells: DataFrame
     rows: DataFrame
     header_join: str
+    row_join: str
 
     @property
     def body_rows(self) -> DataFrame:
         """The non-blank rows of the bodies."""
-        return self.rows.where("row_idx - header_row >= 2")
+        return self.rows.where(_IN_BODY)
 
     def heading_cells(self) -> DataFrame:
-        """The cells above each crosstab's periods, grouped by block. ``depth`` is 0 for years and 1 for the row below."""
+        """The two heading rows of each crosstab's periods, grouped by block. Years have ``depth`` 0, the rest 1."""
         headers = self.rows.where("row_idx = header_row AND kind != 'panel'")
-        both_rows = headers.selectExpr(*BLOCK_KEY, "kind", "posexplode(array(row_idx, row_idx + 1)) AS (depth, row_idx)")
+        both_rows = headers.selectExpr(*BLOCK_KEY, "kind", "stack(2, 0, row_idx, 1, row_idx + 1) AS (depth, row_idx)")
         heading = self.cells.join(both_rows.hint(self.header_join), [*ROW_KEY])
         return heading.where("col_idx >= if(kind = 'coded', 2, 1)").repartition(*BLOCK_KEY)
 
@@ -79,7 +94,7 @@ class Blocks:
         """The body rows of crosstabs that have a label in column 0, with their ``code`` and ``concept``."""
         label = strip_text(F.col("text"))
         labels = name_columns(self.cells, {"label0": (0, label), "label1": (1, label)}).where("label0 != ''")
-        labelled = self.body_rows.where("kind != 'panel'").join(labels.hint("shuffle_hash"), [*ROW_KEY])
+        labelled = labels.join(self.body_rows.where("kind != 'panel'").hint(self.row_join), [*ROW_KEY])
         return labelled.selectExpr(
             *BLOCK_KEY,
             "row_idx",
@@ -87,45 +102,49 @@ class Blocks:
             "if(kind = 'coded', label1, label0) AS concept",
         )
 
+    def cells_at(self, rows: DataFrame, columns: DataFrame, meaning: str) -> DataFrame:
+        """The cells at which chosen ``rows`` and ``columns`` of a block cross, each with its column's ``meaning``.
+
+        Joining cells to rows and then to columns would shuffle them twice. Instead each row carries its block's
+        columns in short maps, and the cells are shuffled once, by row, however tall a block is.
+        """
+        stretch = F.expr(f"col_idx DIV {_COLUMNS_PER_LOOKUP} AS stretch")
+        lookups = columns.groupBy(*BLOCK_KEY, stretch).agg(
+            F.map_from_entries(F.collect_list(F.struct("col_idx", meaning))).alias("lookup")
+        )
+        carriers = join_summary(rows, lookups, BLOCK_KEY).hint(self.row_join)
+        crossed = self.cells.select("*", stretch).join(carriers, [*ROW_KEY, "stretch"])
+        found = crossed.withColumn(meaning, F.try_element_at("lookup", "col_idx"))
+        return found.where(F.col(meaning).isNotNull()).drop("stretch", "lookup")
+
 
 def find_blocks(cells: DataFrame) -> Blocks:
     """Assign the rows of every sheet to blocks, once, for the readers below."""
-    cells = cells.where("text IS NOT NULL")
+    # The bytes that a row may come to carry: its two labels, and a map entry per cell. A blank row has none.
+    load = F.expr("sum(if(col_idx <= 1, octet_length(text), 8)) FILTER (WHERE text IS NOT NULL) AS load")
+    rows = cells.groupBy(*ROW_KEY).agg(_header_kind(), load).where("load IS NOT NULL")
     kind = F.col("kind")
     header = {"kind": kind, "header_row": F.when(kind.isNotNull(), F.col("row_idx"))}
-    rows = cells.groupBy(*ROW_KEY).agg(_header_kind())
-    rows = fill_down(rows, header, counts={"block_no": kind.isNotNull()}).where("block_no > 0")
-    rows = rows.withColumn("block_no", F.col("block_no").cast("int"))
-    rows, measures = materialize_measured(rows, headers=size_in_memory(rows, where="row_idx = header_row"))
-    return Blocks(cells, rows, join_hint(cells.sparkSession, measures["headers"]))
-
-
-def align_columns(cells: DataFrame, rows: DataFrame, columns: DataFrame, meaning: str) -> DataFrame:
-    """The cells at which chosen ``rows`` and ``columns`` of a block cross, each with its column's ``meaning``.
-
-    Joining cells to rows and then to columns would shuffle them twice. Instead each row carries its block's
-    columns in short maps, and the cells are shuffled once, by row, however tall a block is.
-    """
-    stretch = F.expr(f"col_idx DIV {_COLUMNS_PER_LOOKUP} AS stretch")
-    lookups = columns.groupBy(*BLOCK_KEY, stretch).agg(
-        F.map_from_entries(F.collect_list(F.struct("col_idx", meaning))).alias("lookup")
+    rows = fill_down(rows, header, counts={"block_no": kind.isNotNull()})
+    rows = _with_kind_name(rows.where("block_no > 0")).withColumn("block_no", F.col("block_no").cast("int"))
+    rows, sizes = materialize_measured(
+        rows,
+        headers=2 * size_in_memory(rows, where="row_idx = header_row"),
+        rows=size_in_memory(rows) + F.expr("coalesce(sum(load), 0)"),
     )
-    carriers = rows.join(lookups.hint("shuffle_hash"), [*BLOCK_KEY])
-    crossed = cells.select("*", stretch).join(carriers.hint("shuffle_hash"), [*ROW_KEY, "stretch"])
-    found = crossed.withColumn(meaning, F.try_element_at("lookup", "col_idx"))
-    return found.where(F.col(meaning).isNotNull()).drop("stretch", "lookup")
+    header_join, row_join = (join_hint(cells.sparkSession, sizes[part]) for part in ("headers", "rows"))
+    return Blocks(cells.where("text IS NOT NULL"), rows, header_join, row_join)
 
 
 def split_blocks(blocks: Blocks) -> DataFrame:
     """One row per block: its kind, header row, last body row, number of body rows and the title above it."""
-    in_body = "row_idx - header_row >= 2"
     extents = blocks.rows.groupBy(*BLOCK_KEY, "kind", "header_row").agg(
-        F.expr(f"max(row_idx) FILTER (WHERE {in_body}) AS last_row"), F.expr(f"count_if({in_body}) AS n_rows")
+        F.expr(f"max(row_idx) FILTER (WHERE {_IN_BODY}) AS last_row"), F.expr(f"count_if({_IN_BODY}) AS n_rows")
     )
     titles = blocks.cells.where("col_idx = 0").select(
         *SHEET_KEY, F.expr("try_add(row_idx, 1) AS header_row"), strip_text(F.col("text")).alias("title")
     )
-    titled = extents.hint("shuffle_hash").join(titles, [*SHEET_KEY, "header_row"], "left")
+    titled = extents.join(titles, [*SHEET_KEY, "header_row"], "left")
     return titled.select(*BLOCK_KEY, "kind", "header_row", "last_row", "n_rows", "title")
 
 
@@ -141,9 +160,10 @@ def period_axis(blocks: Blocks) -> DataFrame:
             F.max(periods.month_number(label)).alias("month"),
             F.max(periods.quarter_number(label)).alias("quarter"),
         )
+        .withColumn("year", fill_right("year", BLOCK_KEY))
     )
-    dated = columns.withColumn("year", periods.valid_year(fill_right("year", BLOCK_KEY)))
     year, month, quarter = F.col("year"), F.col("month"), F.col("quarter")
+    dated = columns.withColumn("year", periods.valid_year(year))
     return dated.where("year IS NOT NULL AND coalesce(month, quarter) IS NOT NULL").select(
         *BLOCK_KEY,
         "col_idx",
@@ -156,7 +176,7 @@ def period_axis(blocks: Blocks) -> DataFrame:
 
 def dated_cells(blocks: Blocks) -> DataFrame:
     """Every non-blank crosstab cell in a labelled row and a dated column, still as ``text``."""
-    return align_columns(blocks.cells, blocks.series_rows(), period_axis(blocks), "date")
+    return blocks.cells_at(blocks.series_rows(), period_axis(blocks), "date")
 
 
 def melt_crosstabs(blocks: Blocks) -> DataFrame:

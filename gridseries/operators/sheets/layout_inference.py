@@ -4,7 +4,6 @@ A header is recognised by the period axis next to it, not by its words. Every pr
 with the real extractor, so what comes out can be appended to the table of layouts as it is.
 """
 
-import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,8 +22,9 @@ from gridseries.layouts import (
 from gridseries.operators.ordered import keep_first
 from gridseries.operators.sheets.extract import extract
 from gridseries.operators.sheets.placement import place_layouts
+from gridseries.operators.tidy.rows import union_series
 from gridseries.schemas import ROW_KEY, SHEET_KEY
-from gridseries.storage.workspace import materialize
+from gridseries.storage.workspace import materialize, measured_for_join
 
 _DEFINITION = ("kind", "sheet", "header_labels", "row_label", "value_col")
 
@@ -46,13 +46,7 @@ def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_role
     ``last_date``, ``n_figures``, ``n_workbooks`` and an ``example_path``. ``n_confirmed`` and ``n_contradicted``
     count the sheets whose header row was labelled by hand as a header, or only as something else.
     """
-    # Ids are unique only within each table of layouts, so they are paired with the number of their table.
-    known = functools.reduce(
-        lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True),
-        (table.withColumn("layout_id", F.struct(F.lit(n), "layout_id")) for n, table in enumerate(known_layouts)),
-    )
-    fitted = place_layouts(cells.join(known, "sheet", "left_semi"), known).where("reason IS NULL")
-    unknown = materialize(cells.where("text IS NOT NULL").join(fitted, [*SHEET_KEY], "left_anti"))
+    unknown = materialize(_unfitted_cells(cells, known_layouts))
     rows = materialize(_row_shapes(unknown))
     hand_labels = row_roles.groupBy(*ROW_KEY).agg(F.expr("bool_or(role = 'header') AS confirmed"))
     headers = _first_headers(rows).join(hand_labels, [*ROW_KEY], "left").withColumnRenamed("row_idx", "header_row")
@@ -70,6 +64,19 @@ def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_role
     return proposals.join(trial, "layout_id")
 
 
+def _unfitted_cells(cells: DataFrame, known_layouts: Sequence[DataFrame]) -> DataFrame:
+    """The non-blank cells of the sheets in which no known layout can be placed."""
+    # Ids are unique only within their own table of layouts.
+    renumbered = (
+        table.withColumn("layout_id", F.xxhash64(F.lit(number), "layout_id"))
+        for number, table in enumerate(known_layouts)
+    )
+    known = materialize(union_series(*renumbered))
+    placements = place_layouts(cells.join(known, "sheet", "left_semi"), known)
+    fitted = measured_for_join(placements.where("reason IS NULL").select(*SHEET_KEY).distinct())
+    return cells.where("text IS NOT NULL").join(fitted, [*SHEET_KEY], "left_anti")
+
+
 def _row_shapes(cells: DataFrame) -> DataFrame:
     """For each row, what its three leading cells are and whether it holds months, quarters or figures."""
     label = F.col("label")
@@ -103,7 +110,8 @@ def _first_headers(rows: DataFrame) -> DataFrame:
     two_below = rows.where("is_panel_row").selectExpr(*SHEET_KEY, "row_idx - 2 AS row_idx", "true AS periods_run_down")
     in_context = rows.join(one_below, [*ROW_KEY], "left").join(two_below, [*ROW_KEY], "left")
     headers = in_context.withColumn("kind", F.expr(_HEADER_KIND)).where("kind IS NOT NULL")
-    return keep_first(headers.selectExpr(*ROW_KEY, "kind", f"{_HEADER_LABELS} AS header_labels"), SHEET_KEY, ["row_idx"])
+    described = headers.selectExpr(*ROW_KEY, "kind", f"{_HEADER_LABELS} AS header_labels")
+    return keep_first(described, SHEET_KEY, ["row_idx"])
 
 
 def _series_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:

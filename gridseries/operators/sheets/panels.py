@@ -12,7 +12,7 @@ from gridseries.layouts import PANEL_HEADER, PANEL_MEASURES, PANEL_QUARTER_COL,
 from gridseries.operators.sheets.cells import fill_down, name_columns
 from gridseries.operators.tidy.rows import unpivot_measures
 from gridseries.schemas import ROW_KEY, SHEET_KEY
-from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
+from gridseries.storage.workspace import measured_for_join
 
 
 def read_panels(
@@ -46,10 +46,8 @@ def panel_wide_table(cells: DataFrame) -> DataFrame:
     header_cells = cells.where(col_idx.isin(PANEL_YEAR_COL, PANEL_QUARTER_COL) & (label == wanted))
     header_rows = header_cells.groupBy(*ROW_KEY).count().where(F.col("count") == len(PANEL_HEADER))
     headers = header_rows.groupBy(*SHEET_KEY).agg(F.min("row_idx").alias("header_row"))
-    headers, found = materialize_measured(headers, size=size_in_memory(headers))
-
     measures = {name: position for position, name, _ in PANEL_MEASURES}
-    rows = read_panels(cells, headers.hint(join_hint(cells.sparkSession, found["size"])), measures)
+    rows = read_panels(cells, measured_for_join(headers), measures)
     return rows.select(*ROW_KEY, "year", "quarter", *measures)
 
 

@@ -12,6 +12,7 @@ from gridseries.functions.numbers import is_number
 from gridseries.functions.text import strip_text
 from gridseries.layouts import LABELLED_QUARTERLY_CROSSTAB, MONTHLY_CROSSTAB, QUARTERLY_CROSSTAB, QUARTERLY_PANEL
 from gridseries.operators.sheets.cells import extent
+from gridseries.operators.skew import join_summary
 from gridseries.schemas import SHEET_KEY
 
 # The header of a quarterly crosstab must lie among this many first rows.
@@ -70,7 +71,7 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
     widths = cells.groupBy(*sheet_key).agg(extent("col_idx").alias("width"))
     every_pair = widths.join(rules.select("sheet", "layout_id"), "sheet")
 
-    evidence = landmarks.join(headers, pair_key).unionByName(every_pair, allowMissingColumns=True)
+    evidence = join_summary(landmarks, headers, pair_key).unionByName(every_pair, allowMissingColumns=True)
     found = evidence.groupBy(*pair_key).agg(
         F.max("width").alias("width"),
         F.min("header_row").alias("header_row"),
@@ -89,7 +90,7 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
 def _landmark_rows(cells: DataFrame, rules: DataFrame, pair_key: Sequence[str]) -> DataFrame:
     """The few rows that matter to a layout: headers, ends of blocks and candidates for the series."""
     text = F.col("text")
-    margins = cells.where("col_idx BETWEEN 0 AND 2").withColumns({"label": strip_text(text), "numeric": is_number(text)})
+    margins = cells.where("col_idx IN (0, 1, 2)").withColumns({"label": strip_text(text), "numeric": is_number(text)})
     # A row's roles are gathered as bits of one number: the lowest three for the header's columns, then the others.
     # Both readers of this table then need the same aggregate, and Spark computes it once for the two.
     bits = {"in_header": "shiftleft(1, col_idx)", "ends_block": 8, "is_series": 16, "is_preferred": 32}

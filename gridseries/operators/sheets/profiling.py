@@ -41,14 +41,13 @@ def profile_sheets(
     preview = f"transform(sequence(0, least(last_col, {preview_width - 1})), position -> texts[position])"
     return (
         shown.where("row_idx IS NOT NULL OR position = 1")
-        .hint("shuffle_hash")
         .join(texts, [*ROW_KEY], "left")
         .selectExpr(*ROW_KEY, "nonnull", f"if(row_idx IS NULL, NULL, {preview}) AS preview")
     )
 
 
 def inspect_workbooks(files: DataFrame, expected: DataFrame, max_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """``profile_sheets`` for every expected (``file``, ``sheet``), with a ``status`` and, if it failed, an ``error``."""
+    """``profile_sheets`` for every expected ``file`` and ``sheet``, with a ``status`` and any ``error``."""
     wanted = expected.select("file", "sheet").distinct()
     named = files.join(expected, "file", "left_semi").withColumn("path", F.col("file"))
     decoded = decode_workbooks(named, max_rows=max_rows).materialized()

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.numbers import departs_from, is_finite
 from gridseries.functions.periods import MONTHLY, QUARTERLY, implied_frequency, month_index
+from gridseries.operators.skew import join_summary
 from gridseries.operators.tidy.rows import first_figures, usable_rows
+from gridseries.schemas import FIGURE_KEY
 
 _DOCUMENTED_FIELDS = ("source", "unit", "frequency")
 
@@ -36,11 +38,10 @@ def series_freshness(tidy: DataFrame, dictionary: DataFrame) -> DataFrame:
     coverage = dates.groupBy("indicator").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_dates")
     )
-    # Wrapping the frequency in a struct makes the entries without one a group of their own.
-    in_use = dictionary.where("replaced_by IS NULL").select("indicator", F.struct("frequency").alias("peers"))
+    in_use = dictionary.where("replaced_by IS NULL").select("indicator", "frequency")
     entries = in_use.join(coverage, "indicator", "left").withColumn("last_month", month_index(F.col("last_date")))
-    freshest = entries.groupBy("peers").agg(F.max("last_month").alias("freshest_month"))
-    return entries.join(freshest, "peers").selectExpr(
+    freshest = entries.groupBy("frequency").agg(F.max("last_month").alias("freshest_month"))
+    return join_summary(entries, freshest, ["frequency"]).selectExpr(
         "indicator",
         "first_date",
         "last_date",
@@ -79,7 +80,7 @@ def component_check(tidy: DataFrame, dictionary: DataFrame, tolerance: float = 0
 def reconcile_deliveries(files: DataFrame, delivered: DataFrame, stored: DataFrame) -> DataFrame:
     """For every file, how many of its delivered rows are unusable, new, the same as stored, or different."""
     figures = first_figures(stored).withColumnRenamed("value", "stored_value")
-    classes = delivered.join(figures, ["indicator", "date"], "left").selectExpr(
+    classes = join_summary(delivered, figures, FIGURE_KEY, "left").selectExpr(
         "path",
         """CASE WHEN date IS NULL OR indicator IS NULL OR value IS NULL THEN 'unusable'
                 WHEN stored_value IS NULL THEN 'new'

@@ -10,16 +10,14 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.periods import timestamp_text
 from gridseries.operators.ordered import number_rows
+from gridseries.operators.skew import join_summary
 from gridseries.operators.tidy.rows import without_nan
 from gridseries.schemas import FIGURE_KEY
 
 
 def duplicate_rows(df: DataFrame, keys: Sequence[str] = FIGURE_KEY) -> DataFrame:
     """Every row whose key occurs more than once, the first included. Nulls in the key equal each other."""
-    # A struct compares its nulls as equal. Unlike a window, the join lets Spark split a hot key among tasks.
-    keyed = df.withColumn("_key", F.struct(*keys))
-    repeated = df.groupBy(*keys).count().where("count > 1").select(F.struct(*keys).alias("_key"))
-    return keyed.join(repeated, "_key", "left_semi").drop("_key")
+    return join_summary(df, df.groupBy(*keys).count().where("count > 1"), keys, "left_semi")
 
 
 def duplicates_per_indicator(tidy: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def _is_usable() -> Column:
 
 
 def unusable_messages(feed: DataFrame) -> DataFrame:
-    """The messages that name no figure, or neither withdraw it nor give a finite value; each once, with a ``reason``."""
+    """The messages that name no figure, or neither withdraw it nor give a finite value, with the ``reason``."""
     reason = F.expr("if(date IS NULL OR indicator IS NULL, 'missing_key', 'missing_value')")
     return feed.where(~_is_usable()).distinct().withColumn("reason", reason)
 
@@ -77,7 +77,9 @@ def revision_history(feed: DataFrame) -> DataFrame:
     counted = accumulate(changes, key, "_ordinal", F.col("_slice"), counts={"started": F.col("value").isNotNull()})
 
     # A change opens a version unless it withdraws, and closes the one before unless there was none.
-    opened = counted.where("value IS NOT NULL").selectExpr(*key, "started AS version", "value", "released_at AS valid_from")
+    opened = counted.where("value IS NOT NULL").selectExpr(
+        *key, "started AS version", "value", "released_at AS valid_from"
+    )
     closed = counted.where("before.value IS NOT NULL").selectExpr(
         *key, "started - if(value IS NULL, 0, 1) AS version", "released_at AS valid_to"
     )

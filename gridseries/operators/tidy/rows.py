@@ -4,13 +4,13 @@ import functools
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.functions.numbers import coerce_number, is_finite, nan_to_null
 from gridseries.functions.periods import coerce_date
 from gridseries.functions.text import strip_text
-from gridseries.operators.ordered import accumulate, keep_first, slice_by_range
+from gridseries.operators.ordered import accumulate, keep_first, number_rows, slice_by_range
 from gridseries.schemas import FIGURE_KEY, TIDY_COLUMNS
 
 
@@ -36,8 +36,8 @@ def unpivot_measures(wide: DataFrame, ids: Sequence[str], indicators: Mapping[st
 
 
 def union_series(*tables: DataFrame) -> DataFrame:
-    """Append tables by column name. Nothing is de-duplicated."""
-    return functools.reduce(lambda top, bottom: top.unionByName(bottom), tables)
+    """Append tables by column name; a column that a table lacks is null. Nothing is de-duplicated."""
+    return functools.reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
 def clean_figures(figures: DataFrame) -> DataFrame:
@@ -45,6 +45,11 @@ def clean_figures(figures: DataFrame) -> DataFrame:
     return figures.withColumn("indicator", strip_text(F.col("indicator"))).dropna(subset="value")
 
 
+def as_observations(tidy: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """The tidy columns with a ``row_id`` in the given order, which decides among repeated figures from then on."""
+    return number_rows(tidy, order_by, "row_id").select("row_id", *TIDY_COLUMNS)
+
+
 def without_nan(tidy: DataFrame) -> DataFrame:
     """The same rows, with null in place of a NaN value."""
     return tidy.withColumn("value", nan_to_null(F.col("value")))
@@ -85,8 +90,9 @@ def sort_series(df: DataFrame, time_column: str = "date") -> DataFrame:
 
 def head_rows(df: DataFrame, order_by: Sequence[str | Column], n: int = 10) -> DataFrame:
     """The first ``n`` rows in the given order, numbered in ``position``."""
+    # A sorted limit is a single partition in order, in which the generated ids count up from 0.
     first = df.orderBy(*order_by).limit(n)
-    return first.withColumn("position", F.row_number().over(Window.orderBy(*order_by)))
+    return first.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def filter_series(tidy: DataFrame, indicators: str | Sequence[str] | DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ def filter_series(tidy: DataFrame, indicators: str | Sequence[str] | DataFrame)
 
 
 def select_series(tidy: DataFrame, indicators: str | Sequence[str] | DataFrame, start: date, end: date) -> DataFrame:
-    """The chosen indicators from ``start`` to ``end`` inclusive, each numbered in ``position`` by date and ``row_id``."""
+    """The chosen indicators from ``start`` to ``end`` inclusive, each one's rows numbered by date and ``row_id``."""
     chosen = filter_series(tidy.where(F.col("date").between(start, end)), indicators)
     in_order = slice_by_range(without_nan(chosen), ["indicator", "date", "row_id"])
     numbered = accumulate(in_order, ["indicator"], "_ordinal", F.col("_slice"), counts={"position": F.lit(True)})

@@ -71,7 +71,8 @@ def column_profile(tidy: DataFrame) -> DataFrame:
         f"({position} AS position, '{name}' AS column_name, '{data_type}' AS data_type, count({name}) AS non_null)"
         for position, (name, data_type) in enumerate(table.dtypes, start=1)
     )
-    return table.selectExpr(f"array({entries}) AS columns", "count(*) AS n_rows").selectExpr("inline(columns)", "n_rows")
+    counted = table.selectExpr(f"array({entries}) AS columns", "count(*) AS n_rows")
+    return counted.selectExpr("inline(columns)", "n_rows")
 
 
 def describe_values(tidy: DataFrame) -> DataFrame:

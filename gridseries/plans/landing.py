@@ -1,4 +1,4 @@
-"""Queries on the landing folder of raw workbooks. ``data_dir`` holds the table ``raw_files``, or the files themselves."""
+"""Queries on the landing folder. ``data_dir`` holds the table ``raw_files``, or the workbooks themselves."""
 
 from collections.abc import Collection
 from datetime import datetime

@@ -39,6 +39,6 @@ def revision_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return sink_parquet(history, f"{output_folder(spark, 'revision_history', out_dir)}/history")
 
 
-def figures_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 3, 30)) -> DataFrame:
+def figures_as_of(spark: SparkSession, data_dir: str, moment: datetime = datetime(2026, 4, 1)) -> DataFrame:
     """Reproduce the tidy table as it stood at a past moment, from the revisions released until then."""
     return revisions.figures_as_of(*read_tables(spark, data_dir, "observations", "revision_feed"), moment)

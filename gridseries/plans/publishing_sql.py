@@ -16,7 +16,7 @@ FROM clean GROUP BY ALL"""
 
 UPSERT_REVISIONS = f"WITH {revised_figures()} SELECT * FROM revised"
 
-FIGURES_AS_OF = f"""WITH {revised_figures("released_at <= TIMESTAMP '2026-03-30'")} SELECT * FROM revised"""
+FIGURES_AS_OF = f"""WITH {revised_figures("released_at <= TIMESTAMP '2026-04-01'")} SELECT * FROM revised"""
 
 REVISION_HISTORY = f"""
 WITH {USABLE_MESSAGES},

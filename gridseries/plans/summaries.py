@@ -51,7 +51,8 @@ def select_series(
 ) -> DataFrame:
     """Serve a dashboard selection: the indicators of some topics within a range of dates, each in date order."""
     observations, dictionary = read_tables(spark, data_dir, "observations", "indicator_dictionary")
-    selection = rows.select_series(observations, dictionary.where(F.col("topic").isin(*topics)), start, end)
+    chosen = dictionary.where(F.col("topic").isin(*topics))
+    selection = rows.select_series(observations.drop("source", "frequency"), chosen, start, end)
     return selection.select("indicator", "position", "date", "value", "unit")
 
 

@@ -19,6 +19,7 @@ from gridseries.storage import filesystem
 
 _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 32
+_HASH_TABLE_BYTES_PER_TASK = 32 << 20
 
 _application_scratch: dict[str, str] = {}
 _scoped_scratch: contextvars.ContextVar[str] = contextvars.ContextVar("scratch")
@@ -60,9 +61,9 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _scoped_scratch.get(_application_scratch[application])
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and return it as read from the scratch folder."""
-    spark = df.sparkSession
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once and return it as read from the scratch folder, by its own session or the one given."""
+    spark = spark or df.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(filesystem.escape_glob(path))
@@ -83,11 +84,21 @@ def size_in_memory(df: DataFrame, where: str = "true") -> Column:
 
 
 def join_hint(spark: SparkSession, measured_bytes: int) -> str:
-    """How to join a measured table to a much larger one: broadcast within the session's limit, else shuffle."""
-    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") or spark.conf.get(
-        "spark.sql.autoBroadcastJoinThreshold"
-    )
-    if limit.startswith("-"):
-        return "shuffle_hash"
-    limit_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(limit)
-    return "broadcast" if measured_bytes <= limit_bytes else "shuffle_hash"
+    """How to join a measured table to a much larger one.
+
+    Within the session's broadcast limit the large table is not shuffled at all. Beyond it, a hash join still saves
+    sorting that table, as long as each partition's share fits in memory. Otherwise a merge join, which can spill.
+    """
+    setting = spark.conf.get
+    limit = setting("spark.sql.adaptive.autoBroadcastJoinThreshold") or setting("spark.sql.autoBroadcastJoinThreshold")
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    if not limit.startswith("-") and measured_bytes <= to_bytes(limit):
+        return "broadcast"
+    fits_per_partition = measured_bytes <= int(setting("spark.sql.shuffle.partitions")) * _HASH_TABLE_BYTES_PER_TASK
+    return "shuffle_hash" if fits_per_partition else "merge"
+
+
+def measured_for_join(df: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join once, and mark it with the ``join_hint`` for its real size."""
+    stored, measures = materialize_measured(df, size=size_in_memory(df))
+    return stored.hint(join_hint(df.sparkSession, measures["size"]))

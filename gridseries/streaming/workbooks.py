@@ -12,6 +12,7 @@ from gridseries.operators.manifest import fingerprint
 from gridseries.schemas import TIDY_SCHEMA
 from gridseries.sources.files import only_workbooks
 from gridseries.storage.store import Store, Table
+from gridseries.storage.workspace import materialize
 from gridseries.streaming.sink import keep_aggregate, run_into_store
 
 
@@ -39,7 +40,9 @@ def stream_workbooks_to_tidy(
     store = Store(drops.sparkSession, folder, tables)
 
     def extract_batch(batch: DataFrame) -> dict[str, DataFrame]:
-        tidy, rejects = tidy_from_workbooks(batch, options, keys=["drop_id", "path"])
+        # A stateful stream's own session runs without adaptive execution, on which the extraction's joins rely.
+        files = materialize(batch.select("drop_id", "path", "content"), store.spark)
+        tidy, rejects = tidy_from_workbooks(files, options, keys=["drop_id", "path"])
         return {"tidy": tidy, "rejects": rejects}
 
     run_into_store(_delivered_workbooks(drops).dropDuplicates(["drop_id"]), store, extract_batch, interval)

@@ -12,74 +12,104 @@ from random import Random
 
 from gridseries.layouts import CODED_HEADER
 from gridseries.operators.sheets.cells import BAND_ROWS
+from gridseries.schemas import TIDY_COLUMNS
 from tests.support import add_to_table, series_rows
 
-CODED, MONTHLY, PANEL = "Cuadro 5", "ocup ramas mes tnal CIIU 4", "Anexo A3"
+CODED, MONTHLY, PANEL, OTHER = "Cuadro 5", "ocup ramas mes tnal CIIU 4", "Anexo A3", "Otra"
 YEARS = [2020, 2021, 2021, 2022, "2022.9", " 2023 ", "2024p", "2025 (p)", "20188", "1677", "2261", "inf", "nota"]
+QUARTERS = ["I", "II", "III", "IV"]
 VALUES = [1, 2, 2, 3, 8, "1e1", " 4 ", "12.", "-0", "-", "n.d.", "1,5", "35f", " ", "-inf", "NaN", None]
 CODES = ["AN112", " AN112\t", "AN112", "AX1", "", None, CODED_HEADER[0]]
 CONCEPTS = ["Otros edificios y estructuras", "OTROS EDIFICIOS Y ESTRUCTURAS 1/", "Grúas (a+b)", "GRÚAS  (A+B)", None]
-BRANCHES = ["Construcción", "\xa0Construcción\n", "Construccio\N{COMBINING ACUTE ACCENT}n", "CONSTRUCCIÓN", "Pesca", " "]
+DECOMPOSED = "Construccio\N{COMBINING ACUTE ACCENT}n"
+BRANCHES = ["Construcción", "\xa0Construcción\n", DECOMPOSED, "CONSTRUCCIÓN", "Pesca", " "]
+# The last two sort differently by code point than by UTF-16 unit.
+NAME_STEMS = ["Álamo", "álamo", 'Z,"x"\n', "\N{MATHEMATICAL BOLD CAPITAL A}", "\N{FULLWIDTH LATIN SMALL LETTER Z}"]
+FILE_NAMES = ["a.xlsx", "b.xls", ".c.xlsx.bak", "D.XLSX", "e=1/f.xlsx", "g.xls/h", "é.xlsx"]
+TERRITORIES = ["north", "north", "south", None]
+MOMENTS = [datetime(2025, month, 1) for month in (1, 6, 7, 9)]
 
 LAYOUTS = [
     (1, "quarterly_crosstab", CODED, CODED_HEADER, "AN112", "GRÚAS (a+", None, "cranes", "s", None, "Trimestral"),
-    (2, "quarterly_crosstab", "Otra", CODED_HEADER, "AX1", None, None, " other "),
+    (2, "quarterly_crosstab", OTHER, CODED_HEADER, "AX1", None, None, " other "),
     (3, "quarterly_crosstab", CODED, CODED_HEADER[:1], "AN112", None, None, "one label short"),
     (4, "monthly_crosstab", MONTHLY, ["Concepto"], "Pesca", "2", None, "fishing"),
     (5, "monthly_crosstab", MONTHLY, ["Concepto"], None, None, None, "no row label"),
     (6, "quarterly_panel", PANEL, ["Año", "Trimestre"], None, None, 4, "second measure"),
-    (7, "quarterly_panel", "Otra", ["Año", "Trimestre"], None, None, 1, "the year column"),
+    (7, "quarterly_panel", OTHER, ["Año", "Trimestre"], None, None, 1, "the year column"),
     (8, "quarterly_panel", PANEL, ["Año", "Trimestre"], None, None, None, "no column"),
     (9, "unknown kind", MONTHLY, ["Concepto"], "Pesca", None, 3, "unknown"),
 ]
 
 
-def _block(random: Random, sheet: str) -> list[list]:
-    def some(options, count, blank=0.0):
-        return [None if random.random() < blank else random.choice(options) for _ in range(count)]
+class Chance(Random):
+    def one(self, *options):
+        return self.choice(options)
 
-    def periods(labels):
-        return [label if random.random() < 0.9 else random.choice([None, "i", " II ", "Dic"]) for label in labels]
+    def some(self, options, count=1, blank=0.0):
+        return [None if self.random() < blank else self.choice(options) for _ in range(count)]
 
-    height = random.randrange(6)
+    def mostly(self, usual, *rare, share=0.9):
+        return usual if self.random() < share else self.choice(rare)
+
+    def with_repeats(self, rows):
+        return rows + self.choices(rows, k=len(rows) // 8)
+
+
+def _block(chance: Chance, sheet: str) -> list[list]:
+    some, height = chance.some, chance.randrange(6)
     if sheet == PANEL:
-        width = random.choice([3, 6, 6, 7])
-        head = [[None, "Año", " Trimestre", "Total"], [None, *some(YEARS, 1, 0.5), None, None, 4001]]
-        quarters = ["I", "II", "III", "IV", "Anual"]
-        return head + [[None, *some(YEARS, 1, 0.6), *some(quarters, 1), *some(VALUES, width)] for _ in range(2 * height)]
-    years = [*some(YEARS, 1, 0.05), *some(YEARS, 10, 0.75)]
+        width = chance.one(3, 6, 6, 7)
+        head = [[None, "Año", " Trimestre", "Total"], [None, *some(YEARS, blank=0.5), None, None, 4001]]
+        periods = [[None, *some(YEARS, blank=0.6), *some([*QUARTERS, "Anual"])] for _ in range(2 * height)]
+        return head + [period + some(VALUES, width) for period in periods]
+
+    years = some(YEARS, blank=0.05) + some(YEARS, 10, blank=0.75)
+    first_year = [*QUARTERS, "Total"] if sheet == CODED else ["Ene", "Feb", "Dic", "Ene", "Feb"]
+    periods = [chance.mostly(label, None, "i", " II ", "Dic") for label in [*first_year, *QUARTERS, "Total"]]
     if sheet == CODED:
-        head = [[*CODED_HEADER, *years], [None, *some(["I"], 1, 0.8), *periods(["I", "II", "III", "IV", "Total"] * 2)]]
-        return head + [[*some(CODES, 1), *some(CONCEPTS, 1), *some(VALUES, 11)] for _ in range(height)]
-    head = [["Concepto", *years], [None, *periods(["Ene", "Feb", "Dic", "Ene", "Feb", "I", "II", "III", "IV", "Total"])]]
-    return head + [[*some(BRANCHES, 1), *some(VALUES, 11)] for _ in range(height)]
-
-
-def _sheet_cells(random: Random, path: str, sheet: str) -> list[tuple]:
-    row_idx = random.choice([0, 0, 0, 3, 78, 79, 117, BAND_ROWS - 4])
-    far_right = random.choice([0, 0, 0, 58])
-    cells = [(path, sheet, 5 * BAND_ROWS * 100, 9, None)]
-    for _ in range(random.randrange(5)):
-        kind = sheet if sheet != "Otra" and random.random() < 0.8 else random.choice([CODED, MONTHLY, PANEL])
-        for row in [[random.choice(["Título ", None, " "])], *_block(random, kind)]:
-            for col_idx, value in enumerate(row if random.random() < 0.95 else []):
-                if value is not None or random.random() < 0.2:
+        head = [[*CODED_HEADER, *years], [None, *some(["I"], blank=0.8), *periods]]
+        return head + [some(CODES) + some(CONCEPTS) + some(VALUES, 11) for _ in range(height)]
+    return [["Concepto", *years], [None, *periods]] + [some(BRANCHES) + some(VALUES, 11) for _ in range(height)]
+
+
+def _sheet_cells(chance: Chance, path: str, sheet: str) -> list[tuple]:
+    row_idx = chance.one(0, 0, 0, 3, 78, 79, 117, BAND_ROWS - 4)
+    far_right = chance.one(0, 0, 0, 58)
+    cells = [(path, sheet, 500 * BAND_ROWS, 9, None)]
+    for _ in range(chance.randrange(5)):
+        kind = chance.mostly(sheet, CODED, MONTHLY, PANEL, share=0 if sheet == OTHER else 0.8)
+        for row in [[chance.one("Título ", None, " ")], *_block(chance, kind)]:
+            for col_idx, value in enumerate(chance.mostly(row, [], share=0.95)):
+                if value is not None or chance.random() < 0.2:
                     position = col_idx + (far_right if col_idx > 3 and kind != PANEL else 0)
                     cells.append((path, sheet, row_idx, position, None if value is None else str(value)))
-            row_idx += 1 if random.random() < 0.96 else random.choice([2, 2 * BAND_ROWS])
+            row_idx += chance.mostly(1, 2, 2 * BAND_ROWS, share=0.96)
     return cells
 
 
-def _observations(random: Random, names: list[str]) -> list[tuple]:
-    rows = []
-    for name in [*names, *names[:3], "", " unlisted", None]:
-        monthly, constant = random.random() < 0.3, random.random() < 0.15
-        gaps = random.choice([0, 0.05, 0.3])
-        values = [
-            None if random.random() < gaps else 0.1 if constant else random.choice([0, 900, *[random.gauss(9, 9)] * 30])
-            for _ in range(random.choice([1, 2, 9, 30, 30]) * (3 if monthly else 1))
-        ]
-        rows += series_rows(name, values, random.choice([2017, 2019]), monthly)
+def _archive(chance: Chance) -> dict[str, list]:
+    books = [f"archive/{number}.xlsx" for number in range(90)]
+    sheets = [(path, sheet) for path in books for sheet in (CODED, MONTHLY, PANEL, OTHER) if chance.random() < 0.7]
+    cells = [cell for path, sheet in sheets for cell in _sheet_cells(chance, path, sheet)]
+    releases = [
+        (path, chance.choice(TERRITORIES), chance.one("cuentas", "empleo", "obras", None), chance.one(*MOMENTS, None))
+        for path in [*books[5:], "archive/without cells.xlsx"]
+    ]
+    roles = [(*cell[:3], chance.one("title", "header", "data", None)) for cell in chance.choices(cells, k=300)]
+    return {"sheet_cells": cells, "sheet_layouts": LAYOUTS, "workbook_releases": releases, "row_roles": roles}
+
+
+def _series(chance: Chance, name: str | None) -> list[tuple]:
+    monthly, constant, gaps = chance.random() < 0.3, chance.random() < 0.15, chance.one(0, 0.05, 0.3)
+    length = chance.one(1, 2, 9, 30, 30) * (3 if monthly else 1)
+    values = [0.1 if constant else chance.mostly(chance.gauss(9, 9), 0, 900, share=0.94) for _ in range(length)]
+    with_gaps = [None if chance.random() < gaps else value for value in values]
+    return series_rows(name, with_gaps, chance.one(2017, 2019), monthly)
+
+
+def _observations(chance: Chance, names: list[str]) -> list[tuple]:
+    rows = [row for name in [*names, *names[:3], "", " unlisted", None] for row in _series(chance, name)]
     spoilers = [
         (None, date(2021, 2, 3), date(2020, 1, 31)),
         (None, math.nan, 0.0, -0.0, 7.0),
@@ -88,85 +118,79 @@ def _observations(random: Random, names: list[str]) -> list[tuple]:
         (None, "", " unit "),
         (None, "mensual", "Mensual"),
     ]
-    for row in random.choices(rows, k=len(rows) // 3):
-        column = random.randrange(6)
-        rows.append((*row[:column], random.choice(spoilers[column]), *row[column + 1 :]))
-    random.shuffle(rows)
-    return [(row_id, *row) for row_id, row in zip(random.sample(range(-10, 10**6), len(rows)), rows)]
+    for row in chance.choices(rows, k=len(rows) // 3):
+        column = chance.randrange(len(spoilers))
+        rows.append((*row[:column], chance.choice(spoilers[column]), *row[column + 1 :]))
+    return [(row_id, *row) for row_id, row in zip(chance.sample(range(-10, 10**6), len(rows)), rows)]
 
 
-def _dictionary(random: Random, names: list[str]) -> list[tuple]:
-    rows = []
-    for position, name in enumerate(names):
+def _dictionary(chance: Chance, names: list[str]) -> list[tuple]:
+    def link(position: int) -> str | None:
+        # The first four make a cycle of two names that a third leads into, and a name that points at itself.
+        if position < 4:
+            return names[(1, 0, 0, 3)[position]]
         onward = names[(position + 1) % len(names)]
-        parent, successor = (random.choice([None, None, onward, onward, random.choice(names), "unlisted"]) for _ in "ab")
-        territory, topic = random.choice(["north", "north", "south", None]), random.choice(["empleo", "obras_total", "x", None])
-        fields = (random.choice(options) for options in (["source", None], ["unit", "t"], ["Mensual", "Trimestral", None]))
-        rows.append((name, territory, topic, *fields, parent, successor))
-    # A cycle of two names that a third leads into, and a name that points at itself.
-    for position, target in enumerate([1, 0, 0, 3]):
-        rows[position] = (*rows[position][:6], names[target], names[target])
-    return rows
-
+        return chance.one(None, None, onward, onward, chance.choice(names), "unlisted")
 
-def _csv_body(random: Random, stored: list[tuple]) -> str:
-    text = io.StringIO()
-    text.write(random.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n"]) + "date,value,indicator,source,unit,frequency\n")
-    for _, *row in random.choices(stored[:60], k=random.choice([0, 40, 40])):
-        row[0] = random.choice([*[row[0]] * 9, "2021-02-30", "03/02/2021", "31/04/2021", "2021-02-03 10:00:00", "2021-2-3"])
-        row[1] = random.choice([*[row[1]] * 6, "1,5", " 2.125 ", "12d", "N/A"])
-        row[2] = random.choice([*[row[2]] * 9, "\t", "NA", " padded\xa0", '"quoted"'])
-        fields = random.choice([*[row] * 12, row[:4], [*row, ""], []])
-        quoting = random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(text, lineterminator=random.choice(["\n", "\r\n"]), quoting=quoting).writerow(fields)
-    return text.getvalue() if random.random() < 0.5 else text.getvalue().rstrip("\r\n")
-
-
-def _feed(random: Random, stored: list[tuple]) -> list[tuple]:
-    rows = []
-    for revision_id in range(600):
-        _, day, _, *names = random.choice([stored[0], *random.choices(stored[:80], k=2)])
-        value = random.choice([1.0, 1.0, 2.0, 0.0, -0.0, None, math.nan, math.inf])
-        released = datetime(2026, 3, 28) + timedelta(minutes=30 * random.randrange(150))
-        received = released + timedelta(hours=random.choice([0, 24, 500]), microseconds=random.randrange(2))
-        rows.append((revision_id, day, value, *names, random.random() < 0.2, released, received))
-    return rows + random.choices(rows, k=60)
+    fields = (
+        TERRITORIES,
+        ["empleo", "obras_total", "other", None],
+        ["source", None],
+        ["unit", "other"],
+        ["Mensual", "Trimestral", None],
+    )
+    return [(name, *map(chance.choice, fields), link(position), link(position)) for position, name in enumerate(names)]
 
 
-def write_awkward_tables(data_dir: Path, seed: int) -> None:
-    random = Random(seed)
-    moments = [datetime(2025, month, 1) for month in (1, 6, 7, 9)]
-    books = [f"archive/{number}.xlsx" for number in range(90)]
-    sheets = [(path, sheet) for path in books for sheet in (CODED, MONTHLY, PANEL, "Otra") if random.random() < 0.7]
-    cells = [cell for path, sheet in sheets for cell in _sheet_cells(random, path, sheet)]
-    releases = [
-        (path, *map(random.choice, (["north", "north", "south", None], ["cuentas", "empleo", "obras", None])))
-        + (random.choice([*moments, None]),)
-        for path in [*books[5:], "archive/without cells.xlsx"]
-    ]
-    names = [f"{stem} {number}" for stem in ("Álamo", "álamo", 'Z,"x"\n', "\N{MATHEMATICAL BOLD CAPITAL A}", "ｚ") for number in range(8)]
-    stored = _observations(random, names[:-2])
-    bodies = [_csv_body(random, stored) for _ in range(8)]
-    files = [f"data/raw/{name}" for name in ("a.xlsx", "b.xls", ".c.xlsx.bak", "D.XLSX", "e=1/f.xlsx", "g.xls/h", "é.xlsx")]
-    files += [f"data/raw/{number}.xlsx" for number in range(20)]
-    drops = [
-        (drop_id, random.choice(files), random.choice(moments), random.choice([None, b"", b"x", b"y"]))
-        for drop_id in range(50)
-    ]
-    tables = {
-        "sheet_cells": cells,
-        "sheet_layouts": LAYOUTS,
-        "workbook_releases": releases,
-        "row_roles": [(*cell[:3], random.choice(["title", "header", "data", None])) for cell in random.choices(cells, k=300)],
+def _csv_body(chance: Chance, stored: list[tuple]) -> str:
+    text = io.StringIO()
+    text.write(chance.one("", "\N{ZERO WIDTH NO-BREAK SPACE}", "\n") + ",".join(TIDY_COLUMNS) + "\n")
+    for _, day, value, indicator, *rest in chance.choices(stored, k=chance.one(0, 40, 40)):
+        fields = [
+            chance.mostly(day, "2021-02-30", "03/02/2021", "31/04/2021", "2021-02-03 10:00:00", "2021-2-3", share=0.7),
+            chance.mostly(value, "1,5", " 2.125 ", "12d", "N/A", share=0.6),
+            chance.mostly(indicator, "\t", "NA", " padded\xa0", '"quoted"', share=0.7),
+            *rest,
+        ]
+        quoting = chance.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL, share=0.7)
+        writer = csv.writer(text, lineterminator=chance.one("\n", "\r\n"), quoting=quoting)
+        writer.writerow(chance.mostly(fields, fields[:4], [*fields, ""], [], share=0.8))
+    return chance.one(text.getvalue(), text.getvalue().rstrip("\r\n"))
+
+
+def _message(chance: Chance, revision_id: int, stored: list[tuple]) -> tuple:
+    _, day, _, *names = chance.mostly(stored[0], *stored, share=0.33)
+    value = chance.one(1.0, 1.0, 2.0, 0.0, -0.0, None, math.nan, math.inf)
+    released = datetime(2026, 3, 30) + timedelta(minutes=30 * chance.randrange(150))
+    received = released + timedelta(hours=chance.one(0, 24, 500), microseconds=chance.randrange(2))
+    return revision_id, day, value, *names, chance.random() < 0.2, released, received
+
+
+def _tidy_tables(chance: Chance) -> dict[str, list]:
+    names = [f"{stem} {number}" for stem in NAME_STEMS for number in range(8)]
+    stored = _observations(chance, names[:-2])
+    revised = [stored[0], *chance.sample(stored, 70)]
+    bodies = [_csv_body(chance, revised) for _ in range(8)]
+    return {
         "observations": stored,
-        "indicator_dictionary": _dictionary(random, names),
+        "indicator_dictionary": _dictionary(chance, names),
         "tidy_csv_files": [(f"in/{number}.csv", body) for number, body in enumerate([*bodies, *bodies[:2], ""])],
-        "revision_feed": _feed(random, stored),
-        "raw_files": [(path, random.choice(moments), random.choice([b"", b"x", b"y", path.encode()])) for path in files[:20]],
-        "file_drops": drops + random.choices(drops, k=10),
-        "expected_sheets": [("a.xlsx", CODED), ("a.xlsx", CODED), ("absent.xlsx", PANEL)],
+        "revision_feed": chance.with_repeats([_message(chance, number, revised) for number in range(600)]),
     }
-    for name, rows in tables.items():
-        shuffled = random.sample(rows, len(rows))
+
+
+def _landing_folder(chance: Chance) -> dict[str, list]:
+    paths = [f"data/raw/{name}" for name in [*FILE_NAMES, *(f"{number}.xlsx" for number in range(20))]]
+    files = [(path, chance.choice(MOMENTS), chance.one(b"", b"x", b"y", path.encode())) for path in paths[:20]]
+    drops = [(n, chance.choice(paths), chance.choice(MOMENTS), chance.one(None, b"", b"x", b"y")) for n in range(50)]
+    expected = [("a.xlsx", CODED), ("a.xlsx", CODED), ("absent.xlsx", PANEL)]
+    return {"raw_files": files, "file_drops": chance.with_repeats(drops), "expected_sheets": expected}
+
+
+def write_awkward_tables(data_dir: Path, seed: int) -> None:
+    """Write every input table as three files, with its rows in random order."""
+    chance = Chance(seed)
+    for name, rows in {**_archive(chance), **_tidy_tables(chance), **_landing_folder(chance)}.items():
+        shuffled = chance.sample(rows, len(rows))
         for part in range(3):
             add_to_table(data_dir, name, shuffled[part::3])

@@ -22,6 +22,7 @@ HEADER = ",".join(TIDY_COLUMNS)
 DAY = date(2020, 3, 31)
 
 awkward_text = st.text('a ,"\\\r\n#ñ', max_size=5)
+awkward_records = st.lists(st.tuples(*[awkward_text] * 4), min_size=40, max_size=60)
 
 
 def parse(spark, *bodies):
@@ -29,7 +30,7 @@ def parse(spark, *bodies):
 
 
 @settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.tuples(*[awkward_text] * 4), min_size=40, max_size=60), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(awkward_records, st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 def test_whatever_python_writes_is_read_back(spark, texts, quoting):
     body = io.StringIO()
     csv.writer(body, quoting=quoting).writerows([TIDY_COLUMNS, *((DAY, n, *row) for n, row in enumerate(texts))])
@@ -38,9 +39,15 @@ def test_whatever_python_writes_is_read_back(spark, texts, quoting):
 
 
 def test_stray_quotes_spoil_no_other_record(spark):
-    records = [',1,5" pipe,s,u,f', ',2,"quoted" tail,s,u,f', ",3,lone\rreturn,s,u,f", ',4,"never closed,s,u,f', ",5,last,s,u,f"]
-    parsed = parse(spark, "\n".join([HEADER, *records]))
-    assert [row[1] for row in rows_of(parsed, "value", "indicator")] == ['5" pipe', "quoted tail", "lone\rreturn", '"never closed', "last"]
+    readings = {
+        '5" pipe': '5" pipe',
+        '"quoted" tail': "quoted tail",
+        "lone\rreturn": "lone\rreturn",
+        '"never closed': '"never closed',
+        "last": "last",
+    }
+    parsed = parse(spark, "\n".join([HEADER, *(f",{n},{field},s,u,f" for n, field in enumerate(readings))]))
+    assert rows_of(parsed, "value", "indicator") == list(enumerate(readings.values()))
 
 
 def test_a_huge_field_and_a_huge_record_are_read_whole(spark):
@@ -50,7 +57,14 @@ def test_a_huge_field_and_a_huge_record_are_read_whole(spark):
 
 
 def test_a_real_folder_is_repaired_and_every_record_accounted_for(spark, tmp_path):
-    lines = ["31/03/2020,1,\xa0a ,s,N/A,f", "2020-02-30,1,a,s,u,f", '2020-03-31,"1,5",a,s,u,f', "2020-03-31,1, ,s,u,f", "", "a,b"]
+    lines = [
+        "31/03/2020,1,\xa0a ,s,N/A,f",
+        "2020-02-30,1,a,s,u,f",
+        '2020-03-31,"1,5",a,s,u,f',
+        "2020-03-31,1, ,s,u,f",
+        "",
+        "a,b",
+    ]
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "_a.csv").write_bytes("\r\n".join([HEADER, *lines]).encode("utf-8-sig"))
     (tmp_path / "in" / "header only.csv").write_text(HEADER)
@@ -70,7 +84,7 @@ def dirty(spark):
     return observations(spark, rows)
 
 
-def test_duplicate_audit_outputs(dirty, tmp_path, as_on_a_cluster):
+def test_duplicate_audit_outputs(spark, dirty, tmp_path, as_on_a_cluster):
     assert reports.write_duplicate_audit(dirty, str(tmp_path)).count() == 9
     _, records = csv_records(tmp_path / reports.DUPLICATES_CSV)
     assert [(record[2], record[0][5:]) for record in records] == [
@@ -80,9 +94,9 @@ def test_duplicate_audit_outputs(dirty, tmp_path, as_on_a_cluster):
     def written(name, *columns):
         return rows_of(spark.read.parquet(str(tmp_path / name)), *columns)
 
-    spark = dirty.sparkSession
     assert written(reports.DUPLICATE_TOTALS) == [(9, 1)]
-    assert written(reports.DUPLICATES_PER_INDICATOR, "position", "indicator", "duplicate_rows") == [(1, "B", 5), (2, "A", 4)]
+    ranking = written(reports.DUPLICATES_PER_INDICATOR, "position", "indicator", "duplicate_rows")
+    assert ranking == [(1, "B", 5), (2, "A", 4)]
     assert written(reports.FIRST_CONFLICTS, "date", "indicator", "n_unique_values") == [(date(2020, 6, 30), "B", 2)]
 
 

@@ -63,6 +63,8 @@ def test_an_aggregate_with_two_readers_is_computed_once(plan_of, name):
     assert "ReusedExchange" in plan_of(name)
 
 
-@pytest.mark.parametrize("name", ["extract_provisional_years", "melt_crosstabs", "reconcile_deliveries", "select_series"])
+@pytest.mark.parametrize(
+    "name", ["extract_provisional_years", "melt_crosstabs", "reconcile_deliveries", "select_series"]
+)
 def test_large_tables_stay_in_the_jvm_and_are_never_gathered(plan_of, name):
     assert not re.search("Python|Arrow|SinglePartition|Cartesian|Broadcast", plan_of(name))

@@ -58,12 +58,14 @@ def test_pattern_search_ignores_case_but_not_composition(spark):
 
 
 def test_folding_and_shapes(spark):
-    check(spark, text.fold_label, {"AÑO \xa0\tBase": "ano base", "An\N{COMBINING TILDE}o": "ano", "ﬁn": "ﬁn", None: None})
+    folded = {"AÑO \xa0\tBase": "ano base", "An\N{COMBINING TILDE}o": "ano", "ﬁn": "ﬁn", None: None}
+    check(spark, text.fold_label, folded)
     check(spark, text.digit_shape, {"12,50": "9,9", "n.d.": "n.d."})
 
 
 def test_content_hash(spark):
-    check(spark, text.content_hash, {b"abc": "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"}, "binary")
+    digest = "ba7816bf8f01cfea414140de5dae2223b00361a396177a9cb410ff61f20015ad"
+    check(spark, text.content_hash, {b"abc": digest}, "binary")
 
 
 @few_large_examples
@@ -98,7 +100,8 @@ def test_period_dates_and_labels(spark):
 
 
 def test_dates_must_be_real_and_in_the_stated_form(spark):
-    refused = ["2020-02-30", "2020-2-3", "2020", "2020-02-03T00:00:00", "2020-02-03 24:00:00", " 2020-02-03", "0000-01-01"]
+    refused = ["2020-02-30", "0000-01-01", "2020-02-03 24:00:00"]
+    refused += ["2020-2-3", "2020", "2020-02-03T00:00:00", " 2020-02-03"]
     cases = {"1999-03-31 23:59:59": date(1999, 3, 31), "2020-02-29": date(2020, 2, 29), **dict.fromkeys(refused)}
     check(spark, periods.coerce_date, cases | {"03/02/2020": None})
     day_first = {"03/02/2020": date(2020, 2, 3), "30/02/2020": None, "3/2/2020": None}

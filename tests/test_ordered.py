@@ -49,7 +49,8 @@ def test_slices_split_a_hot_key_and_keep_the_result(spark, skewed_rows):
 
 def test_rows_are_numbered_across_partitions(spark, skewed_rows):
     numbered = number_rows(frame(spark, SCHEMA, skewed_rows), [F.asc_nulls_last("key"), F.desc("step")])
-    in_order = pd.DataFrame(skewed_rows, columns=["step", "key", "value"]).sort_values(["key", "step"], ascending=[True, False])
+    table = pd.DataFrame(skewed_rows, columns=["step", "key", "value"])
+    in_order = table.sort_values(["key", "step"], ascending=[True, False])
     assert rows_of(numbered, "position", "step") == list(enumerate(in_order["step"], start=1))
 
 

@@ -19,6 +19,10 @@ def seasonal_values(seed, length, per_year=4, noise=0.01):
     return 100 * np.exp(0.06 * steps / per_year + season + np.random.default_rng(seed).normal(0, noise, length))
 
 
+def quarterly_series(spark, values_by_name):
+    return observations(spark, [row for name, values in values_by_name.items() for row in series_rows(name, values)])
+
+
 def sample_series(data_dir):
     points = defaultdict(dict)
     for row in run_sql(f"WITH {shared_sql.POINTS} SELECT * FROM points", data_dir).to_pylist():
@@ -48,13 +52,13 @@ def test_robust_trends_minimise_the_huber_loss(spark, data_root):
 def test_a_spike_barely_moves_the_robust_trend(spark):
     line = np.arange(40) / 4 + np.random.default_rng(1).normal(0, 0.1, 40)
     spiked = np.where(np.arange(40) == 38, 60, line)
-    table = observations(spark, series_rows("spiked", spiked) + series_rows("straight", range(20)) + series_rows("short", line[:7]))
+    table = quarterly_series(spark, {"spiked": spiked, "straight": range(20), "short": line[:7]})
     assert rows_of(trends.robust_trend(table), "indicator", "slope") == [("spiked", pytest.approx(1, abs=0.1))]
 
 
 def test_correlations_do_not_depend_on_the_tiling(spark):
     values = {f"s{n:02}": seasonal_values(n, 24, noise=0.1) for n in range(15)}
-    table = observations(spark, [row for name, path in values.items() for row in series_rows(name, path)])
+    table = quarterly_series(spark, values)
     dictionary = frame(spark, "indicator_dictionary", [(name, "all") for name in values])
     changes = {name: path[4:] - path[:-4] for name, path in values.items()}
     expected = [("all", a, b, 20, np.corrcoef(changes[a], changes[b])[0, 1]) for a in values for b in values if a < b]
@@ -73,14 +77,17 @@ def shifted(spark):
         "slump": np.where(steps >= 20, 1 - 0.3 * 0.6 ** np.maximum(steps - 20, 0), 1),
         "zero and negative": np.where(steps == 9, 0, np.where(steps == 30, -1, 1)),
     }
-    rows = [row for n, (name, factor) in enumerate(quarterly.items()) for row in series_rows(name, seasonal_values(n, 48) * factor)]
+    rows = []
+    for seed, (name, factor) in enumerate(quarterly.items()):
+        rows += series_rows(name, seasonal_values(seed, 48) * factor)
     monthly = seasonal_values(9, 120, 12) * np.where(months >= 65, 0.7, 1)
     rows += series_rows("monthly with gap", [None if 30 <= n < 35 else v for n, v in enumerate(monthly)], monthly=True)
     return observations(spark, rows + series_rows("constant", [5] * 20) + series_rows("short", [1, 9]))
 
 
 def test_planted_level_shifts_are_found_and_nothing_else(shifted):
-    found = rows_of(anomalies.detect_level_shifts(shifted), "indicator", "break_date", "cause", "link_factor", "chain_factor")
+    shifts = anomalies.detect_level_shifts(shifted)
+    found = rows_of(shifts, "indicator", "break_date", "cause", "link_factor", "chain_factor")
     assert [row[:3] for row in found] == [
         ("monthly with gap", date(2020, 6, 1), "base"),
         ("new unit", quarter_date(2020, 1), "unit"),
@@ -119,7 +126,8 @@ def test_forecasts_cover_every_eligible_series_and_beat_repeating_last_year(spar
     assert all(math.isfinite(value) for value, _ in forecasts.values())
     assert len(ratios) >= 200 and np.median(ratios) < 0.7
     (report,) = pq.read_table(tmp_path / "backtest").to_pylist()
-    assert (report["n_series"], report["median_error_ratio"]) == (len(ratios), pytest.approx(np.median(ratios), abs=0.01))
+    assert report["n_series"] == len(ratios)
+    assert report["median_error_ratio"] == pytest.approx(np.median(ratios), abs=0.01)
 
 
 def test_forecasts_ignore_the_target_year_and_survive_odd_series(spark):
@@ -136,8 +144,8 @@ def test_forecasts_ignore_the_target_year_and_survive_odd_series(spark):
     }
 
     def forecasts(outcome):
-        rows = [row for name, values in history.items() for row in series_rows(name, [*values, *[outcome] * 4])]
-        return rows_of(forecast.forecast_series(observations(spark, rows), [2021]), "indicator", "date", "forecast")
+        table = quarterly_series(spark, {name: [*values, *[outcome] * 4] for name, values in history.items()})
+        return rows_of(forecast.forecast_series(table, [2021]), "indicator", "date", "forecast")
 
     blind = forecasts(None)
     assert_same_rows(forecasts(-1e9), blind)
@@ -158,7 +166,8 @@ def best_kmeans_cost(paths, n_clusters, runs=10):
         centres = random.choice(paths, n_clusters, replace=False)
         for _ in range(100):
             distances = ((paths[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([paths[distances.argmin(axis=1) == n].mean(axis=0) for n in set(distances.argmin(axis=1))])
+            nearest = distances.argmin(axis=1)
+            centres = np.array([paths[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
         costs.append(distances.min(axis=1).sum())
     return min(costs)
 

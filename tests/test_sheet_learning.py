@@ -54,7 +54,8 @@ def test_held_out_labels_do_not_influence_predictions(spark, tmp_path):
     cells = frame(spark, "sheet_cells", [cell for book in books for cell in grid_cells(book, "S", EMPLOYMENT_GRID)])
     releases = [("early", None, None, datetime(2025, 6, 30)), ("late", None, None, datetime(2025, 7, 1)), ("undated",)]
     labels = [(book, "S", row_idx, "data" if book == "early" else "note") for book in books for row_idx in range(7)]
-    tables = cells, frame(spark, "row_roles", [*labels, ("early", "S", 0, None)]), frame(spark, "workbook_releases", releases)
+    labels.append(("early", "S", 0, None))
+    tables = cells, frame(spark, "row_roles", labels), frame(spark, "workbook_releases", releases)
     roles = write_role_model(*tables, datetime(2025, 7, 1), str(tmp_path))
     assert set(rows_of(roles, "path", "role", "held_out")) == {(book, "data", book != "early") for book in books}
 
@@ -84,7 +85,8 @@ def test_proposed_layouts_extract_the_unknown_sheets(spark):
     }
     cells = [cell for book in "ab" for sheet, grid in sheets.items() for cell in grid_cells(book, sheet, grid)]
     cells = frame(spark, "sheet_cells", cells)
-    labels = frame(spark, "row_roles", [("a", "trades", 0, "header"), ("b", "trades", 0, "note"), ("a", "works", 0, None)])
+    hand_labels = [("a", "trades", 0, "header"), ("b", "trades", 0, "note"), ("a", "works", 0, None)]
+    labels = frame(spark, "row_roles", hand_labels)
     proposals = materialize(infer_layouts(cells, [layout_table(spark, PRESETS)], labels))
 
     assert rows_of(proposals, "indicator", "kind", "header_labels", "row_label", "value_col", "last_date") == [
@@ -94,6 +96,7 @@ def test_proposed_layouts_extract_the_unknown_sheets(spark):
         ("works - All", "quarterly_panel", ["Year", "Term"], None, 3, date(2023, 3, 31)),
         ("works - Roads", "quarterly_panel", ["Year", "Term"], None, 4, date(2023, 3, 31)),
     ]
-    assert rows_of(proposals.where("n_confirmed + n_contradicted > 0"), "sheet", "n_confirmed", "n_workbooks") == [("trades", 1, 2)]
+    judged = proposals.where("n_confirmed + n_contradicted > 0")
+    assert rows_of(judged, "sheet", "n_confirmed", "n_contradicted", "n_workbooks") == [("trades", 1, 1, 2)]
     figures = extract(cells.where(F.col("path") == "a"), proposals).figures.dropna(subset="value")
     assert rows_of(figures, "value") == [(value,) for value in range(1, 8)]

@@ -81,6 +81,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_only_tables_measured_as_small_are_broadcast(spark):
     with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1k"}):
-        assert [workspace.join_hint(spark, size) for size in (1024, 1025)] == ["broadcast", "shuffle_hash"]
+        hints = [workspace.join_hint(spark, size) for size in (1024, 1025, 2**40)]
+        assert hints == ["broadcast", "shuffle_hash", "merge"]
     with settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}):
         assert workspace.join_hint(spark, 0) == "shuffle_hash"

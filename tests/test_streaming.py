@@ -48,7 +48,9 @@ def run_until_stopped(monkeypatch):
     ],
     ids=["manifest", "daily quality", "conflicts", "annual mean"],
 )
-def test_a_stream_resumes_without_loss_or_double_counting(spark, complete_dir, tmp_path, run_until_stopped, query, sql, table):
+def test_a_stream_resumes_without_loss_or_double_counting(
+    spark, complete_dir, tmp_path, run_until_stopped, query, sql, table
+):
     data_dir, out_dir, name = tmp_path / "data", str(tmp_path / "out"), f"{table}.parquet"
     shutil.copytree(complete_dir / "observations.parquet", data_dir / "observations.parquet")
     shutil.copytree(complete_dir / name, data_dir / name, ignore=shutil.ignore_patterns("part-2*"))
@@ -78,10 +80,12 @@ def test_a_late_older_message_never_revives_a_withdrawn_figure(spark, tmp_path):
 
     store = FigureStore(spark, str(tmp_path), with_annual_means=True)
     store.start(observations(spark, [(day, 1.0, name) for name in ("kept", "corrected", "withdrawn")]))
-    first = [message(1, "withdrawn", None, 9, withdrawn=True), message(2, "corrected", 2.0, 9), message(3, "kept", None, 9)]
+    first = [message(1, "withdrawn", None, 9, True), message(2, "corrected", 2.0, 9), message(3, "kept", None, 9)]
+    late = [message(4, "withdrawn", 5.0, 8), message(5, "corrected", 5.0, 8)]
     store.merge(frame(spark, "revision_feed", first))
-    store.merge(frame(spark, "revision_feed", [*first, message(4, "withdrawn", 5.0, 8), message(5, "corrected", 5.0, 8)]))
+    store.merge(frame(spark, "revision_feed", first + late))
 
-    assert rows_of(store.current_figures(), "indicator", "value", "revision_id") == [("corrected", 2, 2), ("kept", 1, None)]
+    figures = rows_of(store.current_figures(), "indicator", "value", "revision_id")
+    assert figures == [("corrected", 2, 2), ("kept", 1, None)]
     assert rows_of(store.annual_means()) == [(2020, "corrected", 2, 1), (2020, "kept", 1, 1)]
     assert rows_of(store.read("quarantine"), "revision_id", "reason") == [(3, "missing_value")]

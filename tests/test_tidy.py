@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridseries.jobs.reports import write_validation
 from gridseries.operators.tidy import lineage, rows, summaries
+from gridseries.schemas import TIDY_SCHEMA
 from tests.support import assert_same_rows, frame, observations, rows_of
 
 DAY = date(2020, 3, 31)
@@ -23,6 +24,12 @@ def test_a_wide_table_becomes_tidy(spark):
     ]
 
 
+def test_the_order_given_to_extracted_rows_decides_among_repeats(spark):
+    extracted = frame(spark, f"path string, {TIDY_SCHEMA}", [("2025", DAY, 1.0, "a"), ("2026", DAY, 2.0, "a")])
+    newest_first = rows.as_observations(extracted, [F.desc("path")])
+    assert rows_of(rows.dedup_keep_first(newest_first), "row_id", "value") == [(1, 2)]
+
+
 def test_filtering_by_indicator_is_exact(spark):
     table = observations(spark, [(DAY, 1.0, name) for name in ("a", "A", "a ", "b", None)])
     assert rows_of(rows.filter_series(table, "a"), "indicator") == [("a",)]
@@ -61,7 +68,8 @@ def test_exact_quartiles_of_many_values(spark, as_on_a_cluster, share_of_zeros):
 
 
 def test_approximate_quartiles_keep_their_rank_error(spark):
-    groups = {"wide": np.random.default_rng(4).lognormal(0, 5, 100_000), "tied": np.arange(999.0) % 2, None: np.array([3.0])}
+    wide = np.random.default_rng(4).lognormal(0, 5, 100_000)
+    groups = {"wide": wide, "tied": np.arange(999.0) % 2, None: np.array([3.0])}
     parts = [pa.table({"unit": pa.array([unit] * len(v), pa.string()), "value": v}) for unit, v in groups.items()]
     parts.append(pa.table({"unit": ["wide", "no finite value"], "value": [math.inf, math.nan]}))
     result = rows_of(summaries.approx_quartiles(spark.createDataFrame(pa.concat_tables(parts))))
@@ -75,10 +83,12 @@ def test_approximate_quartiles_keep_their_rank_error(spark):
 
 
 def test_distinct_estimates_are_close_and_ignore_repeats(spark):
-    table = spark.range(300_000).selectExpr("make_date(2020 + int(id % 3), 1, 1) AS date", "string(id DIV 3) AS indicator")
-    table = table.union(frame(spark, "date date, indicator string", [(None, "x"), (DAY, None), (date(1999, 1, 1), "0")]))
+    regular = spark.range(300_000).selectExpr("make_date(2020 + int(id % 3), 1, 1)", "string(id DIV 3)")
+    odd = frame(spark, "date date, indicator string", [(None, "x"), (DAY, None), (date(1999, 1, 1), "0")])
+    table = odd.union(regular)
     estimates = rows_of(summaries.approx_distinct_keys(table))
-    exact = [(None, 300_001, 100_000, 300_001), (1999, 1, 1, 1), *((year, *[100_000] * 3) for year in (2020, 2021, 2022))]
+    exact = [(None, 300_001, 100_000, 300_001), (1999, 1, 1, 1)]
+    exact += [(year, 100_000, 100_000, 100_000) for year in (2020, 2021, 2022)]
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     assert np.array([row[2:] for row in estimates]) == pytest.approx(np.array([row[2:] for row in exact]), rel=0.05)
     repeated = rows_of(summaries.approx_distinct_keys(table.union(table).repartition(3)))
@@ -86,7 +96,8 @@ def test_distinct_estimates_are_close_and_ignore_repeats(spark):
 
 
 def test_validation_puts_each_row_on_exactly_one_side(spark, tmp_path):
-    table = observations(spark, [(DAY, 1.0, "a", "s", "any", "Trimestral"), (date(2020, 1, 1), math.inf, "a"), (DAY, 1.0, "b")])
+    valid, faulty, unknown = (DAY, 1.0, "a", "s", "u", "Trimestral"), (date(2020, 1, 1), math.inf, "a"), (DAY, 1.0, "b")
+    table = observations(spark, [valid, faulty, unknown])
     dictionary = frame(spark, "indicator_dictionary", [("a", None, None, "s", None, "Trimestral")])
     assert rows_of(write_validation(table, dictionary, str(tmp_path)), "row_id", "broken_rules") == [
         (1, ["missing_value", "wrong_source", "wrong_frequency", "off_period"]),

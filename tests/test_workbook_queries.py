@@ -91,7 +91,8 @@ def test_scan_workbook_cells(spark, data_dir, old_folder, tmp_path):
 
 
 def test_audit_sources(spark, data_dir, old_folder, expected_pairs, outcome_of):
-    found = {(path.split("/")[-1], sheet) for path, content in old_folder.items() for sheet in read_naively(content) or ()}
+    tabs = {path.split("/")[-1]: read_naively(content) or () for path, content in old_folder.items()}
+    found = {(file, sheet) for file, sheets in tabs.items() for sheet in sheets}
     expected = [(*pair, pair in expected_pairs, *outcome_of(*pair)) for pair in found | expected_pairs]
     assert_same_rows(rows_of(landing.audit_sources(spark, str(data_dir))), expected)
 
@@ -113,8 +114,11 @@ def test_build_tidy(spark, data_dir, old_folder, tidy_rows_of):
 
 
 def test_workbook_cell_diff(spark, data_dir, old_folder, new_folder):
-    both = [path for path in old_folder.keys() & new_folder if read_naively(old_folder[path]) and read_naively(new_folder[path])]
-    old, new = ({cell[:4]: cell[4] for cell in cells_of({p: folder[p] for p in both})} for folder in (old_folder, new_folder))
+    def texts(folder, other):
+        comparable = {path: content for path, content in folder.items() if read_naively(other.get(path, b""))}
+        return {cell[:4]: cell[4] for cell in cells_of(comparable)}
+
+    old, new = texts(old_folder, new_folder), texts(new_folder, old_folder)
     expected = [
         (*at, old.get(at), new.get(at), "added" if at not in old else "removed" if at not in new else "changed")
         for at in old.keys() | new

@@ -84,7 +84,8 @@ def workbook(sheets: Mapping[str, Sequence | str], strings: str = "", styles: st
     }
     for name, sheet in sheets.items():
         rows = sheet if isinstance(sheet, str) else _grid_xml(sheet)
-        files[f"xl/worksheets/{parts[name]}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        worksheet = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        files[f"xl/worksheets/{parts[name]}.xml"] = worksheet
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as archive:
         for name, text in files.items():
@@ -116,8 +117,10 @@ def read_naively(content: bytes) -> dict[str, dict[tuple[int, int], str] | None]
 
     def cell_text(cell):
         kind, stored = cell.getAttribute("t"), text_of(cell, "v")
-        if kind in ("s", "b", "e", "inlineStr"):
-            return strings[int(stored)] if kind == "s" else {"b": str(stored == "1"), "e": ""}.get(kind, text_of(cell, "t"))
+        if kind == "s":
+            return strings[int(stored)]
+        if kind in ("b", "e", "inlineStr"):
+            return {"b": str(stored == "1"), "e": "", "inlineStr": text_of(cell, "t")}[kind]
         if stored and not kind and cell.hasAttribute("s") and formats[int(cell.getAttribute("s"))] in date_formats:
             return (datetime(1899, 12, 30) + timedelta(float(stored))).isoformat().removesuffix("T00:00:00")
         return stored
