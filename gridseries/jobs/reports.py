@@ -23,7 +23,11 @@ QUALITY_OUTPUTS = (QUALITY_METRICS, QUALITY_MARKDOWN)
 
 def write_duplicate_audit(tidy: DataFrame, out_dir: str, conflicts_shown: int = 20) -> DataFrame:
     """Write all rows of repeated keys in order, their totals, their counts per indicator and the first conflicts."""
-    duplicates = materialize(quality.duplicate_rows(tidy.select(*TIDY_COLUMNS)))
+    repeated = quality.duplicate_rows(tidy.select(*TIDY_COLUMNS))
+    # A sort keeps equal keys in one task. With a unique last key, a key with very many rows spreads out.
+    numbered = materialize(repeated.withColumn("copy", F.monotonically_increasing_id()))
+    in_order = sort_series(numbered, tie_breakers=["value", "copy"]).drop("copy")
+    duplicates = numbered.drop("copy")
     conflicts = quality.conflicting_duplicates(duplicates)
     totals = duplicates.agg(
         F.count("*").alias("duplicate_rows"), conflicts.agg(F.count("*")).scalar().alias("conflicting_keys")
@@ -36,7 +40,7 @@ def write_duplicate_audit(tidy: DataFrame, out_dir: str, conflicts_shown: int =
     run_together(
         tidy.sparkSession,
         write_ranking,
-        lambda: sink_csv(sort_series(duplicates), f"{out_dir}/{DUPLICATES_CSV}"),
+        lambda: sink_csv(in_order, f"{out_dir}/{DUPLICATES_CSV}"),
         lambda: sink_parquet(totals, f"{out_dir}/{DUPLICATE_TOTALS}"),
         lambda: sink_parquet(conflicts.orderBy(*FIGURE_KEY).limit(conflicts_shown), f"{out_dir}/{FIRST_CONFLICTS}"),
     )

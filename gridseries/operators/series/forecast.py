@@ -6,7 +6,8 @@ The model is made of medians and window aggregates, so it runs without Python an
 * a season's effect is the median distance of its points from the centred one-year mean;
 * the level is an exponentially weighted mean of the latest points, net of both, leaving out outliers.
 
-A series that is almost always positive is modelled in logarithms, so that growth and seasons are proportional.
+It learns from the last ten years. A series that is almost always positive is modelled in logarithms, so that
+growth and seasons are proportional.
 """
 
 from collections.abc import Sequence

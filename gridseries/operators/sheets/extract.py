@@ -16,7 +16,7 @@ from gridseries.functions.text import strip_text
 from gridseries.layouts import MONTHLY_CROSSTAB, QUARTERLY_CROSSTAB, QUARTERLY_PANEL, Layout, layout_table, sheet_names
 from gridseries.operators.sheets.cells import fill_right
 from gridseries.operators.sheets.panels import read_panels
-from gridseries.operators.sheets.placement import place_layouts
+from gridseries.operators.sheets.placement import for_lookup, named_cells, place_layouts
 from gridseries.operators.tidy.rows import tidy_projection, union_series
 from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
 
@@ -67,13 +67,13 @@ def extract(
     too, with a null value where the cell is no number. ``strict`` fails at once if any sheet is rejected.
     """
     if isinstance(layouts, DataFrame):
-        named_cells = cells.join(layouts, "sheet", "left_semi")
+        candidates = named_cells(cells, layouts)
     else:
-        named_cells = _in_sheets(cells, sheet_names(layouts))
+        candidates = _in_sheets(cells, sheet_names(layouts))
         layouts = layout_table(cells.sparkSession, layouts)
 
     sheet_key = [*keys, "sheet"]
-    placements = place_layouts(named_cells, layouts, sheet_key)
+    placements = place_layouts(candidates, layouts, sheet_key)
     # The sets have at most one entry per layout. As literal filters they reach the scans of the reading step.
     placements, found = materialize_measured(
         placements,
@@ -94,7 +94,7 @@ def extract(
     if found["crosstab_sheets"] or not parts:
         crosstab_cells = _in_sheets(cells, found["crosstab_sheets"])
         parts.append(_crosstab_figures(crosstab_cells, placed, sheet_key, provisional_years))
-    names = layouts.select("layout_id", "indicator", "source", "unit", "frequency")
+    names = for_lookup(layouts).select("layout_id", "indicator", "source", "unit", "frequency")
     figures = union_series(*parts).join(names, "layout_id")
     return Extraction(tidy_projection(figures, keep=["layout_id", *sheet_key, "row_idx", "col_idx"]), rejects)
 

@@ -21,7 +21,7 @@ from gridseries.layouts import (
 )
 from gridseries.operators.ordered import keep_first
 from gridseries.operators.sheets.extract import extract
-from gridseries.operators.sheets.placement import place_layouts
+from gridseries.operators.sheets.placement import named_cells, place_layouts
 from gridseries.operators.tidy.rows import union_series
 from gridseries.schemas import ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import materialize, measured_for_join
@@ -72,7 +72,7 @@ def _unfitted_cells(cells: DataFrame, known_layouts: Sequence[DataFrame]) -> Dat
         for number, table in enumerate(known_layouts)
     )
     known = materialize(union_series(*renumbered))
-    placements = place_layouts(cells.join(known, "sheet", "left_semi"), known)
+    placements = place_layouts(named_cells(cells, known), known)
     fitted = measured_for_join(placements.where("reason IS NULL").select(*SHEET_KEY).distinct())
     return cells.where("text IS NOT NULL").join(fitted, [*SHEET_KEY], "left_anti")
 

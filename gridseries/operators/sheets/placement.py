@@ -14,10 +14,13 @@ from gridseries.layouts import LABELLED_QUARTERLY_CROSSTAB, MONTHLY_CROSSTAB, QU
 from gridseries.operators.sheets.cells import extent
 from gridseries.operators.skew import join_summary
 from gridseries.schemas import SHEET_KEY
+from gridseries.storage.workspace import estimated_bytes
 
 # The header of a quarterly crosstab must lie among this many first rows.
 HEADER_SEARCH_ROWS = 80
 
+_MAX_BROADCAST_LAYOUT_BYTES = 4 << 20
+
 _SHAPE = f"""CASE WHEN kind = '{QUARTERLY_CROSSTAB}' THEN 'coded'
                   WHEN kind IN ('{MONTHLY_CROSSTAB}', '{LABELLED_QUARTERLY_CROSSTAB}') THEN 'labelled'
                   WHEN kind = '{QUARTERLY_PANEL}' THEN 'panel' END"""
@@ -46,6 +49,16 @@ _REJECT_REASON = f"""CASE WHEN NOT ({_IS_COMPLETE}) THEN 'incomplete_layout'
                           WHEN width < min_width THEN 'too_narrow' END"""
 
 
+def for_lookup(layouts: DataFrame) -> DataFrame:
+    """Mark a small table of layouts for broadcast. It is joined by sheet name, which is a poor key for a shuffle."""
+    return F.broadcast(layouts) if estimated_bytes(layouts) <= _MAX_BROADCAST_LAYOUT_BYTES else layouts
+
+
+def named_cells(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The cells of the sheets that some layout names."""
+    return cells.join(for_lookup(layouts), "sheet", "left_semi")
+
+
 def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str] = SHEET_KEY) -> DataFrame:
     """One row per layout and sheet of its name: ``header_row``, ``series_row`` and the ``reason`` for a reject.
 
@@ -53,7 +66,7 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
     a row with the preferred description coming before the others. In a coded crosstab the search ends where the
     header's first label is repeated, except in the very first row of the block.
     """
-    rules = layouts.selectExpr(
+    rules = for_lookup(layouts).selectExpr(
         "layout_id",
         "kind",
         "sheet",

@@ -67,8 +67,8 @@ def row_features(cells: DataFrame) -> DataFrame:
 
 
 def train_role_model(features: DataFrame, labels: DataFrame) -> RandomForestClassificationModel | None:
-    """Fit a forest to the labelled rows, or return None if there are none. Conflicting labels each count."""
-    examples = features.join(labels.where(F.col("role").isin(*ROLES)), [*ROW_KEY])
+    """Fit a forest to the labelled rows, or return None if there are none. Conflicting labels count once each."""
+    examples = features.join(labels.where(F.col("role").isin(*ROLES)).distinct(), [*ROW_KEY])
     # A fixed arrangement of the examples makes the forest's random draws, and so the model, repeatable.
     arranged = examples.repartition(features.sparkSession.sparkContext.defaultParallelism, *ROW_KEY)
     target = (F.array_position(F.lit([*ROLES]), F.col("role")) - 1).cast("double")

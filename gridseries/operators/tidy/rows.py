@@ -83,9 +83,9 @@ def first_figures(tidy: DataFrame) -> DataFrame:
     return usable_rows(tidy).groupBy("indicator", "date").agg(F.min_by("value", "row_id").alias("value"))
 
 
-def sort_series(df: DataFrame, time_column: str = "date") -> DataFrame:
+def sort_series(df: DataFrame, time_column: str = "date", tie_breakers: Sequence[str] = ()) -> DataFrame:
     """Order by indicator, in code points, then by time; nulls come last."""
-    return df.orderBy(F.asc_nulls_last("indicator"), F.asc_nulls_last(time_column))
+    return df.orderBy(F.asc_nulls_last("indicator"), F.asc_nulls_last(time_column), *tie_breakers)
 
 
 def head_rows(df: DataFrame, order_by: Sequence[str | Column], n: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.layouts import CIVIL_WORKS, EMPLOYMENT, INVESTMENT, PRESETS, Layout
 from gridseries.operators.sheets import audits, vintages
 from gridseries.operators.sheets.extract import extract
-from gridseries.operators.sheets.placement import place_layouts
+from gridseries.operators.sheets.placement import named_cells, place_layouts
 from gridseries.operators.tidy.rows import clean_figures
 from gridseries.schemas import CELL_KEY, TIDY_COLUMNS
 from gridseries.sources.tables import read_table, read_tables
@@ -57,7 +57,7 @@ def extract_by_layouts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def layout_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which header row and series row each entry of the table of layouts picks in each workbook."""
     cells, layouts = read_tables(spark, data_dir, "sheet_cells", "sheet_layouts")
-    placements = place_layouts(cells.join(layouts, "sheet", "left_semi"), layouts)
+    placements = place_layouts(named_cells(cells, layouts), layouts)
     return placements.select("layout_id", "path", "sheet", "header_row", "series_row", "reason")
 
 

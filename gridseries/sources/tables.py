@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridseries.schemas import INPUT_TABLES
 from gridseries.storage import filesystem
 from gridseries.storage.sinks import read_parquet
+from gridseries.storage.workspace import estimated_bytes
 
 _TASK_BYTES = 128 << 20
 
@@ -38,5 +39,4 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     fills all cores by its size alone is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores, *keys) if estimated_bytes < cores * _TASK_BYTES else df
+    return df.repartition(cores, *keys) if estimated_bytes(df) < cores * _TASK_BYTES else df

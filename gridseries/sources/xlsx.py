@@ -72,14 +72,17 @@ class Workbook:
         row_idx, columns = -1, {}
         for row in rows:
             namespace, number = row.tag.removesuffix("row"), row.get("r", "")
-            row_idx, col_idx = (int(number) - 1 if _ROW_NUMBER.fullmatch(number) else row_idx + 1), -1
+            row_idx = int(number) - 1 if _ROW_NUMBER.fullmatch(number) else row_idx + 1
+            col_idx = -1
             for cell in row.findall(f"{namespace}c"):
                 address = cell.get("r", "")
+                # Nearly every address is a column seen before followed by the number of the current row.
                 if (known := columns.get(address.removesuffix(number))) is not None:
                     col_idx = known
                 elif parts := _ADDRESS.fullmatch(address):
-                    row_idx, col_idx = int(parts[2]) - 1, _column_index(parts[1])
-                    columns[parts[1]] = col_idx
+                    letters, number = parts.groups()
+                    row_idx = int(number) - 1
+                    col_idx = columns[letters] = _column_index(letters)
                 else:
                     col_idx += 1
                 if (text := self._text(cell, namespace)) not in _BLANK_TEXTS:

@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gridseries-"))
     return context.getCheckpointDir()
@@ -76,6 +76,11 @@ def materialize_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame,
     return stored, observation.get
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimiser's estimate, which runs no job: the size of the files for a scan, and huge if it is unknown."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def size_in_memory(df: DataFrame, where: str = "true") -> Column:
     """An aggregate: about how many bytes rows of numbers and strings take as the hash table of a join."""
     texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from gridseries.session import build_session
-from tests.support import settings
+from tests.support import LARGE_SCALE, settings
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -31,11 +33,5 @@ def data_root() -> Path:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs the way large ones are planned: every join shuffles and partitions are not merged."""
-    large_scale = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large_scale):
+    with settings(spark, LARGE_SCALE):
         yield

@@ -3,19 +3,38 @@
 import contextlib
 import csv
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridseries.schemas import INPUT_TABLES
 
+# Plans small inputs the way large ones are planned: joins shuffle, and partitions are not merged.
+LARGE_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def run_selected(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:
+    """Run an action for the ``name`` of each selected test that uses this fixture.
+
+    Small queries spend their time in single-threaded planning, so several run side by side.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(action, name) for name in names}
+
 
 @contextlib.contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):

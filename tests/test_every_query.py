@@ -6,7 +6,7 @@ import pytest
 
 from gridseries.cli import ready_made_queries
 from gridseries.schemas import INPUT_TABLES
-from tests.support import add_to_table
+from tests.support import add_to_table, run_selected
 
 QUERIES = ready_made_queries()
 
@@ -15,16 +15,16 @@ ROWS_WITHOUT_INPUT = {"quality_report": 1, "describe_values": 1, "approx_distinc
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory):
+def on_empty_tables(spark, tmp_path_factory, request):
     data_dir = tmp_path_factory.mktemp("empty")
-    for name in INPUT_TABLES:
-        add_to_table(data_dir, name, [])
-    return str(data_dir)
+    for table in INPUT_TABLES:
+        add_to_table(data_dir, table, [])
+    return run_selected(request, lambda name: QUERIES[name](spark, str(data_dir)).collect())
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - NEED_A_WORKBOOK))
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_empty_tables_are_no_error(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.fixture
@@ -67,4 +67,6 @@ def test_an_aggregate_with_two_readers_is_computed_once(plan_of, name):
     "name", ["extract_provisional_years", "melt_crosstabs", "reconcile_deliveries", "select_series"]
 )
 def test_large_tables_stay_in_the_jvm_and_are_never_gathered(plan_of, name):
-    assert not re.search("Python|Arrow|SinglePartition|Cartesian|Broadcast", plan_of(name))
+    plan = plan_of(name)
+    assert not re.search("Python|Arrow|SinglePartition|Cartesian|NestedLoop", plan)
+    assert set(re.findall(r"BroadcastHashJoin \[(.*?)\]", plan)) <= {"layout_id"}

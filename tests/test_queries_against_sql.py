@@ -1,39 +1,44 @@
-"""Every query that has a SQL statement returns the same rows as that statement."""
+"""Every query that has a SQL statement returns the same rows as that statement, and returns some."""
 
-import importlib
-import pkgutil
+import importlib.util
 
 import pytest
 
-from gridseries import plans
+from gridseries.cli import ready_made_queries
 from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql
+from tests.support import LARGE_SCALE, assert_matches_sql, run_selected, settings
 
+QUERIES = ready_made_queries()
 
-def queries_with_sql():
-    names = {module.name for module in pkgutil.iter_modules(plans.__path__)}
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        queries, statements = (importlib.import_module(f"{plans.__name__}.{name}{end}") for end in ("", "_sql"))
-        for query_name, query in vars(queries).items():
-            if callable(query) and isinstance(sql := getattr(statements, query_name.upper(), None), str):
-                yield pytest.param(query, sql, id=query_name)
 
+def statement_of(name):
+    module = f"{QUERIES[name].__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), name.upper(), None)
 
-pytestmark = pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+
+def comparison_on(spark, data_dir):
+    return lambda name: assert_matches_sql(QUERIES[name](spark, str(data_dir)), statement_of(name), data_dir)
+
+
+pytestmark = pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(spark, tmp_path_factory):
+def compared_on_awkward_data(spark, tmp_path_factory, request):
     data_dir = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(data_dir, seed=1)
-    return data_dir
+    with settings(spark, LARGE_SCALE):
+        return run_selected(request, comparison_on(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def compared_on_sample_data(spark, data_root, request):
+    return run_selected(request, comparison_on(spark, data_root / "sf0.01"))
 
 
-def test_on_awkward_data(spark, as_on_a_cluster, awkward_dir, query, sql):
-    result = query(spark, str(awkward_dir))
-    assert assert_matches_sql(result, sql, awkward_dir) > 0
+def test_on_awkward_data(compared_on_awkward_data, name):
+    assert compared_on_awkward_data[name].result() > 0
 
 
-def test_on_sample_data(spark, data_root, query, sql):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(query(spark, str(data_dir)), sql, data_dir)
+def test_on_sample_data(compared_on_sample_data, name):
+    assert compared_on_sample_data[name].result() > 0
