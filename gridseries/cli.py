@@ -102,5 +102,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         args.run(build_session(args.master), args).show(args.show, truncate=False)
-    except (FileNotFoundError, FileExistsError, RejectedInputError) as error:
+    except (OSError, RejectedInputError) as error:
         raise SystemExit(f"gridseries: {error}") from error

@@ -12,7 +12,7 @@ from gridseries.jobs.workbooks import BuildOptions
 from gridseries.schemas import TIDY_SCHEMA
 from gridseries.sources.files import landing_files
 from gridseries.storage import filesystem
-from gridseries.storage.sinks import read_csv, read_parquet, run_together, sink_text
+from gridseries.storage.sinks import read_csv, read_parquet, run_together
 
 _METRICS_SCHEMA = (
     "no_null_date bigint, no_null_value bigint, duplicate_date_indicator bigint, n_indicators bigint, "
@@ -66,13 +66,13 @@ def _run_unless_finished(
         patterns = [pattern for output in outputs for pattern in (output, f"{output}/*")]
         return _digest(version, [filesystem.glob(spark, out_dir, pattern) for pattern in patterns])
 
-    receipt = f"{out_dir}/_{name}.done"
+    receipt = f"{out_dir}/.finished/{name}"
     if filesystem.exists(spark, receipt) and filesystem.read_text(spark, receipt) == description():
         return
     # The receipt is blanked first, so that an older one cannot vouch for half-written output.
-    sink_text(spark, "", receipt)
+    filesystem.write_text(spark, receipt, "")
     write()
-    sink_text(spark, description(), receipt)
+    filesystem.write_text(spark, receipt, description())
 
 
 def _digest(*parts: object) -> str:

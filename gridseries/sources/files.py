@@ -39,8 +39,9 @@ def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     Spark's file source passes over empty files and names that start with ``.`` or ``_``. An audit must see them
     too, so they are listed separately and read in tasks through Arrow.
     """
-    if not filesystem.exists(spark, folder):
+    if not filesystem.exists(spark, folder) or filesystem.is_file(spark, folder):
         raise FileNotFoundError(f"No such folder: {folder}")
+    filesystem.require_visible_names(spark, folder)
     root = filesystem.qualified(spark, folder)
     # The recursive lookup only keeps Spark from taking a subfolder such as "batch=2" for a partition.
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)

@@ -1,5 +1,7 @@
 """Listings and small files, through the same Hadoop file systems that Spark reads and writes."""
 
+import codecs
+import os
 import re
 import uuid
 
@@ -50,6 +52,19 @@ def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in statuses if status.getLen() == 0 and status.isFile()]
 
 
+def file_name_encoding(spark: SparkSession) -> str:
+    """The encoding in which the JVM reads local file names. It follows the locale that the JVM was started in."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding")
+
+
+def require_visible_names(spark: SparkSession, folder: str) -> None:
+    """Fail if a local folder has accented names but the JVM an ASCII locale, in which listings silently omit them."""
+    scheme, _, path = qualified(spark, folder).partition(":")
+    if scheme == "file" and codecs.lookup(file_name_encoding(spark)).name == "ascii":
+        if invisible := [name for name in os.listdir(path) if not name.isascii()]:
+            raise OSError(f"Spark cannot see {invisible[0]!r} in {folder}; start it with a locale such as LANG=C.UTF-8")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     filesystem, hadoop_path = _resolve(spark, path)

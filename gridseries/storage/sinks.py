@@ -1,7 +1,7 @@
 """CSV, Parquet and text outputs.
 
-A sink replaces its own earlier output and nothing else: it leaves a hidden marker beside each output, and refuses
-to write where there is content without one.
+A sink replaces its own earlier output and nothing else: it notes each output in a hidden folder beside it, and
+refuses to write where there is content that it has not noted.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,7 +30,7 @@ _RECORDS_PER_CSV_PART = 1_000_000
 
 def _claim(spark: SparkSession, path: str) -> None:
     parent, _, name = filesystem.qualified(spark, path).rpartition("/")
-    marker = f"{parent}/.{name}.output"
+    marker = f"{parent}/.outputs/{name}"
     if filesystem.exists(spark, marker):
         return
     if filesystem.is_file(spark, path) or filesystem.glob(spark, path, "*"):

@@ -12,6 +12,8 @@ from gridseries.jobs import reports, workbooks
 from gridseries.jobs.refresh import full_refresh
 from gridseries.operators.sheets.extract import RejectedInputError
 from gridseries.plans import landing
+from gridseries.sources.files import scan_files
+from gridseries.storage import filesystem
 from tests.support import csv_records, rows_of
 from tests.workbooks import PANEL_GRID, SAMPLE_SHEETS, workbook
 
@@ -51,6 +53,13 @@ def test_manifest_sees_hidden_empty_and_oddly_named_files(spark, tmp_path):
     )
 
 
+def test_accented_names_are_never_lost_to_an_ascii_locale(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(filesystem, "file_name_encoding", lambda spark: "ANSI_X3.4-1968")
+    assert scan_files(spark, write_files(tmp_path, {"plain.xlsx": b"x"})).count() == 1
+    with pytest.raises(OSError, match="revisión"):
+        scan_files(spark, write_files(tmp_path, {"revisión.xlsx": b"x"}))
+
+
 @pytest.mark.parametrize("job", [landing.raw_manifest, landing.full_refresh])
 def test_a_folder_without_workbooks_fails_and_writes_nothing(spark, tmp_path, job):
     folder = write_files(tmp_path / "raw", {"notes.txt": b"x", "old/a.xlsx": b"x"})
