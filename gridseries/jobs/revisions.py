@@ -7,7 +7,7 @@ from gridseries.operators.tidy import revisions
 from gridseries.operators.tidy.rows import first_figures, with_year
 from gridseries.schemas import FIGURE_KEY, INPUT_TABLES
 from gridseries.storage.store import Store, Table
-from gridseries.storage.workspace import materialize
+from gridseries.storage.workspace import materialize_measured
 
 _YEAR_KEY = ("year", "indicator")
 
@@ -39,6 +39,8 @@ class FigureStore(Store):
         if not self.has("start"):
             rows = {"figures": revisions.unrevised_figures(tidy)}
             if self._with_annual_means:
+                # In date order, Parquet's statistics let a later merge skip the years that it does not touch.
+                rows["figures"] = rows["figures"].sortWithinPartitions("date")
                 rows["annual_means"] = _annual_means(first_figures(tidy).withColumn("withdrawn", F.lit(False)))
             self.commit("start", **rows)
 
@@ -51,10 +53,11 @@ class FigureStore(Store):
         stored = self.read("figures")
         rows = {"figures": revisions.effective_revisions(stored, feed), "quarantine": revisions.unusable_messages(feed)}
         if self._with_annual_means:
-            changed = rows["figures"] = materialize(rows["figures"])
-            in_touched_years = with_year(stored).join(with_year(changed), [*_YEAR_KEY], "left_semi")
+            changed, touched = materialize_measured(rows["figures"], since=F.trunc(F.min("date"), "year"))
+            recent = stored.where(F.col("date") >= touched["since"])
+            in_touched_years = with_year(recent).join(with_year(changed), [*_YEAR_KEY], "left_semi")
             unchanged = in_touched_years.join(changed, [*FIGURE_KEY], "left_anti").drop("year")
-            rows["annual_means"] = _annual_means(unchanged.unionByName(changed))
+            rows.update(figures=changed, annual_means=_annual_means(unchanged.unionByName(changed)))
         return rows
 
     def current_figures(self) -> DataFrame:

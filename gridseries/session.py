@@ -23,4 +23,9 @@ RECOMMENDED_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("gridseries").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        # A stream keeps one state store per partition, and the default of 200 would dwarf its work on one machine.
+        spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
+    return spark
