@@ -14,8 +14,8 @@ from gridseries.jobs.reports import write_dashboard_tables
 from gridseries.jobs.workbooks import BuildOptions
 from gridseries.layouts import PRESETS, load_layouts
 from gridseries.operators.sheets.extract import RejectedInputError
-from gridseries.operators.sheets.profiling import PREVIEW_ROWS, profile_sheets
-from gridseries.schemas import ROW_KEY, TIDY_SCHEMA
+from gridseries.operators.sheets.profiling import PREVIEW_ROWS, inspect_workbooks, profile_sheets
+from gridseries.schemas import INPUT_TABLES, ROW_KEY, TIDY_SCHEMA
 from gridseries.session import build_session
 from gridseries.sources.files import landing_files, only_workbooks
 from gridseries.sources.workbooks import decode_workbooks
@@ -40,8 +40,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    files = only_workbooks(landing_files(spark, args.input_dir))
-    decoded = decode_workbooks(files, args.sheet, args.max_rows).materialized()
+    files = landing_files(spark, args.input_dir)
+    if args.expect:
+        expected = spark.createDataFrame(args.expect, INPUT_TABLES["expected_sheets"])
+        return inspect_workbooks(files, expected, args.max_rows).orderBy("file", "sheet", "row_idx")
+    decoded = decode_workbooks(only_workbooks(files), args.sheet, args.max_rows).materialized()
     previews = profile_sheets(decoded.cells, args.max_rows)
     return previews.unionByName(decoded.problems.drop("error"), allowMissingColumns=True).orderBy(*ROW_KEY)
 
@@ -79,7 +82,11 @@ def _parser() -> argparse.ArgumentParser:
 
     preview = command("inspect", _inspect, "preview the populated rows of each sheet")
     preview.add_argument("input_dir", help="folder of workbooks")
-    preview.add_argument("--sheet", action="append", help="only sheets of this name; may be repeated")
+    which = preview.add_mutually_exclusive_group()
+    which.add_argument("--sheet", action="append", help="only sheets of this name; may be repeated")
+    which.add_argument(
+        "--expect", action="append", nargs=2, metavar=("FILE", "SHEET"), help="only this sheet, reported if missing"
+    )
     preview.add_argument("--max-rows", type=int, default=PREVIEW_ROWS, help="rows to search in each sheet")
 
     dashboard = command("dashboard", _dashboard, "write the tables behind the dashboard")

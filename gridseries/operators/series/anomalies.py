@@ -55,10 +55,29 @@ def _underlying_levels(tidy: DataFrame) -> DataFrame:
     return levels.withColumn("surprise", F.col("level") - F.lag("level").over(ordered))
 
 
-def _level_from(first: int) -> Column:
-    """The median level of three points from an offset on, which one spike cannot move; null if any is missing."""
-    in_order = F.sort_array(F.slice("nearby", first + 4, 3))
-    return F.when(in_order[0].isNotNull(), in_order[1])
+def _with_both_sides(levels: DataFrame) -> DataFrame:
+    """Add the level just ``before`` and ``after`` each point's step, and a year before and after it."""
+    ordered = in_time_order()
+
+    def level_from(offset: int) -> Column:
+        """The median of three consecutive levels, which one spike cannot move; null if any is missing."""
+        in_order = F.sort_array(F.slice("nearby", offset + 4, 3))
+        return F.when(in_order[0].isNotNull(), in_order[1])
+
+    nearby = F.array(*(F.lead("level", offset).over(ordered) for offset in range(-3, 3)))
+    close = {
+        "before": level_from(-3),
+        "around": level_from(-1),
+        "after": level_from(0),
+        "value_before": F.lag("value").over(ordered),
+        "unit_before": F.last("unit", ignorenulls=True).over(ordered.rowsBetween(-3, -1)),
+        "unit_after": F.first("unit", ignorenulls=True).over(ordered.rowsBetween(0, 2)),
+    }
+    distant = {
+        "year_before": F.coalesce(F.first("around", ignorenulls=True).over(months_around(-12, -1)), "before"),
+        "year_after": F.coalesce(F.last("around", ignorenulls=True).over(months_around(0, 12)), "after"),
+    }
+    return levels.withColumn("nearby", nearby).withColumns(close).withColumns(distant)
 
 
 def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: float = 5.0) -> DataFrame:
@@ -71,36 +90,21 @@ def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: floa
     multiplying the segment that it ends by ``chain_factor`` brings that to the series' latest level. ``cause`` is
     ``unit`` if the unit changes or the factor is a power of ten, which is then given exactly; otherwise ``base``.
     """
-    ordered = in_time_order()
-    nearby = F.array(*(F.lead("level", offset).over(ordered) for offset in range(-3, 3)))
-    levels = _underlying_levels(tidy).withColumn("nearby", nearby)
-    sides = levels.withColumns(
-        {
-            "before": _level_from(-3),
-            "after": _level_from(0),
-            "around": _level_from(-1),
-            "value_before": F.lag("value").over(ordered),
-            "unit_before": F.last("unit", ignorenulls=True).over(ordered.rowsBetween(-3, -1)),
-            "unit_after": F.first("unit", ignorenulls=True).over(ordered.rowsBetween(0, 2)),
-            "noise": F.median(F.abs("surprise")).over(whole_series()) / _NORMAL_MAD,
-        }
-    )
-    outlook = sides.withColumns(
-        {
-            "shift": F.expr("after - before"),
-            "year_before": F.coalesce(F.first("around", ignorenulls=True).over(months_around(-12, -1)), "before"),
-            "year_after": F.coalesce(F.last("around", ignorenulls=True).over(months_around(0, 12)), "after"),
-        }
-    )
-    breaks = outlook.where(
-        f"""abs(shift) >= greatest({math.log(min_ratio)}, {min_score} * noise)
-            AND try_divide(surprise, shift) > 0.5
-            AND try_divide(level - surprise - before, shift) BETWEEN -0.5 AND 0.5
-            AND try_divide(year_after - before, shift) >= {_LASTING_SHARE}
-            AND try_divide(after - year_before, shift) >= {_LASTING_SHARE}"""
-    ).withColumn("decades", F.expr("round(shift / ln(10))"))
-    is_power_of_ten = "decades != 0 AND abs(shift - decades * ln(10)) < greatest(0.3, 3 * noise)"
-    linked = breaks.withColumn("link_factor", F.expr(f"if({is_power_of_ten}, pow(10, decades), exp(shift))"))
+    noise = F.median(F.abs("surprise")).over(whole_series()) / _NORMAL_MAD
+    sides = _with_both_sides(_underlying_levels(tidy))
+    steps = sides.withColumns({"shift": F.expr("after - before"), "noise": noise})
+
+    is_large = f"abs(shift) >= greatest({math.log(min_ratio)}, {min_score} * noise)"
+    # The points next to a break see the same shift. The break itself leaves the old level and covers most of the way.
+    is_here = "try_divide(surprise, shift) > 0.5 AND abs(level - surprise - before) <= abs(shift) / 2"
+    is_lasting = f"""try_divide(year_after - before, shift) >= {_LASTING_SHARE}
+                     AND try_divide(after - year_before, shift) >= {_LASTING_SHARE}"""
+    breaks = steps.where(is_large).where(is_here).where(is_lasting)
+
+    decades = "rint(shift / ln(10))"
+    is_power_of_ten = f"{decades} != 0 AND abs(shift - {decades} * ln(10)) < greatest(0.3, 3 * noise)"
+    linked = breaks.withColumn("link_factor", F.expr(f"if({is_power_of_ten}, pow(10, {decades}), exp(shift))"))
+    this_and_later = in_time_order().rowsBetween(Window.currentRow, Window.unboundedFollowing)
     return linked.select(
         *SERIES_KEY,
         F.col("date").alias("break_date"),
@@ -110,7 +114,7 @@ def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: floa
         "unit_after",
         F.expr(f"if({is_power_of_ten} OR unit_before != unit_after, 'unit', 'base') AS cause"),
         "link_factor",
-        F.product("link_factor").over(ordered.rowsBetween(0, Window.unboundedFollowing)).alias("chain_factor"),
+        F.product("link_factor").over(this_and_later).alias("chain_factor"),
     )
 
 

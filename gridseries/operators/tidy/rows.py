@@ -90,8 +90,8 @@ def sort_series(df: DataFrame, time_column: str = "date", tie_breakers: Sequence
 
 def head_rows(df: DataFrame, order_by: Sequence[str | Column], n: int = 10) -> DataFrame:
     """The first ``n`` rows in the given order, numbered in ``position``."""
-    # A sorted limit is a single partition in order, in which the generated ids count up from 0.
-    first = df.orderBy(*order_by).limit(n)
+    # Within a single partition the generated ids count up from 0.
+    first = df.orderBy(*order_by).limit(n).coalesce(1).sortWithinPartitions(*order_by)
     return first.withColumn("position", (F.monotonically_increasing_id() + 1).cast("int"))
 
 

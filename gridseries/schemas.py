@@ -11,22 +11,33 @@ ROW_KEY = (*SHEET_KEY, "row_idx")
 CELL_KEY = (*ROW_KEY, "col_idx")
 
 INPUT_TABLES = {
+    # The landing folder, one row per file.
     "raw_files": "path string, modified_at timestamp_ntz, content binary",
+    # Later deliveries to that folder, numbered by arrival. A null content removes the file.
     "file_drops": "drop_id bigint, path string, modified_at timestamp_ntz, content binary",
+    # What the landing folder should hold.
     "expected_sheets": "file string, sheet string",
+    # An archive of decoded workbooks. Positions count from 0; a cell that is absent or null is blank.
     "sheet_cells": "path string, sheet string, row_idx int, col_idx int, text string",
+    # Who published each archived workbook, and when. A later release extends and revises the earlier ones.
     "workbook_releases": "path string, territory string, family string, published_at timestamp_ntz",
+    # Series to extract, in the fields of a Layout.
     "sheet_layouts": (
         "layout_id bigint, kind string, sheet string, header_labels array<string>, row_label string, "
         "description string, value_col int, indicator string, source string, unit string, frequency string"
     ),
+    # Rows of archived sheets that a person has labelled as title, header, subheader, data or note.
     "row_roles": "path string, sheet string, row_idx int, role string",
+    # The stored tidy table, with the order in which its rows were stored.
     "observations": f"row_id bigint, {TIDY_SCHEMA}",
+    # Tidy CSV files from other teams, one row per file.
     "tidy_csv_files": "path string, body string",
+    # How each indicator should be reported, the total that it adds into, and its next name after a renaming.
     "indicator_dictionary": (
         "indicator string, territory string, topic string, source string, unit string, frequency string, "
         "parent_indicator string, replaced_by string"
     ),
+    # Messages that add, correct or withdraw one figure, numbered by arrival.
     "revision_feed": (
         f"revision_id bigint, {TIDY_SCHEMA}, withdrawn boolean, released_at timestamp_ntz, received_at timestamp_ntz"
     ),

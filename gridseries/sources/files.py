@@ -85,4 +85,6 @@ def delivered_csv_files(spark: SparkSession, location: str) -> DataFrame:
     """``path`` and ``body`` of CSV files: the table ``tidy_csv_files`` if ``location`` holds it, else its files."""
     if has_table(spark, location, "tidy_csv_files"):
         return read_table(spark, location, "tidy_csv_files")
-    return scan_files(spark, location, "*.csv").select("path", F.col("content").cast("string").alias("body"))
+    # Spreadsheet programs often save CSV as Latin-1. Read as UTF-8, such a file would silently lose its accents.
+    body = "coalesce(try_validate_utf8(string(content)), decode(content, 'ISO-8859-1')) AS body"
+    return scan_files(spark, location, "*.csv").selectExpr("path", body)

@@ -29,7 +29,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """An input table as a stream of its files, with its declared schema."""
     # A file stream refuses the plain path of a single file, but takes a pattern for a file or a folder alike.
     pattern = f"{filesystem.escape_glob(data_dir)}/{{{name}.parquet}}"
-    return spark.readStream.schema(INPUT_TABLES[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    # By default a stream ignores a file whose time is more than a week before that of the newest one.
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.schema(INPUT_TABLES[name]).parquet(pattern)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

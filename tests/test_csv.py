@@ -76,6 +76,12 @@ def test_a_real_folder_is_repaired_and_every_record_accounted_for(spark, tmp_pat
     assert quarantine["record"].to_pylist() == [line for line in lines[1:] if line]
 
 
+def test_accents_survive_in_either_common_encoding(spark, tmp_path):
+    for encoding in ("utf-8", "latin-1"):
+        (tmp_path / f"{encoding}.csv").write_text(f"{HEADER}\n,1,Construcción,s,u,f", encoding=encoding)
+    assert rows_of(deliveries.scan_tidy_csv(spark, str(tmp_path)), "indicator") == [("Construcción",)] * 2
+
+
 @pytest.fixture(scope="module")
 def dirty(spark):
     first, second, january = date(2020, 3, 31), date(2020, 6, 30), date(2020, 1, 1)

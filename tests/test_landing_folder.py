@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -112,6 +113,8 @@ def test_command_line_runs_own_layouts_through_to_the_dashboard(spark, tmp_path,
 
     cli.main(["inspect", folder, "--sheet", "Works"])
     assert "[NULL, 1999, I, 1, 2, 3, 4, 5, 6, 99]" in capsys.readouterr().out
+    cli.main(["inspect", folder, "--expect", "a.xlsx", "Other", "--expect", "b.xlsx", "Works"])
+    assert re.search("sheet_error.*missing_sheet.*missing_file", capsys.readouterr().out, re.DOTALL)
     cli.main(["refresh", folder, str(tmp_path / "out"), "--layouts", str(tmp_path / "layouts.json"), "--strict"])
     cli.main(["dashboard", str(tmp_path / "out" / workbooks.TIDY_PARQUET), str(tmp_path / "dashboard")])
     assert pq.read_table(tmp_path / "dashboard" / "annual_means").to_pydict() == {

@@ -1,5 +1,6 @@
 """Streams are fed in parts, stopped between the parts, and must end where a batch over all input ends."""
 
+import os
 import shutil
 from datetime import date, datetime
 
@@ -55,7 +56,8 @@ def test_a_stream_resumes_without_loss_or_double_counting(
     shutil.copytree(complete_dir / "observations.parquet", data_dir / "observations.parquet")
     shutil.copytree(complete_dir / name, data_dir / name, ignore=shutil.ignore_patterns("part-2*"))
     run_until_stopped(query, spark, str(data_dir), out_dir)
-    shutil.copy(complete_dir / name / "part-2.parquet", data_dir / name)
+    late_file = shutil.copy(complete_dir / name / "part-2.parquet", data_dir / name)
+    os.utime(late_file, (0, datetime(2001, 1, 1).timestamp()))
     assert_matches_sql(query(spark, str(data_dir), out_dir), sql, complete_dir)
 
 

@@ -30,6 +30,12 @@ def test_the_order_given_to_extracted_rows_decides_among_repeats(spark):
     assert rows_of(rows.dedup_keep_first(newest_first), "row_id", "value") == [(1, 2)]
 
 
+@pytest.mark.parametrize("n_rows", [5, 500])
+def test_the_head_is_numbered_in_order(spark, as_on_a_cluster, n_rows):
+    head = rows.head_rows(spark.range(n_rows, numPartitions=4), [F.desc("id")])
+    assert rows_of(head, "position", "id") == [(n, n_rows - n) for n in range(1, min(n_rows, 10) + 1)]
+
+
 def test_filtering_by_indicator_is_exact(spark):
     table = observations(spark, [(DAY, 1.0, name) for name in ("a", "A", "a ", "b", None)])
     assert rows_of(rows.filter_series(table, "a"), "indicator") == [("a",)]
