@@ -14,7 +14,10 @@ WHITE_SPACE = (
 
 def strip_text(text: Column) -> Column:
     """The text without surrounding Unicode white space. Spark's ``trim`` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a set of characters is slow, and needless when both ends are visible ASCII, as nearly always.
+    first, last = (F.substring(text.cast("binary"), position, 1) for position in (1, -1))
+    is_bare = first.between(b"!", b"~") & last.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def matches_ignore_case(text: Column, pattern: str) -> Column:

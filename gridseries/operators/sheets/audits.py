@@ -49,8 +49,7 @@ def provisional_year_audit(blocks: Blocks) -> DataFrame:
     """Year cells such as ``2024p`` that are no number: the year they state and the earlier year they inherit."""
     text = F.col("text")
     number = coerce_number(text)
-    across = blocks.heading_cells().where("depth = 0").withColumn("inherited", number)
-    across = across.withColumn("inherited", fill_right("inherited", BLOCK_KEY))
+    across = blocks.heading_cells().where("depth = 0").withColumn("inherited", fill_right(number, BLOCK_KEY))
 
     panel_rows = blocks.body_rows.where("kind = 'panel'").select(*BLOCK_KEY, "row_idx")
     year_column = blocks.cells.where(F.col("col_idx") == PANEL_YEAR_COL)

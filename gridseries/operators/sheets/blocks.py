@@ -150,20 +150,17 @@ def split_blocks(blocks: Blocks) -> DataFrame:
 
 def period_axis(blocks: Blocks) -> DataFrame:
     """The dated period of every crosstab column. A year is filled rightwards before columns are dropped."""
-    text, depth = F.col("text"), F.col("depth")
-    label = F.when(depth == 1, strip_text(text))
-    columns = (
-        blocks.heading_cells()
-        .groupBy(*BLOCK_KEY, "col_idx")
-        .agg(
-            F.max(F.when(depth == 0, coerce_number(text))).alias("year"),
-            F.max(periods.month_number(label)).alias("month"),
-            F.max(periods.quarter_number(label)).alias("quarter"),
-        )
-        .withColumn("year", fill_right("year", BLOCK_KEY))
+    text, year, month, quarter = map(F.col, ("text", "year", "month", "quarter"))
+    written_year = F.when(F.col("depth") == 0, coerce_number(text))
+    columns = blocks.heading_cells().withColumn("year", fill_right(written_year, BLOCK_KEY)).where("depth = 1")
+    label = strip_text(text)
+    dated = columns.withColumns(
+        {
+            "year": periods.valid_year(year),
+            "month": periods.month_number(label),
+            "quarter": periods.quarter_number(label),
+        }
     )
-    year, month, quarter = F.col("year"), F.col("month"), F.col("quarter")
-    dated = columns.withColumn("year", periods.valid_year(year))
     return dated.where("year IS NOT NULL AND coalesce(month, quarter) IS NOT NULL").select(
         *BLOCK_KEY,
         "col_idx",

@@ -44,9 +44,9 @@ def name_columns(
     )
 
 
-def fill_right(value: str, row_key: Sequence[str]) -> Column:
-    """The nearest non-null value at or left of each cell of a row. The width of a sheet bounds this window."""
-    leftwards = Window.partitionBy(*row_key).orderBy("col_idx").rowsBetween(Window.unboundedPreceding, 0)
+def fill_right(value: str | Column, keys: Sequence[str]) -> Column:
+    """The nearest non-null value in or left of each cell's column, among the few rows that share ``keys``."""
+    leftwards = Window.partitionBy(*keys).orderBy("col_idx").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     return F.last(value, ignorenulls=True).over(leftwards)
 
 

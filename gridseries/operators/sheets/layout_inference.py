@@ -22,6 +22,7 @@ from gridseries.layouts import (
 from gridseries.operators.ordered import keep_first
 from gridseries.operators.sheets.extract import extract
 from gridseries.operators.sheets.placement import named_cells, place_layouts
+from gridseries.operators.skew import join_summary
 from gridseries.operators.tidy.rows import union_series
 from gridseries.schemas import ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import materialize, measured_for_join
@@ -46,13 +47,15 @@ def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_role
     ``last_date``, ``n_figures``, ``n_workbooks`` and an ``example_path``. ``n_confirmed`` and ``n_contradicted``
     count the sheets whose header row was labelled by hand as a header, or only as something else.
     """
-    unknown = materialize(_unfitted_cells(cells, known_layouts))
+    known = _combined(known_layouts)
+    unknown = materialize(_unfitted_cells(cells, known))
     rows = materialize(_row_shapes(unknown))
     hand_labels = row_roles.groupBy(*ROW_KEY).agg(F.expr("bool_or(role = 'header') AS confirmed"))
     headers = _first_headers(rows).join(hand_labels, [*ROW_KEY], "left").withColumnRenamed("row_idx", "header_row")
     headers = materialize(headers)
     series = _series_rows(rows, headers).unionByName(_series_columns(unknown, headers), allowMissingColumns=True)
-    proposals = materialize(_merge_proposals(series))
+    # A sheet that is merely too narrow for a known layout would propose that same layout again.
+    proposals = materialize(join_summary(_merge_proposals(series), known, _DEFINITION, "left_anti"))
 
     figures = extract(unknown, proposals).figures.where("value IS NOT NULL")
     trial = figures.groupBy("layout_id").agg(
@@ -64,14 +67,17 @@ def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_role
     return proposals.join(trial, "layout_id")
 
 
-def _unfitted_cells(cells: DataFrame, known_layouts: Sequence[DataFrame]) -> DataFrame:
-    """The non-blank cells of the sheets in which no known layout can be placed."""
-    # Ids are unique only within their own table of layouts.
+def _combined(layout_tables: Sequence[DataFrame]) -> DataFrame:
+    """One table of layouts. Ids are unique only within their own table, so each is mixed with its table's number."""
     renumbered = (
         table.withColumn("layout_id", F.xxhash64(F.lit(number), "layout_id"))
-        for number, table in enumerate(known_layouts)
+        for number, table in enumerate(layout_tables)
     )
-    known = materialize(union_series(*renumbered))
+    return materialize(union_series(*renumbered))
+
+
+def _unfitted_cells(cells: DataFrame, known: DataFrame) -> DataFrame:
+    """The non-blank cells of the sheets in which no known layout can be placed."""
     placements = place_layouts(named_cells(cells, known), known)
     fitted = measured_for_join(placements.where("reason IS NULL").select(*SHEET_KEY).distinct())
     return cells.where("text IS NOT NULL").join(fitted, [*SHEET_KEY], "left_anti")

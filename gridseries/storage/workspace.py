@@ -21,7 +21,7 @@ _FIELD_BYTES = 8
 _HASH_ENTRY_BYTES = 32
 _HASH_TABLE_BYTES_PER_TASK = 32 << 20
 
-_application_scratch: dict[str, str] = {}
+_application_scratch: dict[tuple[str, str], str] = {}
 _scoped_scratch: contextvars.ContextVar[str] = contextvars.ContextVar("scratch")
 
 
@@ -55,10 +55,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _scratch_folder(spark: SparkSession) -> str:
-    application = spark.sparkContext.applicationId
-    if application not in _application_scratch:
-        _application_scratch[application] = filesystem.TemporaryFolder(spark, shared_folder(spark)).path
-    return _scoped_scratch.get(_application_scratch[application])
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    if key not in _application_scratch:
+        _application_scratch[key] = filesystem.TemporaryFolder(spark, shared).path
+    return _scoped_scratch.get(_application_scratch[key])
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -52,6 +52,12 @@ def test_stripping_covers_unicode_white_space_only(spark):
     check(spark, text.strip_text, {f"{everything}a b{everything}": "a b", "\t": "", zero_width: zero_width, None: None})
 
 
+@few_large_examples
+@given(st.lists(st.text("!a~é \t\x7f\x85\xa0", max_size=4), min_size=100, max_size=200))
+def test_stripping_agrees_with_python(spark, texts):
+    assert evaluate(spark, text.strip_text, texts) == [candidate.strip() for candidate in texts]
+
+
 def test_pattern_search_ignores_case_but_not_composition(spark):
     cases = {"CONSTRUCCIÓN": True, "construccio\N{COMBINING ACUTE ACCENT}n": False, None: False}
     check(spark, lambda x: text.matches_ignore_case(x, "construcci[oó]n"), cases)

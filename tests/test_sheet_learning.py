@@ -18,7 +18,7 @@ from gridseries.schemas import ROW_KEY
 from gridseries.sources.tables import read_tables
 from gridseries.storage.workspace import materialize
 from tests.support import frame, grid_cells, rows_of, run_sql
-from tests.workbooks import EMPLOYMENT_GRID, INVESTMENT_GRID
+from tests.workbooks import EMPLOYMENT_GRID, INVESTMENT_GRID, PANEL_GRID
 
 HELD_OUT_LABELS = """
 SELECT path, sheet, row_idx, list(DISTINCT role) AS roles FROM row_roles
@@ -77,6 +77,7 @@ def test_neighbours_are_seen_across_bands(spark):
 def test_proposed_layouts_extract_the_unknown_sheets(spark):
     sheets = {
         "Cuadro 5": INVESTMENT_GRID,
+        "Anexo A3": [row[:6] for row in PANEL_GRID],
         "assets": [["Title"], ["Code", "Item", 2020], [None, None, "I", "II"], ["A1", "Sheds", 1, 2], ["Source: none"]],
         "trades": [["Trade", 2021], [None, "Ene", "Feb"], ["Masons", 3, 4]],
         "sectors": [["Sector", 2022], [None, "III", "IV"], ["Mining", 5, "-"]],
