@@ -11,7 +11,8 @@ from gridseries.operators.series.clusters import annual_paths, cluster_paths
 from gridseries.operators.series.forecast import backtest, forecast_series
 from gridseries.operators.sheets.row_roles import evaluate_roles, predict_roles, row_features, train_role_model
 from gridseries.schemas import ROW_KEY
-from gridseries.storage.sinks import run_together, sink_model, sink_parquet
+from gridseries.session import run_together
+from gridseries.storage.sinks import sink_model, sink_parquet
 from gridseries.storage.workspace import materialize
 
 

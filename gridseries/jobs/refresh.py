@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from gridseries.jobs import reports, workbooks
 from gridseries.jobs.workbooks import BuildOptions
 from gridseries.schemas import TIDY_SCHEMA
+from gridseries.session import run_together
 from gridseries.sources.files import landing_files
 from gridseries.storage import filesystem
-from gridseries.storage.sinks import read_csv, read_parquet, run_together
+from gridseries.storage.sinks import read_csv, read_parquet
 
 _METRICS_SCHEMA = (
     "no_null_date bigint, no_null_value bigint, duplicate_date_indicator bigint, n_indicators bigint, "

@@ -7,7 +7,8 @@ from gridseries.operators.tidy import quality, summaries
 from gridseries.operators.tidy.consistency import with_broken_rules
 from gridseries.operators.tidy.rows import sort_series
 from gridseries.schemas import FIGURE_KEY, TIDY_COLUMNS
-from gridseries.storage.sinks import run_together, sink_csv, sink_parquet, sink_text
+from gridseries.session import run_together
+from gridseries.storage.sinks import sink_csv, sink_parquet, sink_text
 from gridseries.storage.workspace import materialize
 
 DUPLICATES_CSV = "duplicates_csv"

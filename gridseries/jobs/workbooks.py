@@ -14,9 +14,10 @@ from gridseries.operators.sheets.extract import extract, fail_on_rejects
 from gridseries.operators.tidy.rows import clean_figures
 from gridseries.operators.tidy.summaries import overview
 from gridseries.schemas import TIDY_COLUMNS
+from gridseries.session import run_together
 from gridseries.sources.files import only_workbooks
 from gridseries.sources.workbooks import decode_workbooks
-from gridseries.storage.sinks import run_together, sink_csv, sink_parquet
+from gridseries.storage.sinks import sink_csv, sink_parquet
 from gridseries.storage.workspace import materialize
 
 MANIFEST_CSV = "manifest_csv"

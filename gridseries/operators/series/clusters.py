@@ -1,5 +1,6 @@
 """Group indicators by the shape of their annual path, so that a few charts can stand for all of them."""
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.numbers import is_finite
 from gridseries.operators.tidy.summaries import annual_mean
+from gridseries.session import run_together
 from gridseries.storage.workspace import materialize, materialize_measured
 
-_SEEDS = range(5)
+_KMEANS_RUNS = 4
 
 
 def annual_paths(tidy: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -26,15 +28,17 @@ def annual_paths(tidy: DataFrame, years: Sequence[int]) -> DataFrame:
     return spans.where("usable").selectExpr("indicator", "transform(means, mean -> (mean - centre) / scale) AS path")
 
 
-def _fit(paths: DataFrame, n_clusters: int) -> KMeansModel:
-    """Fit k-means, starting afresh in the rare case that a cluster ends up empty although there are paths enough."""
-    for seed in _SEEDS:
-        kmeans = KMeans(predictionCol="cluster", k=n_clusters, maxIter=50, tol=0.01)
-        model = kmeans.setParams(seed=seed, initSteps=2 + seed).fit(paths)
-        n_used = sum(size > 0 for size in model.summary.clusterSizes)
-        if n_used == n_clusters or n_used == paths.select("path").distinct().limit(n_clusters).count():
-            break
-    return model
+def _fit(vectors: DataFrame, n_clusters: int) -> KMeansModel:
+    """The best of several k-means runs: a single one can stop in a poor optimum or leave a cluster empty."""
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=n_clusters, predictionCol="cluster", seed=seed, initSteps=3, maxIter=50, tol=0.01).fit(vectors)
+
+    def shortcomings(model: KMeansModel) -> tuple[int, float]:
+        return n_clusters - sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
+
+    runs = (functools.partial(fit, seed) for seed in range(_KMEANS_RUNS))
+    return min(run_together(vectors.sparkSession, *runs), key=shortcomings)
 
 
 def cluster_paths(paths: DataFrame, n_clusters: int = 8) -> tuple[DataFrame, DataFrame]:

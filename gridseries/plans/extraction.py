@@ -10,8 +10,9 @@ from gridseries.operators.sheets.extract import extract
 from gridseries.operators.sheets.placement import named_cells, place_layouts
 from gridseries.operators.tidy.rows import clean_figures
 from gridseries.schemas import CELL_KEY, TIDY_COLUMNS
+from gridseries.session import run_together
 from gridseries.sources.tables import read_table, read_tables
-from gridseries.storage.sinks import run_together, sink_parquet
+from gridseries.storage.sinks import sink_parquet
 from gridseries.storage.workspace import output_folder
 
 

@@ -1,7 +1,10 @@
 """A Spark session with the settings that suit these jobs. The library also runs on any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -15,6 +18,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A cell takes about three bytes in Parquet, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "262144",
+    # The streams never expire their state, so it belongs on disk and not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,3 +37,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         # A stream keeps one state store per partition, and the default of 200 would dwarf its work on one machine.
         spark.conf.set("spark.sql.shuffle.partitions", context.defaultParallelism)
     return spark
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent actions as concurrent Spark jobs, so that small ones do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in pending]
