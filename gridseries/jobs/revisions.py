@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridseries.functions.periods import month_start
 from gridseries.operators.tidy import revisions
-from gridseries.operators.tidy.rows import first_figures, with_year
+from gridseries.operators.tidy.rows import with_year
 from gridseries.schemas import FIGURE_KEY, INPUT_TABLES
 from gridseries.storage.store import Store, Table
 from gridseries.storage.workspace import materialize_measured
@@ -19,30 +20,30 @@ def _annual_means(figures: DataFrame) -> DataFrame:
 
 
 class FigureStore(Store):
-    """The current figures and, if ``with_annual_means``, their annual means.
+    """The current figures and, on request, their annual means.
 
     A merge writes only the figures and means that change. Merging is idempotent and independent of order, so a
     feed may be applied in any batches, and again after a stop.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, with_annual_means: bool = False):
+    def __init__(self, spark: SparkSession, folder: str):
         tables = {
             "figures": Table(revisions.REVISED_SCHEMA, FIGURE_KEY),
             "quarantine": Table(f"{INPUT_TABLES['revision_feed']}, reason string", ("revision_id",)),
             "annual_means": Table("year int, indicator string, value double, n_figures bigint", _YEAR_KEY),
         }
         super().__init__(spark, folder, tables)
-        self._with_annual_means = with_annual_means
 
     def start(self, tidy: DataFrame) -> None:
         """Fill a new store with the first usable row of each date and indicator. Does nothing the second time."""
         if not self.has("start"):
-            rows = {"figures": revisions.unrevised_figures(tidy)}
-            if self._with_annual_means:
-                # In date order, Parquet's statistics let a later merge skip the years that it does not touch.
-                rows["figures"] = rows["figures"].sortWithinPartitions("date")
-                rows["annual_means"] = _annual_means(first_figures(tidy).withColumn("withdrawn", F.lit(False)))
-            self.commit("start", **rows)
+            # In date order, Parquet's statistics let a later merge skip the years that it does not touch.
+            self.commit("start", figures=revisions.unrevised_figures(tidy).sortWithinPartitions("date"))
+
+    def keep_annual_means(self) -> None:
+        """Compute the annual means once. From then on every merge into this store updates them."""
+        if not self.has("means"):
+            self.commit("means", annual_means=_annual_means(self.read("figures")))
 
     def merge(self, feed: DataFrame) -> None:
         """Apply the messages that are newer than what is stored, and quarantine the unusable ones."""
@@ -52,9 +53,9 @@ class FigureStore(Store):
         """The rows that merging the messages adds to each table."""
         stored = self.read("figures")
         rows = {"figures": revisions.effective_revisions(stored, feed), "quarantine": revisions.unusable_messages(feed)}
-        if self._with_annual_means:
-            changed, touched = materialize_measured(rows["figures"], since=F.trunc(F.min("date"), "year"))
-            recent = stored.where(F.col("date") >= touched["since"])
+        if self.has("means"):
+            changed, touched = materialize_measured(rows["figures"], first_year=F.min(F.year("date")))
+            recent = stored.where(F.col("date") >= month_start(F.lit(touched["first_year"]), F.lit(1)))
             in_touched_years = with_year(recent).join(with_year(changed), [*_YEAR_KEY], "left_semi")
             unchanged = in_touched_years.join(changed, [*FIGURE_KEY], "left_anti").drop("year")
             rows.update(figures=changed, annual_means=_annual_means(unchanged.unionByName(changed)))

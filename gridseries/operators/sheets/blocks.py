@@ -118,11 +118,15 @@ class Blocks:
         return found.where(F.col(meaning).isNotNull()).drop("stretch", "lookup")
 
 
-def find_blocks(cells: DataFrame) -> Blocks:
-    """Assign the rows of every sheet to blocks, once, for the readers below."""
+def find_blocks(cells: DataFrame, with_bodies: bool = True) -> Blocks:
+    """Assign the rows of every sheet to blocks, once, for the readers below.
+
+    ``with_bodies=False`` keeps only the header rows, which takes just the three leftmost columns to find.
+    """
     # The bytes that a row may come to carry: its two labels, and a map entry per cell. A blank row has none.
     load = F.expr("sum(if(col_idx <= 1, octet_length(text), 8)) FILTER (WHERE text IS NOT NULL) AS load")
-    rows = cells.groupBy(*ROW_KEY).agg(_header_kind(), load).where("load IS NOT NULL")
+    searched, wanted = (cells, "load IS NOT NULL") if with_bodies else (cells.where("col_idx <= 2"), "kind IS NOT NULL")
+    rows = searched.groupBy(*ROW_KEY).agg(_header_kind(), load).where(wanted)
     kind = F.col("kind")
     header = {"kind": kind, "header_row": F.when(kind.isNotNull(), F.col("row_idx"))}
     rows = fill_down(rows, header, counts={"block_no": kind.isNotNull()})

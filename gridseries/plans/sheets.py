@@ -32,7 +32,7 @@ def split_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_axis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date the columns of every crosstab."""
-    return blocks.period_axis(blocks.find_blocks(_archive(spark, data_dir)))
+    return blocks.period_axis(blocks.find_blocks(_archive(spark, data_dir), with_bodies=False))
 
 
 def melt_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,8 @@ def stream_duplicate_conflicts(feed: DataFrame, folder: str, interval: str | Non
 
 def stream_annual_mean(tidy: DataFrame, feed: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep the annual means of ``tidy`` current. A batch recomputes only the years and indicators that it touches."""
-    store = FigureStore(tidy.sparkSession, folder, with_annual_means=True)
+    store = FigureStore(tidy.sparkSession, folder)
     store.start(tidy)
+    store.keep_annual_means()
     run_into_store(feed, store, store.changes, interval)
     return store.annual_means()

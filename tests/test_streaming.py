@@ -80,10 +80,12 @@ def test_a_late_older_message_never_revives_a_withdrawn_figure(spark, tmp_path):
         moment = datetime(2026, 1, released_day)
         return revision_id, day, value, indicator, None, None, None, withdrawn, moment, moment
 
-    store = FigureStore(spark, str(tmp_path), with_annual_means=True)
+    store = FigureStore(spark, str(tmp_path))
     store.start(observations(spark, [(day, 1.0, name) for name in ("kept", "corrected", "withdrawn")]))
     first = [message(1, "withdrawn", None, 9, True), message(2, "corrected", 2.0, 9), message(3, "kept", None, 9)]
     late = [message(4, "withdrawn", 5.0, 8), message(5, "corrected", 5.0, 8)]
+    store.keep_annual_means()
+    store = FigureStore(spark, str(tmp_path))
     store.merge(frame(spark, "revision_feed", first))
     store.merge(frame(spark, "revision_feed", first + late))
 
