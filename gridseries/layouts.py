@@ -15,6 +15,7 @@ QUARTERLY_CROSSTAB = "quarterly_crosstab"
 MONTHLY_CROSSTAB = "monthly_crosstab"
 LABELLED_QUARTERLY_CROSSTAB = "labelled_quarterly_crosstab"
 QUARTERLY_PANEL = "quarterly_panel"
+KINDS = (QUARTERLY_CROSSTAB, MONTHLY_CROSSTAB, LABELLED_QUARTERLY_CROSSTAB, QUARTERLY_PANEL)
 
 PANEL_YEAR_COL = 1
 PANEL_QUARTER_COL = 2
@@ -48,6 +49,10 @@ class Layout:
     frequency: str | None = None
     min_width: int = 0
 
+    def __post_init__(self) -> None:
+        if self.kind not in KINDS:
+            raise ValueError(f"Unknown kind of layout {self.kind!r}; choose one of {', '.join(KINDS)}")
+
 
 # The publisher's own header labels, sheet names, codes and series names for the eight preset series.
 CODED_HEADER = ("Clasificación Cuentas Nacionales", "Concepto")

@@ -103,6 +103,11 @@ def test_strict_mode(cells):
     assert extract(cells.where("path = 'investment'"), PRESETS, strict=True).figures.count() == 5
 
 
+def test_a_misspelt_kind_is_refused():
+    with pytest.raises(ValueError, match="monthly_crosstab"):
+        replace(EMPLOYMENT, kind="monthly")
+
+
 def test_provisional_years_can_be_read(cells):
     figures = extract(cells.where("path = 'investment'"), [INVESTMENT], provisional_years=True).figures
     assert rows_of(figures.where("year(date) > 2022"), "date", "value", "row_idx", "col_idx") == [

@@ -1,4 +1,8 @@
+import subprocess
+import sys
+
 import pytest
+from pyspark import cloudpickle
 
 from gridseries.sources import xlsx
 from gridseries.sources.workbooks import decode_workbooks
@@ -69,6 +73,17 @@ def test_a_malformed_sheet_raises_before_any_cell(either_parser):
         book.cells("S")
 
 
+def test_the_decoder_runs_where_the_package_is_not_installed():
+    task = cloudpickle.dumps((xlsx.Workbook, workbook({"S": [["a"]]})))
+    worker = """
+import pickle, sys
+sys.modules["gridseries"] = None
+Workbook, content = pickle.load(sys.stdin.buffer)
+print(list(Workbook(content).cells("S")))
+"""
+    assert subprocess.check_output([sys.executable, "-c", worker], input=task).strip() == b"[(0, 0, 'a')]"
+
+
 @pytest.fixture
 def mixed_files(spark):
     good = workbook({"First ": [["a"], [], [None, 2]], "Broken": "<row><c><v>1</v></c></row><row>", "Empty": []})
