@@ -62,11 +62,11 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _scoped_scratch.get(_application_scratch[key])
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once and return it as read from the scratch folder, by its own session or the one given."""
     spark = spark or df.sparkSession
     path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(filesystem.escape_glob(path))
 
 
