@@ -30,8 +30,8 @@ def _with_bigrams(passages: DataFrame) -> DataFrame:
     words = F.array_remove(F.split("passage", r"[^\p{L}\p{N}]+"), "")
     pairs = "array_distinct(transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word)))"
     sets = passages.withColumn("words", words).withColumn("bigrams", F.expr(pairs))
-    sized = sets.withColumn("size", F.size("bigrams"))
-    # Unlike a plain explode, the outer one does not make Spark build each set a second time to see if it is empty.
+    # Given a size that may be null or a plain explode, Spark would build each set once more, just to filter on it.
+    sized = sets.withColumn("size", F.coalesce(F.array_size("bigrams"), F.lit(0)))
     return sized.withColumn("bigram", F.explode_outer("bigrams")).drop("passage", "words", "bigrams")
 
 
