@@ -3,22 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridseries.storage.filesystem import escape_glob
 from gridseries.storage.sinks import read_parquet
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<double>",
     "pages": "page_id bigint, url string, html string",
 }
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table, with its declared schema. Vectors stored in single precision are widened."""
+    """A table of texts, with its declared schema."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", CORPUS_TABLES[name])
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of vectors, in the precision in which it was stored."""
+    return spark.read.parquet(escape_glob(f"{data_dir}/embeddings.parquet")).select("vec_id", "embedding")
+
+
 def attach(rows: DataFrame, key: Column, results: DataFrame, how: str = "left") -> DataFrame:
     """Add the columns of ``results`` to the rows whose ``key`` equals its column ``key``.
 
