@@ -7,6 +7,7 @@ placed at the time at which that demand reaches its middle token. Sorting by tha
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,3 +138,16 @@ def mix_documents(docs: DataFrame, plan: DataFrame, size: Column | None = None)
     taken = plan.where("size(positions) > 0").groupBy("doc_id", "source", "size").agg(F.max("positions").alias("positions"))
     keyed = taken.select(F.struct("doc_id", "source", "size").alias("key"), "positions")
     return training_order(attach(docs, _identity(size), store_for_join(keyed, 160 + 8 * F.size("positions")), "inner"))
+
+
+def with_stored_order(rows: DataFrame) -> DataFrame:
+    """Add ``shard`` and ``row``, which keep the order of a written mix through later shuffles.
+
+    They are the number of a row's part file and its place in it; for rows not read from files, those of its partition.
+    """
+    try:
+        origin = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return rows.withColumns({"shard": F.spark_partition_id(), "row": F.monotonically_increasing_id() % 2**33})
+    part = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("int")
+    return rows.withColumns({"shard": F.coalesce(part, F.lit(0)), "row": origin["row_index"]})

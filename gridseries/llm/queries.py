@@ -4,10 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridseries.llm import curriculum, language_id, secret_scan, warc
+from gridseries.llm.curve_search import approximate_neighbours
+from gridseries.llm.exact_search import exact_top_k, to_fixed_point
+from gridseries.llm.jaccard_join import near_duplicate_groups
 from gridseries.llm.license_scan import scan_licenses
+from gridseries.llm.piece_encoding import encode_and_verify
 from gridseries.llm.piece_model import default_model_path
 from gridseries.llm.scratch import store
-from gridseries.llm.tables import read_corpus_table
+from gridseries.llm.tables import read_corpus_table, read_embeddings
 from gridseries.llm.token_counts import TokenCountCache, count_tokens
 from gridseries.storage.workspace import output_folder
 
@@ -41,6 +45,18 @@ def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = Non
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether decoding them restores its text."""
+    encoded = encode_and_verify(read_corpus_table(spark, data_dir, "documents"), default_model_path())
+    return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 100, the ten nearest that the curve search finds among all others."""
+    vectors = read_embeddings(spark, data_dir)
+    return approximate_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's best-matching licence, or null, and all licences found in it."""
     scanned = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
@@ -79,3 +95,14 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, linked by nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), words_per_shingle=3, threshold=0.9)
+
+
+def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, its five highest inner products, in steps of 1/256 per component."""
+    vectors = read_embeddings(spark, data_dir).withColumn("embedding", to_fixed_point("embedding", 256))
+    return exact_top_k(vectors, vectors.where("vec_id % 50 = 0"), k=5)
