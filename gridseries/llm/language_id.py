@@ -42,15 +42,16 @@ def fit_dictionaries(labelled: DataFrame, sample_docs: int = 400, dictionary_byt
         return pa.table({"lang": [key[0].as_py()], "content": [b"".join(lines)[:dictionary_bytes]]})
 
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    excerpts = usable.select(
-        "lang", F.xxhash64("doc_id", "text").alias("lot"), F.substring("text", 1, _EXCERPT_CHARS).alias("excerpt")
-    )
-    sample = first_rows(excerpts, ["lang"], ["lot"], sample_docs)
-    filled = sample.groupBy("lang").applyInArrow(fill, "lang string, content binary")
-    dictionaries = filled.orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(dictionaries) > MAX_LANGUAGES:
+    sizes = usable.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} different labels")
-    return {row.lang: bytes(row.content) for row in dictionaries}
+    # Only the lowest lots can win, so about twice the sample leaves the scan, however many tasks it has.
+    odds = F.coalesce(*(F.when(F.col("lang") == lang, (2 * sample_docs + 20) / size) for lang, size in sizes), F.lit(0))
+    lot = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1) / 2.0**63
+    drawn = usable.select("lang", lot.alias("lot"), F.substring("text", 1, _EXCERPT_CHARS).alias("excerpt"))
+    sample = first_rows(drawn.where(F.col("lot") < odds), ["lang"], ["lot"], sample_docs)
+    filled = sample.groupBy("lang").applyInArrow(fill, "lang string, content binary")
+    return {lang: bytes(content) for lang, content in sorted(filled.collect())}
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
