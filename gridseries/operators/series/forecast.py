@@ -6,8 +6,8 @@ The model is made of medians and window aggregates, so it runs without Python an
 * a season's effect is the median distance of its points from the centred one-year mean;
 * the level is an exponentially weighted mean of the latest points, net of both, leaving out outliers.
 
-It learns from the last ten years. A series that is almost always positive is modelled in logarithms, so that
-growth and seasons are proportional.
+It learns from a series' whole history. One that is almost always positive is modelled in logarithms, so that growth
+and seasons are proportional.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,6 @@ from gridseries.functions.periods import period_date
 from gridseries.operators.series.points import SERIES_KEY, series_points
 
 _MIN_POINTS = 12
-_HISTORY_YEARS = 10
 _MIN_POSITIVE_SHARE = 0.9
 # A point counts towards the level if it lies within this many typical steps of the last three points' median.
 _OUTLIER_STEPS = 4
@@ -36,15 +35,14 @@ def _training_points(tidy: DataFrame, target_years: Sequence[int]) -> DataFrame:
     model = Window.partitionBy(*_MODEL_KEY)
     copies = series_points(tidy).withColumn("target_year", F.explode(F.lit([*target_years])))
     timed = copies.withColumn("time", F.expr("month - 12 * target_year")).where("time < 12")
-    in_history = f"time BETWEEN {-12 * _HISTORY_YEARS} AND -1"
     judged = timed.withColumns(
         {
             "n_earlier": F.expr("count_if(time < 0)").over(model),
             "n_last_year": F.expr("count_if(time BETWEEN -12 AND -1)").over(model),
-            "in_logs": F.expr(f"avg(if({in_history}, int(value > 0), NULL))").over(model) >= _MIN_POSITIVE_SHARE,
+            "in_logs": F.expr("avg(if(time < 0, int(value > 0), NULL))").over(model) >= _MIN_POSITIVE_SHARE,
         }
     )
-    eligible = judged.where(f"n_earlier >= {_MIN_POINTS} AND n_last_year > 0 AND time >= {-12 * _HISTORY_YEARS}")
+    eligible = judged.where(f"n_earlier >= {_MIN_POINTS} AND n_last_year > 0")
     return eligible.withColumn("x", F.expr("CASE WHEN time >= 0 THEN NULL WHEN in_logs THEN ln(value) ELSE value END"))
 
 

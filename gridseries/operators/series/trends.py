@@ -88,6 +88,8 @@ def _fit_huber_lines(times: pa.Array, values: pa.Array, thresholds: pa.Array) ->
         intercept[owner] += shift - tilt * mean_time
         moving = np.bincount(owner, np.abs(shift + tilt * centred) > _SETTLED * threshold)[owner] > 0
         owner, time, value, threshold = (column[moving] for column in (owner, time, value, threshold))
+    if len(owner):
+        raise ArithmeticError(f"A robust line has not settled after {_MAX_REWEIGHTINGS} reweightings")
 
     owner, time, value, threshold = points
     size = np.abs(value - intercept[owner] - slope[owner] * time)
