@@ -32,11 +32,13 @@ class Extraction:
     """What layouts found in a table of cells, and where they did not fit.
 
     ``figures`` has ``layout_id``, the workbook keys, the ``sheet``, ``row_idx`` and ``col_idx`` of each value's cell,
-    and the tidy columns. ``rejects`` has ``layout_id``, the workbook keys, ``sheet`` and ``reason``.
+    and the tidy columns. ``rejects`` has ``layout_id``, the workbook keys, ``sheet`` and ``reason``; ``headers`` has
+    the ``header_row`` in its place, for the sheets that fit.
     """
 
     figures: DataFrame
     rejects: DataFrame
+    headers: DataFrame
 
     @property
     def rejected_sheets(self) -> DataFrame:
@@ -70,7 +72,8 @@ def extract(
         candidates = named_cells(cells, layouts)
     else:
         candidates = _in_sheets(cells, sheet_names(layouts))
-        layouts = layout_table(cells.sparkSession, layouts)
+        unused = () if any(layout.min_width for layout in layouts) else ("min_width",)
+        layouts = layout_table(cells.sparkSession, layouts).drop(*unused)
 
     sheet_key = [*keys, "sheet"]
     placements = place_layouts(candidates, layouts, sheet_key)
@@ -95,8 +98,9 @@ def extract(
         crosstab_cells = _in_sheets(cells, found["crosstab_sheets"])
         parts.append(_crosstab_figures(crosstab_cells, placed, sheet_key, provisional_years))
     names = for_lookup(layouts).select("layout_id", "indicator", "source", "unit", "frequency")
-    figures = union_series(*parts).join(names, "layout_id")
-    return Extraction(tidy_projection(figures, keep=["layout_id", *sheet_key, "row_idx", "col_idx"]), rejects)
+    pair_key = ["layout_id", *sheet_key]
+    figures = tidy_projection(union_series(*parts).join(names, "layout_id"), keep=[*pair_key, "row_idx", "col_idx"])
+    return Extraction(figures, rejects, placed.select(*pair_key, "header_row"))
 
 
 def _in_sheets(cells: DataFrame, sheets: Sequence[str]) -> DataFrame:

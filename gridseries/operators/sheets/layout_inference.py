@@ -1,7 +1,7 @@
 """Propose layouts for the sheets that no known layout fits.
 
-A header is recognised by the period axis next to it, not by its words. Every proposal is then tried on those sheets
-with the real extractor, so what comes out can be appended to the table of layouts as it is.
+A header is recognised by the period axis next to it, not by its words, and its block ends at the next header. Every
+layout is then tried with the real extractor, and proposed only if each figure comes from the block of its own header.
 """
 
 from collections.abc import Sequence
@@ -20,7 +20,8 @@ from gridseries.layouts import (
     QUARTERLY_PANEL,
 )
 from gridseries.operators.ordered import keep_first
-from gridseries.operators.sheets.extract import extract
+from gridseries.operators.sheets.cells import fill_down
+from gridseries.operators.sheets.extract import Extraction, extract
 from gridseries.operators.sheets.placement import named_cells, place_layouts
 from gridseries.operators.skew import join_summary
 from gridseries.operators.tidy.rows import union_series
@@ -28,6 +29,8 @@ from gridseries.schemas import ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import materialize, measured_for_join
 
 _DEFINITION = ("kind", "sheet", "header_labels", "row_label", "value_col")
+_LAYOUT_ID = f"shiftrightunsigned(xxhash64(struct({', '.join(_DEFINITION)})), 1) AS layout_id"
+_BLOCK = (*SHEET_KEY, "header_row", "kind", "header_labels", "confirmed")
 
 _HEADER_KIND = f"""CASE
     WHEN word0 AND word1 AND year2 AND quarters_below THEN '{QUARTERLY_CROSSTAB}'
@@ -41,30 +44,60 @@ _HEADER_LABELS = f"""CASE kind WHEN '{QUARTERLY_CROSSTAB}' THEN array(label0, la
 
 
 def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_roles: DataFrame) -> DataFrame:
-    """One proposed layout per series, in the columns of the table of layouts, followed by the evidence for it.
+    """One layout per series of any block, in the columns of the table of layouts, with its ``status`` and evidence.
+
+    Only a ``proposed`` layout has a ``layout_id``, and can be appended to the table of layouts as it is. One that
+    ``crosses_blocks`` would somewhere take rows of a later block for its own, and one that is ``not_addressable`` gives
+    no figure. ``n_blocks_missed`` counts the blocks that hold the series but that no layout can address, mostly because
+    an earlier block has the same header; ``first_missed`` is the path and header row of one.
 
     ``period_axis`` says whether periods run along ``columns`` or ``rows``. The trial gives ``first_date``,
-    ``last_date``, ``n_figures``, ``n_workbooks`` and an ``example_path``. ``n_confirmed`` and ``n_contradicted``
-    count the sheets whose header row was labelled by hand as a header, or only as something else.
+    ``last_date``, ``n_figures`` and ``n_workbooks``. ``n_confirmed`` and ``n_contradicted`` count the sheets whose
+    header row was labelled by hand as a header, or only as something else.
     """
     known = _combined(known_layouts)
     unknown = materialize(_unfitted_cells(cells, known))
-    rows = materialize(_row_shapes(unknown))
-    hand_labels = row_roles.groupBy(*ROW_KEY).agg(F.expr("bool_or(role = 'header') AS confirmed"))
-    headers = _first_headers(rows).join(hand_labels, [*ROW_KEY], "left").withColumnRenamed("row_idx", "header_row")
-    headers = materialize(headers)
-    series = _series_rows(rows, headers).unionByName(_series_columns(unknown, headers), allowMissingColumns=True)
+    rows = materialize(_in_blocks(materialize(_row_shapes(unknown)), row_roles))
+    series = _series_rows(rows).unionByName(_series_columns(unknown, rows), allowMissingColumns=True)
     # A sheet that is merely too narrow for a known layout would propose that same layout again.
-    proposals = materialize(join_summary(_merge_proposals(series), known, _DEFINITION, "left_anti"))
-
-    figures = extract(unknown, proposals).figures.where("value IS NOT NULL")
-    trial = figures.groupBy("layout_id").agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.count("*").alias("n_figures"),
-        F.count_distinct("path").alias("n_workbooks"),
+    sightings = materialize(join_summary(series, known, _DEFINITION, "left_anti"))
+    layouts = materialize(_merge_proposals(sightings))
+
+    extraction = extract(unknown, layouts)
+    blocks = sightings.selectExpr(_LAYOUT_ID, *SHEET_KEY, "header_row").distinct()
+    missed = (
+        blocks.join(extraction.headers, blocks.columns, "left_anti")
+        .groupBy("layout_id")
+        .agg(F.count("*").alias("n_blocks_missed"), F.min(F.struct("path", "header_row")).alias("first_missed"))
+    )
+    status = """CASE WHEN strays THEN 'crosses_blocks'
+                     WHEN n_figures > 0 THEN 'proposed'
+                     WHEN n_blocks_missed > 0 THEN 'not_addressable' END"""
+    tried = layouts.join(_trial(extraction, rows), "layout_id", "left").join(missed, "layout_id", "left")
+    judged = tried.withColumn("status", F.expr(status)).where("status IS NOT NULL").drop("strays")
+    return judged.fillna(0, ["n_figures", "n_workbooks", "n_blocks_missed"]).withColumns(
+        {
+            "layout_id": F.expr("if(status = 'proposed', layout_id, NULL)"),
+            "first_missed": F.expr("first_missed.path || ':' || first_missed.header_row"),
+        }
+    )
+
+
+def _trial(extraction: Extraction, rows: DataFrame) -> DataFrame:
+    """What each layout extracts, and whether any of it ``strays`` from the block of the header that dated it."""
+    own_blocks = rows.selectExpr(*ROW_KEY, "header_row AS own_header_row")
+    figures = extraction.figures.where("value IS NOT NULL").join(extraction.headers, ["layout_id", *SHEET_KEY])
+    return (
+        figures.join(own_blocks, [*ROW_KEY], "left")
+        .groupBy("layout_id")
+        .agg(
+            F.min("date").alias("first_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("n_figures"),
+            F.count_distinct("path").alias("n_workbooks"),
+            F.expr("bool_or(NOT own_header_row <=> header_row) AS strays"),
+        )
     )
-    return proposals.join(trial, "layout_id")
 
 
 def _combined(layout_tables: Sequence[DataFrame]) -> DataFrame:
@@ -108,33 +141,36 @@ def _row_shapes(cells: DataFrame) -> DataFrame:
     )
 
 
-def _first_headers(rows: DataFrame) -> DataFrame:
-    """The topmost row of each sheet that has labels beside or above a period axis."""
+def _in_blocks(rows: DataFrame, row_roles: DataFrame) -> DataFrame:
+    """Each row with the nearest header at or above it: a row that has labels beside or above a period axis."""
     one_below = rows.where("has_months OR has_quarters").selectExpr(
         *SHEET_KEY, "row_idx - 1 AS row_idx", "has_months AS months_below", "has_quarters AS quarters_below"
     )
     two_below = rows.where("is_panel_row").selectExpr(*SHEET_KEY, "row_idx - 2 AS row_idx", "true AS periods_run_down")
-    in_context = rows.join(one_below, [*ROW_KEY], "left").join(two_below, [*ROW_KEY], "left")
-    headers = in_context.withColumn("kind", F.expr(_HEADER_KIND)).where("kind IS NOT NULL")
-    described = headers.selectExpr(*ROW_KEY, "kind", f"{_HEADER_LABELS} AS header_labels")
-    return keep_first(described, SHEET_KEY, ["row_idx"])
-
-
-def _series_rows(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """The labelled rows of figures below each crosstab header."""
-    crosstabs = headers.where(f"kind != '{QUARTERLY_PANEL}'")
-    below = rows.where("label0 != '' AND has_figures").join(crosstabs, [*SHEET_KEY])
-    return below.where("row_idx - header_row >= 2 AND label0 != header_labels[0]").selectExpr(
-        *headers.columns, "label0 AS row_label", f"if(kind = '{QUARTERLY_CROSSTAB}', label1, NULL) AS wording"
+    hand_labels = row_roles.groupBy(*ROW_KEY).agg(F.expr("bool_or(role = 'header') AS confirmed"))
+    for context in (one_below, two_below, hand_labels):
+        rows = rows.join(context, [*ROW_KEY], "left")
+    header = f"if(kind IS NULL, NULL, (row_idx AS header_row, kind, {_HEADER_LABELS} AS header_labels, confirmed))"
+    marked = rows.withColumn("kind", F.expr(_HEADER_KIND))
+    marked = materialize(marked.selectExpr(*ROW_KEY, "label0", "label1", "has_figures", f"{header} AS header"))
+    filled = fill_down(marked, {"header": F.col("header")})
+    return filled.where("header IS NOT NULL").select("*", "header.*").drop("header")
+
+
+def _series_rows(rows: DataFrame) -> DataFrame:
+    """The labelled rows of figures in the body of each crosstab."""
+    body = rows.where(f"kind != '{QUARTERLY_PANEL}' AND row_idx - header_row >= 2")
+    return body.where("label0 != '' AND label0 != header_labels[0] AND has_figures").selectExpr(
+        *_BLOCK, "label0 AS row_label", f"if(kind = '{QUARTERLY_CROSSTAB}', label1, NULL) AS wording"
     )
 
 
-def _series_columns(cells: DataFrame, headers: DataFrame) -> DataFrame:
+def _series_columns(cells: DataFrame, rows: DataFrame) -> DataFrame:
     """The columns that a panel's two header rows name, each with the lower of its names."""
-    panels = headers.where(f"kind = '{QUARTERLY_PANEL}'")
-    both_rows = panels.withColumn("row_idx", F.expr("explode(array(header_row, header_row + 1))"))
+    panels = rows.where(f"kind = '{QUARTERLY_PANEL}' AND row_idx = header_row")
+    both_rows = panels.selectExpr(*_BLOCK, "explode(array(header_row, header_row + 1)) AS row_idx")
     names = cells.where(F.col("col_idx") > PANEL_QUARTER_COL).join(both_rows, [*ROW_KEY])
-    return names.groupBy(*headers.columns, F.col("col_idx").alias("value_col")).agg(
+    return names.groupBy(*_BLOCK, F.col("col_idx").alias("value_col")).agg(
         F.max_by(strip_text(F.col("text")), "row_idx").alias("wording")
     )
 
@@ -157,7 +193,7 @@ def _merge_proposals(series: DataFrame) -> DataFrame:
     )
     merged = usual.join(evidence, "definition").select("definition.*", "*")
     return merged.selectExpr(
-        "shiftrightunsigned(xxhash64(definition), 1) AS layout_id",
+        _LAYOUT_ID,
         "kind",
         "sheet",
         "header_labels",

@@ -81,7 +81,9 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
     pair_key = [*sheet_key, "layout_id"]
     landmarks = _landmark_rows(cells, rules, pair_key)
     headers = landmarks.where("is_header").groupBy(*pair_key).agg(F.min("row_idx").alias("header_row"))
-    widths = cells.groupBy(*sheet_key).agg(extent("col_idx").alias("width"))
+    # Measuring a width reads the text of every cell, so it is done only if some layout asks for one.
+    width = extent("col_idx") if "min_width" in layouts.columns else F.lit(0)
+    widths = cells.groupBy(*sheet_key).agg(width.alias("width"))
     every_pair = widths.join(rules.select("sheet", "layout_id"), "sheet")
 
     evidence = join_summary(landmarks, headers, pair_key).unionByName(every_pair, allowMissingColumns=True)

@@ -101,3 +101,27 @@ def test_proposed_layouts_extract_the_unknown_sheets(spark):
     assert rows_of(judged, "sheet", "n_confirmed", "n_contradicted", "n_workbooks") == [("trades", 1, 1, 2)]
     figures = extract(cells.where(F.col("path") == "a"), proposals).figures.dropna(subset="value")
     assert rows_of(figures, "value") == [(value,) for value in range(1, 8)]
+
+
+def test_each_block_keeps_its_own_rows_and_periods(spark):
+    trades = [["Trade", 2020], [None, "Ene", "Feb"], ["Masons", 1, 2], []]
+    works = [[None, "Year", "Term", "All"], [], [None, 2023, "I", 6]]
+    sheets = {
+        "two kinds": [*trades, ["Sector", 2023], [None, "III", "IV"], ["Mining", 5, 6]],
+        "same header": [*trades, ["Trade", 2021], [None, "Ene", "Feb"], ["Masons", 3, 4], ["Roofers", 7, 8]],
+        "two panels": [*works, [None, "Period", "Part", "Paid"], [], [None, 2024, "I", 9]],
+    }
+    cells = frame(spark, "sheet_cells", [cell for item in sheets.items() for cell in grid_cells("a", *item)])
+    found = materialize(infer_layouts(cells, [layout_table(spark, PRESETS)], frame(spark, "row_roles", [])))
+
+    proposed = found.where("layout_id IS NOT NULL")
+    assert rows_of(proposed, "indicator", "status", "first_date", "last_date", "first_missed") == [
+        ("same header - Masons", "proposed", date(2020, 1, 1), date(2020, 2, 1), "a:4"),
+        ("two kinds - Masons", "proposed", date(2020, 1, 1), date(2020, 2, 1), None),
+        ("two kinds - Mining", "proposed", date(2023, 9, 30), date(2023, 12, 31), None),
+        ("two panels - Paid", "proposed", date(2024, 3, 31), date(2024, 3, 31), None),
+    ]
+    assert rows_of(found.where("layout_id IS NULL"), "indicator", "status", "n_blocks_missed") == [
+        ("same header - Roofers", "crosses_blocks", 1),
+        ("two panels - All", "crosses_blocks", 0),
+    ]
