@@ -15,6 +15,7 @@ from gridseries.operators.series.points import (
     whole_series,
     year_earlier,
 )
+from gridseries.storage.workspace import materialize
 
 # The median absolute deviation of a normal distribution, in standard deviations.
 _NORMAL_MAD = 0.6745
@@ -22,6 +23,10 @@ _NORMAL_MAD = 0.6745
 # A shift is lasting if the levels a year before and a year after it still differ by this share of it.
 _LASTING_SHARE = 0.75
 
+# A shift is shared if the median series of its frequency, among at least so many, moves along by this share of it.
+_MIN_PEERS = 10
+_SHARED_SHARE = 0.15
+
 
 def anomaly_report(tidy: DataFrame, min_score: float = 3.5, min_changes: int = 8) -> DataFrame:
     """Points whose change over a year is far from their series' usual change, by the modified z-score."""
@@ -36,10 +41,14 @@ def anomaly_report(tidy: DataFrame, min_score: float = 3.5, min_changes: int = 8
 
 
 def _underlying_levels(tidy: DataFrame) -> DataFrame:
-    """Add ``level``, the log value less the usual steps of all periods so far, and ``surprise``, its last step."""
+    """Add ``level``, the log magnitude less the usual steps of all periods so far, and ``surprise``, its last step.
+
+    A zero is the same on every scale and so has no level; the points on either side of it are compared.
+    """
     ordered, series, season = in_time_order(), whole_series(), same_season()
-    single_step = F.when(follows_directly(), F.log("value") - F.log(F.lag("value").over(ordered)))
-    steps = series_points(tidy, ["value", "unit"]).where("value > 0").withColumn("change", single_step)
+    magnitude = F.log(F.abs("value"))
+    single_step = F.when(follows_directly(), magnitude - F.lag(magnitude).over(ordered))
+    steps = series_points(tidy, ["value", "unit"]).where("value != 0").withColumn("change", single_step)
     # Each season's usual step stands on one of its points, so that a sum over the series counts it once.
     seasons = steps.withColumns(
         {
@@ -51,7 +60,7 @@ def _underlying_levels(tidy: DataFrame) -> DataFrame:
     in_this_year = F.sum("usual").over(series.orderBy(F.month("date")))
     # A median of fewer than three steps could be the very shift that is sought.
     expected = F.when(F.min("n_changes").over(series) >= 3, in_earlier_years + in_this_year).otherwise(0)
-    levels = seasons.withColumn("level", F.log("value") - expected)
+    levels = seasons.withColumn("level", magnitude - expected)
     return levels.withColumn("surprise", F.col("level") - F.lag("level").over(ordered))
 
 
@@ -66,9 +75,10 @@ def _with_both_sides(levels: DataFrame) -> DataFrame:
 
     nearby = F.array(*(F.lead("level", offset).over(ordered) for offset in range(-3, 3)))
     close = {
-        "before": level_from(-3),
+        "before": F.coalesce(level_from(-3), F.lag("level").over(ordered)),
         "around": level_from(-1),
-        "after": level_from(0),
+        "after": F.coalesce(level_from(0), "level"),
+        "near_an_end": F.exists("nearby", F.isnull),
         "value_before": F.lag("value").over(ordered),
         "unit_before": F.last("unit", ignorenulls=True).over(ordered.rowsBetween(-3, -1)),
         "unit_after": F.first("unit", ignorenulls=True).over(ordered.rowsBetween(0, 2)),
@@ -80,41 +90,52 @@ def _with_both_sides(levels: DataFrame) -> DataFrame:
     return levels.withColumn("nearby", nearby).withColumns(close).withColumns(distant)
 
 
+def level_steps(tidy: DataFrame) -> DataFrame:
+    """Every point with the ``shift`` of the log level across it, its surroundings and its series' ``noise``."""
+    noise = F.median(F.abs("surprise")).over(whole_series()) / _NORMAL_MAD
+    return _with_both_sides(_underlying_levels(tidy)).withColumns({"shift": F.expr("after - before"), "noise": noise})
+
+
 def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: float = 5.0) -> DataFrame:
-    """Lasting breaks in positive series, such as a new base year or unit, with factors that link the segments.
+    """Lasting breaks in the size of a series' figures, of either sign, with factors that link the segments.
 
     A break is a step between two periods that, net of trend and season, is at least ``min_ratio`` up or down and
     ``min_score`` times the series' noise, and that still holds a year later. Spikes and slumps that recover are none.
+    Within three points of either end nothing else tells a break from a spike, so there the unit must change with it
+    and the factor be a power of ten.
 
-    Multiplying the figures before ``break_date`` by ``link_factor`` brings them to the level after it, and
-    multiplying the segment that it ends by ``chain_factor`` brings that to the series' latest level. ``cause`` is
-    ``unit`` if the unit changes or the factor is a power of ten, which is then given exactly; otherwise ``base``.
+    ``cause`` is ``unit`` if the unit changes or the factor is a power of ten, which is then given exactly. It is
+    ``shared`` if the other series move the same way at that time, as in a recession, and otherwise ``base``.
+    Multiplying the figures before ``break_date`` by ``link_factor`` brings them to the level after it. Multiplying the
+    segment that it ends by ``chain_factor`` carries that across all changes of unit or base from there on.
     """
-    noise = F.median(F.abs("surprise")).over(whole_series()) / _NORMAL_MAD
-    sides = _with_both_sides(_underlying_levels(tidy))
-    steps = sides.withColumns({"shift": F.expr("after - before"), "noise": noise})
-
+    decades = "rint(shift / ln(10))"
+    is_power_of_ten = f"{decades} != 0 AND abs(shift - {decades} * ln(10)) < least(greatest(0.3, 3 * noise), 0.7)"
     is_large = f"abs(shift) >= greatest({math.log(min_ratio)}, {min_score} * noise)"
     # The points next to a break see the same shift. The break itself leaves the old level and covers most of the way.
     is_here = "try_divide(surprise, shift) > 0.5 AND abs(level - surprise - before) <= abs(shift) / 2"
-    is_lasting = f"""try_divide(year_after - before, shift) >= {_LASTING_SHARE}
+    is_lasting = f"""NOT near_an_end AND try_divide(year_after - before, shift) >= {_LASTING_SHARE}
                      AND try_divide(after - year_before, shift) >= {_LASTING_SHARE}"""
-    breaks = steps.where(is_large).where(is_here).where(is_lasting)
-
-    decades = "rint(shift / ln(10))"
-    is_power_of_ten = f"{decades} != 0 AND abs(shift - {decades} * ln(10)) < greatest(0.3, 3 * noise)"
-    linked = breaks.withColumn("link_factor", F.expr(f"if({is_power_of_ten}, pow(10, {decades}), exp(shift))"))
-    this_and_later = in_time_order().rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    return linked.select(
+    is_break = f"{is_here} AND ({is_large} AND {is_lasting} OR unit_before != unit_after AND {is_power_of_ten})"
+    found = f"""(value_before, value AS value_after, unit_before, unit_after,
+                 {is_power_of_ten} OR unit_before != unit_after AS new_unit,
+                 if({is_power_of_ten}, pow(10, {decades}), exp(shift)) AS link_factor)"""
+    steps = level_steps(tidy).selectExpr(*SERIES_KEY, "date", "shift", f"if({is_break}, {found}, NULL) AS found")
+    steps = materialize(steps)
+
+    period = ["frequency", "date"]
+    peers = steps.groupBy(*period).agg(F.percentile_approx("shift", 0.5).alias("typical"), F.count("shift").alias("n"))
+    cause = f"""CASE WHEN found.new_unit THEN 'unit'
+                     WHEN n >= {_MIN_PEERS} AND typical / shift >= {_SHARED_SHARE} THEN 'shared' ELSE 'base' END"""
+    breaks = steps.where("found IS NOT NULL").join(peers, period).withColumn("cause", F.expr(cause))
+    this_and_later = whole_series().orderBy(F.desc("date"))
+    return breaks.select(
         *SERIES_KEY,
         F.col("date").alias("break_date"),
-        "value_before",
-        F.col("value").alias("value_after"),
-        "unit_before",
-        "unit_after",
-        F.expr(f"if({is_power_of_ten} OR unit_before != unit_after, 'unit', 'base') AS cause"),
-        "link_factor",
-        F.product("link_factor").over(this_and_later).alias("chain_factor"),
+        *(f"found.{name}" for name in ("value_before", "value_after", "unit_before", "unit_after")),
+        "cause",
+        "found.link_factor",
+        F.product(F.expr("if(cause = 'shared', 1, found.link_factor)")).over(this_and_later).alias("chain_factor"),
     )
 
 

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from gridseries.cli import ready_made_queries
+from gridseries.operators.series.anomalies import level_steps
 from gridseries.schemas import INPUT_TABLES
+from gridseries.sources.tables import read_table
 from tests.support import add_to_table, run_selected
 
 QUERIES = ready_made_queries()
@@ -27,10 +29,15 @@ def test_empty_tables_are_no_error(on_empty_tables, name):
     assert len(on_empty_tables[name].result()) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
+def steps_of_observations(spark, data_dir):
+    """The windows of ``detect_level_shifts``, whose result that query stores before it compares the series."""
+    return level_steps(read_table(spark, data_dir, "observations"))
+
+
 @pytest.fixture
 def plan_of(spark, data_root, as_on_a_cluster):
     def plan(name):
-        result = QUERIES[name](spark, str(data_root / "sf0.001"))
+        result = {**QUERIES, "level_steps": steps_of_observations}[name](spark, str(data_root / "sf0.001"))
         result.collect()
         text = result._jdf.queryExecution().executedPlan().toString()
         return re.sub(r"#\d+L?", "", text.partition("== Initial Plan ==")[0])
@@ -50,7 +57,7 @@ def test_groups_are_cut_down_before_they_are_shuffled(plan_of, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["seasonal_adjustment", "robust_trend", "detect_level_shifts"])
+@pytest.mark.parametrize("name", ["seasonal_adjustment", "robust_trend", "level_steps"])
 def test_all_windows_over_a_series_share_one_shuffle(plan_of, name):
     assert re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan_of(name)) == [
         "indicator, frequency",
