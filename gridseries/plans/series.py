@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.operators.series import anomalies, gaps, territories, transforms, trends
+from gridseries.operators.series import anomalies, disaggregation, gaps, parents, territories, transforms, trends
 from gridseries.operators.tidy import lineage
 from gridseries.sources.tables import read_table, read_tables
 
@@ -57,9 +57,19 @@ def quarterly_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return territories.quarterly_wide_table(*read_tables(spark, data_dir, "observations", "indicator_dictionary"))
 
 
-def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how the indicators of a territory move together."""
-    return territories.indicator_correlations(*read_tables(spark, data_dir, "observations", "indicator_dictionary"))
+def disaggregate_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn quarterly series into smooth monthly ones that keep every published quarter."""
+    return disaggregation.disaggregate_quarters(read_table(spark, data_dir, "observations"))
+
+
+def parent_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how closely each indicator moves with the total that it adds into."""
+    return parents.parent_correlations(*read_tables(spark, data_dir, "observations", "indicator_dictionary"))
+
+
+def growth_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each total's growth over a year among its direct components."""
+    return parents.growth_contributions(*read_tables(spark, data_dir, "observations", "indicator_dictionary"))
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,7 +84,7 @@ SELECT territory, last_day(make_date(year(date), quarter(date) * 3, 1)) AS date,
 FROM points JOIN indicator_dictionary USING (indicator) WHERE territory IS NOT NULL AND topic IN {TOPICS}
 GROUP BY 1, 2"""
 
-INDICATOR_CORRELATIONS = f"""
+PARENT_CORRELATIONS = f"""
 WITH {POINTS},
 levels AS (
     SELECT indicator, year(date) * 4 + quarter(date) AS quarter_no,
@@ -92,16 +92,30 @@ levels AS (
     FROM points GROUP BY ALL
 ),
 changes AS (
-    SELECT territory, l.indicator, l.quarter_no, l.level - e.level AS change FROM levels l
+    SELECT l.indicator, l.quarter_no, l.level - e.level AS change FROM levels l
     JOIN levels e ON e.indicator = l.indicator AND e.quarter_no = l.quarter_no - 4
-    JOIN indicator_dictionary d ON d.indicator = l.indicator
 )
-SELECT territory, a.indicator AS indicator_a, b.indicator AS indicator_b, count(*) AS n_quarters,
+SELECT a.indicator, parent_indicator, count(*) AS n_quarters,
        CASE WHEN count(DISTINCT a.change) > 1 AND count(DISTINCT b.change) > 1
             THEN corr(a.change, b.change) END AS correlation
-FROM changes a JOIN changes b USING (territory, quarter_no) WHERE a.indicator < b.indicator
+FROM changes a JOIN indicator_dictionary d ON d.indicator = a.indicator
+JOIN changes b ON b.indicator = parent_indicator AND b.quarter_no = a.quarter_no
 GROUP BY ALL HAVING n_quarters >= 8"""
 
+GROWTH_CONTRIBUTIONS = f"""
+WITH {POINTS},
+changes AS (
+    SELECT p.indicator, p.date, p.value - o.value AS change, o.value AS earlier
+    FROM points p JOIN points o ON {_SAME_SERIES} AND o.period = p.period - p.per_year
+),
+shares AS (
+    SELECT c.indicator, c.date, parent_indicator, 100 * c.change / abs(t.earlier) AS contribution,
+           100 * t.change / abs(t.earlier) AS parent_pct
+    FROM changes c JOIN indicator_dictionary d ON d.indicator = c.indicator
+    JOIN changes t ON t.indicator = parent_indicator AND t.date = c.date AND t.earlier <> 0
+)
+SELECT *, parent_pct - sum(contribution) OVER (PARTITION BY parent_indicator, date) AS unexplained FROM shares"""
+
 TOP_MOVERS = f"""
 WITH {FIRST_FIGURES},
 annual AS (SELECT indicator, CAST(year(date) AS INTEGER) AS year, avg(value) AS mean FROM figures GROUP BY ALL),

@@ -7,10 +7,20 @@ from datetime import date
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-
-from gridseries.operators.series import anomalies, clusters, forecast, territories, trends
-from gridseries.plans import learning, series, shared_sql, summaries_sql
-from tests.support import assert_same_rows, frame, observations, quarter_date, rows_of, run_sql, series_rows
+from pyspark.errors import PythonException
+
+from gridseries.operators.series import anomalies, clusters, disaggregation, forecast, parents, trends
+from gridseries.plans import audits, learning, series, shared_sql, summaries_sql
+from tests.support import (
+    add_to_table,
+    assert_same_rows,
+    frame,
+    observations,
+    quarter_date,
+    rows_of,
+    run_sql,
+    series_rows,
+)
 
 
 def seasonal_values(seed, length, per_year=4, noise=0.01):
@@ -56,13 +66,38 @@ def test_a_spike_barely_moves_the_robust_trend(spark):
     assert rows_of(trends.robust_trend(table), "indicator", "slope") == [("spiked", pytest.approx(1, abs=0.1))]
 
 
-def test_correlations_do_not_depend_on_the_tiling(spark):
+def test_a_robust_line_that_has_not_settled_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(trends, "_MAX_REWEIGHTINGS", 1)
+    with pytest.raises(PythonException, match="has not settled"):
+        trends.robust_trend(quarterly_series(spark, {"spiked": [*seasonal_values(0, 20), 9000]})).collect()
+
+
+def test_each_indicator_is_correlated_with_its_parent_alone(spark):
     values = {f"s{n:02}": seasonal_values(n, 24, noise=0.1) for n in range(15)}
-    table = quarterly_series(spark, values)
-    dictionary = frame(spark, "indicator_dictionary", [(name, "all") for name in values])
+    parent_of = {f"s{n:02}": f"s{n // 4:02}" for n in range(1, 15)}
+    table = quarterly_series(spark, {**values, "constant": [2] * 24, "short": range(11)})
+    links = {**parent_of, "constant": "s00", "short": "s00", "s00": None}
+    dictionary = frame(spark, "indicator_dictionary", [(name, *[None] * 5, parent) for name, parent in links.items()])
     changes = {name: path[4:] - path[:-4] for name, path in values.items()}
-    expected = [("all", a, b, 20, np.corrcoef(changes[a], changes[b])[0, 1]) for a in values for b in values if a < b]
-    assert_same_rows(rows_of(territories.indicator_correlations(table, dictionary, tile_size=4)), expected)
+    expected = [(a, b, 20, np.corrcoef(changes[a], changes[b])[0, 1]) for a, b in parent_of.items()]
+    assert_same_rows(rows_of(parents.parent_correlations(table, dictionary)), [*expected, ("constant", "s00", 20, None)])
+
+
+def smoothest_months(quarters):
+    """The constrained least-squares path, from the whole system of equations."""
+    n = len(quarters)
+    steps, means = np.diff(np.eye(3 * n), axis=0), np.kron(np.eye(n), np.full(3, 1 / 3))
+    system = np.block([[steps.T @ steps, means.T], [means, np.zeros((n, n))]])
+    return np.linalg.solve(system, [*np.zeros(3 * n), *quarters])[: 3 * n]
+
+
+def test_quarters_are_spread_over_the_smoothest_months_of_each_run(spark):
+    runs = [seasonal_values(0, 60, noise=0.3) - 120, [7], [0, -3], [5, 5, 5]]
+    rows = series_rows("a", [value for run in runs for value in (*run, None)]) + series_rows("m", [1, 2], monthly=True)
+    months = rows_of(disaggregation.disaggregate_quarters(observations(spark, rows)))
+    assert [row[1] for row in months[:4]] == [date(2015, month, 1) for month in (1, 2, 3, 4)]
+    assert [row[2] for row in months] == list(np.repeat(np.concatenate(runs), 3))
+    assert [row[3] for row in months] == pytest.approx(np.concatenate(list(map(smoothest_months, runs))), abs=1e-9)
 
 
 @pytest.fixture(scope="module")
@@ -107,6 +142,54 @@ def test_linking_undoes_a_change_of_unit(shifted):
     assert values["steady"] == pytest.approx(seasonal_values(0, 48))
 
 
+UNIT_CHANGES = {"second point": (1, 1), "last point": (39, 1), "negative": (9, -1)}
+
+
+@pytest.fixture(scope="module")
+def economy(spark, tmp_path_factory):
+    """Forty quarters in which most series slump in 2020, to different depths, and take years to recover."""
+    steps = np.arange(40)
+    slump = np.where(steps >= 21, 0.97 ** (steps - 21), 0)
+    rows = series_rows("rebased", seasonal_values(50, 40) * np.where(steps >= 8, 0.7, 1))
+    for n in range(15):
+        rows += series_rows(f"slump {n}", seasonal_values(n, 40) * (1 - 0.025 * n * slump))
+    for name, (first, sign) in UNIT_CHANGES.items():
+        in_units = series_rows(name, sign * seasonal_values(60, 40) * np.where(steps >= first, 1000, 1))
+        rows += [(*row[:4], "units" if n >= first else "thousands", row[5]) for n, row in enumerate(in_units)]
+    data_dir = tmp_path_factory.mktemp("economy")
+    rows += series_rows("ends in a spike", [*seasonal_values(70, 39), 170_000])
+    add_to_table(data_dir, "observations", [(row_id, *row) for row_id, row in enumerate(rows)])
+    return str(data_dir)
+
+
+def test_units_change_anywhere_and_a_shared_slump_is_no_new_base(spark, economy):
+    found = rows_of(audits.detect_level_shifts(spark, economy), "cause", "indicator", "break_date", "chain_factor")
+    assert {row[2:] for row in found if row[0] == "shared"} == {(quarter_date(2020, 2), 1)}
+    assert [row for row in found if row[0] != "shared"] == [
+        ("base", "rebased", quarter_date(2017, 1), pytest.approx(0.7, rel=0.04)),
+        ("unit", "last point", quarter_date(2024, 4), 1000),
+        ("unit", "negative", quarter_date(2017, 2), 1000),
+        ("unit", "second point", quarter_date(2015, 2), 1000),
+    ]
+
+
+def test_by_default_linking_undoes_units_and_bases_but_keeps_a_slump(spark, economy):
+    factors = defaultdict(list)
+    for name, _, factor in rows_of(series.link_series_segments(spark, economy), "indicator", "date", "factor"):
+        factors[name].append(factor)
+    assert factors.pop("rebased") == pytest.approx([0.7] * 8 + [1] * 32, rel=0.04)
+    for name, (first, _) in UNIT_CHANGES.items():
+        assert factors.pop(name) == [1000] * first + [1] * (40 - first)
+    assert list(factors.values()) == [[1] * 40] * 16
+
+
+def test_forecasts_learn_the_seasons_from_points_of_any_age(spark):
+    # Since 1995 only first quarters were published, so the other seasons are known from the early years alone.
+    values = [100, 150, 100, 50] * 5 + [100, None, None, None] * 25
+    forecasts = forecast.forecast_series(observations(spark, series_rows("a", values, 1990)), [2020])
+    assert [value for _, value in rows_of(forecasts, "date", "forecast")] == pytest.approx([100, 150, 100, 50], rel=0.1)
+
+
 def test_forecasts_cover_every_eligible_series_and_beat_repeating_last_year(spark, data_root, tmp_path):
     result = learning.forecast_series(spark, str(data_root / "sf0.01"), str(tmp_path))
     forecasts = {row[:3]: row[3:] for row in rows_of(result, "indicator", "frequency", "date", "forecast", "actual")}
