@@ -1,7 +1,7 @@
 """Follow the links of the data dictionary: totals over their components, and renamed series to their current name.
 
-Links may be of any depth and may form cycles. Both walks double their stride in every pass, so a chain of a
-million links takes twenty joins. They run on the dictionary alone; the figures are joined once, at the end.
+Links may be of any depth and may form cycles. Every walk doubles its stride in each pass, so a chain of a million
+links takes twenty passes, and none keeps more than one row per name, or per name and date.
 """
 
 from pyspark.sql import DataFrame
@@ -9,27 +9,45 @@ from pyspark.sql import functions as F
 
 from gridseries.operators.ordered import keep_first
 from gridseries.operators.tidy.rows import first_figures, usable_rows
-from gridseries.storage.workspace import materialize_measured
+from gridseries.storage.workspace import materialize, materialize_measured
 
 
-def reachable(starts: DataFrame, links: DataFrame) -> DataFrame:
-    """Every ``name`` of ``starts`` with each ``target`` reached from it in zero or more ``links`` (name, target)."""
-    found = starts.selectExpr("name", "name AS target").distinct()
-    strides = links
-    n_found = None
+def cycle_members(links: DataFrame) -> DataFrame:
+    """Each ``name`` that its ``links`` (name, target) lead back to, with the least name on that ``cycle``."""
+    jumps, n_names = links.selectExpr("name", "target", "name AS cycle"), None
     while True:
-        onward = strides.selectExpr("name AS target", "target AS beyond")
-        walking = found.withColumn("is_stride", F.lit(False)).unionByName(strides.withColumn("is_stride", F.lit(True)))
-        advanced = walking.join(onward, "target").selectExpr("name", "beyond AS target", "is_stride")
-        state, counts = materialize_measured(
-            walking.where("NOT is_stride").unionByName(advanced).distinct(),
-            found=F.expr("count_if(NOT is_stride)"),
-            strides=F.expr("count_if(is_stride)"),
+        # A name drops out once its jump leaves the chain, or once no jump lands on it any more.
+        landed_on = jumps.join(jumps.selectExpr("target AS name"), "name", "left_semi")
+        onward = jumps.selectExpr("name AS target", "target AS beyond", "cycle AS cycle_beyond")
+        doubled = landed_on.join(onward, "target").selectExpr(
+            "name", "beyond AS target", "least(cycle, cycle_beyond) AS cycle", "cycle_beyond < cycle AS lowered"
         )
-        found, strides = (state.where(side).drop("is_stride") for side in ("NOT is_stride", "is_stride"))
-        if counts["found"] == n_found or counts["strides"] == 0:
-            return found
-        n_found = counts["found"]
+        jumps, counts = materialize_measured(doubled, names=F.count("*"), lowered=F.count_if("lowered"))
+        if counts["names"] in (0, n_names) and not counts["lowered"]:
+            return jumps.select("name", "cycle")
+        n_names = counts["names"]
+
+
+def subtree_sums(amounts: DataFrame, links: DataFrame) -> DataFrame:
+    """Per ``name`` and ``date``, the sums of its own ``amounts`` and of all below it. The links must form no cycle.
+
+    After a pass, a name holds the amounts less than one stride below it. The names exactly one stride below then
+    hand it theirs, which doubles that depth without ever listing a name's ancestors.
+    """
+    measures = [name for name in amounts.columns if name not in ("name", "date")]
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("name", "date").agg(*(F.sum(name).alias(name) for name in measures))
+
+    sums = summed(amounts)
+    while True:
+        links, counts = materialize_measured(links, links=F.count("*"))
+        if not counts["links"]:
+            return sums
+        holders = F.explode(F.array_compact(F.array("name", "target")))
+        sums = materialize(summed(sums.join(links, "name", "left").withColumn("name", holders)))
+        onward = links.selectExpr("name AS target", "target AS beyond")
+        links = links.join(onward, "target").selectExpr("name", "beyond AS target")
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -60,22 +78,25 @@ def hierarchy_rollup(tidy: DataFrame, dictionary: DataFrame) -> DataFrame:
     parents = entries.selectExpr("name AS indicator").distinct()
     leaves = entries.join(parents, "indicator", "left_anti")
     upper_links = entries.join(parents, "indicator", "left_semi").selectExpr("indicator AS name", "name AS target")
-    ancestors = reachable(leaves, upper_links).withColumnRenamed("target", "indicator")
-
-    # Leaves are summed under their direct parent first, so that only those sums are repeated for each ancestor.
-    under_parent = (
-        first_figures(tidy)
-        .join(leaves, "indicator")
-        .groupBy("name", "date")
-        .agg(F.sum("value").alias("leaf_sum"), F.count("*").alias("n_reporting"))
-    )
-    sums = (
-        under_parent.join(ancestors, "name")
-        .groupBy("indicator", "date")
-        .agg(F.sum("leaf_sum").alias("leaf_sum"), F.sum("n_reporting").alias("n_reporting"))
+    cycles = cycle_members(upper_links)
+
+    def collapsed(rows: DataFrame, column: str) -> DataFrame:
+        """All names of a cycle have the same leaves, so the least stands for them."""
+        labelled = rows.join(cycles.withColumnRenamed("name", column), column, "left")
+        return labelled.withColumn(column, F.coalesce("cycle", column)).drop("cycle")
+
+    leaves = collapsed(leaves, "name")
+    figures = first_figures(tidy).join(leaves, "indicator").selectExpr("name", "date", "value AS leaf_sum", "1 AS n")
+    # Each leaf also reports once without a date, which counts the leaves.
+    amounts = figures.unionByName(leaves.selectExpr("name", "1 AS n"), allowMissingColumns=True)
+    sums = subtree_sums(amounts, collapsed(upper_links.join(cycles, "name", "left_anti"), "target"))
+    sizes = sums.where("date IS NULL").selectExpr("name", "n AS n_leaves")
+    totals = sizes.join(cycles.selectExpr("cycle AS name", "name AS member"), "name", "left")
+    return (
+        sums.where("date IS NOT NULL")
+        .join(totals, "name")
+        .selectExpr("coalesce(member, name) AS indicator", "date", "leaf_sum", "n AS n_reporting", "n_leaves")
     )
-    sizes = leaves.groupBy("name").count().join(ancestors, "name")
-    return sums.join(sizes.groupBy("indicator").agg(F.sum("count").alias("n_leaves")), "indicator")
 
 
 def splice_renamed_series(tidy: DataFrame, dictionary: DataFrame) -> DataFrame:

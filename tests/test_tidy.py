@@ -1,4 +1,5 @@
 import math
+from collections import defaultdict
 from datetime import date
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from gridseries.jobs.reports import write_validation
 from gridseries.operators.tidy import lineage, rows, summaries
 from gridseries.schemas import TIDY_SCHEMA
+from gridseries.storage.workspace import materialize_measured
 from tests.support import assert_same_rows, frame, observations, rows_of
 
 DAY = date(2020, 3, 31)
@@ -123,6 +125,33 @@ def test_long_chains_end_and_cycles_do_not(links):
     assert rows_of(lineage.chain_ends(links)) == [(n, 1000, 1000 - n) for n in range(1000)]
 
 
-def test_everything_reachable_is_found_once(links):
-    reached = lineage.reachable(links.where(F.col("name").isin(0, 3000)), links)
-    assert rows_of(reached) == [*((0, n) for n in range(1001)), *((3000, n) for n in (*range(2000, 2037), 3000))]
+def test_only_the_names_on_a_cycle_are_its_members(links):
+    assert rows_of(lineage.cycle_members(links)) == [(n, 2000) for n in range(2000, 2037)]
+
+
+def test_a_deep_hierarchy_is_summed_without_listing_ancestors(spark, monkeypatch):
+    depth = 2000
+    parent_of = {f"total {n}": f"total {n + 1}" for n in range(depth - 1)} | {f"total {depth - 1}": f"total {depth - 5}"}
+    leaves = {f"leaf {n}": f"total {n}" for n in range(depth)}
+    expected = defaultdict(lambda: [0, 0, 0])
+    for n, name in enumerate(leaves.values()):
+        seen = set()
+        while name not in seen:
+            seen.add(name)
+            expected[name] = [a + b for a, b in zip(expected[name], (n * (n % 2), n % 2, 1))]
+            name = parent_of[name]
+
+    sizes = []
+
+    def measuring(df, **measures):
+        stored, measured = materialize_measured(df, all_rows=F.count("*"), **measures)
+        sizes.append(measured["all_rows"])
+        return stored, measured
+
+    monkeypatch.setattr(lineage, "materialize_measured", measuring)
+    monkeypatch.setattr(lineage, "materialize", lambda df: measuring(df)[0])
+    entries = [(name, *[None] * 5, parent) for name, parent in (parent_of | leaves).items()]
+    figures = observations(spark, [(DAY, float(n), f"leaf {n}") for n in range(1, depth, 2)])
+    totals = lineage.hierarchy_rollup(figures, frame(spark, "indicator_dictionary", entries))
+    assert rows_of(totals) == sorted((name, DAY, *sums) for name, sums in expected.items() if sums[1])
+    assert max(sizes) <= 2 * depth
