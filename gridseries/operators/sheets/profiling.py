@@ -49,8 +49,9 @@ def profile_sheets(
 def inspect_workbooks(files: DataFrame, expected: DataFrame, max_rows: int = PREVIEW_ROWS) -> DataFrame:
     """``profile_sheets`` for every expected ``file`` and ``sheet``, with a ``status`` and any ``error``."""
     wanted = expected.select("file", "sheet").distinct()
-    named = _listed_in(expected, files).withColumn("path", F.col("file"))
-    decoded = decode_workbooks(named, max_rows=max_rows).materialized()
+    tabs = expected.groupBy("file").agg(F.collect_set("sheet").alias("tabs"))
+    named = files.join(tabs, "file").withColumn("path", F.col("file"))
+    decoded = decode_workbooks(named, F.col("tabs"), max_rows).materialized()
     outcomes = _with_statuses(wanted, decoded.statuses.withColumnRenamed("path", "file"))
     previews = profile_sheets(decoded.cells, max_rows).withColumnRenamed("path", "file")
     return outcomes.join(previews, ["file", "sheet"], "left").selectExpr(
@@ -69,7 +70,7 @@ def inspect_workbooks(files: DataFrame, expected: DataFrame, max_rows: int = PRE
 
 def audit_sources(files: DataFrame, expected: DataFrame) -> DataFrame:
     """Every expected sheet and every sheet found, with whether it was expected, its status and its cell count."""
-    to_open = only_workbooks(files).unionByName(_listed_in(expected, files.where(~is_workbook())))
+    to_open = only_workbooks(files).unionByName(files.where(~is_workbook()).join(expected, "file", "left_semi"))
     statuses = decode_workbooks(to_open, keys=["file"], with_cells=False).materialized().statuses
     found = statuses.where(is_workbook() & F.col("sheet").isNotNull()).selectExpr("file", "sheet", "false AS expected")
     listed = expected.selectExpr("file", "sheet", "true AS expected")
@@ -77,10 +78,6 @@ def audit_sources(files: DataFrame, expected: DataFrame) -> DataFrame:
     return _with_statuses(pairs, statuses).select("file", "sheet", "expected", "status", "n_cells")
 
 
-def _listed_in(expected: DataFrame, files: DataFrame) -> DataFrame:
-    return files.join(expected.select("file").distinct(), "file", "left_semi")
-
-
 def _with_statuses(pairs: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add ``status``, ``error`` and ``n_cells`` to (``file``, ``sheet``) pairs. A file's failure comes first."""
     of_files = statuses.where("sheet IS NULL").selectExpr("file", "status AS file_status", "error AS file_error")

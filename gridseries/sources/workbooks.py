@@ -10,7 +10,7 @@ from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from gridseries.sources.tables import spread
 from gridseries.sources.xlsx import Workbook
@@ -69,7 +69,7 @@ def _records(content: bytes, sheets: Collection[str] | None, max_rows: float, wi
         if sheets is not None and sheet not in sheets:
             continue
         try:
-            cells = workbook.cells(sheet)
+            cells = workbook.cells(sheet, max_rows)
         except MemoryError:
             raise
         except Exception as error:
@@ -77,16 +77,15 @@ def _records(content: bytes, sheets: Collection[str] | None, max_rows: float, wi
             continue
         n_cells = 0
         for row_idx, col_idx, text in cells:
-            if row_idx < max_rows:
-                n_cells += 1
-                if with_cells:
-                    yield sheet, row_idx, col_idx, text, None, None
+            n_cells += 1
+            if with_cells:
+                yield sheet, row_idx, col_idx, text, None, None
         yield sheet, None, None, None, OK, n_cells
 
 
 def decode_workbooks(
     files: DataFrame,
-    sheets: Collection[str] | None = None,
+    sheets: Collection[str] | Column | None = None,
     max_rows: int | None = None,
     keys: Sequence[str] = ("path",),
     with_cells: bool = True,
@@ -95,16 +94,20 @@ def decode_workbooks(
 
     ``keys`` identify a file and are copied to its records. Spark cannot push a filter into the decoder, so the
     caller names the ``sheets`` and the ``max_rows`` it needs, or asks for statuses alone with ``with_cells=False``.
+    As an array column, ``sheets`` names those of each file.
     """
     row_limit = math.inf if max_rows is None else max_rows
+    per_file = isinstance(sheets, Column)
+    for_all = None if per_file else sheets
     names = [*keys, *(field.split()[0] for field in _RECORD_SCHEMA.split(","))]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            wanted = batch["sheets"].to_pylist() if per_file else itertools.repeat(for_all)
             records = (
                 (position, *record)
-                for position, content in enumerate(batch["content"])
-                for record in _records(content.as_py(), sheets, row_limit, with_cells)
+                for position, (content, tabs) in enumerate(zip(batch["content"], wanted))
+                for record in _records(content.as_py(), tabs, row_limit, with_cells)
             )
             while chunk := list(itertools.islice(records, _RECORDS_PER_BATCH)):
                 positions, *columns = zip(*chunk)
@@ -113,4 +116,5 @@ def decode_workbooks(
 
     key_types = dict(files.dtypes)
     schema = ", ".join([*(f"{key} {key_types[key]}" for key in keys), _RECORD_SCHEMA])
-    return DecodedWorkbooks(spread(files.select(*keys, "content"), *keys).mapInArrow(decode, schema), keys)
+    inputs = files.select(*keys, "content", *([sheets.alias("sheets")] if per_file else []))
+    return DecodedWorkbooks(spread(inputs, *keys).mapInArrow(decode, schema), keys)

@@ -1,6 +1,7 @@
 """The cell texts of one ``.xlsx`` file. Runs inside tasks; all interpretation of the cells is left to Spark."""
 
 import io
+import math
 import posixpath
 import re
 import zipfile
@@ -63,16 +64,18 @@ class Workbook:
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
         self._from_1904 = any(item.get("date1904") in ("1", "true") for item in book.iterfind("{*}workbookPr"))
 
-    def cells(self, sheet: str) -> Iterator[tuple[int, int, str]]:
-        """Row, column and text of the non-blank cells. A malformed sheet raises at once, before it yields any."""
-        return self._read_rows(self._elements(self.sheets[sheet], "row"))
+    def cells(self, sheet: str, max_rows: float = math.inf) -> Iterator[tuple[int, int, str]]:
+        """Row, column and text of the non-blank cells in the first rows. Malformed XML anywhere raises at once."""
+        return self._read_rows(self._elements(self.sheets[sheet], "row"), max_rows)
 
-    def _read_rows(self, rows: Iterator[ElementTree.Element]) -> Iterator[tuple[int, int, str]]:
+    def _read_rows(self, rows: Iterator[ElementTree.Element], max_rows: float) -> Iterator[tuple[int, int, str]]:
         """A row or cell without an address follows the one before it."""
         row_idx, columns = -1, {}
         for row in rows:
             namespace, number = row.tag.removesuffix("row"), row.get("r", "")
             row_idx = int(number) - 1 if _ROW_NUMBER.fullmatch(number) else row_idx + 1
+            if number and row_idx >= max_rows:
+                continue
             col_idx = -1
             for cell in row.findall(f"{namespace}c"):
                 address = cell.get("r", "")
@@ -85,7 +88,7 @@ class Workbook:
                     col_idx = columns[letters] = _column_index(letters)
                 else:
                     col_idx += 1
-                if (text := self._text(cell, namespace)) not in _BLANK_TEXTS:
+                if row_idx < max_rows and (text := self._text(cell, namespace)) not in _BLANK_TEXTS:
                     yield row_idx, col_idx, text
 
     def _text(self, cell: ElementTree.Element, namespace: str) -> str | None:

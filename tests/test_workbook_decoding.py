@@ -4,6 +4,7 @@ import sys
 import pytest
 from pyspark import cloudpickle
 
+from gridseries.operators.sheets import profiling
 from gridseries.sources import xlsx
 from gridseries.sources.workbooks import decode_workbooks
 from tests.support import frame, rows_of
@@ -110,6 +111,24 @@ def test_sheets_and_rows_can_be_limited(mixed_files):
     assert rows_of(result.statuses.where("sheet IS NOT NULL"), "sheet") == [("First ",)]
 
 
+def test_cells_beyond_the_row_limit_are_not_decoded(either_parser, monkeypatch):
+    decoded_cells = []
+    monkeypatch.setattr(xlsx.Workbook, "_text", lambda self, cell, namespace: decoded_cells.append(cell.get("r")))
+    list(xlsx.Workbook(workbook({"S": [[n] for n in range(9)]})).cells("S", max_rows=2))
+    assert decoded_cells == ["A1", "A2"]
+
+
+def test_inspection_decodes_each_files_expected_tabs_and_checks_them_to_the_end(spark, monkeypatch):
+    # The unclosed element far below the preview is made up for the test.
+    content = workbook({"One": [[1, 2, 3]], "Late": "<row><c><v>1</v></c></row>" * 200 + "<row>", "Other": [[1]]})
+    files = frame(spark, "file string, content binary", [("a", content), ("b", content)])
+    passes = []
+    monkeypatch.setattr(profiling, "decode_workbooks", lambda *args: passes.append(decode_workbooks(*args)) or passes[0])
+    inspection = profiling.inspect_workbooks(files, frame(spark, "expected_sheets", [("a", "One"), ("b", "Late")]))
+    assert rows_of(inspection, "file", "sheet", "status") == [("a", "One", "ok"), ("b", "Late", "sheet_error")]
+    assert rows_of(passes[0].statuses.dropna(subset="sheet"), "path", "sheet") == [("a", "One"), ("b", "Late")]
+
+
 def test_a_sheet_larger_than_one_batch(spark):
     files = frame(spark, "path string, content binary", [("tall", workbook({"S": [[n, n] for n in range(20_000)]}))])
     assert rows_of(decode_workbooks(files).cells.selectExpr("count(*)", "bool_and(text = row_idx)")) == [(40_000, True)]
