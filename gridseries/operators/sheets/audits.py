@@ -127,7 +127,7 @@ def annual_total_check(blocks: Blocks, tolerance: float = 0.001) -> DataFrame:
     span = len(_YEAR_WITH_TOTAL)
     # Each quarter label points at the column where its total would stand; five votes confirm that column.
     place = F.array_position(F.lit(list(_YEAR_WITH_TOTAL)), strip_text(text)).cast("int")
-    votes = blocks.heading_cells().where("depth = 1").withColumn("place", place).where("place > 0")
+    votes = blocks.heading_cells(with_labels=True).where("depth = 1").withColumn("place", place).where("place > 0")
     totals = votes.groupBy(*BLOCK_KEY, F.expr(f"col_idx + {span} - place AS total_col")).count()
     columns = totals.where(F.col("count") == span).withColumn(
         "col_idx", F.expr(f"explode(sequence(total_col - {span - 1}, total_col))")

@@ -83,19 +83,24 @@ class Blocks:
         """The non-blank rows of the bodies."""
         return self.rows.where(_IN_BODY)
 
-    def heading_cells(self) -> DataFrame:
-        """The two heading rows of each crosstab's periods, grouped by block. Years have ``depth`` 0, the rest 1."""
+    def heading_cells(self, with_labels: bool = False) -> DataFrame:
+        """The two heading rows of each crosstab, grouped by block. Years have ``depth`` 0, the rest 1.
+
+        The columns left of the periods are included only ``with_labels``.
+        """
         headers = self.rows.where("row_idx = header_row AND kind != 'panel'")
         both_rows = headers.selectExpr(*BLOCK_KEY, "kind", "stack(2, 0, row_idx, 1, row_idx + 1) AS (depth, row_idx)")
         heading = self.cells.join(both_rows.hint(self.header_join), [*ROW_KEY])
-        return heading.where("col_idx >= if(kind = 'coded', 2, 1)").repartition(*BLOCK_KEY)
+        wanted = heading if with_labels else heading.where("col_idx >= if(kind = 'coded', 2, 1)")
+        return wanted.repartition(*BLOCK_KEY)
 
     def series_rows(self) -> DataFrame:
         """The body rows of crosstabs that have a label in column 0, with their ``code`` and ``concept``."""
         label = strip_text(F.col("text"))
-        labels = name_columns(self.cells, {"label0": (0, label), "label1": (1, label)}).where("label0 != ''")
-        labelled = labels.join(self.body_rows.where("kind != 'panel'").hint(self.row_join), [*ROW_KEY])
-        return labelled.selectExpr(
+        in_crosstabs = self.cells.join(self.body_rows.where("kind != 'panel'").hint(self.row_join), [*ROW_KEY])
+        margins = in_crosstabs.where("col_idx = 0 OR kind = 'coded'")
+        labels = name_columns(margins, {"label0": (0, label), "label1": (1, label)}, ["row_idx", *BLOCK_KEY, "kind"])
+        return labels.where("label0 != ''").selectExpr(
             *BLOCK_KEY,
             "row_idx",
             "if(kind = 'coded', label0, NULL) AS code",

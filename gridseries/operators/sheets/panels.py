@@ -12,7 +12,7 @@ from gridseries.layouts import PANEL_HEADER, PANEL_MEASURES, PANEL_QUARTER_COL,
 from gridseries.operators.sheets.cells import fill_down, name_columns
 from gridseries.operators.tidy.rows import unpivot_measures
 from gridseries.schemas import ROW_KEY, SHEET_KEY
-from gridseries.storage.workspace import measured_for_join
+from gridseries.storage.workspace import materialize, measured_for_join
 
 
 def read_panels(
@@ -32,7 +32,8 @@ def read_panels(
         "quarter": (PANEL_QUARTER_COL, quarter_number(strip_text(text))),
         **{name: (position, coerce_number(text)) for name, position in measures.items()},
     }
-    rows = name_columns(cells, readings, [*sheet_key, "row_idx"])
+    panel_cells = cells.join(headers, [*sheet_key], "left_semi")
+    rows = materialize(name_columns(panel_cells, readings, [*sheet_key, "row_idx"]))
     filled = fill_down(rows, {"year": year, "year_row": F.when(year.isNotNull(), F.col("row_idx"))}, sheet_key)
     # A year counts only if it was written in the data rows, which start two rows below the header.
     data_rows = filled.join(headers, [*sheet_key]).where("year_row - header_row >= 2")
