@@ -9,16 +9,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridseries import plans
+from gridseries.jobs.deliveries import read_in_order
 from gridseries.jobs.refresh import full_refresh
-from gridseries.jobs.reports import write_dashboard_tables
+from gridseries.jobs.reports import write_dashboard_tables, write_ordered_dashboard
 from gridseries.jobs.workbooks import BuildOptions
 from gridseries.layouts import PRESETS, load_layouts
 from gridseries.operators.sheets.extract import RejectedInputError
 from gridseries.operators.sheets.profiling import PREVIEW_ROWS, inspect_workbooks, profile_sheets
 from gridseries.schemas import INPUT_TABLES, ROW_KEY, TIDY_SCHEMA
 from gridseries.session import build_session
+from gridseries.sources.csv_files import csv_pieces
 from gridseries.sources.files import landing_files, only_workbooks
 from gridseries.sources.workbooks import decode_workbooks
+from gridseries.storage import filesystem
 from gridseries.storage.sinks import read_parquet, sink_parquet
 
 
@@ -40,23 +43,29 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    files = landing_files(spark, args.input_dir)
     if args.expect:
         expected = spark.createDataFrame(args.expect, INPUT_TABLES["expected_sheets"])
+        files = landing_files(spark, args.input_dir, expected)
         return inspect_workbooks(files, expected, args.max_rows).orderBy("file", "sheet", "row_idx")
-    decoded = decode_workbooks(only_workbooks(files), args.sheet, args.max_rows).materialized()
+    files = only_workbooks(landing_files(spark, args.input_dir))
+    decoded = decode_workbooks(files, args.sheet, args.max_rows).materialized()
     previews = profile_sheets(decoded.cells, args.max_rows)
     return previews.unionByName(decoded.problems.drop("error"), allowMissingColumns=True).orderBy(*ROW_KEY)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    tidy = read_parquet(spark, args.tidy_parquet, TIDY_SCHEMA)
-    return write_dashboard_tables(tidy, args.out_dir).orderBy("indicator", "year")
+    if not filesystem.is_file(spark, args.tidy) and filesystem.glob(spark, args.tidy, "part-*.parquet"):
+        tidy = read_parquet(spark, args.tidy, TIDY_SCHEMA)
+        return write_dashboard_tables(tidy, args.out_dir).orderBy("indicator", "year")
+    observations = read_in_order(csv_pieces(spark, args.tidy), args.out_dir)
+    return write_ordered_dashboard(observations, args.out_dir).orderBy("position")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = ready_made_queries()[args.name]
     writes = "out_dir" in inspect.signature(query).parameters
+    if writes and not args.out_dir:
+        raise SystemExit(f"gridseries: {args.name} writes tables or reports; say where with --out-dir")
     result = query(spark, args.data_dir, out_dir=args.out_dir) if writes else query(spark, args.data_dir)
     return sink_parquet(result, f"{args.out_dir}/result") if args.out_dir else result
 
@@ -90,13 +99,13 @@ def _parser() -> argparse.ArgumentParser:
     preview.add_argument("--max-rows", type=int, default=PREVIEW_ROWS, help="rows to search in each sheet")
 
     dashboard = command("dashboard", _dashboard, "write the tables behind the dashboard")
-    dashboard.add_argument("tidy_parquet", help="a tidy table, such as tidy_parquet in the output of refresh")
+    dashboard.add_argument("tidy", help="a tidy CSV file or folder; or tidy_parquet, which has no order to preview")
     dashboard.add_argument("out_dir")
 
     query = command("query", _query, "run a ready-made query")
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("data_dir", help="folder of input tables")
-    query.add_argument("--out-dir", help="where to keep the result and the query's other outputs")
+    query.add_argument("--out-dir", help="where to keep the result and other outputs; required if the query writes")
     return parser
 
 

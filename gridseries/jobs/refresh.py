@@ -31,11 +31,17 @@ def full_refresh(
     and options, so after a stop the job can simply be started again.
     """
     files = landing_files(spark, input_dir)
-    manifest = workbooks.write_manifest(files, out_dir)
+    manifest = workbooks.register_workbooks(files)
     version = _input_version(manifest, options)
     stage = functools.partial(_run_unless_finished, spark, out_dir, version)
 
-    stage("tidy", workbooks.BUILD_OUTPUTS, lambda: workbooks.build_tidy(files, out_dir, options))
+    writes = [
+        lambda: workbooks.write_manifest(manifest, out_dir),
+        lambda: stage("tidy", workbooks.BUILD_OUTPUTS, lambda: workbooks.build_tidy(files, out_dir, options)),
+    ]
+    # A strict build must have accepted the files before the manifest of an earlier run is replaced.
+    for write in reversed(writes) if options.strict else writes:
+        write()
     tidy = read_csv(spark, f"{out_dir}/{workbooks.TIDY_CSV}", TIDY_SCHEMA)
     run_together(
         spark,
@@ -68,10 +74,11 @@ def _run_unless_finished(
         return _digest(version, [filesystem.glob(spark, out_dir, pattern) for pattern in patterns])
 
     receipt = f"{out_dir}/.finished/{name}"
-    if filesystem.exists(spark, receipt) and filesystem.read_text(spark, receipt) == description():
-        return
-    # The receipt is blanked first, so that an older one cannot vouch for half-written output.
-    filesystem.write_text(spark, receipt, "")
+    if filesystem.exists(spark, receipt):
+        if filesystem.read_text(spark, receipt) == description():
+            return
+        # The receipt is blanked first, so that it cannot vouch for half-written output.
+        filesystem.write_text(spark, receipt, "")
     write()
     filesystem.write_text(spark, receipt, description())
 

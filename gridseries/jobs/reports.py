@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridseries.operators.tidy import quality, summaries
 from gridseries.operators.tidy.consistency import with_broken_rules
-from gridseries.operators.tidy.rows import sort_series
+from gridseries.operators.tidy.rows import head_rows, sort_series, with_year
 from gridseries.schemas import FIGURE_KEY, TIDY_COLUMNS
 from gridseries.session import run_together
 from gridseries.storage.sinks import sink_csv, sink_parquet, sink_text
@@ -75,6 +75,27 @@ def write_dashboard_tables(tidy: DataFrame, out_dir: str) -> DataFrame:
     return means.join(comparison.drop("position"), "indicator")
 
 
+def write_ordered_dashboard(observations: DataFrame, out_dir: str) -> DataFrame:
+    """``write_dashboard_tables``, with the first ten rows and the indicators in order of first appearance.
+
+    Returns every row with its ``row_id`` as ``position``, its year, and its indicator's place and number of rows.
+    """
+
+    def write_catalog() -> DataFrame:
+        return sink_parquet(summaries.indicator_catalog(observations).orderBy("position"), f"{out_dir}/indicators")
+
+    preview = head_rows(observations, ["row_id"]).select("position", *TIDY_COLUMNS)
+    catalog, *_ = run_together(
+        observations.sparkSession,
+        write_catalog,
+        lambda: sink_parquet(with_year(preview), f"{out_dir}/preview"),
+        lambda: write_dashboard_tables(observations, out_dir),
+    )
+    places = catalog.selectExpr("indicator", "position AS indicator_position", "n_rows AS indicator_rows")
+    placed = with_year(observations).join(places, "indicator", "left")
+    return placed.selectExpr("row_id AS position", *TIDY_COLUMNS, "year", "indicator_position", "indicator_rows")
+
+
 def write_validation(tidy: DataFrame, dictionary: DataFrame, out_dir: str) -> DataFrame:
     """Write valid and quarantined rows apart, in one pass. Returns the quarantined rows with their ``broken_rules``."""
     status = F.expr("if(size(broken_rules) = 0, 'valid', 'quarantined')")

@@ -18,7 +18,7 @@ from gridseries.session import run_together
 from gridseries.sources.files import only_workbooks
 from gridseries.sources.workbooks import decode_workbooks
 from gridseries.storage.sinks import sink_csv, sink_parquet
-from gridseries.storage.workspace import materialize
+from gridseries.storage.workspace import materialize, materialize_measured
 
 MANIFEST_CSV = "manifest_csv"
 TIDY_CSV = "tidy_csv"
@@ -39,16 +39,27 @@ class BuildOptions:
     strict: bool = False
 
 
-def write_manifest(files: DataFrame, out_dir: str, ingested_at: datetime | None = None) -> DataFrame:
-    """Register the workbook files with hash, size and time, in a CSV ordered by path. Fails if there are none."""
-    workbooks = only_workbooks(files)
-    if workbooks.isEmpty():
+def register_workbooks(files: DataFrame, ingested_at: datetime | None = None) -> DataFrame:
+    """The manifest of the workbook files, computed once: hash, size and time. Fails if there are none."""
+    manifest, counts = materialize_measured(file_manifest(only_workbooks(files), ingested_at), files=F.count("*"))
+    if not counts["files"]:
         raise FileNotFoundError("The landing folder holds no file whose name contains '.xls'")
-    # Sorting samples its input first, which would otherwise hash every file twice.
-    manifest = materialize(file_manifest(workbooks, ingested_at))
+    return manifest
+
+
+def write_manifest(manifest: DataFrame, out_dir: str) -> None:
+    """Write a manifest as CSV, ordered by path."""
     as_text = manifest.withColumn("ingested_at", timestamp_text(F.col("ingested_at"), "T"))
     sink_csv(as_text.orderBy("path"), f"{out_dir}/{MANIFEST_CSV}")
-    return manifest
+
+
+def _figures_and_rejects(files: DataFrame, options: BuildOptions, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    decoded = decode_workbooks(files, sheets=sheet_names(options.layouts), keys=keys).materialized()
+    extraction = extract(decoded.cells, options.layouts, provisional_years=options.provisional_years, keys=keys)
+    rejects = decoded.problems.unionByName(extraction.rejected_sheets, allowMissingColumns=True)
+    if options.strict:
+        fail_on_rejects(rejects)
+    return clean_figures(extraction.figures), rejects
 
 
 def tidy_from_workbooks(
@@ -58,26 +69,25 @@ def tidy_from_workbooks(
 
     Each workbook is decoded once, and only in the sheets that a layout names.
     """
-    decoded = decode_workbooks(files, sheets=sheet_names(options.layouts), keys=keys).materialized()
-    extraction = extract(decoded.cells, options.layouts, provisional_years=options.provisional_years, keys=keys)
-    rejects = decoded.problems.unionByName(extraction.rejected_sheets, allowMissingColumns=True)
-    if options.strict:
-        fail_on_rejects(rejects)
-    return clean_figures(extraction.figures).select(*keys, *TIDY_COLUMNS), rejects
+    figures, rejects = _figures_and_rejects(files, options, keys)
+    return figures.select(*keys, *TIDY_COLUMNS), rejects
 
 
 def build_tidy(files: DataFrame, out_dir: str, options: BuildOptions = BuildOptions()) -> DataFrame:
-    """Write the tidy table as CSV and, with each row's workbook, as Parquet; also the rejects and an overview."""
-    spark = files.sparkSession
-    tidy, rejects = tidy_from_workbooks(only_workbooks(files), options)
-    stored, _ = run_together(
-        spark,
-        lambda: sink_parquet(tidy.sortWithinPartitions("path", "indicator", "date"), f"{out_dir}/{TIDY_PARQUET}"),
+    """Write the tidy table as CSV and, with each row's workbook, as Parquet; also the rejects and an overview.
+
+    The CSV follows the order of the layouts, then that of the workbooks' paths, then that of the cells. It is sorted
+    by ranges, so its parts in name order hold the same sequence however the work was divided.
+    """
+    figures, rejects = _figures_and_rejects(only_workbooks(files), options, ["path"])
+    figures = materialize(figures)
+    in_order = figures.orderBy("layout_id", "path", "row_idx", "col_idx")
+    by_workbook = figures.sortWithinPartitions("path", "indicator", "date").select("path", *TIDY_COLUMNS)
+    stored, *_ = run_together(
+        files.sparkSession,
+        lambda: sink_parquet(by_workbook, f"{out_dir}/{TIDY_PARQUET}"),
+        lambda: sink_csv(in_order.select(*TIDY_COLUMNS), f"{out_dir}/{TIDY_CSV}"),
         lambda: sink_parquet(rejects, f"{out_dir}/{REJECTS}"),
-    )
-    run_together(
-        spark,
-        lambda: sink_csv(stored.select(*TIDY_COLUMNS), f"{out_dir}/{TIDY_CSV}"),
-        lambda: sink_parquet(overview(stored), f"{out_dir}/{OVERVIEW}"),
+        lambda: sink_parquet(overview(figures), f"{out_dir}/{OVERVIEW}"),
     )
     return stored

@@ -1,17 +1,23 @@
-"""Queries on the landing folder. ``data_dir`` holds the table ``raw_files``, or the workbooks themselves."""
+"""Queries on the landing folder. ``data_dir`` holds the table ``raw_files``, or the workbooks themselves.
+
+The queries on later deliveries compare paths, so they take both ``raw_files`` and ``file_drops`` as tables.
+"""
 
 from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridseries.jobs import refresh, workbooks
+from gridseries.jobs import refresh, reports, workbooks
+from gridseries.jobs.deliveries import read_in_order
 from gridseries.jobs.incremental import WorkbookStore
 from gridseries.operators import manifest
 from gridseries.operators.sheets import profiling
+from gridseries.sources.csv_files import csv_pieces
 from gridseries.sources.files import files_in_folder, landing_files, only_workbooks
 from gridseries.sources.tables import read_table
 from gridseries.sources.workbooks import decode_workbooks
+from gridseries.storage import filesystem
 from gridseries.storage.sinks import sink_parquet
 from gridseries.storage.workspace import materialize, output_folder
 
@@ -24,8 +30,9 @@ def raw_manifest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, ingested_at: datetime | None = None
 ) -> DataFrame:
     """Register every workbook with its hash, size and time of ingestion."""
-    out_dir = output_folder(spark, "raw_manifest", out_dir)
-    return workbooks.write_manifest(landing_files(spark, data_dir), out_dir, ingested_at)
+    registered = workbooks.register_workbooks(landing_files(spark, data_dir), ingested_at)
+    workbooks.write_manifest(registered, output_folder(spark, "raw_manifest", out_dir))
+    return registered
 
 
 def scan_workbook_cells(
@@ -43,8 +50,8 @@ def scan_workbook_cells(
 
 def inspect_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Preview every expected sheet, and report what is missing or unreadable without stopping."""
-    files, expected = landing_files(spark, data_dir), read_table(spark, data_dir, "expected_sheets")
-    inspection = materialize(profiling.inspect_workbooks(files, expected))
+    expected = read_table(spark, data_dir, "expected_sheets")
+    inspection = materialize(profiling.inspect_workbooks(landing_files(spark, data_dir, expected), expected))
     errors = inspection.where("error IS NOT NULL").select("file", "sheet", "status", "error")
     sink_parquet(errors, f"{output_folder(spark, 'inspect_workbooks', out_dir)}/errors")
     return inspection.drop("error")
@@ -52,7 +59,8 @@ def inspect_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the list of expected files and sheets with what the folder really holds."""
-    return profiling.audit_sources(landing_files(spark, data_dir), read_table(spark, data_dir, "expected_sheets"))
+    expected = read_table(spark, data_dir, "expected_sheets")
+    return profiling.audit_sources(landing_files(spark, data_dir, expected), expected)
 
 
 def build_tidy(spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -66,9 +74,19 @@ def full_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return refresh.full_refresh(spark, data_dir, output_folder(spark, "full_refresh", out_dir))
 
 
+def workbooks_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the ordered tidy CSV and, from it, all dashboard tables. Given the path of a CSV file, start from that."""
+    out_dir, tidy_csv = output_folder(spark, "workbooks_to_dashboard", out_dir), data_dir
+    if not filesystem.is_file(spark, data_dir):
+        workbooks.build_tidy(landing_files(spark, data_dir), out_dir)
+        tidy_csv = f"{out_dir}/{workbooks.TIDY_CSV}"
+    dashboard_dir = f"{out_dir}/dashboard"
+    return reports.write_ordered_dashboard(read_in_order(csv_pieces(spark, tidy_csv), dashboard_dir), dashboard_dir)
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find workbooks that were delivered more than once under different names."""
-    return manifest.duplicate_files(_workbooks_in(spark, data_dir, "raw_files"))
+    return manifest.duplicate_files(only_workbooks(landing_files(spark, data_dir)))
 
 
 def manifest_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,61 +1,87 @@
-"""Files as rows of ``file``, ``path`` and ``content``, from a real folder or from a table of files."""
+"""Files as rows of ``file``, ``path``, ``modified_at`` and ``content``, from a real folder or from a table of files."""
 
+import posixpath
 import re
-from fnmatch import fnmatchcase
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.sources.tables import has_table, read_table
+from gridseries.sources.tables import has_table, read_table, spread
 from gridseries.storage import filesystem
+from gridseries.storage.filesystem import arrow_location
+from gridseries.storage.workspace import materialize_measured
 
 # Where the paths in a table of files place the landing folder.
 LANDING_FOLDER = "data/raw"
 
+_WORKBOOK_MARK = ".xls"
+
+
+def _describe(uris: pa.Array) -> pa.Array:
+    found = (store.get_file_info(location) for store, location in map(arrow_location, uris.to_pylist()))
+    fields = pa.struct({"length": pa.int64(), "millis": pa.int64()})
+    return pa.array([(info.size, info.mtime_ns // 10**6) if info.is_file else (None, None) for info in found], fields)
+
 
 def _read_bytes(uris: pa.Array) -> pa.Array:
     contents = []
-    for uri in uris.to_pylist():
-        scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
-        scheme = "s3" if scheme == "s3a" else scheme
-        store, location = FileSystem.from_uri(f"{scheme}://{authority}{quote(path)}")
+    for store, location in map(arrow_location, uris.to_pylist()):
         with store.open_input_stream(location, compression=None) as stream:
             contents.append(stream.readall())
     return pa.array(contents, pa.binary())
 
 
-def _passed_over(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    hidden = [uri for uri in filesystem.glob(spark, folder, "[._]*") if fnmatchcase(uri.rpartition("/")[2], pattern)]
-    hidden_files = {uri for uri in hidden if filesystem.is_file(spark, uri)}
-    return sorted(hidden_files.union(filesystem.empty_files(spark, folder, pattern)))
+def _entries(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The ``uri`` of everything in a folder that matches, hidden names included, from a single listing."""
+    return spark.createDataFrame(pa.table({"uri": pa.array(filesystem.glob(spark, folder, pattern), pa.string())}))
+
+
+def _named(files: DataFrame, folder: str) -> DataFrame:
+    name = F.substring_index("uri", "/", -1)
+    path = F.concat(F.lit(posixpath.join(folder, "")), name)
+    modified_at = F.col("modified_at").cast("timestamp_ntz")
+    return files.select(name.alias("file"), path.alias("path"), modified_at, "content", "uri", "length")
+
+
+def _with_further_files(files: DataFrame, entries: DataFrame, folder: str) -> DataFrame:
+    """Add those ``entries`` that are files. Tasks look at them and read them, through Arrow."""
+    described = entries.withColumn("info", F.arrow_udf(_describe, "length bigint, millis bigint")("uri"))
+    described = described.selectExpr("uri", "info.length", "timestamp_millis(info.millis) AS modified_at")
+    further, counts = materialize_measured(described.where("length IS NOT NULL"), files=F.count("*"))
+    if not counts["files"]:
+        return files
+    read = spread(further).withColumn("content", F.arrow_udf(_read_bytes, "binary")("uri"))
+    return files.unionByName(_named(read, folder))
+
+
+def _scan(spark: SparkSession, location: str, folder: str, pattern: str) -> DataFrame:
+    root = filesystem.qualified(spark, folder or ".")
+    # The recursive lookup only keeps Spark from taking a subfolder such as "batch=2" for a partition.
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
+    listed = reader.load(filesystem.escape_glob(filesystem.qualified(spark, location)))
+    is_direct = F.regexp_count("_metadata.file_path", F.lit("/+")) == len(re.findall("/+", f"{root}/"))
+    files = listed.where(is_direct).withColumnsRenamed({"path": "uri", "modificationTime": "modified_at"})
+    passed_over = _entries(spark, root, pattern).join(files.select("uri"), "uri", "left_anti")
+    return _with_further_files(_named(files, folder), passed_over, folder)
 
 
 def scan_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The files directly in a folder whose names match the pattern. ``path`` starts with the folder as given.
+    """The files directly in a folder whose names match the pattern; no other is opened.
 
-    Spark's file source passes over empty files and names that start with ``.`` or ``_``. An audit must see them
-    too, so they are listed separately and read in tasks through Arrow.
+    ``path`` starts with the folder as given; ``uri`` is the full address and ``length`` the size. Spark's file source
+    passes over empty files and names that start with ``.`` or ``_``. An audit must see them too, so they are added.
     """
     if not filesystem.exists(spark, folder) or filesystem.is_file(spark, folder):
         raise FileNotFoundError(f"No such folder: {folder}")
     filesystem.require_visible_names(spark, folder)
-    root = filesystem.qualified(spark, folder)
-    # The recursive lookup only keeps Spark from taking a subfolder such as "batch=2" for a partition.
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    listed = reader.load(filesystem.escape_glob(root))
-    files = listed.where(F.regexp_count("_metadata.file_path", F.lit("/+")) == len(re.findall("/+", f"{root}/")))
-    files = files.select("path", "content")
+    return _scan(spark, folder, folder, pattern)
 
-    if passed_over := _passed_over(spark, root, pattern):
-        uris = spark.createDataFrame(pa.table({"path": passed_over}))
-        extra = uris.withColumn("content", F.arrow_udf(_read_bytes, "binary")("path"))
-        files = files.where(~F.col("path").rlike("/[._][^/]*$")).unionByName(extra)
 
-    name = F.substring_index("path", "/", -1)
-    return files.select(name.alias("file"), F.concat(F.lit(f"{folder.rstrip('/')}/"), name).alias("path"), "content")
+def scan_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file, in the columns of ``scan_files``."""
+    folder, name = posixpath.split(path)
+    return _scan(spark, path, folder, filesystem.escape_glob(name))
 
 
 def files_in_folder(files: DataFrame, folder: str = LANDING_FOLDER) -> DataFrame:
@@ -66,7 +92,7 @@ def files_in_folder(files: DataFrame, folder: str = LANDING_FOLDER) -> DataFrame
 
 def is_workbook() -> Column:
     """Whether the name in ``file`` contains ``.xls``, in that case."""
-    return F.col("file").contains(".xls")
+    return F.col("file").contains(_WORKBOOK_MARK)
 
 
 def only_workbooks(files: DataFrame) -> DataFrame:
@@ -74,17 +100,15 @@ def only_workbooks(files: DataFrame) -> DataFrame:
     return files.where(is_workbook())
 
 
-def landing_files(spark: SparkSession, location: str) -> DataFrame:
-    """The landing folder: the table ``raw_files`` if ``location`` holds it, else the files in ``location``."""
+def landing_files(spark: SparkSession, location: str, expected: DataFrame | None = None) -> DataFrame:
+    """The landing folder: the table ``raw_files`` if ``location`` holds it, else the workbooks in ``location``.
+
+    In a real folder, a file of another name is opened only if the column ``file`` of ``expected`` lists it.
+    """
     if has_table(spark, location, "raw_files"):
         return files_in_folder(read_table(spark, location, "raw_files"))
-    return scan_files(spark, location)
-
-
-def delivered_csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """``path`` and ``body`` of CSV files: the table ``tidy_csv_files`` if ``location`` holds it, else its files."""
-    if has_table(spark, location, "tidy_csv_files"):
-        return read_table(spark, location, "tidy_csv_files")
-    # Spreadsheet programs often save CSV as Latin-1. Read as UTF-8, such a file would silently lose its accents.
-    body = "coalesce(try_validate_utf8(string(content)), decode(content, 'ISO-8859-1')) AS body"
-    return scan_files(spark, location, "*.csv").selectExpr("path", body)
+    workbooks = scan_files(spark, location, f"*{_WORKBOOK_MARK}*")
+    if expected is None:
+        return workbooks
+    entries = _entries(spark, location, "*").withColumn("file", F.substring_index("uri", "/", -1))
+    return _with_further_files(workbooks, entries.where(~is_workbook()).join(expected, "file", "left_semi"), location)

@@ -4,20 +4,20 @@ import codecs
 import os
 import re
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop collapses repeated slashes, so no path holds this.
+_NAME_SEPARATOR = "////"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _statuses(spark: SparkSession, folder: str, pattern: str):
-    filesystem, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return filesystem.globStatus(hadoop_path) or ()
-
-
 def escape_glob(path: str) -> str:
     """The path as a pattern that matches only itself. Spark's readers take every path as a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -43,13 +43,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The files and folders that match the pattern below the folder, hidden names included."""
-    return [status.getPath().toString() for status in _statuses(spark, folder, pattern)]
+    filesystem, hadoop_path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    if not (statuses := filesystem.globStatus(hadoop_path)):
+        return []
+    # The names leave the JVM as one text, since a call for each would take longer than the listing.
+    paths = spark._jvm.scala.Predef.genericWrapArray(spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses))
+    return paths.mkString(_NAME_SEPARATOR).split(_NAME_SEPARATOR)
 
 
-def empty_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The files of no bytes that match the pattern below the folder."""
-    statuses = _statuses(spark, folder, pattern)
-    return [status.getPath().toString() for status in statuses if status.getLen() == 0 and status.isFile()]
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a qualified path. Python tasks have no access to Hadoop's."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", uri, re.DOTALL).groups("")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")
 
 
 def file_name_encoding(spark: SparkSession) -> str:

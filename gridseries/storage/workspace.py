@@ -6,6 +6,7 @@ write measures it, so that a later step can choose a join by real size instead o
 
 import contextlib
 import contextvars
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -38,8 +39,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
-    """The folder that the caller chose, or else a new one for this run in the shared folder."""
-    return chosen or f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    """The folder that the caller chose, or else a new one for this run in the shared folder, which is logged."""
+    if chosen:
+        return chosen
+    folder = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+    logging.getLogger(__name__).warning("No output folder was given, so %s writes to %s", job, folder)
+    return folder
 
 
 @contextlib.contextmanager

@@ -15,6 +15,7 @@ from gridseries.jobs.deliveries import DeliveryStore
 from gridseries.jobs.exports import export_csv, export_parquet
 from gridseries.plans import deliveries
 from gridseries.schemas import TIDY_COLUMNS
+from gridseries.sources.csv_files import csv_pieces
 from gridseries.sources.tidy_csv import parse_tidy_csv
 from tests.support import assert_same_rows, csv_records, frame, observations, rows_of
 
@@ -82,6 +83,34 @@ def test_accents_survive_in_either_common_encoding(spark, tmp_path):
     assert rows_of(deliveries.scan_tidy_csv(spark, str(tmp_path)), "indicator") == [("Construcción",)] * 2
 
 
+def test_columns_are_found_by_name_and_a_file_without_one_is_set_aside(spark):
+    reordered = 'note,"indicator",frequency,unit,source,value,date\nx,a,f,u,s,1,2020-03-31\n2020-03-31,1,a,s,u,f'
+    parsed = parse(spark, reordered, "date,amount,indicator,source,unit,frequency\n2020-03-31,1,a,s,u,f")
+    assert rows_of(parsed, "path", "reason") == [("0", None), ("0", "malformed"), ("1", "missing_column")]
+    assert rows_of(parsed.where("reason IS NULL"), *TIDY_COLUMNS) == [(DAY, 1, "a", "s", "u", "f")]
+
+
+@pytest.mark.parametrize(("range_bytes", "encoding"), [(1, "utf-8-sig"), (37, "latin-1"), (400, "utf-8")])
+def test_one_file_in_many_ranges_gives_the_same_records(spark, tmp_path, range_bytes, encoding):
+    fields = ['"a\nb"', '5" pipe', '"\n,1,like,a,record,\n""\n"', "año", '"x" tail', '"\r\n\r\n","\n"', '""']
+    lines = [f",{n},{field},s,u,f{chr(13) * (n % 2)}" for n, field in enumerate(fields * 12)]
+    body = "\n".join(["", HEADER, *lines, "", ',1,"\n","never closed,u,f', ',2,"",s,u,f', ",3,last,s,u,f"])
+    (tmp_path / "one [1].csv").write_bytes(body.encode(encoding))
+
+    in_ranges = parse_tidy_csv(csv_pieces(spark, str(tmp_path / "one [1].csv"), range_bytes))
+    records = rows_of(in_ranges.drop("path").selectExpr("*", "spark_partition_id()"))
+    assert [record[:-1] for record in records] == rows_of(parse(spark, body).drop("path"))
+    assert len(records) == len(lines) + 3 and len({record[-1] for record in records}) > 1
+
+
+def test_a_file_in_pieces_is_appended_once(spark, tmp_path):
+    for name in ("a.csv", "copy.csv"):
+        (tmp_path / name).write_text(HEADER + "\n2021-01-01,1,a,,," * 9)
+    store = DeliveryStore(spark, str(tmp_path / "store"))
+    store.append(csv_pieces(spark, str(tmp_path), range_bytes=50))
+    assert rows_of(store.read("tidy").groupBy("path").count()) == [(f"{tmp_path}/a.csv", 9)]
+
+
 @pytest.fixture(scope="module")
 def dirty(spark):
     first, second, january = date(2020, 3, 31), date(2020, 6, 30), date(2020, 1, 1)

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import os
 import re
 from datetime import date, datetime
 
@@ -15,7 +16,7 @@ from gridseries.operators.sheets.extract import RejectedInputError
 from gridseries.plans import landing
 from gridseries.sources.files import scan_files
 from gridseries.storage import filesystem
-from tests.support import csv_records, rows_of
+from tests.support import add_to_table, csv_records, rows_of, settings
 from tests.workbooks import PANEL_GRID, SAMPLE_SHEETS, workbook
 
 SAMPLE_SUMMARY = (3, 0, 0, 1, 8, date(1999, 3, 31), date(2023, 6, 30), 26, 2, 1)
@@ -54,6 +55,37 @@ def test_manifest_sees_hidden_empty_and_oddly_named_files(spark, tmp_path):
     )
 
 
+def test_other_files_are_opened_only_if_they_are_expected(spark, raw_dir, tmp_path):
+    write_files(tmp_path / "raw", {"backup.zip": bytes(50_000), "renamed.bin": workbook({"S": [[1, 2, 3]]})})
+    add_to_table(tmp_path / "raw", "expected_sheets", [("renamed.bin", "S")])
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "20000"}):
+        assert landing.raw_manifest(spark, raw_dir).count() == 3
+        assert landing.build_tidy(spark, raw_dir).count() == 26
+        assert rows_of(landing.inspect_workbooks(spark, raw_dir), "status", "nonnull") == [("ok", 3)]
+        assert rows_of(landing.audit_sources(spark, raw_dir).where("expected"), "status", "n_cells") == [("ok", 3)]
+
+
+def test_listing_makes_no_call_per_file(spark, tmp_path, monkeypatch):
+    folder = write_files(tmp_path, {f"{'_' * (n % 2)}{n}.xlsx": b"x" * (n % 3) for n in range(3000)})
+    gateway, calls = spark.sparkContext._gateway._gateway_client, []
+    send = gateway.send_command
+    with monkeypatch.context() as patched:
+        patched.setattr(gateway, "send_command", lambda *args, **more: calls.append(args[0]) or send(*args, **more))
+        files = scan_files(spark, folder)
+    assert sum(command.startswith("c") for command in calls) < 1000
+    assert files.count() == 3000
+
+
+def test_copies_in_a_real_folder_point_at_the_oldest(spark, tmp_path):
+    files = {"b.xlsx": b"x", "_c.xlsx": b"x", "a.xlsx": b"x", "z.xls": b"", "y.xls": b"", "other.xlsx": b"y"}
+    folder = write_files(tmp_path, files)
+    for age, name in enumerate(files):
+        os.utime(tmp_path / name, (age, age))
+    originals = {"_c.xlsx": "b.xlsx", "a.xlsx": "b.xlsx", "b.xlsx": "b.xlsx", "y.xls": "z.xls", "z.xls": "z.xls"}
+    expected = [(f"{folder}/{name}", f"{folder}/{original}") for name, original in originals.items()]
+    assert rows_of(landing.duplicate_files(spark, folder), "path", "original_path") == expected
+
+
 def test_accented_names_are_never_lost_to_an_ascii_locale(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(filesystem, "file_name_encoding", lambda spark: "ANSI_X3.4-1968")
     assert scan_files(spark, write_files(tmp_path, {"plain.xlsx": b"x"})).count() == 1
@@ -76,6 +108,39 @@ def test_strict_build_fails_before_any_write(spark, raw_dir, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_strict_refresh_fails_before_the_manifest_is_written(spark, raw_dir, tmp_path):
+    with pytest.raises(RejectedInputError):
+        full_refresh(spark, raw_dir, str(tmp_path / "out"), workbooks.BuildOptions(strict=True))
+    assert not (tmp_path / "out").exists()
+
+
+def test_the_dashboard_follows_the_defined_order_of_the_csv(spark, tmp_path, as_on_a_cluster):
+    other = [["Concepto", 2030], [None, "Feb", "Ene"], ["Construcción", -1, -2]]
+    files = {"a.xlsx": workbook(SAMPLE_SHEETS), "B.xlsx": workbook({"ocup ramas mes tnal CIIU 4": other})}
+    folder, out = write_files(tmp_path / "raw", files), tmp_path / "out"
+    panel = [[1, 7, 13], [2, 14], [3, 9, 15], [4, 10, 16], [5, 11, 17], [6, 12, 18]]
+    series = [[10, 11.5, 13, 20, 31], [-1, -2, 100, 103, 104, 105], *panel]
+    rows = [(value, place, len(values)) for place, values in enumerate(series, 1) for value in values]
+
+    result = landing.workbooks_to_dashboard(spark, folder, str(out))
+    shown = rows_of(result, "position", "value", "indicator_position", "indicator_rows")
+    assert shown == [(position, *row) for position, row in enumerate(rows, 1)]
+    assert pq.read_table(out / "dashboard/preview")["value"].to_pylist() == [row[0] for row in rows[:10]]
+    assert pq.read_table(out / "dashboard/indicators")["n_rows"].to_pylist() == list(map(len, series))
+    written = csv_records(out / workbooks.TIDY_CSV)
+    assert len(list((out / workbooks.TIDY_CSV).glob("part-*"))) > 3
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        landing.build_tidy(spark, folder, str(out))
+    assert csv_records(out / workbooks.TIDY_CSV) == written
+
+
+def test_the_dashboard_can_start_from_one_csv_file(spark, tmp_path):
+    (tmp_path / "tidy.csv").write_text("indicator,date,value,source,unit,frequency\nz,2020-01-01,1,,,\n,,2,,,\na,,3,,,")
+    result = landing.workbooks_to_dashboard(spark, str(tmp_path / "tidy.csv"), str(tmp_path / "out"))
+    shown = rows_of(result, "position", "indicator", "year", "indicator_position")
+    assert shown == [(1, "z", 2020, 1), (2, None, None, None), (3, "a", None, 2)]
+
+
 def test_refresh_writes_every_output(spark, raw_dir, tmp_path):
     out = tmp_path / "out [1]"
     assert rows_of(full_refresh(spark, raw_dir, str(out))) == [SAMPLE_SUMMARY]
@@ -129,5 +194,7 @@ def test_command_line_lists_and_runs_queries(spark, raw_dir, tmp_path, capsys):
     assert "annual_mean" in capsys.readouterr().out
     cli.main(["query", "raw_manifest", raw_dir, "--out-dir", str(tmp_path / "out")])
     assert pq.read_table(tmp_path / "out" / "result").num_rows == 3
+    with pytest.raises(SystemExit, match="--out-dir"):
+        cli.main(["query", "raw_manifest", raw_dir])
     with pytest.raises(SystemExit, match="No such folder"):
         cli.main(["refresh", str(tmp_path / "absent"), str(tmp_path / "out")])
