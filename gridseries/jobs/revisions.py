@@ -3,14 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.functions.periods import month_start
 from gridseries.operators.tidy import revisions
 from gridseries.operators.tidy.rows import with_year
 from gridseries.schemas import FIGURE_KEY, INPUT_TABLES
+from gridseries.storage import filesystem
 from gridseries.storage.store import Store, Table
-from gridseries.storage.workspace import materialize_measured
+from gridseries.storage.workspace import estimated_bytes, materialize
 
 _YEAR_KEY = ("year", "indicator")
+_BUCKET_BYTES = 256 << 20
+_MAX_BUCKETS = 4096
+
+
+def _tables(buckets: int) -> dict[str, Table]:
+    shard = f"year(date) * {buckets}L + pmod(xxhash64(indicator), {buckets})"
+    return {
+        "figures": Table(revisions.REVISED_SCHEMA, FIGURE_KEY, shard=shard),
+        "quarantine": Table(f"{INPUT_TABLES['revision_feed']}, reason string", ("revision_id",)),
+        "annual_means": Table("year int, indicator string, value double, n_figures bigint", _YEAR_KEY),
+    }
 
 
 def _annual_means(figures: DataFrame) -> DataFrame:
@@ -22,23 +33,27 @@ def _annual_means(figures: DataFrame) -> DataFrame:
 class FigureStore(Store):
     """The current figures and, on request, their annual means.
 
-    A merge writes only the figures and means that change. Merging is idempotent and independent of order, so a
-    feed may be applied in any batches, and again after a stop.
+    Figures are filed by year and by a bucket of indicators. A merge reads only the files of the figures that it names,
+    and writes only the figures and means that change. It is idempotent and independent of order, so a feed may be
+    applied in any batches, and again after a stop.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        tables = {
-            "figures": Table(revisions.REVISED_SCHEMA, FIGURE_KEY),
-            "quarantine": Table(f"{INPUT_TABLES['revision_feed']}, reason string", ("revision_id",)),
-            "annual_means": Table("year int, indicator string, value double, n_figures bigint", _YEAR_KEY),
-        }
-        super().__init__(spark, folder, tables)
-
-    def start(self, tidy: DataFrame) -> None:
-        """Fill a new store with the first usable row of each date and indicator. Does nothing the second time."""
+        self._buckets_file = f"{folder}/buckets"
+        super().__init__(spark, folder, _tables(buckets=1))
+        if self.has("start"):
+            self._tables = _tables(int(filesystem.read_text(spark, self._buckets_file)))
+
+    def start(self, tidy: DataFrame, buckets: int | None = None) -> None:
+        """Fill a new store with the first usable row of each date and indicator. Does nothing the second time.
+
+        The number of ``buckets`` stays with the store, and by default suits the size of ``tidy``.
+        """
         if not self.has("start"):
-            # In date order, Parquet's statistics let a later merge skip the years that it does not touch.
-            self.commit("start", figures=revisions.unrevised_figures(tidy).sortWithinPartitions("date"))
+            buckets = buckets or min(estimated_bytes(tidy) // _BUCKET_BYTES + 1, _MAX_BUCKETS)
+            filesystem.write_text(self.spark, self._buckets_file, str(buckets))
+            self._tables = _tables(buckets)
+            self.commit("start", figures=revisions.unrevised_figures(tidy))
 
     def keep_annual_means(self) -> None:
         """Compute the annual means once. From then on every merge into this store updates them."""
@@ -51,12 +66,13 @@ class FigureStore(Store):
 
     def changes(self, feed: DataFrame) -> dict[str, DataFrame]:
         """The rows that merging the messages adds to each table."""
-        stored = self.read("figures")
+        # There are no more shards than years times buckets, however many messages there are.
+        named = feed.where("date IS NOT NULL").selectExpr(self._tables["figures"].shard).distinct()
+        stored = self.read("figures", shards=[shard for (shard,) in named.collect()])
         rows = {"figures": revisions.effective_revisions(stored, feed), "quarantine": revisions.unusable_messages(feed)}
         if self.has("means"):
-            changed, touched = materialize_measured(rows["figures"], first_year=F.min(F.year("date")))
-            recent = stored.where(F.col("date") >= month_start(F.lit(touched["first_year"]), F.lit(1)))
-            in_touched_years = with_year(recent).join(with_year(changed), [*_YEAR_KEY], "left_semi")
+            changed = materialize(rows["figures"])
+            in_touched_years = with_year(stored).join(with_year(changed), [*_YEAR_KEY], "left_semi")
             unchanged = in_touched_years.join(changed, [*FIGURE_KEY], "left_anti").drop("year")
             rows.update(figures=changed, annual_means=_annual_means(unchanged.unionByName(changed)))
         return rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridseries.jobs.revisions import FigureStore
 from gridseries.operators.tidy.rows import usable_rows
+from gridseries.streaming.repeats import drop_repeats
 from gridseries.streaming.sink import keep_aggregate, run_into_store
 
 _RELEASE_DAY = "CAST(released_at AS date) AS release_day"
@@ -23,7 +24,7 @@ _MESSAGE_COUNTS = {
 def stream_daily_quality(feed: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep counts of all, withdrawn, incomplete and late messages per release day and source."""
     flags = (f"{condition} AS {name}" for name, condition in _MESSAGE_COUNTS.items())
-    messages = feed.selectExpr("revision_id", _RELEASE_DAY, "source", *flags).dropDuplicates(["revision_id"])
+    messages = drop_repeats(feed.selectExpr("revision_id", _RELEASE_DAY, "source", *flags), ["revision_id"])
     key = ["release_day", "source"]
     counts = messages.groupBy(*key).agg(
         F.count("*").alias("n_messages"), *(F.count_if(name).alias(name) for name in _MESSAGE_COUNTS)
@@ -40,7 +41,7 @@ def stream_duplicate_conflicts(feed: DataFrame, folder: str, interval: str | Non
         "indicator", "date", _RELEASE_DAY, "stack(2, revision_id, NULL, NULL, value + 0D) AS (message, number)"
     )
     groups = (
-        facts.dropDuplicates()
+        drop_repeats(facts)
         .groupBy(*key)
         .agg(
             F.count("message").alias("n_messages"),

@@ -1,7 +1,7 @@
 """Jobs on a stream of file drops.
 
-A drop may be repeated any time later, so no watermark expires the ids that were seen. The state holds one id per
-drop and never any file content.
+A drop may be repeated any time later, so no watermark expires the ids that were seen. Repeats are told by their ids
+alone, and a file's content is hashed or decoded where it is read.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from gridseries.operators.manifest import fingerprint
 from gridseries.schemas import TIDY_SCHEMA
 from gridseries.sources.files import only_workbooks
 from gridseries.storage.store import Store, Table
-from gridseries.storage.workspace import materialize
+from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
+from gridseries.streaming.repeats import drop_repeats
 from gridseries.streaming.sink import keep_aggregate, run_into_store
 
 
@@ -22,7 +23,7 @@ def _delivered_workbooks(drops: DataFrame) -> DataFrame:
 
 def stream_manifest(drops: DataFrame, folder: str, interval: str | None = None) -> DataFrame:
     """Keep one row per path and content, with how often and between which file times it was delivered."""
-    hashed = fingerprint(_delivered_workbooks(drops)).dropDuplicates(["drop_id"])
+    hashed = drop_repeats(fingerprint(_delivered_workbooks(drops)), ["drop_id"])
     versions = hashed.groupBy("path", "sha256", "size_bytes").agg(
         F.count("*").alias("n_drops"),
         F.min("modified_at").alias("first_modified"),
@@ -36,14 +37,29 @@ def stream_workbooks_to_tidy(
 ) -> DataFrame:
     """Append the tidy rows of every delivered version of a workbook, and its rejects, exactly once."""
     identity = "drop_id bigint, path string"
-    tables = {"tidy": Table(f"{identity}, {TIDY_SCHEMA}"), "rejects": Table(f"{identity}, {REJECT_SCHEMA}")}
+    tables = {
+        "seen": Table("drop_id bigint"),
+        "tidy": Table(f"{identity}, {TIDY_SCHEMA}"),
+        "rejects": Table(f"{identity}, {REJECT_SCHEMA}"),
+    }
     store = Store(drops.sparkSession, folder, tables)
 
     def extract_batch(batch: DataFrame) -> dict[str, DataFrame]:
-        # A stateful stream's own session runs without adaptive execution, on which the extraction's joins rely.
-        files = materialize(batch.select("drop_id", "path", "content"), store.spark)
+        files, ids = first_arrivals(batch, store.read("seen"))
         tidy, rejects = tidy_from_workbooks(files, options, keys=["drop_id", "path"])
-        return {"tidy": tidy, "rejects": rejects}
+        return {"seen": ids, "tidy": tidy, "rejects": rejects}
 
-    run_into_store(_delivered_workbooks(drops).dropDuplicates(["drop_id"]), store, extract_batch, interval)
+    run_into_store(_delivered_workbooks(drops), store, extract_batch, interval)
     return store.read("tidy")
+
+
+def first_arrivals(batch: DataFrame, seen: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row of each drop in a micro-batch that is not among those ``seen``, and the ids of these drops."""
+    # A stream's source replays a batch row for row, so this number finds a row again without moving its content.
+    rows = batch.withColumn("arrival", F.monotonically_increasing_id())
+    firsts = rows.groupBy("drop_id").agg(F.min("arrival").alias("arrival"))
+    firsts, found = materialize_measured(firsts, size=size_in_memory(firsts), oldest=F.min("drop_id"))
+    # Ids grow with time, so Parquet's statistics skip most of those that were seen.
+    new = firsts.join(seen.where(F.col("drop_id") >= found["oldest"]), "drop_id", "left_anti")
+    chosen = new.select("arrival").hint(join_hint(batch.sparkSession, found["size"]))
+    return rows.join(chosen, "arrival", "left_semi").drop("arrival"), new.select("drop_id")

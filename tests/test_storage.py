@@ -29,7 +29,8 @@ def test_later_commits_replace_keys_before_and_after_compaction(spark, tmp_path)
     commit(store, [("b", 2), (None, 2)], [])
     assert rows_of(store.read("grouped")) == [("a", 1), ("a", 1), ("c", 1)]
     commit(store, [(None, 3)], [])
-    assert len(list(tmp_path.glob("commits/*-compaction"))) == 1
+    compacted = sorted(part.name for part in tmp_path.glob("commits/*-compaction/[a-z]*"))
+    assert compacted == ["grouped.snapshot", "keyed.snapshot", "log.merged"]
     commit(store, [("a", 4)], [("a", 4)])
 
     reopened = Store(spark, str(tmp_path), TABLES)
@@ -38,6 +39,20 @@ def test_later_commits_replace_keys_before_and_after_compaction(spark, tmp_path)
     assert reopened.read("log").count() == 7
 
 
+def test_an_append_only_table_is_merged_in_generations(spark, tmp_path):
+    store = Store(spark, str(tmp_path), TABLES, compact_after=1)
+    for value in range(7):
+        store.commit("step", log=frame(spark, SCHEMA, [("a", value)]))
+    log = Store(spark, str(tmp_path), TABLES).read("log")
+    assert rows_of(log, "value") == [(value,) for value in range(7)]
+    folders = {Path(file).parent for file in log.inputFiles()}
+    assert sorted(folder.name for folder in folders) == ["log", "log.merged", "log.merged.merged"]
+
+
+def test_an_output_folder_that_nobody_chose_is_logged(spark, caplog):
+    assert workspace.output_folder(spark, "job") in caplog.text
+
+
 def test_a_failed_commit_changes_no_table(spark, tmp_path):
     rows = frame(spark, SCHEMA, [("a", 1)])
     Store(spark, str(tmp_path), TABLES).commit("first", keyed=rows)

@@ -9,6 +9,7 @@ import pytest
 from gridseries.jobs.revisions import FigureStore
 from gridseries.plans import streams, streams_sql
 from gridseries.storage.store import Store
+from gridseries.streaming.workbooks import first_arrivals
 from tests.awkward_tables import write_awkward_tables
 from tests.support import add_to_table, assert_matches_sql, frame, observations, rows_of
 from tests.workbooks import EMPLOYMENT_GRID, workbook
@@ -93,3 +94,27 @@ def test_a_late_older_message_never_revives_a_withdrawn_figure(spark, tmp_path):
     assert figures == [("corrected", 2, 2), ("kept", 1, None)]
     assert rows_of(store.annual_means()) == [(2020, "corrected", 2, 1), (2020, "kept", 1, 1)]
     assert rows_of(store.read("quarantine"), "revision_id", "reason") == [(3, "missing_value")]
+
+
+def test_one_message_reads_only_its_own_year_and_bucket(spark, tmp_path):
+    figures = [(date(year, month, 1), 1.0, f"s{n}") for year in (2019, 2020) for month in (1, 2) for n in range(40)]
+    store = FigureStore(spark, str(tmp_path))
+    store.start(observations(spark, figures), buckets=4)
+    store.keep_annual_means()
+    (own,) = store.read("figures").where("indicator = 's7' AND date = '2019-01-01'").selectExpr("input_file_name()").first()
+    others = [file for file in tmp_path.glob("commits/*/figures/*/*.parquet") if not own.endswith(str(file))]
+    # Spoiling all other files makes any read of them fail.
+    assert [file.write_bytes(b"?") for file in others] == [1] * 7
+
+    moment = datetime(2026, 1, 1)
+    store = FigureStore(spark, str(tmp_path))
+    store.merge(frame(spark, "revision_feed", [(1, date(2019, 1, 1), 5.0, "s7", *[None] * 3, False, moment, moment)]))
+    assert rows_of(store.annual_means().where("value != 1")) == [(2019, "s7", 3, 2)]
+
+
+def test_repeated_drops_are_told_apart_without_moving_their_content(spark, tmp_path):
+    add_to_table(tmp_path, "file_drops", [(drop_id, "a.xlsx", None, b"x") for drop_id in (1, 2, 2, 3, 2)])
+    batch = spark.read.parquet(str(tmp_path / "file_drops.parquet"))
+    files, ids = first_arrivals(batch, frame(spark, "drop_id bigint", [(0,), (1,)]))
+    assert sorted(row.drop_id for row in files.collect()) == [2, 3] and rows_of(ids) == [(2,), (3,)]
+    assert "hashpartitioning" not in files._jdf.queryExecution().executedPlan().toString()
