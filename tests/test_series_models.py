@@ -80,7 +80,8 @@ def test_each_indicator_is_correlated_with_its_parent_alone(spark):
     dictionary = frame(spark, "indicator_dictionary", [(name, *[None] * 5, parent) for name, parent in links.items()])
     changes = {name: path[4:] - path[:-4] for name, path in values.items()}
     expected = [(a, b, 20, np.corrcoef(changes[a], changes[b])[0, 1]) for a, b in parent_of.items()]
-    assert_same_rows(rows_of(parents.parent_correlations(table, dictionary)), [*expected, ("constant", "s00", 20, None)])
+    expected.append(("constant", "s00", 20, None))
+    assert_same_rows(rows_of(parents.parent_correlations(table, dictionary)), expected)
 
 
 def smoothest_months(quarters):

@@ -101,7 +101,8 @@ def test_one_message_reads_only_its_own_year_and_bucket(spark, tmp_path):
     store = FigureStore(spark, str(tmp_path))
     store.start(observations(spark, figures), buckets=4)
     store.keep_annual_means()
-    (own,) = store.read("figures").where("indicator = 's7' AND date = '2019-01-01'").selectExpr("input_file_name()").first()
+    figure = store.read("figures").where("indicator = 's7' AND date = '2019-01-01'")
+    (own,) = figure.selectExpr("input_file_name()").first()
     others = [file for file in tmp_path.glob("commits/*/figures/*/*.parquet") if not own.endswith(str(file))]
     # Spoiling all other files makes any read of them fail.
     assert [file.write_bytes(b"?") for file in others] == [1] * 7

@@ -131,7 +131,7 @@ def test_only_the_names_on_a_cycle_are_its_members(links):
 
 def test_a_deep_hierarchy_is_summed_without_listing_ancestors(spark, monkeypatch):
     depth = 2000
-    parent_of = {f"total {n}": f"total {n + 1}" for n in range(depth - 1)} | {f"total {depth - 1}": f"total {depth - 5}"}
+    parent_of = {f"total {n}": f"total {n + 1 if n + 1 < depth else depth - 5}" for n in range(depth)}
     leaves = {f"leaf {n}": f"total {n}" for n in range(depth)}
     expected = defaultdict(lambda: [0, 0, 0])
     for n, name in enumerate(leaves.values()):

@@ -123,7 +123,12 @@ def test_inspection_decodes_each_files_expected_tabs_and_checks_them_to_the_end(
     content = workbook({"One": [[1, 2, 3]], "Late": "<row><c><v>1</v></c></row>" * 200 + "<row>", "Other": [[1]]})
     files = frame(spark, "file string, content binary", [("a", content), ("b", content)])
     passes = []
-    monkeypatch.setattr(profiling, "decode_workbooks", lambda *args: passes.append(decode_workbooks(*args)) or passes[0])
+
+    def spy(*args):
+        passes.append(decode_workbooks(*args))
+        return passes[-1]
+
+    monkeypatch.setattr(profiling, "decode_workbooks", spy)
     inspection = profiling.inspect_workbooks(files, frame(spark, "expected_sheets", [("a", "One"), ("b", "Late")]))
     assert rows_of(inspection, "file", "sheet", "status") == [("a", "One", "ok"), ("b", "Late", "sheet_error")]
     assert rows_of(passes[0].statuses.dropna(subset="sheet"), "path", "sheet") == [("a", "One"), ("b", "Late")]
