@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         # A node's higher neighbours move on to its lowest one.
         onward = small.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-        large = join_summary(small, onward, ["root"], "left").groupBy("node", F.coalesce("lowest", "root").alias("root"))
+        large = join_summary(small, onward, ["root"], "left").withColumn("root", F.coalesce("lowest", "root"))
         moved = F.bool_or(F.col("moved") | F.col("lowest").isNotNull()).alias("moved")
-        edges, measures = store_measured(large.agg(moved), moved=F.count_if("moved"))
+        edges, measures = store_measured(large.groupBy("node", "root").agg(moved), moved=F.count_if("moved"))
         edges = edges.drop("moved")
         if not measures["moved"]:
             return edges

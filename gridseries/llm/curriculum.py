@@ -109,7 +109,7 @@ def plan_mix(
         F.sum("size").alias("source_size"),
         F.least(F.ceil(F.count("*") / _CHUNK_DOCS), F.lit(_MAX_CHUNKS)).alias("chunks"),
     )
-    row_bytes = 160 + F.coalesce(F.octet_length("source"), F.lit(0)) + 16 * F.coalesce(F.array_size("weights"), F.lit(0))
+    row_bytes = F.expr("160 + nvl(octet_length(source), 0) + 16 * nvl(array_size(weights), 0)")
     sources = store_for_join(join_summary(totals, _integrated(schedules), ["source"], "left"), row_bytes)
     sources = _with_targets(sources, budget, max_epochs)
 
@@ -135,8 +135,8 @@ def training_order(plan: DataFrame) -> DataFrame:
 
 def mix_documents(docs: DataFrame, plan: DataFrame, size: Column | None = None) -> DataFrame:
     """The rows of ``docs`` in the ``training_order`` of a plan that was made with the same ``size``."""
-    taken = plan.where("size(positions) > 0").groupBy("doc_id", "source", "size").agg(F.max("positions").alias("positions"))
-    keyed = taken.select(F.struct("doc_id", "source", "size").alias("key"), "positions")
+    key = F.struct("doc_id", "source", "size").alias("key")
+    keyed = plan.where("size(positions) > 0").groupBy(key).agg(F.max("positions").alias("positions"))
     return training_order(attach(docs, _identity(size), store_for_join(keyed, 160 + 8 * F.size("positions")), "inner"))
 
 

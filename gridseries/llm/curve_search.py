@@ -52,7 +52,9 @@ class CurveSearch:
     columns are ignored, and without vectors or queries nothing is found.
     """
 
-    def __init__(self, vectors: DataFrame, queries: DataFrame, curves: int = 32, sample_rows: int = 4096, seed: int = 0):
+    def __init__(
+        self, vectors: DataFrame, queries: DataFrame, curves: int = 32, sample_rows: int = 4096, seed: int = 0
+    ):
         if not 0 < curves <= MAX_CURVES:
             raise ValueError(f"There must be 1 to {MAX_CURVES} curves")
         nonzero = F.exists("embedding", lambda x: x != 0)
@@ -123,7 +125,8 @@ class CurveSearch:
         reach = f"if(indexed, 0, {window})"
         first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {self._length})"
         stretches = F.expr(f"sequence({first} DIV {_STRETCH_ROWS}, {last} DIV {_STRETCH_ROWS})")
-        found = placed.withColumn("stretch", F.explode(stretches)).groupBy("curve", "stretch").applyInArrow(search, _FOUND)
+        dealt = placed.withColumn("stretch", F.explode(stretches))
+        found = dealt.groupBy("curve", "stretch").applyInArrow(search, _FOUND)
         return ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), ["score", "vec_id"], k)
 
 

@@ -44,7 +44,7 @@ def _approximation_file(vectors: DataFrame, dimension: int, pages: int) -> DataF
     def approximate(key: tuple, rows: pa.Table) -> pa.Table:
         matrix = as_matrix(rows["embedding"], dimension)
         marks = np.quantile(matrix, np.linspace(0, 1, 2**_CELL_BITS + 1), axis=0, method="nearest")
-        cells = np.stack([np.searchsorted(inner, axis, "right") for inner, axis in zip(marks[1:-1].T, matrix.T)], axis=1)
+        cells = np.column_stack([inner.searchsorted(axis, "right") for inner, axis in zip(marks[1:-1].T, matrix.T)])
         bits = np.unpackbits(cells.astype(np.uint8)[..., None], axis=-1, count=_CELL_BITS, bitorder="little")
         page = {"ids": rows["vec_id"].to_numpy(), "marks": marks.tobytes(), "cells": np.packbits(bits).tobytes()}
         return pa.Table.from_pylist([{"page": key[0].as_py(), **page}])
@@ -88,7 +88,8 @@ def _scan(file: DataFrame, pages: int, queries: DataFrame, blocks: int, dimensio
 
     block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
     grouped = queries.groupBy(block).agg(F.collect_list(F.struct("query_id", "embedding", "kth")).alias("queries"))
-    tiles = file.withColumn("block", each_of(blocks)).join(grouped.withColumn("page", each_of(pages)), ["page", "block"])
+    for_each_page = grouped.withColumn("page", each_of(pages))
+    tiles = file.withColumn("block", each_of(blocks)).join(for_each_page, ["page", "block"])
     bounded = tiles.mapInArrow(scan, "query_id bigint, vec_id bigint, bound double")
     return first_rows(bounded, ["query_id"], [F.desc("bound"), "vec_id"], limit) if limit else bounded
 

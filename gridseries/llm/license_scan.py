@@ -65,7 +65,9 @@ def _passages(docs: DataFrame) -> DataFrame:
     return parts.select("key", "part", F.posexplode_outer(lines).alias("line", "passage"))
 
 
-def scan_licenses(docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
+) -> DataFrame:
     """Add ``licenses`` to every row: each ``license`` that some passage resembles, with its ``dice``, best first.
 
     ``templates`` are pairs of an identifier and a wording. A passage is the whole text, a paragraph or a line, without

@@ -99,7 +99,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, linked by nine tenths of their three-word shingles."""
-    return near_duplicate_groups(read_corpus_table(spark, data_dir, "documents"), words_per_shingle=3, threshold=0.9)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicate_groups(docs, words_per_shingle=3, threshold=0.9).drop("class_id")
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ sources AS (
 levels AS (
     SELECT (sum(source_size) OVER () - 3 * coalesce(sum(source_size) OVER fuller, 0))
            / (sum(weight) OVER () - coalesce(sum(weight) OVER fuller, 0)) AS level
-    FROM sources WINDOW fuller AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    FROM sources
+    WINDOW fuller AS (ORDER BY source_size / weight, source ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
 SELECT doc_id, size, source_size, least(3 * source_size, weight * (SELECT max(level) FROM levels)) AS target
 FROM sizes JOIN sources ON sizes.source IS NOT DISTINCT FROM sources.source"""
@@ -27,7 +28,9 @@ FROM payloads WINDOW equal AS (PARTITION BY payload)"""
 SECRET_PATTERN_COUNTS = r"""
 WITH matches AS (
     SELECT doc_id,
-           regexp_extract_all(body, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([\w+/.=-]+)', 2) AS a,
+           regexp_extract_all(
+               body, '(?i)(password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([\w+/.=-]+)', 2
+           ) AS a,
            regexp_extract_all(body, 'AKIA[A-Z0-9]+') AS b, regexp_extract_all(body, '[0-9a-f]+') AS c
     FROM (SELECT doc_id, coalesce(text, '') AS body FROM documents)
 )
@@ -47,16 +50,15 @@ shingles AS MATERIALIZED (
     FROM placed WINDOW along AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n - 2, 1)
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS n FROM shingles l JOIN shingles r USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT l.doc_id AS a, r.doc_id AS b, count(*) AS n FROM shingles l JOIN shingles r USING (shingle) GROUP BY ALL
+),
 links AS MATERIALIZED (
-    SELECT a, b, 2 * n = l.n_shingles + r.n_shingles AS is_equal
-    FROM shared JOIN sizes l ON l.doc_id = a JOIN sizes r ON r.doc_id = b
+    SELECT a, b FROM shared JOIN sizes l ON l.doc_id = a JOIN sizes r ON r.doc_id = b
     WHERE 100 * n >= 90 * (l.n_shingles + r.n_shingles - n)
 ),
 reached AS (SELECT doc_id, doc_id AS other FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON a = other)
-SELECT doc_id, n_shingles, (SELECT min(other) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
-       coalesce((SELECT min(b) FROM links WHERE a = s.doc_id AND is_equal), doc_id) AS class_id
-FROM sizes s"""
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
 
 TOP_INNER_PRODUCTS = """
 WITH fixed AS (

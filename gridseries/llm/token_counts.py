@@ -105,7 +105,7 @@ def count_tokens(
     content = normalise(F.coalesce("text", F.lit("")))
     contents = docs.select("doc_id", content.alias("content"))
     contents = contents.withColumn("content_digest", F.unhex(F.sha2("content", 256)))
-    digests = store(contents.select("doc_id", "content_digest", F.octet_length("content").cast("long").alias("n_bytes")))
+    digests = store(contents.selectExpr("doc_id", "content_digest", "bigint(octet_length(content)) AS n_bytes"))
 
     # Fetching a missing text from one named holder keeps its copies from meeting in one task.
     holder = F.xxhash64("doc_id", "content_digest")

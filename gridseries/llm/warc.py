@@ -12,7 +12,6 @@ from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from gridseries.llm.scratch import store_for_join, store_measured
 from gridseries.llm.tables import attach
 from gridseries.llm.warc_format import gzip_record, labelled_digest, read_records
 from gridseries.storage import filesystem
+from gridseries.storage.filesystem import arrow_location
 
 RECORD_SCHEMA = "path string, offset bigint, length bigint, headers map<string, string>, payload binary, error string"
 
@@ -32,14 +32,6 @@ _HTTP_HEADERS = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nC
 _ARCHIVE_BYTES_PER_TASK = 256 << 20
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a path as Hadoop spells it."""
-    scheme, _, rest = path.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _record_id(page_id: int | None, uri: str, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {uri} {digest}').urn}>"
 
@@ -108,7 +100,7 @@ def write_archives(
         if (first := next(parts, None)) is None:
             return
         name = f"part-{TaskContext.get().partitionId():05}.warc.gz"
-        store, place = _locate(folder)
+        store, place = arrow_location(folder)
         store.create_dir(place)
         unfinished = f"{place}/.{uuid.uuid4().hex}.open"
         with store.open_output_stream(unfinished, compression=None) as stream:
@@ -119,7 +111,8 @@ def write_archives(
         yield pa.record_batch({"path": [f"{folder}/{name}"], "length": [length]})
 
     payloads = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
-    return _one_share_per_task(_with_originals(payloads, min_revisit_bytes).mapInArrow(write, "path string, length long"))
+    written = _with_originals(payloads, min_revisit_bytes).mapInArrow(write, "path string, length bigint")
+    return _one_share_per_task(written)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +133,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     def opened(file: Mapping):
         if "content" in file:
             return io.BytesIO(file["content"] or b"")
-        store, place = _locate(file["path"])
+        store, place = arrow_location(file["path"])
         return io.BufferedReader(store.open_input_file(place), SLICE_BYTES)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

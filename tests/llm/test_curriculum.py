@@ -19,7 +19,7 @@ def plan_of(docs, schedules, **options):
 def test_the_written_mix_follows_each_schedule_through_time(spark, tmp_path, as_on_a_cluster):
     schedules = {"rising": [0, 2], "falling": [2, 0], None: [1, 3, 0, 0]}
     sizes = {"rising": 3000, "falling": 700, None: 900}
-    docs = documents(spark, [(n, "w " * (1 + n % 9), None, name) for name, count in sizes.items() for n in range(count)])
+    docs = documents(spark, [(n, "w " * (1 + n % 9), None, name) for name in sizes for n in range(sizes[name])])
     curriculum.mix_documents(docs, plan_of(docs, schedules)).write.parquet(str(tmp_path / "mix"))
     mix = pq.read_table(tmp_path / "mix").to_pylist()
 

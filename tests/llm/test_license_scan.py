@@ -22,7 +22,8 @@ def test_pruning_by_size_loses_no_match(spark):
     texts = []
     for _, template in templates * 20:
         words = template.split()
-        texts.append(" ".join(words[: chance.randint(len(words) // 2, len(words))] + prose(99, chance.randrange(9)).split()))
+        kept = words[: chance.randint(len(words) // 2, len(words))]
+        texts.append(" ".join(kept + prose(99, chance.randrange(9)).split()))
     expected = []
     for number, own in enumerate(map(bigrams, texts)):
         scores = [(-2 * len(own & bigrams(text)) / (len(own) + len(bigrams(text))), name) for name, text in templates]
@@ -41,7 +42,10 @@ def test_notices_headers_and_whole_texts_are_recognised(spark):
         f"#!/bin/sh\n#\n{header}\n#\n{prose(0, 300)}": ["Apache-2.0"],
         f"{prose(1, 100_000)}\nLICENCED UNDER: cc by-nc 4.0\n{prose(2, 20)}": ["CC-BY-NC-4.0"],
         "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
-        "Released under the MIT License.\n© 2021 Someone. All rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
+        "Released under the MIT License.\n© 2021 Someone. All rights reserved.": [
+            "LicenseRef-All-Rights-Reserved",
+            "MIT",
+        ],
         "The fishing license of the boat was released under the old rules.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }

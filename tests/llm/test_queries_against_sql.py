@@ -17,7 +17,8 @@ TABLES = ("documents", "embeddings", "pages")
 @pytest.fixture(scope="module")
 def data_dir(data_root, tmp_path_factory):
     # The credentials are made up for the test.
-    texts = [*ODD_TEXTS, "é Password: 'made-up1' apikey=AKIA" + "MADEUP12" * 2, "secret=short " + "ab12" * 6, "a b", "A  b"]
+    leaks = ["é Password: 'made-up1' apikey=AKIA" + "MADEUP12" * 2, "secret=short " + "ab12" * 6]
+    texts = [*leaks, *ODD_TEXTS, "a b", "A  b"]
     extra = {
         "documents": [{"doc_id": n, "text": text} for n, text in enumerate(texts, 9000)],
         "embeddings": [{"vec_id": 9000}, {"vec_id": 9050, "embedding": [0.0] * 64}],
@@ -26,7 +27,8 @@ def data_dir(data_root, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
     for name in TABLES:
         table = pq.read_table(data_root / f"sf0.001/{name}.parquet")
-        pq.write_table(pa.concat_tables([table, pa.Table.from_pylist(extra[name], table.schema)]), folder / f"{name}.parquet")
+        added = pa.Table.from_pylist(extra[name], table.schema)
+        pq.write_table(pa.concat_tables([table, added]), folder / f"{name}.parquet")
     return folder
 
 

@@ -18,7 +18,8 @@ def test_counts_equal_those_of_the_library(spark, tmp_path, as_on_a_cluster, nam
     else:
         encoded = tokenizers.Tokenizer.from_file(path).encode_batch(contents, add_special_tokens=False)
     counts = count_tokens(documents(spark, rows), TokenCountCache(spark, str(tmp_path / "cache"), path))
-    assert rows_of(counts) == [(row[0], len(text.encode()), len(ids)) for row, text, ids in zip(rows, contents, encoded)]
+    expected = [(row[0], len(text.encode()), len(ids)) for row, text, ids in zip(rows, contents, encoded)]
+    assert rows_of(counts) == expected
 
 
 def test_only_distinct_misses_are_encoded_and_each_tokenizer_has_its_own(spark, tmp_path):

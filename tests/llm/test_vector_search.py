@@ -28,7 +28,8 @@ def brute_force(matrix, every, k, cost):
 
 def recall(found, matrix, every):
     truth = {(row[0], row[2]) for row in brute_force(matrix, every, 10, lambda q: np.linalg.norm(matrix - q, axis=1))}
-    assert [row[3] for row in found] == pytest.approx([math.dist(matrix[q], matrix[v]) for q, _, v, _ in found], rel=1e-12)
+    distances = [math.dist(matrix[query_id], matrix[vec_id]) for query_id, _, vec_id, _ in found]
+    assert [row[3] for row in found] == pytest.approx(distances, rel=1e-12)
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2])) and len(found) == len(truth)
     return len(truth & {(row[0], row[2]) for row in found}) / len(truth)
 
@@ -57,8 +58,8 @@ def test_vectors_with_structure_need_only_narrow_windows(spark, monkeypatch):
 
 
 def test_nearest_neighbours_of_odd_rows(spark):
-    rows = [(0, [3.0, 4.0]), (2, [3.0, 0.0]), (1, [3.0, 8.0]), *[(3, [3.0, 4.0])] * 2, (4, [0.0, -0.0]), (None, [3.0, 4.0])]
-    table = vectors(spark, [*rows, (5, [-1.0, 1.0]), *enumerate(UNUSABLE, 10)], "float")
+    rows = [(0, [3.0, 4.0]), (2, [3.0, 0.0]), (1, [3.0, 8.0]), *[(3, [3.0, 4.0])] * 2, (4, [0.0, -0.0])]
+    table = vectors(spark, [*rows, (None, [3.0, 4.0]), (5, [-1.0, 1.0]), *enumerate(UNUSABLE, 10)], "float")
     found = approximate_neighbours(table, table.where("vec_id IN (0, 4) OR vec_id >= 10"))
     assert rows_of(found) == [(0, 1, 3, 0), (0, 2, 1, 4), (0, 3, 2, 4), (0, 4, 5, 5)]
 
@@ -80,8 +81,9 @@ def test_top_products_equal_brute_force_among_copies_and_near_copies(spark, monk
 
 
 def test_top_products_of_odd_rows(spark):
-    rows = [(0, [1.0, -0.001]), *[(2, [0.5, 0.0])] * 2, (1, [0.5, 0.0]), (3, [0.0, 0.0]), (4, [-1.0, 1.0]), (None, [9.0, 9.0])]
-    table = vectors(spark, [*rows, (5, [1e30, 1.0]), (6, [1e12, 1.0]), *enumerate(UNUSABLE, 10)], "float")
+    rows = [(0, [1.0, -0.001]), *[(2, [0.5, 0.0])] * 2, (1, [0.5, 0.0]), (3, [0.0, 0.0]), (4, [-1.0, 1.0])]
+    rows += [(None, [9.0, 9.0]), (5, [1e30, 1.0]), (6, [1e12, 1.0])]
+    table = vectors(spark, [*rows, *enumerate(UNUSABLE, 10)], "float")
     table = table.withColumn("embedding", to_fixed_point("embedding", 256))
     found = exact_top_k(table, table.where("vec_id = 0 OR vec_id >= 5"))
     assert rows_of(found) == [(0, 1, 1, 32768), (0, 2, 2, 32768), (0, 3, 3, 0), (0, 4, 4, -65536 - 256)]

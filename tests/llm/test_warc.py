@@ -22,7 +22,8 @@ def test_pages_come_back_whole_and_equal_payloads_are_stored_once(spark, tmp_pat
     files = warc.write_archives(frame(spark, PAGES, rows), str(folder))
     records = warc.resolve_revisits(warc.read_archives(warc.list_archives(spark, str(folder))), "page_id", "payload")
 
-    restored = records.selectExpr("page_id", "original.page_id AS first", "string(nvl(original.payload, payload))", "error")
+    html_of_record = "string(nvl(original.payload, payload))"
+    restored = records.selectExpr("page_id", "original.page_id AS first", html_of_record, "error")
     firsts = {9: 2, None: 2, 5: 4, **dict.fromkeys(range(101, 400), 100)}
     expected = [(page_id, firsts.get(page_id), html or "", None) for page_id, _, html in rows]
     assert rows_of(restored) == sorted(expected, key=lambda row: row[0] or 0)
@@ -78,6 +79,7 @@ def test_a_file_that_is_cut_off():
 
 def test_records_of_other_writers():
     digest = hashlib.sha256(b"ab").hexdigest()
-    text = f"WARC/1.0\r\nwarc-block-digest: SHA-256:{digest}\r\nNote: one\r\n\ttwo\r\ncontent-length:2\r\n\r\nab\r\n\r\n"
+    headers = f"WARC/1.0\r\nwarc-block-digest: SHA-256:{digest}\r\nNote: one\r\n\ttwo\r\ncontent-length:2"
+    text = f"{headers}\r\n\r\nab\r\n\r\n"
     (record,) = read_records(io.BytesIO(gzip.compress(text.encode())))
     assert (record.headers["note"], record.payload, record.error) == ("one two", b"ab", None)
