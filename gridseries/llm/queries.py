@@ -80,20 +80,25 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secret spans, with the number and a digest of those that the fixed patterns find."""
+    """Each document's secret spans, with the numbers of pattern matches and digests of their spans and values."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
-        return F.array_join(spans, ",")
+    def listed(secrets: Column, start: str = "start") -> Column:
+        def entry(secret: Column) -> Column:
+            span = F.concat_ws(":", secret["kind"], secret[start], secret["end"]).alias("span")
+            return F.struct(secret[start], F.array_position(F.lit([*secret_scan.KINDS]), secret["kind"]), span)
 
+        return F.array_join(F.sort_array(F.transform(secrets, entry))["span"], ",")
+
+    matches = of_kind(*secret_scan.PATTERN_KINDS)
     return secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
-        F.sha2(listed(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        F.sha2(listed(matches), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        F.sha2(listed(matches, "value_start"), 256).alias("base_values_sha256"),
     )
 
 

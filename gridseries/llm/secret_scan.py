@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,8 +38,18 @@ _WORD_BREAK = re.compile(r"(?<=[a-z0-9])(?=[A-Z])|[.-]")
 _PLACEHOLDER = re.compile(r"(?i)null|none|true|false|undefined|required|<.*>|\[.*\]|(your|example|change_?me|todo).*")
 _MIN_LITERAL_CHARS = 6
 
-_FINDINGS = "array<struct<kind string, start int, end int, name string, score double>>"
-Finding = tuple[str, int, int, str | None, float]
+_FINDINGS = "array<struct<kind string, start int, end int, value_start int, name string, score double>>"
+
+
+class Finding(NamedTuple):
+    """A span of a text. The secret itself is the part from ``value_start`` on, and is assigned to ``name``."""
+
+    kind: str
+    start: int
+    end: int
+    value_start: int
+    name: str | None
+    score: float
 
 
 def _sensitivity(name: str) -> float:
@@ -66,28 +77,27 @@ def _assigned_secrets(text: str, min_score: float) -> Iterator[Finding]:
                 reached[source] = reached[index]
         for start, end, quoted in assignment.literals if sensitivity else ():
             if (score := sensitivity * _plausibility(text[start:end], quoted)) >= min_score:
-                yield "literal" if name == assignment.name else "propagated", start, end, name, score
+                yield Finding("literal" if name == assignment.name else "propagated", start, end, start, name, score)
 
 
 def _findings(text: str, min_score: float) -> list[Finding]:
     found = [
-        (kind, *match.span(group), match[1] if group else None, 1.0)
+        Finding(kind, *match.span(), match.start(group), match[1] if group else None, 1.0)
         for kind, (pattern, group, min_chars) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[group]) >= min_chars
     ]
     if any(mark in text for mark in ("=", ":", "</", "#define")):
-        known = {(start, end) for kind, start, end, _, _ in found if kind == "assign"}
-        found += [finding for finding in _assigned_secrets(text, min_score) if finding[1:3] not in known]
-    return sorted(found, key=lambda finding: (finding[1], KINDS.index(finding[0]), finding[2]))
+        found += _assigned_secrets(text, min_score)
+    return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
 
 
 def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Add ``secrets`` to every row: the ``kind``, ``start``, ``end``, target ``name`` and ``score`` of each find.
+    """Add ``secrets`` to every row: an array with the fields of each ``Finding``.
 
-    The kinds ``assign``, ``access`` and ``hex`` are matches of fixed patterns. A ``literal`` is assigned to a sensitive
-    name, and a ``propagated`` one reaches such a name through other names; both need ``min_score``. A span covers the
-    secret value, in code points from 0 with the end excluded. Spans may overlap, and are ordered by start, then kind.
+    The kinds ``assign``, ``access`` and ``hex`` are whole matches of fixed patterns. A ``literal`` is assigned to a
+    sensitive name, and a ``propagated`` one reaches such a name through other names; both need ``min_score``. Spans
+    count code points from 0 and exclude their end. They may overlap, and are ordered by start, then kind.
     Whole texts are scanned, each row by itself and without a shuffle; a null or empty one has no finds.
     """
     findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
@@ -100,11 +110,11 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
-    """Replace every stretch of ``text`` that ``scan_secrets`` would report with one mask. All else stays, null too."""
+    """Mask the values that ``scan_secrets`` finds in ``text``, overlapping ones as one. All else stays, null too."""
 
     def redacted(text: str | None) -> str | None:
         parts, done = [], 0
-        for _, start, end, _, _ in _findings(text or "", min_score):
+        for start, end in sorted((find.value_start, find.end) for find in _findings(text or "", min_score)):
             if start > done or not parts:
                 parts += [text[done:start], mask]
             done = max(done, end)

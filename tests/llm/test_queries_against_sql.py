@@ -1,6 +1,7 @@
 """The corpus queries return what their SQL statements do, on the sample tables with odd rows added."""
 
 import base64
+import hashlib
 
 import duckdb
 import pyarrow as pa
@@ -54,6 +55,13 @@ def test_the_columns_that_sql_states(spark, data_dir, query, sql):
     assert_same_rows(rows_of(query(spark, str(data_dir)), *columns), expected)
 
 
+def test_the_digests_of_secret_spans(spark, data_dir):
+    row = queries.document_secrets(spark, str(data_dir)).where("doc_id = 9000").first()
+    assert row.spans == "assign:2:21,literal:13:21,assign:23:50,access:30:50,literal:30:50"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:21,assign:23:50,access:30:50").hexdigest()
+    assert row.base_values_sha256 == hashlib.sha256(b"assign:13:21,assign:30:50,access:30:50").hexdigest()
+
+
 def test_the_mix_comes_near_the_targets(spark, data_dir):
     mix = queries.source_mix(spark, str(data_dir))
     columns, expected = run_sql(queries_sql.SOURCE_TARGETS, data_dir)

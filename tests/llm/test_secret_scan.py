@@ -9,8 +9,9 @@ from tests.support import rows_of
 HEX, ACCESS = "0123456789abcdef01234567", "AKIA" + "MADEUP12" * 2
 
 CASES = {
-    f'😀 TOKEN = "{HEX}"': [("assign", HEX), ("hex", HEX)],
-    f"api_key:{ACCESS} {ACCESS[:-1]} {HEX[:-1]}": [("assign", ACCESS), ("access", ACCESS)],
+    f'😀 TOKEN = "{HEX}"': [("assign", f'TOKEN = "{HEX}'), ("hex", HEX), ("literal", HEX)],
+    f"api_key:{ACCESS}": [("assign", f"api_key:{ACCESS}"), ("access", ACCESS), ("literal", ACCESS)],
+    f"{ACCESS[:-1]} {HEX[:-1]}": [],
     "token=token = abcdefgh": [],
     "to\N{KELVIN SIGN}en = abcdefgh": [],
     'dbPwd: str = "c0rrect h0rse!"': [("literal", "c0rrect h0rse!")],
@@ -39,7 +40,7 @@ def test_spans(found, text):
 def test_a_constant_is_followed_through_any_number_of_names(spark):
     chain = "".join(f"v{n + 1} = v{n}\n" for n in range(20_000))
     (row,) = scan_secrets(numbered(spark, [f'v0 = "Zq7!rT2@wx"\n{chain}auth.passphrase = v20000'])).collect()
-    assert [find[:4] for find in row.secrets] == [("propagated", 6, 16, "auth.passphrase")]
+    assert [find[:5] for find in row.secrets] == [("propagated", 6, 16, 6, "auth.passphrase")]
 
 
 def test_redaction_masks_each_stretch_once_and_leaves_all_else(spark):
