@@ -1,9 +1,12 @@
 """From raw documents to token ids in training order.
 
 Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as Parquet and read again as the
-``docs`` of the next, and all stages but the last return the columns of the documents.
+``docs`` of the next, and all stages but the last return the columns of the documents. Every stage takes whole texts of
+any length, ignores further columns and turns no rows into no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,28 +17,38 @@ from gridseries.llm.piece_model import default_model_path
 from gridseries.llm.queries import SOURCE_SCHEDULES
 from gridseries.llm.secret_scan import redact_secrets
 from gridseries.llm.tables import DOCUMENT_COLUMNS, read_corpus_table
+from gridseries.session import build_session
 from gridseries.storage.sinks import sink_parquet
 from gridseries.storage.workspace import output_folder, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, drop those of no clear language, and relabel the rest."""
+    """Learn the languages from the labelled documents, drop those of no clear language, and relabel the rest.
+
+    Null texts, texts without a letter and ties between languages go. Unlabelled and repeated rows are judged like any.
+    """
     identified = language_id.identify_languages(docs, language_id.fit_dictionaries(docs))
     return identified.where("NOT rejected").withColumn("lang", F.col("lang_pred")).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by four fifths of their five-word shingles, keep the one with the smallest id."""
+    """Of documents linked by four fifths of their five-word shingles, keep the one with the smallest id.
+
+    A repeated row stays once. Rows without an id or without words are linked with nothing, and stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), words_per_shingle=5, threshold=0.8)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret with a mask. No document is dropped."""
+    """Replace every secret with a mask and count the characters anew. Every row stays, and a null text stays null."""
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents in the order of the curriculum, each as often as it is taken: from never to three times."""
+    """The documents in the order of the curriculum, each as often as it is taken: from never to three times.
+
+    Null is a source of its own. Rows without words are never taken, repeated rows together, and ties go by id.
+    """
     docs = docs.select(*DOCUMENT_COLUMNS)
     sizes = curriculum.document_sizes(docs)
     plan = curriculum.plan_mix(sizes, curriculum.repeating_schedules(sizes, SOURCE_SCHEDULES))
@@ -43,7 +56,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The piece ids of every row, checked by decoding. ``shard`` and ``row`` give its place in the training order."""
+    """The piece ids of every row, checked by decoding. ``shard`` and ``row`` give its place in the training order.
+
+    A null or empty text has no ids, and each repeat of a document keeps its own row.
+    """
     encoded = encode_and_verify(curriculum.with_stored_order(docs), default_model_path())
     return encoded.select("shard", "row", "doc_id", "lang", "source", "ids", "n_tokens", "round_trip")
 
@@ -65,3 +81,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         with scratch_scope(spark):
             docs = sink_parquet(stage(spark, docs, sf_dir), f"{out_dir}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into token ids in training order.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("out_dir", help="folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.out_dir)

@@ -78,7 +78,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
 
     The score is the winner's margin, from 0 to 1, and a row is rejected if it is below ``min_margin``. A tie goes to
     the first language by code point, with score 0; a lone language scores 1. A text that is null or has no letter is
-    ``und`` and rejected, as is every text when there are no dictionaries. Repeated rows get equal answers.
+    ``und`` and rejected. Without dictionaries the others are ``und`` too, but stay. Repeated rows get equal answers.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
@@ -88,8 +88,9 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
         fields = pa.struct({"lang_pred": pa.string(), "score": pa.float64(), "rejected": pa.bool_()})
 
         def prediction(text: str | None) -> tuple[str, float, bool]:
-            if not compressors or not any(map(str.isalpha, text or "")):
-                return UNDETERMINED, 0.0, True
+            has_letter = any(map(str.isalpha, text or ""))
+            if not has_letter or not compressors:
+                return UNDETERMINED, 0.0, not has_letter
             lang, margin = _smallest(text, compressors)
             return lang, margin, margin < min_margin
 

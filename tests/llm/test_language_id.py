@@ -45,7 +45,9 @@ def test_texts_without_letters_or_a_known_language_are_rejected(spark, dictionar
     assert sorted(identified.columns) == sorted({*docs.columns, *CLASHING, "lang_pred", "rejected"})
 
 
-@pytest.mark.parametrize(("langs", "expected"), [("ba", ("a", 0, True)), ("b", ("b", 1, False)), ("", ("und", 0, True))])
+@pytest.mark.parametrize(
+    ("langs", "expected"), [("ba", ("a", 0, True)), ("b", ("b", 1, False)), ("", ("und", 0, False))]
+)
 def test_tied_lone_and_missing_dictionaries(spark, dictionaries, langs, expected):
     identified = identify_languages(numbered(spark, ["kalo mine"]), dict.fromkeys(langs, dictionaries["north"]))
     assert rows_of(identified, "lang_pred", "score", "rejected") == [expected]
