@@ -3,6 +3,7 @@
 import contextlib
 import csv
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
@@ -126,11 +127,11 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
-    """Run a statement in DuckDB, with the input tables of the folder under their names."""
+    """Run a statement in DuckDB, with the tables of the folder under their names."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            if name in sql:
-                connection.register(name, pq.read_table(data_dir / f"{name}.parquet"))
+        for table in data_dir.glob("*.parquet"):
+            if re.search(rf"\b{table.stem}\b", sql):
+                connection.register(table.stem, pq.read_table(table))
         return pa.table(connection.sql(sql))
 
 
