@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridseries.llm import curriculum, language_id
 from gridseries.llm.jaccard_join import drop_near_duplicates
-from gridseries.llm.piece_encoding import encode_and_verify
+from gridseries.llm.piece_encoding import encode_texts
 from gridseries.llm.piece_model import default_model_path
 from gridseries.llm.queries import SOURCE_SCHEDULES
 from gridseries.llm.secret_scan import redact_secrets
@@ -60,7 +60,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     A null or empty text has no ids, and each repeat of a document keeps its own row.
     """
-    encoded = encode_and_verify(curriculum.with_stored_order(docs), default_model_path())
+    encoded = encode_texts(curriculum.with_stored_order(docs), default_model_path())
     return encoded.select("shard", "row", "doc_id", "lang", "source", "ids", "n_tokens", "round_trip")
 
 

@@ -5,12 +5,14 @@ broadcast, and only the rare ones are joined to their texts. So no word is a hot
 corpus, which outnumber its texts several hundred times, are never shuffled.
 """
 
+import io
 import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import feather
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,20 +20,20 @@ from pyspark.sql import functions as F
 from gridseries.llm.batches import text_slices
 from gridseries.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from gridseries.llm.piece_model import PieceModel, encodes_word_by_word, read_tokenizer_file
-from gridseries.llm.scratch import store_for_join, store_measured, store_only_result
-from gridseries.llm.tables import attach
+from gridseries.llm.scratch import session_setting, store_for_join, store_measured, store_only_result
+from gridseries.llm.tables import attach, with_fields
 
 _IDS = pa.list_(pa.int32())
 # Few enough for their edges to be grouped in memory.
-_WORDS_PER_TASK = 25_000
-_UNKNOWN_SURFACE = " ⁇ "
+_WORDS_PER_TASK = 5_000
+# By default Spark sorts the edges instead of hashing them as soon as a task has 128 words.
+_HASHED_GROUPS = "spark.sql.objectHashAggregate.sortBased.fallbackThreshold"
 
 
-def _vocabulary(docs: DataFrame, proto: Broadcast) -> DataFrame:
+def _vocabulary(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each distinct ``word`` with its number of ``uses`` and its piece ``ids``."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(proto.value)
         for (texts,) in (batch.columns for batch in batches):
             split = (model.split(texts[part])[0] for part in text_slices(texts))
             counts = [pa.table({"word": words.dictionary, "uses": np.bincount(words.indices)}) for words in split]
@@ -39,114 +41,117 @@ def _vocabulary(docs: DataFrame, proto: Broadcast) -> DataFrame:
             yield from pa.table({"word": totals["word"].cast(pa.string()), "uses": totals["uses_sum"]}).to_batches()
 
     @F.arrow_udf("array<int>")
-    def by_library(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(proto.value)
-        return (pa.array(model.encode_words(words.to_pylist()), _IDS) for words in batches)
+    def by_library(words: pa.Array) -> pa.Array:
+        return pa.array(model.word_encoder()(words.to_pylist()), _IDS)
 
     partial = docs.select("text").mapInArrow(count_words, "word string, uses bigint")
     is_long = F.length("word") > MAX_WORD_CHARS
     words, measures = store_measured(partial.groupBy("word").agg(F.sum("uses").alias("uses")), long=F.count_if(is_long))
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    segmented = segment_words(words.where(~is_long), proto.value, max(cores, math.ceil(measures["rows"] / _WORDS_PER_TASK)))
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(measures["rows"] / _WORDS_PER_TASK))
+    segmented = segment_words(words.where(~is_long), model, tasks)
     if not measures["long"]:
         return segmented
     return segmented.unionByName(words.where(is_long).withColumn("ids", by_library("word")))
 
 
-def _most_common(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` of the most used words, none longer than ``MAX_WORD_CHARS``."""
-    short = vocabulary.where(F.length("word") <= MAX_WORD_CHARS).withColumn("tier", F.floor(4 * F.log2("uses")))
-    tiers = sorted(short.groupBy("tier").count().collect(), reverse=True)
+def _most_common(vocabulary: DataFrame, limit: int) -> bytes:
+    """At most ``limit`` of the most used words, none longer than ``MAX_WORD_CHARS``, as a compressed Arrow file.
+
+    A word that is used once is needed by one task only, and so is never among them.
+    """
+    eligible = vocabulary.where(f"uses > 1 AND length(word) <= {MAX_WORD_CHARS}")
+    tiered = eligible.withColumn("tier", F.floor(4 * F.log2("uses")))
+    tiers = sorted(tiered.groupBy("tier").count().collect(), reverse=True)
     fitting = [tier for (tier, _), total in zip(tiers, np.cumsum([words for _, words in tiers])) if total <= limit]
-    return short.where(F.col("tier").isin(fitting)).select("word", "ids").toArrow()
+    common, file = tiered.where(F.col("tier").isin(fitting)).select("word", "ids").toArrow(), io.BytesIO()
+    feather.write_feather(common.combine_chunks(), file, compression="zstd", chunksize=limit + 1)
+    return file.getvalue()
 
 
 class _Lookup:
     """The words of some texts, each found among the common words or left as a gap."""
 
     def __init__(self, texts: pa.Array, model: PieceModel, common: pa.Table):
+        self._texts, self._model = texts, model
         self._words, self._offsets = model.split(texts)
         self._indices = self._words.indices.to_numpy()
-        self._common, self._entries = common, pc.index_in(self._words.dictionary.cast(pa.string()), common["word"])
-        self._gaps = np.flatnonzero(self._entries.is_null().to_numpy(zero_copy_only=False)[self._indices])
+        # These texts have far fewer words than the common table, so theirs are the ones to hash.
+        places = pc.index_in(common["word"], self._words.dictionary.cast(pa.string())).fill_null(-1).to_numpy()
+        entries = np.full(len(self._words.dictionary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        self._common, self._entries = common, pa.array(entries, mask=entries < 0)
+        self._gaps = np.flatnonzero((entries < 0)[self._indices])
 
     def rare_words(self) -> pa.Array:
         """The words in the gaps of each text."""
         words = self._words.dictionary.take(self._indices[self._gaps]).cast(pa.string())
         return pa.ListArray.from_arrays(np.searchsorted(self._gaps, self._offsets), words)
 
-    def ids(self, rare_ids: pa.Array) -> pa.Array:
-        """The ids of each text, given those of its ``rare_words``."""
+    def encodings(self, rare_ids: pa.Array) -> pa.Array:
+        """The ids of each text, given those of its ``rare_words``, and whether they decode to it."""
         known = self._common["ids"].take(self._entries).combine_chunks().cast(_IDS)
         indices = self._indices.copy()
         indices[self._gaps] = len(known) + np.arange(len(self._gaps))
         per_word = pa.concat_arrays([known, rare_ids.flatten().cast(_IDS)]).take(indices)
-        return pa.ListArray.from_arrays(per_word.offsets.take(self._offsets), per_word.values)
+        ids = pa.ListArray.from_arrays(per_word.offsets.take(self._offsets), per_word.values)
+        restored = pc.equal(self._model.decode(ids), self._texts.fill_null("").cast(pa.large_binary()))
+        return pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"])
 
 
-def _lookup_udf(method: Callable[..., pa.Array], result_type: str, proto: Broadcast, common: Broadcast) -> Callable:
+def _lookup_udf(method: Callable[..., pa.Array], result_type: str, model: PieceModel, common: Broadcast) -> Callable:
     """A ``_Lookup`` method as a function of a struct that holds the text and then the method's arguments."""
 
     @F.arrow_udf(result_type)
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = PieceModel(proto.value)
+        known = feather.read_table(pa.BufferReader(common.value), use_threads=False)
         for texts, *others in (batch.flatten() for batch in batches):
             for part in text_slices(texts):
-                yield method(_Lookup(texts[part], model, common.value), *(other[part] for other in others))
+                yield method(_Lookup(texts[part], model, known), *(other[part] for other in others))
 
     return look_up.asNondeterministic()
 
 
+def _with_rare_ids(docs: DataFrame, vocabulary: DataFrame, rare_words: Callable) -> DataFrame:
+    """Add ``ids``: those of each of a text's rare words, in order."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    gaps = docs.select(key.alias("key"), rare_words(F.struct("text")).alias("words")).where("size(words) > 0")
+    wanted = gaps.dropDuplicates(["key"]).select("key", F.posexplode("words").alias("gap", "word"))
+    filled = wanted.join(vocabulary, "word")
+    rare = filled.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("gap", "ids")))["ids"].alias("ids"))
+    return attach(docs, key, store_for_join(rare, 96 + 24 * F.size("ids") + 4 * F.size(F.flatten("ids"))))
+
+
 def encode_texts(docs: DataFrame, model_path: str, common_words: int = 1_000_000) -> DataFrame:
-    """Add the piece ``ids`` of every row's whole ``text``, without begin or end marks.
+    """Add the piece ``ids`` of every row's whole ``text``, their number ``n_tokens``, and whether they ``round_trip``.
 
-    The model must be a unigram or BPE model with byte fallback and without user-defined pieces. ``common_words`` bounds
-    the broadcast and does not change the result. The fold takes time quadratic in a word's length, so the library
-    segments words beyond ``MAX_WORD_CHARS``. A null or empty text has no ids, and repeated rows get equal ones.
+    The model must be a unigram or BPE model with byte fallback and without user-defined pieces. No begin or end marks
+    are added. ``common_words`` bounds the broadcast and does not change the result. The fold takes time quadratic in a
+    word's length, so the library segments words beyond ``MAX_WORD_CHARS``. A null or empty text has no ids, repeated
+    rows get equal ones, and no rows give no rows.
     """
     spark = docs.sparkSession
-    proto = spark.sparkContext.broadcast(read_tokenizer_file(spark, model_path))
-    if not encodes_word_by_word(proto.value):
+    if not encodes_word_by_word(proto := read_tokenizer_file(spark, model_path)):
         raise ValueError(f"{model_path} is not a unigram or BPE model with byte fallback and ordinary pieces only")
-    vocabulary = store_only_result(spark, lambda: _vocabulary(docs, proto))
-    common = spark.sparkContext.broadcast(_most_common(vocabulary, common_words).combine_chunks())
-
-    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    rare_words = _lookup_udf(_Lookup.rare_words, "array<string>", proto, common)
-    gaps = docs.select(key.alias("key"), rare_words(F.struct("text")).alias("words")).where("size(words) > 0")
-    filled = gaps.dropDuplicates(["key"]).select("key", F.posexplode("words").alias("gap", "word")).join(vocabulary, "word")
-    rare = filled.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("gap", "ids")))["ids"].alias("ids"))
-    rare = store_for_join(rare, 96 + 24 * F.size("ids") + 4 * F.size(F.flatten("ids")))
-    assemble = _lookup_udf(_Lookup.ids, "array<int>", proto, common)
-    return attach(docs, key, rare).withColumn("ids", assemble(F.struct("text", "ids")))
+    model = PieceModel(proto)
+    with session_setting(spark, _HASHED_GROUPS, 2 * _WORDS_PER_TASK):
+        vocabulary = store_only_result(spark, lambda: _vocabulary(docs, model))
+    common = spark.sparkContext.broadcast(_most_common(vocabulary, common_words))
+    rare_words = _lookup_udf(_Lookup.rare_words, "array<string>", model, common)
+    assemble = _lookup_udf(_Lookup.encodings, "ids array<int>, round_trip boolean", model, common)
+    encoded = with_fields(_with_rare_ids(docs, vocabulary, rare_words), assemble(F.struct("text", "ids")))
+    return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def decoded(spark: SparkSession, ids: Column | str, model_path: str) -> Column:
-    """The text that an array of piece ids spells, as an expression of built-in functions.
+    """The text that an array of piece ids spells.
 
     This restores an encoded text up to the model's normalisation, by which ``▁`` becomes a space. Control pieces
     spell nothing, unknown and null ids spell ``⁇``, and bytes that are not UTF-8 spell U+FFFD. Null ``ids`` give null.
     """
-    processor = PieceModel(read_tokenizer_file(spark, model_path)).processor
-
-    def surface(id_: int) -> str:
-        piece = processor.id_to_piece(id_)
-        if processor.is_byte(id_):
-            return piece.removeprefix("<0x").removesuffix(">")
-        text = "" if processor.is_control(id_) else _UNKNOWN_SURFACE if processor.is_unknown(id_) else piece
-        return text.replace("▁", " ").encode().hex()
-
-    # In hexadecimal, since a byte piece by itself is no valid text.
-    surfaces = F.split(F.lit(",".join(map(surface, range(len(processor))))), ",")
-    unknown = F.lit(_UNKNOWN_SURFACE.encode().hex())
-    spelled = F.array_join(F.transform(ids, lambda id_: F.coalesce(F.get(surfaces, id_), unknown)), "")
-    text = F.make_valid_utf8(F.unhex(spelled).cast("string"))
-    adds_space = processor.normalize("a").startswith("▁")
-    return F.regexp_replace(text, r"\A ", "") if adds_space else text
-
-
-def encode_and_verify(docs: DataFrame, model_path: str) -> DataFrame:
-    """``encode_texts``, adding ``n_tokens`` and ``round_trip``: whether the ids decode to the text, null as empty."""
-    encoded = encode_texts(docs, model_path)
-    restored = decoded(docs.sparkSession, "ids", model_path) == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "round_trip": restored})
+    model = PieceModel(read_tokenizer_file(spark, model_path))
+
+    @F.arrow_udf("binary")
+    def spell(id_lists: pa.Array) -> pa.Array:
+        return model.decode(id_lists).cast(pa.binary())
+
+    return F.make_valid_utf8(spell(ids).cast("string"))

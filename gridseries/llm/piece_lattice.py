@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.llm.piece_model import PieceModel, model_type
+from gridseries.llm.piece_model import PieceModel
 
 _POSITION_BITS, _RANK_BITS = 6, 20
 _MERGE_BITS = _RANK_BITS + _POSITION_BITS
@@ -45,78 +45,81 @@ def _merge_keys(piece: str, ranks: dict[str, int]) -> list[int] | None:
 class _SumOfScores:
     """How a unigram model values paths."""
 
+    weight_type = pa.float64()
+
     def __init__(self, scores: dict[str, float]):
         self.weights = scores
-        self.empty = F.lit(0.0)
+        self.empty = [F.lit(0.0).alias("score"), F.lit(0).alias("tie")]
         self.edge = F.coalesce("weight", F.lit(min(scores.values()) - _UNKNOWN_PENALTY))
 
     @staticmethod
-    def extend(path: Column, edge: Column) -> Column:
-        return path + edge
+    def extend(path: Column, edge: Column) -> list[Column]:
+        # Of equal sums, that with the longest last piece wins.
+        return [(path["score"] + edge["score"]).alias("score"), (-edge["start"]).alias("tie")]
 
 
 class _EarliestMerges:
     """How a BPE model values paths. The keys are negated, so that here too the greatest value wins."""
 
+    weight_type = pa.list_(pa.int64())
+
     def __init__(self, scores: dict[str, float]):
         rank_of = {score: rank for rank, score in enumerate(sorted(set(scores.values()), reverse=True))}
         ranks = {piece: rank_of[score] for piece, score in scores.items()}
         self.weights = {piece: keys for piece in ranks if (keys := _merge_keys(piece, ranks)) is not None}
-        self.empty = F.array().cast("array<bigint>")
+        self.empty = [F.array().cast("array<bigint>").alias("score")]
         shift = F.col("start").cast("long") * (1 << _PEAK_SHIFT | 1)
-        self.edge = F.when(F.size("weight") > 0, F.transform("weight", lambda key: -key - shift)).otherwise(self.empty)
+        self.edge = F.when(F.size("weight") > 0, F.transform("weight", lambda key: -key - shift))
 
     @staticmethod
-    def extend(path: Column, edge: Column) -> Column:
-        return F.when(F.size(edge) == 0, path).otherwise(F.sort_array(F.concat(path, edge), asc=False))
+    def extend(path: Column, edge: Column) -> list[Column]:
+        # Within a fold, flatten is several times faster than concat.
+        merged = F.sort_array(F.flatten(F.array(path["score"], edge["score"])), asc=False)
+        return [F.nvl2(edge["score"], merged, path["score"]).alias("score")]
 
 
-def segment_words(words: DataFrame, proto: bytes, partitions: int) -> DataFrame:
+def segment_words(words: DataFrame, model: PieceModel, partitions: int) -> DataFrame:
     """Add the piece ``ids`` to rows with a distinct, normalised ``word`` of 1 to ``MAX_WORD_CHARS`` characters.
 
-    The words are dealt out once. Their far more numerous edges are made, grouped and folded within the same task.
+    The words are dealt out once. Their far more numerous edges are made, grouped and folded within the same task, in
+    the order of their ends, so that the best path to an edge's start is final by its turn.
     """
-    model = PieceModel(proto)
-    if len(model.piece_ids) > MAX_PIECES:
+    if len(model.pieces) > MAX_PIECES:
         raise ValueError(f"The model has more than {MAX_PIECES} pieces")
-    scores = {piece: model.processor.get_score(id_) for piece, id_ in model.piece_ids.items()}
-    paths = _EarliestMerges(scores) if model_type(proto) == "bpe" else _SumOfScores(scores)
-    pieces = pa.table(
-        {
-            "piece": list(paths.weights),
-            "ids": pa.array([[model.piece_ids[piece]] for piece in paths.weights], pa.list_(pa.int32())),
-            "weight": list(paths.weights.values()),
-        }
-    )
+    scores = dict(zip(model.pieces["piece"].to_pylist(), model.pieces["score"].to_pylist()))
+    paths = _EarliestMerges(scores) if model.kind == "bpe" else _SumOfScores(scores)
+    weights = pa.array(map(paths.weights.get, scores), paths.weight_type)
+    pieces = model.pieces.select(["piece", "id"]).append_column("weight", weights).drop_null()
 
     length, start, stop = F.length("word"), F.col("start"), F.col("stop")
     substrings = (
         words.repartition(partitions, "word")
-        .withColumn("start", F.explode_outer(F.sequence(F.lit(0), length - 1)))
-        .withColumn("stop", F.explode_outer(F.sequence(start + 1, F.least(length, start + max(map(len, scores))))))
+        .withColumn("stop", F.explode_outer(F.sequence(F.lit(1), length)))
+        .withColumn("start", F.explode_outer(F.sequence(F.greatest(stop - max(map(len, scores)), F.lit(0)), stop - 1)))
         .withColumn("piece", F.substring("word", start + 1, stop - start))
     )
     matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(pieces)), "piece", "left")
-    first_byte_id = model.processor.piece_to_id("<0x00>")
-    byte_ids = F.transform(
-        F.regexp_extract_all(F.hex("piece"), F.lit(".."), 0),
-        lambda byte: F.conv(byte, 16, 10).cast("int") + first_byte_id,
-    )
-    edge = F.struct(start, stop, paths.edge.alias("score"), F.coalesce("ids", byte_ids).alias("ids"))
-    edges = matched.where("ids IS NOT NULL OR stop = start + 1").select(*words.columns, edge.alias("edge"))
-    lattices = edges.groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
-
-    def path(score: Column, last_start: Column, ids: Column) -> Column:
-        return F.struct(score.alias("score"), (-last_start).alias("longest_last_piece"), ids.alias("ids"))
-
-    def advance(best: Column, position: Column) -> Column:
-        def through(edge: Column) -> Column:
-            before = best[edge["start"]]
-            return path(paths.extend(before["score"], edge["score"]), edge["start"], F.concat(before["ids"], edge["ids"]))
-
-        arriving = F.filter("edges", lambda edge: edge["stop"] == position)
-        return F.concat(best, F.array(F.array_max(F.transform(arriving, through))))
-
-    origin = F.array(path(paths.empty, F.lit(0), F.array().cast("array<int>")))
-    best = F.aggregate(F.sequence(F.lit(1), length), origin, advance)
-    return lattices.select(*words.columns, F.element_at(best, -1)["ids"].alias("ids"))
+    # A character without a piece is an edge too. Its place stands in for its id until the best path is known.
+    edge = F.struct(stop, start, paths.edge.alias("score"), F.coalesce("id", -stop).alias("id"))
+    edges = matched.where("id IS NOT NULL OR stop = start + 1").select(*words.columns, edge.alias("edge"))
+    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
+
+    def path(end: Column, value: list[Column], ids: Column) -> Column:
+        return F.struct(end.alias("end"), *value, ids.alias("ids"))
+
+    def relax(best: Column, edge: Column) -> Column:
+        """Put the better path to the edge's end in that place. Those pushed behind it end too soon to win again."""
+        end, before = edge["stop"], best[edge["start"]]
+        through = path(end, paths.extend(before, edge), F.array_append(before["ids"], edge["id"]))
+        return F.array_insert(best, end + 1, F.greatest(F.get(best, end), through))
+
+    origin = F.array(path(F.lit(0), paths.empty, F.array().cast("array<int>")))
+    best = F.aggregate("edges", origin, relax)[length]["ids"]
+    return lattices.select(*words.columns, best.alias("ids")).withColumn("ids", _with_bytes(model.first_byte_id))
+
+
+def _with_bytes(first_byte_id: int) -> Column:
+    """The ``ids``, with those of its UTF-8 bytes wherever a negated place in the ``word`` stands for a character."""
+    in_hex = "regexp_extract_all(hex(substring(word, -id, 1)), '..', 0)"
+    byte_ids = f"transform({in_hex}, byte -> int(conv(byte, 16, 10)) + {first_byte_id})"
+    return F.expr(f"if(array_min(ids) >= 0, ids, flatten(transform(ids, id -> if(id >= 0, array(id), {byte_ids}))))")

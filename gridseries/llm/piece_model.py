@@ -1,11 +1,13 @@
 """A SentencePiece model file, and the words into which it lets a text be cut without changing the encoding."""
 
 import os
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import SparkSession
 
@@ -13,13 +15,24 @@ from gridseries.llm.batches import flat_bytes
 from gridseries.storage import filesystem
 
 # Numbers of the fields and model types in SentencePiece's protocol buffer.
-_PIECES, _TRAINER_SPEC = 1, 2
+_PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
+_CHARACTER_MAP, _SQUEEZES_SPACES = 2, 4
 _PIECE_TYPE, _USER_DEFINED, _UNUSED = 3, 4, 5
 _MODEL_TYPE = 3
 _MODEL_TYPES = {1: "unigram", 2: "bpe", 3: "word", 4: "char"}
 # Appended to a model, this overrides its normaliser: no character map, no leading space, no squeezing of spaces.
 _WITHOUT_NORMALISER = b"\x1a\x06\x12\x00\x18\x00\x20\x00"
 
+# Where in some piece three bytes stand: at its end, at its start, before more bytes, after other bytes.
+_ENDS, _STARTS, _GOES_ON, _FOLLOWS = 1, 2, 4, 8
+# Whether the last two are a piece, whether it outranks all that end in the first two, and the same the other way round.
+_PAIR, _BEATS_LEFT, _BEATS_RIGHT = 16, 32, 64
+# Looking up this many at a time keeps the working arrays in the processor's cache.
+_CACHED_BYTES = 1 << 15
+
+_PIECE_TABLE = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float64()})
+_UNKNOWN_SURFACE = " ⁇ "
+
 
 def default_model_path() -> str:
     """The 32,000-piece model in the folder that ``TOKENIZER_DIR`` names."""
@@ -72,37 +85,117 @@ def encodes_word_by_word(proto: bytes) -> bool:
     return model_type(proto) in ("unigram", "bpe") and falls_back and not kinds & {_USER_DEFINED, _UNUSED}
 
 
+class _WordEnds:
+    """Finds the places in a text that no piece can reach across, by one table lookup per byte.
+
+    A piece can cross a place only if it holds the bytes around it. In BPE, moreover, two letters merge for certain if
+    their pair outranks every piece that could take either away first, and then no piece starts or ends between them.
+    """
+
+    def __init__(self, scores: Mapping[bytes, float], is_bpe: bool):
+        roles = defaultdict(int)
+        self._ending, self._starting = np.full((2, 256, 256), -np.inf if is_bpe else np.inf, np.float32)
+        for piece, score in scores.items():
+            for at in range(len(piece) - 2):
+                role = (_FOLLOWS if at else _STARTS) | (_GOES_ON if at + 3 < len(piece) else _ENDS)
+                roles[int.from_bytes(piece[at : at + 3], "little")] |= role
+            for best, two in ((self._starting, piece[:2]), (self._ending, piece[-2:])) if len(piece) > 1 else ():
+                best[two[0], two[1]] = max(best[two[0], two[1]], score)
+        self._roles = np.array(list(roles), np.int32), np.array(list(roles.values()), np.uint8)
+        self._pairs = {piece: score for piece, score in scores.items() if len(piece) == 2}
+        self._table = None
+
+    def _build_table(self) -> np.ndarray:
+        """The roles of any three bytes, read as a little-endian number. Too large to send, so each task builds it."""
+        table = np.zeros((256, 256, 256), np.uint8)
+        table.put(*self._roles)
+        for (first, second), score in self._pairs.items():
+            table[second, first] |= _PAIR | np.uint8(_BEATS_LEFT) * (score > self._ending[:, first])
+            table[:, second, first] |= np.uint8(_BEATS_RIGHT) * (score > self._starting[second])
+        return table.ravel()
+
+    def find(self, data: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        """The offsets at which words start in texts that lie end to end, and that at which the last one ends."""
+        if self._table is None:
+            self._table = self._build_table()
+        windows = np.ndarray(len(data) + 1, "<u4", np.pad(data, 2), strides=1)
+        stretches = np.array_split(windows, len(windows) // _CACHED_BYTES + 1)
+        roles = np.concatenate([self._table.take(stretch & 0xFFFFFF) for stretch in stretches])
+        # A text's words must not depend on its neighbours, so their bytes count as 0xFF, which no piece holds.
+        second = np.minimum(text_starts + 1, len(data))
+        roles[second] = self._table.take(windows[second] & 0xFFFFFF | 0xFF)
+        roles[text_starts] = 0
+
+        left, right = roles[:-1], roles[1:]
+        separable = np.pad((left & _BEATS_LEFT == 0) | (right & _BEATS_RIGHT == 0), 1, constant_values=True)
+        may_start, may_end = separable[:-2], separable[2:]
+        crossed = (left & _GOES_ON > 0) & (right & _FOLLOWS > 0)
+        crossed |= (left & _ENDS > 0) & may_end
+        crossed |= (right & _STARTS > 0) & may_start
+        crossed |= (left & _PAIR > 0) & may_start & may_end
+        within_a_character = data & 0xC0 == 0x80
+        cut = np.append(~(crossed | within_a_character), True)
+        cut[text_starts] = True
+        return np.flatnonzero(cut)
+
+
 class PieceModel:
-    """A loaded model. Build one per task, from the bytes of its file."""
+    """A model that is prepared once and then sent to tasks. It writes a space where its file has ``▁``.
+
+    The table ``pieces`` has the ``piece``, ``id`` and ``score`` of all ordinary pieces.
+    """
 
     def __init__(self, proto: bytes):
-        self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
-        self._word_processor = sentencepiece.SentencePieceProcessor(model_proto=proto + _WITHOUT_NORMALISER)
-        reserved = processor.is_unknown, processor.is_control, processor.is_byte
-        every_id = list(range(len(processor)))
-        ordinary = np.flatnonzero(~np.any([test(every_id) for test in reserved], axis=0)).tolist()
-        self.piece_ids = dict(zip(processor.id_to_piece(ordinary), ordinary))
-
-        # 0xFF never occurs in UTF-8, so it keeps the pieces apart. Nothing is cut before a continuation byte.
-        spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in self.piece_ids), np.uint8)
-        self._separable = np.ones((256, 256), bool)
-        self._separable[spelled[:-1], spelled[1:]] = False
-        self._separable[:, 0x80:0xC0] = False
+        processor = sentencepiece.SentencePieceProcessor(model_proto=proto)
+        self._proto, self.kind = proto, model_type(proto)
+        self.first_byte_id, self._unknown_id = processor.piece_to_id("<0x00>"), processor.unk_id()
+
+        surfaces, ordinary = [], []
+        for id_, piece in enumerate(processor.id_to_piece(list(range(len(processor))))):
+            if processor.is_byte(id_):
+                surfaces.append(bytes([id_ - self.first_byte_id]))
+            elif processor.is_control(id_) or id_ == self._unknown_id:
+                surfaces.append(_UNKNOWN_SURFACE.encode() if id_ == self._unknown_id else b"")
+            else:
+                surfaces.append(piece.replace("▁", " ").encode())
+                ordinary.append((surfaces[-1], id_, processor.get_score(id_)))
+        self._surfaces = pa.array(surfaces, pa.large_binary())
+        self.pieces = pa.table(list(zip(*ordinary)), schema=_PIECE_TABLE)
+        self._word_ends = _WordEnds({piece: score for piece, _, score in ordinary}, self.kind == "bpe")
+
+        normaliser = dict(_fields(dict(_fields(proto)).get(_NORMALIZER_SPEC, b"")))
+        rewrites = normaliser.get(_CHARACTER_MAP) or normaliser.get(_SQUEEZES_SPACES, True)
+        self._adds_a_space = processor.normalize("a") == "▁a"
+        self._only_adds_a_space = self._adds_a_space and not rewrites
 
     def split(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """The words of all normalised texts end to end, and the offsets of each text's words. Null is empty.
-
-        A word ends wherever no piece holds the two bytes on either side, so no encoding can reach across.
-        """
-        normalised = [self.processor.normalize(text) if text else b"" for text in texts.cast(pa.binary()).to_pylist()]
-        data, text_starts = flat_bytes(pa.array(normalised, pa.large_binary()))
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = self._separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
-        cut[text_starts] = True
-        starts = np.flatnonzero(cut)
+        """The words of all normalised texts end to end, and the offsets of each text's words. Null is empty."""
+        data, text_starts = flat_bytes(self._normalised(texts))
+        starts = self._word_ends.find(data, text_starts)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
         return words.dictionary_encode(), np.searchsorted(starts, text_starts)
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """The ids of words that ``split`` gave, by the SentencePiece library."""
-        return self._word_processor.encode(words, num_threads=1) if words else []
+    def word_encoder(self) -> Callable[[list[str]], list[list[int]]]:
+        """The SentencePiece library, set up to encode words that ``split`` gave."""
+        processor = sentencepiece.SentencePieceProcessor(model_proto=self._proto + _WITHOUT_NORMALISER)
+        return lambda words: processor.encode(words, num_threads=1) if words else []
+
+    def decode(self, id_lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids spells. An id that is null or out of range counts as the unknown one."""
+        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
+        data, starts = flat_bytes(self._surfaces.take(known))
+        offsets = starts[np.append(0, id_lists.value_lengths().fill_null(0)).cumsum()]
+        texts = pa.Array.from_buffers(pa.large_binary(), len(id_lists), [None, *map(pa.py_buffer, (offsets, data))])
+        if self._adds_a_space:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, b""), texts)
+        return pc.if_else(id_lists.is_valid(), texts, None) if id_lists.null_count else texts
+
+    def _normalised(self, texts: pa.Array) -> pa.Array:
+        texts = texts.cast(pa.string())
+        if self._only_adds_a_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
+        else:
+            normalise = sentencepiece.SentencePieceProcessor(model_proto=self._proto).normalize
+            texts = pa.array([text and normalise(text) for text in texts.to_pylist()], pa.string())
+        return pc.replace_substring(texts, "▁", " ")

@@ -8,7 +8,7 @@ from gridseries.llm.curve_search import approximate_neighbours
 from gridseries.llm.exact_search import exact_top_k, to_fixed_point
 from gridseries.llm.jaccard_join import near_duplicate_groups
 from gridseries.llm.license_scan import scan_licenses
-from gridseries.llm.piece_encoding import encode_and_verify
+from gridseries.llm.piece_encoding import encode_texts
 from gridseries.llm.piece_model import default_model_path
 from gridseries.llm.scratch import store
 from gridseries.llm.tables import read_corpus_table, read_embeddings
@@ -47,7 +47,7 @@ def token_counts(spark: SparkSession, data_dir: str, cache_dir: str | None = Non
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, their number, and whether decoding them restores its text."""
-    encoded = encode_and_verify(read_corpus_table(spark, data_dir, "documents"), default_model_path())
+    encoded = encode_texts(read_corpus_table(spark, data_dir, "documents"), default_model_path())
     return encoded.select("doc_id", "ids", "n_tokens", "round_trip")
 
 

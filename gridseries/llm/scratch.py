@@ -3,8 +3,9 @@
 They lie in the shared folder, so they outlive any executor, and each step frees its disk space for the next.
 """
 
+import contextlib
 import contextvars
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,15 +16,21 @@ from gridseries.storage.workspace import join_hint, materialize, scratch_scope
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change a setting for the jobs that run within this block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` once, let Spark drop the shuffle files that led to it, and return it as read back."""
-    conf = df.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with session_setting(df.sparkSession, _RELEASE_SHUFFLES, "true"):
         return materialize(df, compression="zstd")
-    finally:
-        conf.set(_RELEASE_SHUFFLES, before)
 
 
 def store_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -1,5 +1,6 @@
 """Token counts through a cache, so that no text is ever encoded twice by the same tokenizer."""
 
+import functools
 import hashlib
 import importlib.metadata
 from collections.abc import Callable, Iterator
@@ -35,12 +36,12 @@ def _whole_text_counter(content: bytes) -> Counter:
     return lambda texts: [len(processor.encode(text)) for text in texts.to_pylist()]
 
 
-def _distinct_word_counter(content: bytes) -> Counter:
-    model = PieceModel(content)
+def _distinct_word_counter(model: PieceModel) -> Counter:
+    encode_words = model.word_encoder()
 
     def count(texts: pa.Array) -> np.ndarray:
         words, offsets = model.split(texts)
-        lengths = np.fromiter(map(len, model.encode_words(words.dictionary.to_pylist())), np.int64)
+        lengths = np.fromiter(map(len, encode_words(words.dictionary.to_pylist())), np.int64)
         return sums_between(lengths[words.indices.to_numpy()], offsets)
 
     return count
@@ -55,16 +56,17 @@ class TokenCountCache:
 
     def __init__(self, spark: SparkSession, path: str, tokenizer_path: str):
         self._spark, self._path = spark, path
-        self._content = read_tokenizer_file(spark, tokenizer_path)
+        content = read_tokenizer_file(spark, tokenizer_path)
         if tokenizer_path.endswith(".json"):
-            library, self._counter = "tokenizers", _json_counter
+            library, self._new_counter = "tokenizers", functools.partial(_json_counter, content)
+        elif tokenizer_path.endswith(".model") and encodes_word_by_word(content):
+            library, self._new_counter = "sentencepiece", functools.partial(_distinct_word_counter, PieceModel(content))
         elif tokenizer_path.endswith(".model"):
-            library = "sentencepiece"
-            self._counter = _distinct_word_counter if encodes_word_by_word(self._content) else _whole_text_counter
+            library, self._new_counter = "sentencepiece", functools.partial(_whole_text_counter, content)
         else:
             raise ValueError(f"{tokenizer_path} is neither a .json nor a .model file")
         release = f"{library} {importlib.metadata.version(library)}\n".encode()
-        self.tokenizer_digest = hashlib.sha256(release + self._content).hexdigest()
+        self.tokenizer_digest = hashlib.sha256(release + content).hexdigest()
 
     def entries(self) -> DataFrame:
         """This tokenizer's stored counts. Two runs at the same time may both have appended a digest."""
@@ -75,11 +77,11 @@ class TokenCountCache:
 
     def add(self, contents: DataFrame) -> None:
         """Encode each row's ``content``, without special tokens or truncation, and append its count."""
-        shared, counter = self._spark.sparkContext.broadcast(self._content), self._counter
+        new_counter = self._new_counter
 
         @F.arrow_udf("bigint")
         def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            count = counter(shared.value)
+            count = new_counter()
             for texts in batches:
                 yield pa.array(np.concatenate([count(texts[part]) for part in text_slices(texts)]), pa.int64())
 
