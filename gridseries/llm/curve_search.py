@@ -97,7 +97,8 @@ class CurveSearch:
         asked = self._places.where("NOT indexed").selectExpr("vec_id AS query_id", "places AS query_places")
         pairs = truth.join(self._places.where("indexed"), "vec_id").join(asked, "query_id")
         gaps = pairs.selectExpr("array_min(zip_with(places, query_places, (a, b) -> abs(a - b)))").toArrow()[0]
-        return max(k + 1, int(np.quantile(gaps, recall, method="higher"))) if len(gaps) else k + 1
+        # Even at the end of a curve, with a query beside each vector, the window must hold k others.
+        return max(2 * (k + 1), int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0)
 
     def nearest(self, k: int, window: int) -> DataFrame:
         """Each query's ``k`` nearest among the vectors up to ``window`` places away on some curve, but for its own id.
