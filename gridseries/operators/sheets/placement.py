@@ -21,6 +21,8 @@ HEADER_SEARCH_ROWS = 80
 
 _MAX_BROADCAST_LAYOUT_BYTES = 4 << 20
 
+_RULE = ("sheet", "shape", "first_label", "second_label", "row_label", "description")
+
 _SHAPE = f"""CASE WHEN kind = '{QUARTERLY_CROSSTAB}' THEN 'coded'
                   WHEN kind IN ('{MONTHLY_CROSSTAB}', '{LABELLED_QUARTERLY_CROSSTAB}') THEN 'labelled'
                   WHEN kind = '{QUARTERLY_PANEL}' THEN 'panel' END"""
@@ -49,9 +51,12 @@ _REJECT_REASON = f"""CASE WHEN NOT ({_IS_COMPLETE}) THEN 'incomplete_layout'
                           WHEN width < min_width THEN 'too_narrow' END"""
 
 
-def for_lookup(layouts: DataFrame) -> DataFrame:
-    """Mark a small table of layouts for broadcast. It is joined by sheet name, which is a poor key for a shuffle."""
-    return F.broadcast(layouts) if estimated_bytes(layouts) <= _MAX_BROADCAST_LAYOUT_BYTES else layouts
+def for_lookup(layouts: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Mark a small table of layouts for broadcast. It is joined by sheet name, which is a poor key for a shuffle.
+
+    A table that was derived row by row is judged by the size of the one that it is ``like``.
+    """
+    return F.broadcast(layouts) if estimated_bytes(like or layouts) <= _MAX_BROADCAST_LAYOUT_BYTES else layouts
 
 
 def named_cells(cells: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -66,7 +71,7 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
     a row with the preferred description coming before the others. In a coded crosstab the search ends where the
     header's first label is repeated, except in the very first row of the block.
     """
-    rules = for_lookup(layouts).selectExpr(
+    described = layouts.selectExpr(
         "layout_id",
         "kind",
         "sheet",
@@ -78,13 +83,16 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
         "value_col",
         "min_width" if "min_width" in layouts.columns else "0 AS min_width",
     )
-    pair_key = [*sheet_key, "layout_id"]
+    # Layouts that differ only in their column, like the measures of a panel, are one rule and are searched for once.
+    described = described.withColumn("rule", F.xxhash64(F.to_json(F.struct(*_RULE))))
+    rules = for_lookup(described.select("rule", *_RULE).distinct(), like=layouts)
+    pair_key = [*sheet_key, "rule"]
     landmarks = _landmark_rows(cells, rules, pair_key)
     headers = landmarks.where("is_header").groupBy(*pair_key).agg(F.min("row_idx").alias("header_row"))
     # Measuring a width reads the text of every cell, so it is done only if some layout asks for one.
     width = extent("col_idx") if "min_width" in layouts.columns else F.lit(0)
     widths = cells.groupBy(*sheet_key).agg(width.alias("width"))
-    every_pair = widths.join(rules.select("sheet", "layout_id"), "sheet")
+    every_pair = widths.join(rules.select("sheet", "rule"), "sheet")
 
     evidence = join_summary(landmarks, headers, pair_key).unionByName(every_pair, allowMissingColumns=True)
     found = evidence.groupBy(*pair_key).agg(
@@ -97,8 +105,9 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
     series_row = "coalesce(if(best_row >= block_end, NULL, best_row), if(first_row >= block_end, NULL, first_row))"
     return (
         found.withColumn("series_row", F.expr(series_row))
-        .join(rules, ["sheet", "layout_id"])
-        .selectExpr(*pair_key, "kind", "header_row", "series_row", "value_col", f"{_REJECT_REASON} AS reason")
+        .join(for_lookup(described, like=layouts), ["sheet", "rule"])
+        .withColumn("reason", F.expr(_REJECT_REASON))
+        .select(*sheet_key, "layout_id", "kind", "header_row", "series_row", "value_col", "reason")
     )
 
 
