@@ -79,6 +79,7 @@ def _with_both_sides(levels: DataFrame) -> DataFrame:
         "around": level_from(-1),
         "after": F.coalesce(level_from(0), "level"),
         "near_an_end": F.exists("nearby", F.isnull),
+        "month_before": F.lag("month").over(ordered),
         "value_before": F.lag("value").over(ordered),
         "unit_before": F.last("unit", ignorenulls=True).over(ordered.rowsBetween(-3, -1)),
         "unit_after": F.first("unit", ignorenulls=True).over(ordered.rowsBetween(0, 2)),
@@ -117,17 +118,21 @@ def detect_level_shifts(tidy: DataFrame, min_ratio: float = 1.2, min_score: floa
     is_lasting = f"""NOT near_an_end AND try_divide(year_after - before, shift) >= {_LASTING_SHARE}
                      AND try_divide(after - year_before, shift) >= {_LASTING_SHARE}"""
     is_break = f"{is_here} AND ({is_large} AND {is_lasting} OR unit_before != unit_after AND {is_power_of_ten})"
-    found = f"""(value_before, value AS value_after, unit_before, unit_after,
+    found = f"""(month_before, value_before, value AS value_after, unit_before, unit_after,
                  {is_power_of_ten} OR unit_before != unit_after AS new_unit,
                  if({is_power_of_ten}, pow(10, {decades}), exp(shift)) AS link_factor)"""
-    steps = level_steps(tidy).selectExpr(*SERIES_KEY, "date", "shift", f"if({is_break}, {found}, NULL) AS found")
-    steps = materialize(steps)
+    steps = level_steps(tidy).withColumn("found", F.expr(f"if({is_break}, {found}, NULL)"))
+    steps = materialize(steps.select(*SERIES_KEY, "date", "month", "shift", "found"))
 
-    period = ["frequency", "date"]
+    period = ["frequency", "month"]
     peers = steps.groupBy(*period).agg(F.percentile_approx("shift", 0.5).alias("typical"), F.count("shift").alias("n"))
+    # After a gap, the break may have happened in any of the missing periods.
+    since_last_point = F.expr("explode(sequence(found.month_before + 1, month))")
+    compared = steps.where("found IS NOT NULL").withColumn("month", since_last_point).join(peers, period)
     cause = f"""CASE WHEN found.new_unit THEN 'unit'
-                     WHEN n >= {_MIN_PEERS} AND typical / shift >= {_SHARED_SHARE} THEN 'shared' ELSE 'base' END"""
-    breaks = steps.where("found IS NOT NULL").join(peers, period).withColumn("cause", F.expr(cause))
+                     WHEN bool_or(n >= {_MIN_PEERS} AND typical / shift >= {_SHARED_SHARE}) THEN 'shared'
+                     ELSE 'base' END AS cause"""
+    breaks = compared.groupBy(*SERIES_KEY, "date", "found").agg(F.expr(cause))
     this_and_later = whole_series().orderBy(F.desc("date"))
     return breaks.select(
         *SERIES_KEY,

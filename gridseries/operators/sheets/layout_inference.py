@@ -47,8 +47,8 @@ def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_role
     """One layout per series of any block, in the columns of the table of layouts, with its ``status`` and evidence.
 
     Only a ``proposed`` layout has a ``layout_id``, and can be appended to the table of layouts as it is. One that
-    ``crosses_blocks`` would somewhere take rows of a later block for its own, and one that is ``not_addressable`` gives
-    no figure. ``n_blocks_missed`` counts the blocks that hold the series but that no layout can address, mostly because
+    ``crosses_blocks`` would take ``n_strays`` figures of later blocks for its own, and one that is ``not_addressable``
+    gives none. ``n_blocks_missed`` counts the blocks with the series that no layout can address, mostly because
     an earlier block has the same header; ``first_missed`` is the path and header row of one.
 
     ``period_axis`` says whether periods run along ``columns`` or ``rows``. The trial gives ``first_date``,
@@ -70,12 +70,12 @@ def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_role
         .groupBy("layout_id")
         .agg(F.count("*").alias("n_blocks_missed"), F.min(F.struct("path", "header_row")).alias("first_missed"))
     )
-    status = """CASE WHEN strays THEN 'crosses_blocks'
+    status = """CASE WHEN n_strays > 0 THEN 'crosses_blocks'
                      WHEN n_figures > 0 THEN 'proposed'
                      WHEN n_blocks_missed > 0 THEN 'not_addressable' END"""
     tried = layouts.join(_trial(extraction, rows), "layout_id", "left").join(missed, "layout_id", "left")
-    judged = tried.withColumn("status", F.expr(status)).where("status IS NOT NULL").drop("strays")
-    return judged.fillna(0, ["n_figures", "n_workbooks", "n_blocks_missed"]).withColumns(
+    judged = tried.withColumn("status", F.expr(status)).where("status IS NOT NULL")
+    return judged.fillna(0, ["n_figures", "n_workbooks", "n_strays", "n_blocks_missed"]).withColumns(
         {
             "layout_id": F.expr("if(status = 'proposed', layout_id, NULL)"),
             "first_missed": F.expr("first_missed.path || ':' || first_missed.header_row"),
@@ -84,7 +84,7 @@ def infer_layouts(cells: DataFrame, known_layouts: Sequence[DataFrame], row_role
 
 
 def _trial(extraction: Extraction, rows: DataFrame) -> DataFrame:
-    """What each layout extracts, and whether any of it ``strays`` from the block of the header that dated it."""
+    """What each layout extracts, and how much of it lies in a later block than the header that dated it."""
     own_blocks = rows.selectExpr(*ROW_KEY, "header_row AS own_header_row")
     figures = extraction.figures.where("value IS NOT NULL").join(extraction.headers, ["layout_id", *SHEET_KEY])
     return (
@@ -95,7 +95,7 @@ def _trial(extraction: Extraction, rows: DataFrame) -> DataFrame:
             F.max("date").alias("last_date"),
             F.count("*").alias("n_figures"),
             F.count_distinct("path").alias("n_workbooks"),
-            F.expr("bool_or(NOT own_header_row <=> header_row) AS strays"),
+            F.expr("count_if(own_header_row > header_row) AS n_strays"),
         )
     )
 

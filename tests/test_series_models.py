@@ -154,6 +154,8 @@ def economy(spark, tmp_path_factory):
     rows = series_rows("rebased", seasonal_values(50, 40) * np.where(steps >= 8, 0.7, 1))
     for n in range(15):
         rows += series_rows(f"slump {n}", seasonal_values(n, 40) * (1 - 0.025 * n * slump))
+    interrupted = seasonal_values(20, 40) * (1 - 0.33 * slump)
+    rows += series_rows("slump after a gap", [None if n in (21, 22) else value for n, value in enumerate(interrupted)])
     for name, (first, sign) in UNIT_CHANGES.items():
         in_units = series_rows(name, sign * seasonal_values(60, 40) * np.where(steps >= first, 1000, 1))
         rows += [(*row[:4], "units" if n >= first else "thousands", row[5]) for n, row in enumerate(in_units)]
@@ -165,7 +167,7 @@ def economy(spark, tmp_path_factory):
 
 def test_units_change_anywhere_and_a_shared_slump_is_no_new_base(spark, economy):
     found = rows_of(audits.detect_level_shifts(spark, economy), "cause", "indicator", "break_date", "chain_factor")
-    assert {row[2:] for row in found if row[0] == "shared"} == {(quarter_date(2020, 2), 1)}
+    assert {row[2:] for row in found if row[0] == "shared"} == {(quarter_date(2020, q), 1) for q in (2, 4)}
     assert [row for row in found if row[0] != "shared"] == [
         ("base", "rebased", quarter_date(2017, 1), pytest.approx(0.7, rel=0.04)),
         ("unit", "last point", quarter_date(2024, 4), 1000),
@@ -181,6 +183,7 @@ def test_by_default_linking_undoes_units_and_bases_but_keeps_a_slump(spark, econ
     assert factors.pop("rebased") == pytest.approx([0.7] * 8 + [1] * 32, rel=0.04)
     for name, (first, _) in UNIT_CHANGES.items():
         assert factors.pop(name) == [1000] * first + [1] * (40 - first)
+    assert factors.pop("slump after a gap") == [1] * 38
     assert list(factors.values()) == [[1] * 40] * 16
 
 

@@ -111,7 +111,9 @@ def test_each_block_keeps_its_own_rows_and_periods(spark):
         "same header": [*trades, ["Trade", 2021], [None, "Ene", "Feb"], ["Masons", 3, 4], ["Roofers", 7, 8]],
         "two panels": [*works, [None, "Period", "Part", "Paid"], [], [None, 2024, "I", 9]],
     }
-    cells = frame(spark, "sheet_cells", [cell for item in sheets.items() for cell in grid_cells("a", *item)])
+    # A single month makes no header of its own, but the layout from the other workbook still reads it.
+    cells = grid_cells("b", "two kinds", [["Trade", 2020], [None, "Ene"], ["Masons", 1]])
+    cells = frame(spark, "sheet_cells", cells + [cell for item in sheets.items() for cell in grid_cells("a", *item)])
     found = materialize(infer_layouts(cells, [layout_table(spark, PRESETS)], frame(spark, "row_roles", [])))
 
     proposed = found.where("layout_id IS NOT NULL")
