@@ -6,9 +6,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Working arrays take some twenty times the bytes of the texts that they describe.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have this session send rows to Python in batches of ``SLICE_BYTES``.
+
+    Batches lie outside the executor's heap, once in the JVM and once in Python, and by default grow to 64 MB. Spark
+    reads the setting when a result is computed, so it stays in force.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES)
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:

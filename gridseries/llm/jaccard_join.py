@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridseries.llm.batches import text_slices
+from gridseries.llm.batches import limit_batches, text_slices
 from gridseries.llm.components import connected_components
 from gridseries.llm.jaccard_blocks import BLOCK_WEIGHT, MIN_WEIGHT, compare_in_blocks
 from gridseries.llm.scratch import store, store_for_join, store_measured, store_only_result
@@ -76,6 +76,7 @@ class JaccardJoin:
             raise ValueError("The threshold must lie above 0 and up to 1, and the other parameters must be positive")
         self._words, self._threshold = words_per_shingle, Fraction(threshold).limit_denominator(10**6)
         docs = docs.select(F.col("doc_id").cast("long"), "text")
+        limit_batches(docs.sparkSession)
         levels = _frequency_levels(docs, words_per_shingle)
         self._orders = docs.sparkSession.sparkContext.broadcast((levels, orders, self._threshold))
 

@@ -8,6 +8,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.llm.batches import limit_batches
 from gridseries.llm.tables import with_fields
 from gridseries.operators.ordered import first_rows
 
@@ -80,6 +81,7 @@ def identify_languages(docs: DataFrame, dictionaries: Mapping[str, bytes], min_m
     the first language by code point, with score 0; a lone language scores 1. A text that is null or has no letter is
     ``und`` and rejected. Without dictionaries the others are ``und`` too, but stay. Repeated rows get equal answers.
     """
+    limit_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dict(dictionaries))
 
     @F.arrow_udf(_PREDICTION)

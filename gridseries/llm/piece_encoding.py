@@ -6,6 +6,7 @@ corpus, which outnumber its texts several hundred times, are never shuffled.
 """
 
 import io
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -17,13 +18,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.llm.batches import text_slices
+from gridseries.llm.batches import limit_batches, text_slices
 from gridseries.llm.piece_lattice import MAX_WORD_CHARS, segment_words
 from gridseries.llm.piece_model import PieceModel, encodes_word_by_word, read_tokenizer_file
 from gridseries.llm.scratch import session_setting, store_for_join, store_measured, store_only_result
 from gridseries.llm.tables import attach, with_fields
 
 _IDS = pa.list_(pa.int32())
+_SLICES_PER_TOTAL = 6
 # Few enough for their edges to be grouped in memory.
 _WORDS_PER_TASK = 5_000
 # By default Spark sorts the edges instead of hashing them as soon as a task has 128 words.
@@ -34,9 +36,9 @@ def _vocabulary(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Each distinct ``word`` with its number of ``uses`` and its piece ``ids``."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in (batch.columns for batch in batches):
-            split = (model.split(texts[part])[0] for part in text_slices(texts))
-            counts = [pa.table({"word": words.dictionary, "uses": np.bincount(words.indices)}) for words in split]
+        split = (model.split(batch["text"][part])[0] for batch in batches for part in text_slices(batch["text"]))
+        counted = (pa.table({"word": words.dictionary, "uses": np.bincount(words.indices)}) for words in split)
+        while counts := list(itertools.islice(counted, _SLICES_PER_TOTAL)):
             totals = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("uses", "sum")])
             yield from pa.table({"word": totals["word"].cast(pa.string()), "uses": totals["uses_sum"]}).to_batches()
 
@@ -132,6 +134,7 @@ def encode_texts(docs: DataFrame, model_path: str, common_words: int = 1_000_000
     spark = docs.sparkSession
     if not encodes_word_by_word(proto := read_tokenizer_file(spark, model_path)):
         raise ValueError(f"{model_path} is not a unigram or BPE model with byte fallback and ordinary pieces only")
+    limit_batches(spark)
     model = PieceModel(proto)
     with session_setting(spark, _HASHED_GROUPS, 2 * _WORDS_PER_TASK):
         vocabulary = store_only_result(spark, lambda: _vocabulary(docs, model))

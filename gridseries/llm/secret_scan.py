@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from gridseries.llm.assignments import lex_assignments
+from gridseries.llm.batches import limit_batches
 
 # Each kind of pattern, with the group that is the secret and the least number of characters that it must have.
 _PATTERNS = {
@@ -100,6 +101,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     count code points from 0 and exclude their end. They may overlap, and are ordered by start, then kind.
     Whole texts are scanned, each row by itself and without a shuffle; a null or empty one has no finds.
     """
+    limit_batches(docs.sparkSession)
     findings_type = to_arrow_type(DataType.fromDDL(_FINDINGS))
 
     @F.arrow_udf(_FINDINGS)
@@ -111,6 +113,7 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, mask: str = "[REDACTED]", min_score: float = 0.5) -> DataFrame:
     """Mask the values that ``scan_secrets`` finds in ``text``, overlapping ones as one. All else stays, null too."""
+    limit_batches(docs.sparkSession)
 
     def redacted(text: str | None) -> str | None:
         parts, done = [], 0

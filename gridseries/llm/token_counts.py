@@ -12,7 +12,7 @@ import tokenizers
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridseries.llm.batches import sums_between, text_slices
+from gridseries.llm.batches import limit_batches, sums_between, text_slices
 from gridseries.llm.piece_model import PieceModel, encodes_word_by_word, read_tokenizer_file
 from gridseries.llm.scratch import store, store_for_join
 from gridseries.llm.tables import attach
@@ -77,6 +77,7 @@ class TokenCountCache:
 
     def add(self, contents: DataFrame) -> None:
         """Encode each row's ``content``, without special tokens or truncation, and append its count."""
+        limit_batches(self._spark)
         new_counter = self._new_counter
 
         @F.arrow_udf("bigint")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridseries.llm.batches import SLICE_BYTES, text_slices
+from gridseries.llm.batches import SLICE_BYTES, limit_batches, text_slices
 from gridseries.llm.scratch import store_for_join, store_measured
 from gridseries.llm.tables import attach
 from gridseries.llm.warc_format import gzip_record, labelled_digest, read_records
@@ -92,6 +92,7 @@ def write_archives(
     spark = pages.sparkSession
     if filesystem.glob(spark, folder, "*"):
         raise FileExistsError(f"{folder} is not empty; choose another folder")
+    limit_batches(spark)
     folder = filesystem.qualified(spark, folder)
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
