@@ -1,18 +1,21 @@
-"""Verification for the Jaccard join, a bounded block of documents at a time.
+"""Filtering and verification for the Jaccard join, a bounded block of documents at a time.
 
 A crowd of near copies holds quadratically many candidate pairs, so pairs are never rows of a table. Each document
 resides in one block and visits the blocks that may hold a partner. A task compares residents and visitors as matrices.
 """
 
 import itertools
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from fractions import Fraction
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridseries.llm.batches import text_slices
 from gridseries.llm.shingles import Orders, overlaps, shingle_sets
@@ -24,73 +27,103 @@ MIN_WEIGHT = 1 << 9
 # A block with more visitors than this many blocks' worth is repeated in several lanes, which share them.
 _LANE_BLOCKS = 4
 
+_SEATS = pa.schema({"block": pa.int64(), "lane": pa.int64(), "visits": pa.bool_(), "doc_id": pa.int64()})
 _LINKS = pa.schema({"doc_a": pa.int64(), "doc_b": pa.int64(), "similarity": pa.float64()})
 
 
-class _Sets:
-    """The shingle sets of some documents, with their prefixes under every order."""
+class _Member(NamedTuple):
+    """A document in a block: the size of its set, its prefixes under some orders and, to verify, the set itself."""
 
-    def __init__(self, members: Iterable[tuple[int, np.ndarray]], orders: Orders):
-        ids, self.sets = zip(*members)
-        self.ids, self.sizes, self._orders = np.array(ids), np.array(list(map(len, self.sets))), orders
-        self.prefixes = [[orders.prefix(tokens, order) for tokens in self.sets] for order in range(orders.count)]
+    doc_id: int
+    size: int
+    prefixes: Sequence[np.ndarray]
+    tokens: np.ndarray | None = None
 
-    def similarities(self, other: "_Sets") -> np.ndarray:
-        """The Jaccard similarity of each linked pair, and 0 for the others. Within one collection, one way round."""
-        least, of = self._orders.threshold.as_integer_ratio()
-        ours, theirs = self.sizes[:, None], other.sizes[None, :]
-        candidates = of * np.minimum(ours, theirs) >= least * np.maximum(ours, theirs)
-        if other is self:
-            candidates = np.tril(candidates, -1)
-        for our_prefixes, their_prefixes in zip(self.prefixes, other.prefixes):
-            if candidates.any():
-                candidates &= overlaps(our_prefixes, their_prefixes) > 0
 
-        shared = np.zeros(candidates.shape, np.int64)
-        rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
-        if len(rows):
-            shared[np.ix_(rows, columns)] = overlaps([self.sets[i] for i in rows], [other.sets[j] for j in columns])
-        union = ours + theirs - shared
-        return np.where(candidates & (of * shared >= least * union), shared / union, 0.0)
+def _candidates(guests: list[_Member], residents: list[_Member], threshold: Fraction) -> np.ndarray:
+    """The pairs of fitting sizes that share a prefix token under every order. Among residents, one way round."""
+    ours, theirs = np.ix_([guest.size for guest in guests], [resident.size for resident in residents])
+    candidates = threshold.denominator * np.minimum(ours, theirs) >= threshold.numerator * np.maximum(ours, theirs)
+    if guests is residents:
+        candidates = np.tril(candidates, -1)
+    for order in range(len(residents[0].prefixes)):
+        if candidates.any():
+            candidates &= overlaps(*([member.prefixes[order] for member in side] for side in (guests, residents))) > 0
+    return candidates
 
 
-def _in_blocks(members: Iterable[tuple[int, np.ndarray]]) -> Iterator[list[tuple[int, np.ndarray]]]:
-    block, weight = [], 0
-    for member in members:
-        block.append(member)
-        if (weight := weight + max(len(member[1]), MIN_WEIGHT)) >= BLOCK_WEIGHT:
-            yield block
-            block, weight = [], 0
-    if block:
-        yield block
+def _similarities(guests: list[_Member], residents: list[_Member], threshold: Fraction) -> np.ndarray:
+    """The Jaccard similarity of the candidates that reach the threshold, and 0 for all other pairs."""
+    candidates = _candidates(guests, residents, threshold)
+    shared = np.zeros(candidates.shape, np.int64)
+    rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
+    if len(rows):
+        sets = [guests[row].tokens for row in rows], [residents[column].tokens for column in columns]
+        shared[np.ix_(rows, columns)] = overlaps(*sets)
+    union = np.add.outer([guest.size for guest in guests], [resident.size for resident in residents]) - shared
+    return np.where(candidates & (threshold.denominator * shared >= threshold.numerator * union), shared / union, 0.0)
+
+
+def _ids(members: list[_Member]) -> np.ndarray:
+    return np.array([member.doc_id for member in members])
 
 
-def _every_link(residents: _Sets, guests: Iterable[_Sets]) -> Iterator[list]:
-    for guest in guests:
-        similarities = guest.similarities(residents)
+def _every_link(residents: list[_Member], parties: Iterable[list[_Member]], threshold: Fraction) -> Iterator[list]:
+    for guests in parties:
+        similarities = _similarities(guests, residents, threshold)
         rows, columns = np.nonzero(similarities)
-        yield [guest.ids[rows], residents.ids[columns], similarities[rows, columns]]
+        yield [_ids(guests)[rows], _ids(residents)[columns], similarities[rows, columns]]
 
 
-def _spanning_stars(residents: _Sets, guests: Iterable[_Sets]) -> Iterator[list]:
+def _spanning_stars(residents: list[_Member], parties: Iterable[list[_Member]], threshold: Fraction) -> Iterator[list]:
     """Each linked document with the first resident that it can reach."""
-    first = np.arange(len(residents.ids))
-    contacts = dict(zip(residents.ids.tolist(), first.tolist()))
-    for guest in guests:
-        linked = guest.similarities(residents) > 0
+    ids, first = _ids(residents), np.arange(len(residents))
+    contacts = dict(zip(ids.tolist(), first.tolist()))
+    for guests in parties:
+        linked = _similarities(guests, residents, threshold) > 0
         for row in np.flatnonzero(linked.any(axis=1)):
             reached = np.zeros(len(first), bool)
             reached[first[linked[row]]] = True
-            reached[first[contacts.setdefault(guest.ids[row], reached.argmax())]] = True
+            reached[first[contacts.setdefault(guests[row].doc_id, reached.argmax())]] = True
             first[reached[first]] = reached.argmax()
-    ids = np.concatenate([residents.ids, list(contacts)])
-    pairs = np.unique([ids, residents.ids[np.concatenate([first, first[list(contacts.values())]])]], axis=1)
+    centres = ids[np.concatenate([first, first[list(contacts.values())]])]
+    pairs = np.unique([np.concatenate([ids, list(contacts)]), centres], axis=1)
     pairs = pairs[:, pairs[0] != pairs[1]]
     yield [*pairs, pa.nulls(pairs.shape[1], pa.float64())]
 
 
-def _in_lanes(attendance: DataFrame) -> DataFrame:
-    """Leave out the blocks with nothing to compare, and give the visitors of the others a ``lane``."""
+def _in_parties(members: Iterable[_Member]) -> Iterator[list[_Member]]:
+    party, weight = [], 0
+    for member in members:
+        party.append(member)
+        if (weight := weight + max(member.size, MIN_WEIGHT)) >= BLOCK_WEIGHT:
+            yield party
+            party, weight = [], 0
+    if party:
+        yield party
+
+
+def _dealt(seats: DataFrame, loads: DataFrame) -> DataFrame:
+    return seats.join(loads, "doc_id").repartition("block", "lane").sortWithinPartitions(*_SEATS.names)
+
+
+def _lanes(batches: Iterator[pa.RecordBatch], members_of: Callable[[pa.RecordBatch], Iterable[_Member]]) -> Iterator:
+    """Of rows that were ``_dealt``: each block and lane, its residents, and its visitors a block's weight at a time."""
+
+    def seated(batch: pa.RecordBatch) -> Iterator[tuple]:
+        block, lane, visits = (batch[name].to_pylist() for name in ("block", "lane", "visits"))
+        return zip(zip(block, lane), visits, members_of(batch))
+
+    for (block, lane), present in itertools.groupby(itertools.chain.from_iterable(map(seated, batches)), itemgetter(0)):
+        roles = (map(itemgetter(2), rows) for _, rows in itertools.groupby(present, itemgetter(1)))
+        yield block, lane, list(next(roles)), _in_parties(next(roles, ()))
+
+
+def assign_lanes(attendance: DataFrame) -> DataFrame:
+    """Seat each ``doc_id`` that resides in or ``visits`` a ``block`` in a ``lane``, by its ``weight``.
+
+    Residents have a seat in every lane of their block. A block with nothing to compare has none.
+    """
     visitors = F.sum(F.when(F.col("visits"), F.col("weight")).otherwise(0))
     blocks = attendance.groupBy("block").agg(
         F.count("*").alias("present"), F.ceil(visitors / (_LANE_BLOCKS * BLOCK_WEIGHT)).alias("lanes")
@@ -101,32 +134,45 @@ def _in_lanes(attendance: DataFrame) -> DataFrame:
     return busy.select("block", F.explode(lanes).alias("lane"), "visits", "doc_id")
 
 
-def compare_in_blocks(
-    attendance: DataFrame, texts: DataFrame, words_per_shingle: int, orders: Broadcast, every_link: bool
-) -> DataFrame:
+def screen(seats: DataFrame, signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """The seats of those who have a candidate in their lane under all ``further`` orders. Only they need their text."""
+
+    def members_of(batch: pa.RecordBatch) -> Iterator[_Member]:
+        for doc_id, size, further in zip(*(batch[name].to_pylist() for name in ("doc_id", "size", "further"))):
+            yield _Member(doc_id, size, [np.frombuffer(prefix, np.uint32) for prefix in further])
+
+    def keep_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, lane, residents, visitors in _lanes(batches, members_of):
+            kept = set()
+            for guests in itertools.chain([residents] if lane == 0 else [], visitors):
+                candidates = _candidates(guests, residents, threshold)
+                for side, passed in ((guests, candidates.any(axis=1)), (residents, candidates.any(axis=0))):
+                    kept.update((block, lane, side is not residents, doc_id) for doc_id in _ids(side)[passed].tolist())
+            if kept:
+                yield pa.record_batch(list(zip(*kept)), schema=_SEATS)
+
+    return _dealt(seats, signatures).mapInArrow(keep_candidates, from_arrow_schema(_SEATS))
+
+
+def verify(seats: DataFrame, texts: DataFrame, words: int, orders: Broadcast, every_link: bool) -> DataFrame:
     """Links ``doc_a``, ``doc_b``, ``similarity`` among a block's residents, and between them and its visitors.
 
-    ``attendance`` has a ``block``, a ``doc_id``, its ``weight`` and whether it only ``visits``. ``orders`` holds the
-    fields of ``Orders``. Unless ``every_link`` is wanted, the rows only connect what is connected, without similarity.
+    ``orders`` holds the fields of ``Orders``. Unless ``every_link`` is wanted, the rows only connect what is connected,
+    and have no similarity.
     """
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for part in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-            block, lane, visits, ids = (part[name].to_pylist() for name in ("block", "lane", "visits", "doc_id"))
-            yield from zip(zip(block, lane), visits, zip(ids, shingle_sets(part["text"], words_per_shingle)))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ordering = Orders(*orders.value)
-        for (_, lane), present in itertools.groupby(members(batches), itemgetter(0)):
-            roles = (map(itemgetter(2), rows) for _, rows in itertools.groupby(present, itemgetter(1)))
-            residents = _Sets(next(roles), ordering)
-            guests = (_Sets(block, ordering) for block in _in_blocks(next(roles, ())))
-            if lane == 0 or not every_link:
-                guests = itertools.chain([residents], guests)
-            for columns in (_every_link if every_link else _spanning_stars)(residents, guests):
+
+        def members_of(batch: pa.RecordBatch) -> Iterator[_Member]:
+            for part in (batch[rows] for rows in text_slices(batch["text"])):
+                for doc_id, tokens in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], words)):
+                    yield _Member(doc_id, len(tokens), ordering.prefixes(tokens), tokens)
+
+        for _, lane, residents, visitors in _lanes(batches, members_of):
+            parties = itertools.chain([residents] if lane == 0 or not every_link else [], visitors)
+            for columns in (_every_link if every_link else _spanning_stars)(residents, parties, ordering.threshold):
                 if len(columns[0]):
                     yield pa.record_batch(columns, schema=_LINKS)
 
-    dealt = _in_lanes(attendance).join(texts, "doc_id").repartition("block", "lane")
-    ordered = dealt.sortWithinPartitions("block", "lane", "visits", "doc_id")
-    return ordered.mapInArrow(compare, "doc_a bigint, doc_b bigint, similarity double")
+    return _dealt(seats, texts).mapInArrow(find_links, from_arrow_schema(_LINKS))

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from gridseries.llm.batches import limit_batches, text_slices
 from gridseries.llm.components import connected_components
-from gridseries.llm.jaccard_blocks import BLOCK_WEIGHT, MIN_WEIGHT, compare_in_blocks
+from gridseries.llm.jaccard_blocks import BLOCK_WEIGHT, MIN_WEIGHT, assign_lanes, screen, verify
 from gridseries.llm.scratch import store, store_for_join, store_measured, store_only_result
 from gridseries.llm.shingles import SKETCH_SLOTS, Orders, shingle_sets, sketch_slots
 from gridseries.operators.ordered import keep_first
 from gridseries.operators.skew import join_summary
 
+_SIGNATURE = "doc_id bigint, size bigint, digest binary, prefix array<bigint>, further array<binary>"
+_MASK_BITS = 64
+
 
 def _frequency_levels(docs: DataFrame, words_per_shingle: int) -> np.ndarray:
     """A sketch of fixed size over all documents: the logarithm of how often shingles recur within batches.
@@ -75,7 +78,7 @@ class JaccardJoin:
         if not 0 < threshold <= 1 or min(words_per_shingle, orders) < 1:
             raise ValueError("The threshold must lie above 0 and up to 1, and the other parameters must be positive")
         self._words, self._threshold = words_per_shingle, Fraction(threshold).limit_denominator(10**6)
-        docs = docs.select(F.col("doc_id").cast("long"), "text")
+        self._docs = docs = docs.select(F.col("doc_id").cast("long"), "text")
         limit_batches(docs.sparkSession)
         levels = _frequency_levels(docs, words_per_shingle)
         self._orders = docs.sparkSession.sparkContext.broadcast((levels, orders, self._threshold))
@@ -92,7 +95,6 @@ class JaccardJoin:
                 F.greatest(F.max("size"), F.lit(MIN_WEIGHT)).alias("weight"),
             )
         )
-        self._texts = store(docs.join(self._candidates, "doc_id", "left_semi").distinct())
 
     def members(self) -> DataFrame:
         """Every row's ``doc_id``, ``n_shingles`` and ``class_id``."""
@@ -102,7 +104,7 @@ class JaccardJoin:
 
     def links(self) -> DataFrame:
         """Every link between two classes, once: ``class_a`` < ``class_b`` and their ``similarity``."""
-        found = self._compare(self._attendance(store(_in_blocks(self._candidates))), every_link=True)
+        found = self._verify(self._screened(store(_in_blocks(self._candidates))), every_link=True)
         ends = F.least("doc_a", "doc_b").alias("class_a"), F.greatest("doc_a", "doc_b").alias("class_b")
         return found.where("doc_a != doc_b").groupBy(*ends).agg(F.max("similarity").alias("similarity"))
 
@@ -116,33 +118,38 @@ class JaccardJoin:
         edges = []
         if (measures["slices"] or 0) > 2:
             crowded = _attending(homes.where("slices > 2"), "crowd", F.lit(0), visits=F.col("slice") > 0)
-            edges.append(store(self._compare(crowded)))
+            edges.append(store(self._verify(store(assign_lanes(crowded)))))
             homes = store(_in_blocks(self._with_clans(edges[0])))
-        edges.append(store(self._compare(self._attendance(homes))))
+        edges.append(store(self._verify(self._screened(homes))))
         connections = edges[0].union(edges[1]) if edges[1:] else edges[0]
         roots = connected_components(connections.select("doc_a", "doc_b")).toDF("class_id", "root")
         rooted = self.members().join(roots, "class_id", "left")
         return rooted.select("doc_id", "n_shingles", F.coalesce("root", "class_id").alias("component_id"), "class_id")
 
     def _sign(self, docs: DataFrame) -> DataFrame:
-        """The size, digest and first prefix of each row's set. A row that cannot be linked has no digest."""
+        """The size, digest and prefixes of each row's set. A row that cannot be linked has no digest.
+
+        The ``further`` prefixes keep 32 bits of each token, which can only let more candidates through.
+        """
         words, shared = self._words, self._orders
 
         def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             orders = Orders(*shared.value)
             for part in (batch[part] for batch in batches for part in text_slices(batch["text"])):
                 sets = shingle_sets(part["text"], words)
-                prefixes = [orders.prefix(tokens, 0).view(np.int64) for tokens in sets]
+                prefixes = list(map(orders.prefixes, sets))
+                further = [[prefix.astype(np.uint32).tobytes() for prefix in others] for _, *others in prefixes]
                 yield pa.record_batch(
                     {
                         "doc_id": part["doc_id"],
                         "size": list(map(len, sets)),
                         "digest": list(map(xxhash.xxh3_128_digest, sets)),
-                        "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                        "prefix": pa.array([first.view(np.int64) for first, *_ in prefixes], pa.list_(pa.int64())),
+                        "further": pa.array(further, pa.list_(pa.binary())),
                     }
                 )
 
-        signed = docs.mapInArrow(sign, "doc_id bigint, size bigint, digest binary, prefix array<bigint>")
+        signed = docs.mapInArrow(sign, _SIGNATURE)
         return signed.withColumn("digest", F.expr("if(size > 0 AND doc_id IS NOT NULL, digest, NULL)"))
 
     def _shared_postings(self) -> DataFrame:
@@ -163,20 +170,21 @@ class JaccardJoin:
     def _attendance(self, homes: DataFrame) -> DataFrame:
         """Each candidate at home, and as a visitor of the earlier blocks that hold one of its prefix tokens."""
         postings = self._postings.join(homes, "doc_id")
-        hosts = postings.groupBy("token", F.col("crowd").alias("host")).agg(
-            F.min("slice").alias("first"),
-            F.max("slice").alias("last"),
-            F.min("size").alias("smallest"),
-            F.max("reach").alias("farthest"),
-        )
+        host = F.col("crowd").alias("host")
+        hosts = postings.groupBy("token", host).agg(F.min("size").alias("smallest"), F.max("reach").alias("farthest"))
         offers = join_summary(postings, hosts, ["token"]).where(
             "reach >= smallest AND size <= farthest"
-            " AND (host < crowd OR host = crowd AND first < slice AND crowd.clan IS NULL)"
+            " AND (host < crowd OR host = crowd AND slice > 0 AND crowd.clan IS NULL)"
+        )
+        # Which of a crowd's slices hold a token is kept as bits, since near copies would repeat it for every token.
+        masks = postings.groupBy("token", host, F.expr(f"slice - slice % {_MASK_BITS} AS base")).agg(
+            F.expr(f"bit_or(shiftleft(1L, int(slice % {_MASK_BITS}))) AS mask")
         )
-        ranges = offers.groupBy("doc_id", "weight", "host").agg(
-            F.sequence(F.min("first"), F.max(F.expr("if(host = crowd, slice - 1, last)"))).alias("slices")
+        wanted = join_summary(offers, masks, ["token", "host"]).groupBy(*homes.columns, "host", "base")
+        slices = wanted.agg(F.bit_or("mask").alias("mask")).selectExpr(
+            "*", f"explode(filter(sequence(base, base + {_MASK_BITS - 1}), s -> getbit(mask, int(s - base)) = 1)) AS at"
         )
-        visits = _attending(ranges.withColumn("slice", F.explode("slices")), "host", "slice", visits=True)
+        visits = _attending(slices.where("host != crowd OR at < slice"), "host", "at", visits=True)
         return store(visits.union(_attending(homes, "crowd", "slice", visits=False)))
 
     def _with_clans(self, stars: DataFrame) -> DataFrame:
@@ -187,8 +195,13 @@ class JaccardJoin:
         clans = weights.where(F.col("total") > BLOCK_WEIGHT).select("centre", F.col("centre").alias("clan"))
         return join_summary(members, clans, ["centre"], "left")
 
-    def _compare(self, attendance: DataFrame, every_link: bool = False) -> DataFrame:
-        return compare_in_blocks(attendance, self._texts, self._words, self._orders, every_link)
+    def _screened(self, homes: DataFrame) -> DataFrame:
+        signatures = self._signatures.select("doc_id", "size", "further").join(homes, "doc_id", "left_semi")
+        return store(screen(assign_lanes(self._attendance(homes)), signatures.distinct(), self._threshold))
+
+    def _verify(self, seats: DataFrame, every_link: bool = False) -> DataFrame:
+        texts = self._docs.join(store_for_join(seats.select("doc_id").distinct(), 40), "doc_id", "left_semi")
+        return verify(seats, texts.distinct(), self._words, self._orders, every_link)
 
 
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:

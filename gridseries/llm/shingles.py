@@ -1,6 +1,7 @@
 """Sets of word shingles as sorted arrays of 64-bit tokens, and their prefixes under several global orders."""
 
 import functools
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 from typing import NamedTuple
@@ -67,12 +68,17 @@ class Orders(NamedTuple):
     count: int
     threshold: Fraction
 
-    def prefix(self, tokens: np.ndarray, order: int) -> np.ndarray:
-        """As many first tokens of a set as must include one of any set that is similar enough."""
-        length = len(tokens) * (self.threshold.denominator - self.threshold.numerator) // self.threshold.denominator + 1
-        if order:
-            tokens = tokens[np.argsort(_mix(tokens + np.uint64(order)))]
-        return tokens[np.argsort(self.levels[sketch_slots(tokens)], kind="stable")[:length]]
+    def prefixes(self, tokens: np.ndarray) -> list[np.ndarray]:
+        """Under each order, as many first tokens of a set as must include one of any set that is similar enough.
+
+        Within a level, the first order is that of the tokens themselves, and each further one that of another hash.
+        """
+        length = len(tokens) - math.ceil(self.threshold * len(tokens)) + 1
+        shuffled = (tokens[np.argsort(_mix(tokens + np.uint64(order)))] for order in range(1, self.count))
+        return [
+            ordered[np.argsort(self.levels[sketch_slots(ordered)], kind="stable")[:length]]
+            for ordered in (tokens, *shuffled)
+        ]
 
 
 def overlaps(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gridseries.llm import jaccard_join
+from gridseries.llm import jaccard_blocks, jaccard_join
 from gridseries.llm.components import connected_components
 from gridseries.llm.jaccard_join import JaccardJoin, drop_near_duplicates
 from gridseries.llm.shingles import SKETCH_SLOTS, Orders, overlaps, shingle_sets
@@ -43,7 +43,8 @@ def awkward_corpus():
 def test_links_and_components_equal_brute_force(spark, monkeypatch):
     # Blocks of some twenty documents make this corpus as crowded as a large one.
     monkeypatch.setattr(jaccard_join, "BLOCK_WEIGHT", 10_000)
-    monkeypatch.setattr("gridseries.llm.jaccard_blocks.BLOCK_WEIGHT", 10_000)
+    monkeypatch.setattr(jaccard_blocks, "BLOCK_WEIGHT", 10_000)
+    monkeypatch.setattr(jaccard_join, "_MASK_BITS", 4)
     texts = awkward_corpus()
     sets = [shingles(text, 3) for text in texts]
     classes = [sets.index(own) if own else n for n, own in enumerate(sets)]
@@ -63,7 +64,7 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
 def test_further_orders_reject_candidates_that_the_first_lets_through():
     sets = shingle_sets(pa.array([f"{prose(0, 20)} {prose(seed, 30)}" for seed in range(1, 60)]), 3)
     orders = Orders(np.zeros(SKETCH_SLOTS, np.int8), 3, Fraction(9, 10))
-    passing = [overlaps(*[[orders.prefix(tokens, order) for tokens in sets]] * 2) > 0 for order in range(3)]
+    passing = [overlaps(prefixes, prefixes) > 0 for prefixes in zip(*map(orders.prefixes, sets))]
     assert np.all(passing, axis=0).sum() < passing[0].sum()
 
 
