@@ -204,6 +204,16 @@ class JaccardJoin:
         return verify(seats, texts.distinct(), self._words, self._orders, every_link)
 
 
+def with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links`` to a join's members or components: how many other documents each is linked with, copies too."""
+    sizes = members.where("class_id IS NOT NULL").groupBy("class_id").agg(F.count("*").alias("documents"))
+    ends = links.selectExpr("stack(2, class_a, class_b, class_b, class_a) AS (own, class_id)")
+    partners = join_summary(ends, sizes, ["class_id"]).selectExpr("own AS class_id", "documents")
+    others = partners.union(sizes.withColumn("documents", F.col("documents") - 1))
+    counts = others.groupBy("class_id").agg(F.sum("documents").alias("n_links"))
+    return join_summary(members, counts, ["class_id"], "left").fillna({"n_links": 0})
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, threshold: float = 0.8) -> DataFrame:
     """``JaccardJoin.components``, stored, with the join's working tables removed."""
     return store_only_result(docs.sparkSession, lambda: JaccardJoin(docs, words_per_shingle, threshold).components())

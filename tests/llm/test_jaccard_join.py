@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 from fractions import Fraction
 
 import numpy as np
@@ -8,7 +9,8 @@ import pytest
 
 from gridseries.llm import jaccard_blocks, jaccard_join
 from gridseries.llm.components import connected_components
-from gridseries.llm.jaccard_join import JaccardJoin, drop_near_duplicates
+from gridseries.llm.jaccard_join import JaccardJoin, drop_near_duplicates, with_link_counts
+from gridseries.llm.scratch import store
 from gridseries.llm.shingles import SKETCH_SLOTS, Orders, overlaps, shingle_sets
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose
 from tests.support import assert_same_rows, frame, rows_of
@@ -57,7 +59,13 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
 
     join = JaccardJoin(numbered(spark, texts), words_per_shingle=3, threshold=0.8)
     assert rows_of(join.components()) == list(zip(itertools.count(), map(len, sets), components, classes))
-    assert_same_rows(rows_of(join.links()), links)
+    found = store(join.links())
+    assert_same_rows(rows_of(found), links)
+    n_links = Counter(classes)
+    for a, b, _ in links:
+        n_links.update({a: classes.count(b), b: classes.count(a)})
+    counted = rows_of(with_link_counts(join.members(), found), "doc_id", "n_links")
+    assert counted == [(n, n_links[own] - 1) for n, own in enumerate(classes)]
     assert len(links) > 10_000 and 0.8 in {link[2] for link in links}
 
 
