@@ -1,12 +1,17 @@
-"""Licence detection by the Dice coefficient of word bigrams, in built-in Spark functions alone."""
+"""Licence detection by the Dice coefficient of word bigrams, in built-in Spark functions alone.
 
+A passage can reach a template only if their sizes are close and it holds most of the template's bigrams. One pass over
+all texts finds the few in which that is possible, and only those are cut into passages and compared.
+"""
+
+import json
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridseries.llm.license_templates import TEMPLATES
+from gridseries.llm.scratch import store, store_for_join
 from gridseries.llm.tables import attach
 
 # The bigrams of the templates are broadcast. The whole SPDX list has about five million characters.
@@ -14,6 +19,11 @@ MAX_TEMPLATE_CHARS = 8_000_000
 
 # A line that holds only white space and comment marks ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!-]*+\n"
+_SENTENCE_END = r"[.!?]\s"
+# What cuts a text into paragraphs, sentences, and the sentences within each line.
+_BREAKS = (_PARAGRAPH_BREAK, rf"{_SENTENCE_END}|{_PARAGRAPH_BREAK}", rf"{_SENTENCE_END}|\n")
+# So many other lines, such as blank ones or the holder's name, may interrupt a quotation.
+_MAX_INTERRUPTION = 2
 # The years and the holder, which differ from copy to copy, up to the end of their sentence or line.
 _COPYRIGHT_STATEMENT = r"(?:copyright|©)[ (c)©]{0,8}\d{4}[^.\n]*"
 # Keeps rounding from excluding a passage that lies exactly on a bound.
@@ -25,44 +35,87 @@ def _normalised(text: Column | str) -> Column:
     return F.replace(F.replace(without_holder, F.lit("licenc"), F.lit("licens")), F.lit("https:"), F.lit("http:"))
 
 
-def _with_bigrams(passages: DataFrame) -> DataFrame:
+def _with_words(passages: DataFrame) -> DataFrame:
+    return passages.withColumn("words", F.array_remove(F.split("passage", r"[^\p{L}\p{N}]+"), "")).drop("passage")
+
+
+def _running_bigrams(passages: DataFrame) -> DataFrame:
+    """Replace each normalised ``passage`` by a row for each ``word``, the ``next`` one and their ``bigram``."""
+    pairs = F.inline_outer(F.arrays_zip("words", F.slice("words", 2, F.array_size("words")))).alias("word", "next")
+    neighbours = _with_words(passages).select("*", pairs).drop("words").where("next IS NOT NULL")
+    return neighbours.withColumn("bigram", F.xxhash64("word", "next"))
+
+
+def _distinct_bigrams(passages: DataFrame) -> DataFrame:
     """Replace each normalised ``passage`` by a row for each distinct ``bigram``, with their number as ``size``."""
-    words = F.array_remove(F.split("passage", r"[^\p{L}\p{N}]+"), "")
     pairs = "array_distinct(transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word)))"
-    sets = passages.withColumn("words", words).withColumn("bigrams", F.expr(pairs))
+    sets = _with_words(passages).withColumn("bigrams", F.expr(pairs))
     # Given a size that may be null or a plain explode, Spark would build each set once more, just to filter on it.
     sized = sets.withColumn("size", F.coalesce(F.array_size("bigrams"), F.lit(0)))
-    return sized.withColumn("bigram", F.explode_outer("bigrams")).drop("passage", "words", "bigrams")
+    return sized.withColumn("bigram", F.explode_outer("bigrams")).drop("words", "bigrams")
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> DataFrame:
-    """Each template's bigrams, with the least and greatest size that a passage can have and still reach it."""
+    """Each template's bigrams, with the least and greatest size that a passage can have and still reach it.
+
+    Such a passage also shares at least ``smallest`` of them, so it cannot miss all those that are marked ``telling``.
+    Any choice of these would be exact; the longest are taken since they are the rarest in prose.
+    """
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters")
-    licenses, texts = zip(*templates)
-    table = spark.createDataFrame(pa.table({"template": range(len(texts)), "license": licenses, "passage": texts}))
-    size, ratio = F.col("size"), min_dice / (2 - min_dice)
-    bounds = {"smallest": F.ceil(size * ratio - _SLACK), "largest": F.floor(size / ratio + _SLACK)}
-    bigrams = _with_bigrams(table.withColumn("passage", _normalised("passage")))
-    return bigrams.withColumns(bounds).withColumnRenamed("size", "template_size")
+    listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
+    table = spark.range(1, numPartitions=1).select(listed.alias("template", "pair"))
+    wordings = table.select("template", F.get("pair", 0).alias("license"), _normalised(F.get("pair", 1)))
+    bigrams = _running_bigrams(wordings.toDF("template", "license", "passage"))
+    distinct = bigrams.groupBy("template", "license", "bigram").agg(F.expr("max(length(word || next)) AS letters"))
+    template = Window.partitionBy("template")
+    size, ratio = F.count("*").over(template), min_dice / (2 - min_dice)
+    smallest = F.ceil(size * ratio - _SLACK)
+    return distinct.select(
+        "template",
+        "license",
+        "bigram",
+        size.alias("template_size"),
+        smallest.alias("smallest"),
+        F.floor(size / ratio + _SLACK).alias("largest"),
+        (F.row_number().over(template.orderBy(F.desc("letters"), "bigram")) <= size - smallest + 1).alias("telling"),
+    )
+
+
+def _text_key() -> Column:
+    return F.struct(F.unhex(F.sha2("text", 256)).alias("digest"))
 
 
-def _row_key() -> Column:
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+def _suspects(docs: DataFrame, index: DataFrame) -> DataFrame:
+    """The ``key`` and normalised ``whole`` of each distinct text that holds a telling bigram."""
+    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
+    bigrams = _running_bigrams(texts.select("text_hash", _normalised("text").alias("passage")))
+    telling = bigrams.join(F.broadcast(index.where("telling")), "bigram", "left_semi").select("text_hash").distinct()
+    # Texts whose hashes collide are merely both compared.
+    suspects = texts.join(store_for_join(telling, 40), "text_hash", "left_semi").select("text").distinct()
+    return store(suspects.select(_text_key().alias("key"), _normalised("text").alias("whole")))
 
 
-def _passages(docs: DataFrame) -> DataFrame:
-    """Each whole text, each of its paragraphs and each of their lines. ``part`` and ``line`` are 0 for the whole."""
+def _quotations(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each text's runs of several lines, from ``first`` to ``last``, that consist mostly of bigrams of templates."""
+    lines = texts.select("key", F.posexplode_outer(F.split("whole", "\n")).alias("line", "passage"))
+    known = _distinct_bigrams(lines).join(F.broadcast(index), "bigram", "left_semi")
+    quoting = known.groupBy("key", "line", "size").count().where("2 * count >= size")
+    numbers = quoting.groupBy("key").agg(F.sort_array(F.collect_list("line")).alias("lines"))
 
-    def whole_and_parts(whole: str, separator: str) -> Column:
-        parts = F.split(whole, separator)
-        return F.when(F.col(whole).rlike(separator), F.array_prepend(parts, F.col(whole))).otherwise(F.array(whole))
+    def ends(step: int) -> str:
+        return f"filter(lines, (line, i) -> nvl(abs(get(lines, i + {step}) - line) > {_MAX_INTERRUPTION + 1}, true))"
 
-    texts = docs.select(_row_key().alias("key"), _normalised("text").alias("whole"))
-    parts = texts.select("key", F.posexplode_outer(whole_and_parts("whole", _PARAGRAPH_BREAK)).alias("part", "content"))
-    has_paragraphs = (F.col("part") == 0) & F.col("content").rlike(_PARAGRAPH_BREAK)
-    lines = F.when(has_paragraphs, F.array("content")).otherwise(whole_and_parts("content", "\n"))
-    return parts.select("key", "part", F.posexplode_outer(lines).alias("line", "passage"))
+    runs = f"zip_with({ends(-1)}, {ends(1)}, (a, b) -> named_struct('first', a, 'last', b))"
+    return numbers.selectExpr("key", f"filter({runs}, run -> run.last > run.first) AS runs")
+
+
+def _passages(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """Each text's distinct passages, numbered in ``part``: the whole, its lines and other pieces, and quotations."""
+    lined = texts.join(_quotations(texts, index), "key", "left").withColumn("lines", F.split("whole", "\n"))
+    quoted = "transform(nvl(runs, array()), r -> array_join(slice(lines, r.first + 1, r.last - r.first + 1), ' '))"
+    passages = F.concat(F.array("whole"), "lines", *(F.split("whole", pattern) for pattern in _BREAKS), F.expr(quoted))
+    return lined.select("key", F.posexplode_outer(F.array_distinct(passages)).alias("part", "passage"))
 
 
 def scan_licenses(
@@ -70,23 +123,24 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses`` to every row: each ``license`` that some passage resembles, with its ``dice``, best first.
 
-    ``templates`` are pairs of an identifier and a wording. A passage is the whole text, a paragraph or a line, without
-    regard to case, punctuation and copyright statements. It counts for the template that it is closest to, if it
-    reaches ``min_dice``; ties go to the smaller identifier. A null or empty text has no licences, and repeated rows
-    get equal answers. Texts are not shuffled for the scan; only pairs that share a bigram within the size bounds are.
+    ``templates`` are pairs of an identifier and a wording. A passage is the whole text, a paragraph, a line, a sentence
+    or a run of lines that quote the templates, without regard to case, punctuation and copyright statements. It counts
+    for the template that it is closest to, if it reaches ``min_dice``; ties go to the smaller identifier. Texts of any
+    length are scanned whole, and a null or empty one has no licences. Copies are compared once and get equal answers.
+    All other columns stay, and no rows give no rows.
     """
-    index = F.broadcast(_template_index(docs.sparkSession, templates, min_dice))
-    bigrams = _with_bigrams(_passages(docs))
-    shared = bigrams.join(index, "bigram").where(F.col("size").between(F.col("smallest"), F.col("largest")))
-    # A set, since repeated rows have one key. It is no larger than the template.
-    overlaps = shared.groupBy("key", "part", "line", "size", "template", "license", "template_size").agg(
-        F.size(F.collect_set("bigram")).alias("overlap")
-    )
-    scored = overlaps.withColumn("dice", 2 * F.col("overlap") / (F.col("size") + F.col("template_size")))
+    if not 0 < min_dice <= 1:
+        raise ValueError("The least Dice coefficient must lie above 0 and up to 1")
+    index = store(_template_index(docs.sparkSession, templates, min_dice))
+    bigrams = _distinct_bigrams(_passages(_suspects(docs, index), index))
+    shared = bigrams.join(F.broadcast(index), "bigram").where("size BETWEEN smallest AND largest")
+    overlaps = shared.groupBy("key", "part", "size", "template", "license", "template_size").count()
+    scored = overlaps.withColumn("dice", 2 * F.col("count") / (F.col("size") + F.col("template_size")))
     ranked = F.struct((-F.col("dice")).alias("rank"), "license")
     matches = scored.where(F.col("dice") >= min_dice - _SLACK)
-    closest = matches.groupBy("key", "part", "line").agg(F.min(ranked).alias("match"))
+    closest = matches.groupBy("key", "part").agg(F.min(ranked).alias("match"))
     best = closest.groupBy("key", "match.license").agg(F.min("match").alias("match"))
     in_order = "transform(sort_array(collect_list(match)), m -> named_struct('license', m.license, 'dice', -m.rank))"
     found = best.groupBy("key").agg(F.expr(in_order).alias("licenses"))
-    return attach(docs, _row_key(), found).withColumn("licenses", F.coalesce("licenses", F.array()))
+    found = store_for_join(found, 128 + 2 * F.octet_length(F.to_json("licenses")))
+    return attach(docs, _text_key(), found).withColumn("licenses", F.coalesce("licenses", F.array()))

@@ -99,4 +99,5 @@ _OPENINGS = ("Licensed under", "Released under", "This work is licensed under")
 TEMPLATES = (
     *((license_id, text) for license_id, texts in _TEXTS.items() for text in texts),
     *((license_id, f"{lead} {name}.") for license_id, names in _NAMES.items() for name in names for lead in _OPENINGS),
+    *((license_id, f"SPDX-License-Identifier: {license_id}") for license_id in (*_NAMES, "Unlicense")),
 )

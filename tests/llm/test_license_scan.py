@@ -4,7 +4,7 @@ import textwrap
 
 import pytest
 
-from gridseries.llm import queries
+from gridseries.llm import queries, scratch
 from gridseries.llm.license_scan import scan_licenses
 from gridseries.llm.license_templates import TEMPLATES
 from tests.llm.support import ODD_TEXTS, documents, numbered, prose
@@ -56,6 +56,36 @@ def test_notices_headers_and_whole_texts_are_recognised(spark):
     assert [names for _, names, _ in found[2:]] == list(cases.values())
 
 
+def test_licences_are_found_within_prose_and_across_the_paragraphs_of_a_header(spark):
+    def header(name):
+        text = max((text for license_id, text in TEMPLATES if license_id == name), key=len)
+        paragraphs = re.split(r"\s(?=\d\. |THIS SOFTWARE IS)", " ".join(text.split()))
+        return "\n#\n".join(textwrap.indent(textwrap.fill(paragraph, 70), "# ") for paragraph in paragraphs)
+
+    code = "\n".join(prose(line, 8) for line in range(200))
+    cases = {
+        f"{code}\n{header('BSD-2-Clause')}\n{code}": ["BSD-2-Clause"],
+        f"{header('BSD-3-Clause')}\n{code}\n{header('MIT')}\n{code}": ["BSD-3-Clause", "MIT"],
+        f"{prose(0, 50)}. Released under the MIT License. {prose(1, 50)}": ["MIT"],
+        f"{prose(0, 50)}! Licensed under the Apache\nLicense, Version 2.0. {prose(1, 50)}": ["Apache-2.0"],
+        f"{prose(0, 50)}\nLicensed under CC BY 4.0. {prose(1, 50)}": ["CC-BY-4.0"],
+        f"// SPDX-License-Identifier: GPL-2.0-only\n{code}": ["GPL-2.0"],
+        f"// SPDX-License-Identifier: EPL-2.0\n{code}": [],
+        f"Released under\nthe MIT License\n{prose(0, 2)}\n\n\n" * 20_000: ["MIT"],
+    }
+    found = rows_of(scan_licenses(numbered(spark, cases)), "doc_id", "licenses.license")
+    assert [names for _, names in found] == list(cases.values())
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
+def test_a_match_by_the_shortest_bigrams_alone_is_not_screened_out(spark, min_dice):
+    words = ["w" * length for length in range(1, 14)]
+    texts = numbered(spark, [" ".join(words[: shared + 1]) for shared in range(13)])
+    found = rows_of(scan_licenses(texts, [("L", " ".join(words))], min_dice), "doc_id", "licenses.dice")
+    dices = [2 * shared / (shared + 12) for shared in range(13)]
+    assert found == [(shared, [dice] * (dice >= min_dice)) for shared, dice in enumerate(dices)]
+
+
 def test_equal_templates_tie_by_name_and_no_documents_give_no_rows(spark):
     tied = [("B", "free for all"), ("A", "Free, for all!")]
     assert rows_of(scan_licenses(numbered(spark, ["free for all"]), tied), "licenses.license") == [(["A"],)]
@@ -64,6 +94,9 @@ def test_equal_templates_tie_by_name_and_no_documents_give_no_rows(spark):
         scan_licenses(documents(spark, []), [("huge", "x" * 9_000_000)])
 
 
-def test_the_scan_runs_no_python_and_builds_each_set_once(spark, data_root, as_on_a_cluster):
-    plan = queries.document_licenses(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+def test_the_scan_runs_no_python_and_builds_each_set_once(spark, data_root, as_on_a_cluster, monkeypatch):
+    steps, materialize = [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda df, **options: steps.append(df) or materialize(df, **options))
+    steps.append(queries.document_licenses(spark, str(data_root / "sf0.001")))
+    plan = "\n".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|Filter .*array_distinct", plan)
