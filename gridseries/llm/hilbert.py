@@ -35,9 +35,18 @@ class Curve(NamedTuple):
 
     @classmethod
     def fitted(cls, sample: np.ndarray, random: np.random.Generator) -> "Curve":
-        """A curve whose grid covers the sample, shifted at random so that its seams differ from those of others."""
+        """A curve whose grid covers the sample, shifted at random so that its seams differ from those of others.
+
+        One step of subspace iteration turns the random axes towards the directions in which the sample varies most.
+        More steps would make all curves alike.
+        """
         dimension = sample.shape[1]
-        axes = np.linalg.qr(random.standard_normal((dimension, min(dimension, _MAX_AXES))))[0]
+        offsets = sample - np.median(sample, axis=0)
+        # Each vector counts by its direction alone, so that one huge outlier cannot claim the axes.
+        lengths = np.linalg.norm(offsets, axis=1, keepdims=True)
+        directions = offsets / np.where(lengths > 0, lengths, 1.0)
+        start = random.standard_normal((dimension, min(dimension, _MAX_AXES)))
+        axes = np.linalg.qr(start + directions.T @ (directions @ start) * dimension)[0]
         low, median, high = np.percentile(sample @ axes, [16, 50, 84], axis=0)
         spread = np.where(high > low, (high - low) / 2, 1.0)
         return cls(axes, median + spread * random.uniform(-0.5, 0.5, len(spread)), spread)

@@ -8,7 +8,7 @@ import pytest
 from gridseries.llm import curve_search, exact_search, queries
 from gridseries.llm.curve_search import CurveSearch, approximate_neighbours
 from gridseries.llm.exact_search import exact_top_k, to_fixed_point
-from gridseries.llm.hilbert import hilbert_index
+from gridseries.llm.hilbert import Curve, hilbert_index
 from tests.support import assert_same_rows, frame, rows_of
 
 UNUSABLE = [None, [], [1.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
@@ -42,6 +42,17 @@ def test_the_hilbert_curve_visits_every_cell_by_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(places)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_a_curve_follows_the_directions_of_its_sample_despite_an_outlier():
+    random = np.random.default_rng(0)
+    signal = random.normal(size=(2000, 8)) @ random.normal(size=(8, 128))
+    sample = signal + 1.5 * random.normal(size=signal.shape)
+    sample[:20] = 1e30 * random.normal(size=(20, 128))
+    axes = Curve.fitted(sample, random).axes
+    assert axes.T @ axes == pytest.approx(np.eye(14), abs=1e-9)
+    # Axes drawn blindly would keep 14 parts in 128.
+    assert np.square(signal @ axes).sum() > 0.8 * np.square(signal).sum()
+
+
 def test_recall_on_the_sample_vectors(spark, data_root):
     matrix = np.array(pq.read_table(data_root / "sf0.1/embeddings.parquet").sort_by("vec_id")["embedding"].to_pylist())
     assert recall(rows_of(queries.nearest_embeddings(spark, str(data_root / "sf0.1"))), matrix, 100) >= 0.9
