@@ -35,24 +35,17 @@ def _normalised(text: Column | str) -> Column:
     return F.replace(F.replace(without_holder, F.lit("licenc"), F.lit("licens")), F.lit("https:"), F.lit("http:"))
 
 
-def _with_words(passages: DataFrame) -> DataFrame:
-    return passages.withColumn("words", F.array_remove(F.split("passage", r"[^\p{L}\p{N}]+"), "")).drop("passage")
-
-
-def _running_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace each normalised ``passage`` by a row for each ``word``, the ``next`` one and their ``bigram``."""
-    pairs = F.inline_outer(F.arrays_zip("words", F.slice("words", 2, F.array_size("words")))).alias("word", "next")
-    neighbours = _with_words(passages).select("*", pairs).drop("words").where("next IS NOT NULL")
-    return neighbours.withColumn("bigram", F.xxhash64("word", "next"))
+def _words(normalised: Column | str) -> Column:
+    return F.array_remove(F.split(normalised, r"[^\p{L}\p{N}]+"), "")
 
 
 def _distinct_bigrams(passages: DataFrame) -> DataFrame:
     """Replace each normalised ``passage`` by a row for each distinct ``bigram``, with their number as ``size``."""
     pairs = "array_distinct(transform(slice(words, 2, size(words)), (word, i) -> xxhash64(words[i], word)))"
-    sets = _with_words(passages).withColumn("bigrams", F.expr(pairs))
+    sets = passages.withColumn("words", _words("passage")).withColumn("bigrams", F.expr(pairs))
     # Given a size that may be null or a plain explode, Spark would build each set once more, just to filter on it.
     sized = sets.withColumn("size", F.coalesce(F.array_size("bigrams"), F.lit(0)))
-    return sized.withColumn("bigram", F.explode_outer("bigrams")).drop("words", "bigrams")
+    return sized.withColumn("bigram", F.explode_outer("bigrams")).drop("passage", "words", "bigrams")
 
 
 def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], min_dice: float) -> DataFrame:
@@ -65,8 +58,9 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], m
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters")
     listed = F.posexplode(F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>"))
     table = spark.range(1, numPartitions=1).select(listed.alias("template", "pair"))
-    wordings = table.select("template", F.get("pair", 0).alias("license"), _normalised(F.get("pair", 1)))
-    bigrams = _running_bigrams(wordings.toDF("template", "license", "passage"))
+    wordings = table.withColumns({"license": F.get("pair", 0), "words": _words(_normalised(F.get("pair", 1)))})
+    pairs = F.inline(F.arrays_zip("words", F.slice("words", 2, F.array_size("words")))).alias("word", "next")
+    bigrams = wordings.select("*", pairs).where("next IS NOT NULL").withColumn("bigram", F.xxhash64("word", "next"))
     distinct = bigrams.groupBy("template", "license", "bigram").agg(F.expr("max(length(word || next)) AS letters"))
     template = Window.partitionBy("template")
     size, ratio = F.count("*").over(template), min_dice / (2 - min_dice)
@@ -87,12 +81,18 @@ def _text_key() -> Column:
 
 
 def _suspects(docs: DataFrame, index: DataFrame) -> DataFrame:
-    """The ``key`` and normalised ``whole`` of each distinct text that holds a telling bigram."""
-    texts = docs.select(F.xxhash64("text").alias("text_hash"), "text")
-    bigrams = _running_bigrams(texts.select("text_hash", _normalised("text").alias("passage")))
-    telling = bigrams.join(F.broadcast(index.where("telling")), "bigram", "left_semi").select("text_hash").distinct()
-    # Texts whose hashes collide are merely both compared.
-    suspects = texts.join(store_for_join(telling, 40), "text_hash", "left_semi").select("text").distinct()
+    """The ``key`` and normalised ``whole`` of each distinct text that holds a telling bigram.
+
+    The test is a filter of the scan, so no other text is shuffled. Its list is bounded by ``MAX_TEMPLATE_CHARS``.
+    """
+    telling = [bigram for (bigram,) in index.where("telling").select("bigram").distinct().collect()]
+
+    def holds_one(words: Column) -> Column:
+        later = F.slice(words, 2, F.array_size(words))
+        return F.array_contains(F.transform(later, lambda word, i: F.xxhash64(words[i], word).isin(telling)), True)
+
+    # As the argument of a function the words are split once, and not anew for each bigram.
+    suspects = docs.where(F.exists(F.array(_words(_normalised("text"))), holds_one)).select("text").distinct()
     return store(suspects.select(_text_key().alias("key"), _normalised("text").alias("whole")))
 
 
