@@ -5,6 +5,7 @@ around it on any curve, and these are reranked by their true distance. How wide
 so it is set by measuring a sample of the queries against brute force.
 """
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridseries.llm.hilbert import KEY_BITS, Curve
-from gridseries.llm.scratch import store, store_measured
+from gridseries.llm.scratch import store, store_measured, store_only_result
 from gridseries.llm.vectors import as_matrix, ranked, usable_vectors, usual_dimension
 from gridseries.operators.ordered import number_rows
 
@@ -63,10 +64,10 @@ class CurveSearch:
             usable_vectors(rows.where(nonzero), dimension).withColumn("indexed", F.lit(role))
             for rows, role in ((vectors, True), (queries, False))
         )
-        self._points, measures = store_measured(indexed.unionByName(asked))
-        self._length = max(measures["rows"], 1)
+        points, measures = store_measured(indexed.unionByName(asked))
+        self._curves, self._length = curves, max(measures["rows"], 1)
 
-        sample = as_matrix(_sample(self._points.where("indexed"), sample_rows)["embedding"], dimension)
+        sample = as_matrix(_sample(points.where("indexed"), sample_rows)["embedding"], dimension)
         random = np.random.default_rng(seed)
         fitted = [Curve.fitted(sample if len(sample) else np.zeros((1, dimension)), random) for _ in range(curves)]
 
@@ -77,11 +78,14 @@ class CurveSearch:
                     keys = pa.array(number << KEY_BITS | curve.keys(matrix))
                     yield batch.select(["vec_id", "indexed"]).append_column("key", keys)
 
-        keys = store(self._points.mapInArrow(locate, "vec_id bigint, indexed boolean, key bigint"))
-        # A query precedes the vectors with its own key, so that of many copies it sees those with the smallest ids.
-        numbered = number_rows(keys, ["key", "indexed", "vec_id"])
-        places = F.transform(F.sort_array(F.collect_list("position")), lambda position: (position - 1) % self._length)
-        self._places = store(numbered.groupBy("vec_id", "indexed").agg(places.alias("places")))
+        def with_places() -> DataFrame:
+            keys = store(points.mapInArrow(locate, "vec_id bigint, indexed boolean, key bigint"))
+            # A query precedes the vectors with its own key, so that of many copies it sees those with the smallest ids.
+            numbered = number_rows(keys, ["key", "indexed", "vec_id"])
+            places = F.transform(F.sort_array(F.collect_list("position")), lambda number: (number - 1) % self._length)
+            return points.join(numbered.groupBy("vec_id", "indexed").agg(places.alias("places")), ["vec_id", "indexed"])
+
+        self._points = store_only_result(points.sparkSession, with_places)
 
     def window_for(self, recall: float, k: int, sample_queries: int = 200) -> int:
         """The narrowest window in which a sample of the queries finds this share of its true ``k`` nearest."""
@@ -93,18 +97,20 @@ class CurveSearch:
                 ids, matrix = batch["vec_id"].to_numpy(), as_matrix(batch["embedding"], dimension)
                 yield _found([_nearest(*probe, ids, matrix, k) for probe in probes])
 
-        truth = ranked(self._points.where("indexed").mapInArrow(brute_force, _FOUND), ["score", "vec_id"], k)
-        asked = self._places.where("NOT indexed").selectExpr("vec_id AS query_id", "places AS query_places")
-        pairs = truth.join(self._places.where("indexed"), "vec_id").join(asked, "query_id")
+        indexed = self._points.where("indexed")
+        truth = ranked(indexed.drop("places").mapInArrow(brute_force, _FOUND), ["score", "vec_id"], k)
+        asked = self._points.where("NOT indexed").selectExpr("vec_id AS query_id", "places AS query_places")
+        pairs = truth.join(indexed, "vec_id").join(asked, "query_id")
         gaps = pairs.selectExpr("array_min(zip_with(places, query_places, (a, b) -> abs(a - b)))").toArrow()[0]
         # Even at the end of a curve, with a query beside each vector, the window must hold k others.
         return max(2 * (k + 1), int(np.quantile(gaps, recall, method="higher")) if len(gaps) else 0)
 
-    def nearest(self, k: int, window: int) -> DataFrame:
+    def nearest(self, k: int, window: int, curves_per_pass: int = 4) -> DataFrame:
         """Each query's ``k`` nearest among the vectors up to ``window`` places away on some curve, but for its own id.
 
         The columns are ``query_id``, ``rank``, ``vec_id`` and ``score``, the Euclidean distance in double precision.
-        Ties go to the smaller id.
+        Ties go to the smaller id. Each curve needs a shuffled copy of the vectors, so ``curves_per_pass`` bounds the
+        copies on disk at one time, and what a lost executor costs. It does not change the result.
         """
         dimension = self._dimension
 
@@ -120,14 +126,17 @@ class CurveSearch:
                 parts.append(_nearest(query_id, query, ids[near], matrix[near], k))
             return pa.table(_found(parts))
 
-        placed = self._points.join(self._places, ["vec_id", "indexed"]).select(
-            *self._points.columns, F.posexplode("places").alias("curve", "place")
-        )
         reach = f"if(indexed, 0, {window})"
         first, last = f"greatest(place - {reach}, 0)", f"least(place + {reach}, {self._length})"
         stretches = F.expr(f"sequence({first} DIV {_STRETCH_ROWS}, {last} DIV {_STRETCH_ROWS})")
-        dealt = placed.withColumn("stretch", F.explode(stretches))
-        found = dealt.groupBy("curve", "stretch").applyInArrow(search, _FOUND)
+        placed = self._points.select("vec_id", "indexed", "embedding", F.posexplode("places").alias("curve", "place"))
+
+        def search_from(curve: int) -> DataFrame:
+            dealt = placed.where(F.col("curve").between(curve, curve + curves_per_pass - 1))
+            groups = dealt.withColumn("stretch", F.explode(stretches)).groupBy("curve", "stretch")
+            return store(groups.applyInArrow(search, _FOUND))
+
+        found = functools.reduce(DataFrame.union, map(search_from, range(0, self._curves, curves_per_pass)))
         return ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), ["score", "vec_id"], k)
 
 
