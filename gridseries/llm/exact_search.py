@@ -18,10 +18,16 @@ from pyspark.sql.types import IntegralType
 from gridseries.llm.scratch import store, store_measured
 from gridseries.llm.vectors import as_matrix, ranked, usable_vectors, usual_dimension
 from gridseries.operators.ordered import first_rows
+from gridseries.storage.workspace import join_hint
 
 _CELL_BITS = 6
 _PAGE_ROWS = 8192
 _BLOCK_QUERIES = 256
+# A task holds about so many pages and queries, however many there are in all.
+_TILE_PAGES = 16
+_TILE_QUERIES = 4096
+# Each group of queries needs a shuffled copy of the file. At most so many are on disk at one time.
+_FILE_COPIES = 8
 # How many exact vectors a query has read after each pass, per wanted result. A last pass reads all that is left.
 _READS_PER_RESULT = (8, 128)
 # No product of two vectors with less than this squared length overflows.
@@ -53,45 +59,94 @@ def _approximation_file(vectors: DataFrame, dimension: int, pages: int) -> DataF
     return paged.applyInArrow(approximate, "page bigint, ids array<bigint>, marks binary, cells binary")
 
 
-def _bounds(queries: np.ndarray, rows: int, marks: bytes, cells: bytes) -> np.ndarray:
-    """The highest score that each query can have with each vector of a page."""
-    dimension = queries.shape[1]
+def _cell_edges(rows: int, marks: bytes, cells: bytes, dimension: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector of a page as its cells' upper and then lower edges, and per axis a margin for rounding errors."""
     edges, axes = np.frombuffer(marks).reshape(-1, dimension), np.arange(dimension)
     bits = np.unpackbits(np.frombuffer(cells, np.uint8), count=rows * dimension * _CELL_BITS)
     numbers = np.packbits(bits.reshape(rows, dimension, _CELL_BITS), axis=-1, bitorder="little")[..., 0]
-    rounding = np.abs(queries) @ np.abs(edges).max(axis=0) * (4 * dimension * np.finfo(float).eps)
-    highest = queries.clip(min=0) @ edges[numbers + 1, axes].T + queries.clip(max=0) @ edges[numbers, axes].T
-    return highest + rounding[:, None]
-
-
-def _scan(file: DataFrame, pages: int, queries: DataFrame, blocks: int, dimension: int, limit: int | None) -> DataFrame:
-    """Per query, the first ``limit`` vectors by ``bound`` and id, of those that might displace its k-th so far."""
+    margins = np.abs(edges).max(axis=0) * (4 * dimension * np.finfo(float).eps)
+    return np.hstack([edges[numbers + 1, axes], edges[numbers, axes]]), margins
+
+
+class _Shortlist:
+    """Per query of a block, the first ``limit`` vectors by bound and id, of those that might displace its ``kth``."""
+
+    _EMPTY = (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+
+    def __init__(self, queries: pa.Table, dimension: int, limit: int | None):
+        self._query_ids, self._queries = queries["query_id"].to_numpy(), as_matrix(queries["embedding"], dimension)
+        self._kth_scores = queries["kth_score"].fill_null(-math.inf).to_numpy()
+        self._kth_ids = queries["kth_id"].fill_null(0).to_numpy()
+        self._least_bounds, self._limit, self._entries = self._kth_scores.copy(), limit, self._EMPTY
+
+    def add_page(self, ids: np.ndarray, edges: np.ndarray, margins: np.ndarray) -> None:
+        """Consider the vectors of a page, by the highest score that each query can have with them."""
+        queries, least, limit = self._queries, self._least_bounds, self._limit
+        bounds = np.hstack([queries.clip(min=0), queries.clip(max=0)]) @ edges.T
+        bounds += (np.abs(queries) @ margins)[:, None]
+        if limit and limit < len(ids):
+            unset = np.isneginf(least)
+            least[unset] = np.partition(bounds[unset], -limit)[:, -limit]
+        rows, columns = np.divmod(np.flatnonzero(bounds >= least[:, None]), len(ids))
+        ids, bounds = ids[columns], bounds[rows, columns]
+        open_ = (bounds > self._kth_scores[rows]) | (ids <= self._kth_ids[rows])
+        rows, ids, bounds = map(np.concatenate, zip(self._entries, (rows[open_], ids[open_], bounds[open_])))
+        if limit:
+            order = np.lexsort((ids, -bounds, rows))
+            positions = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
+            kept, last = order[positions <= limit], order[positions == limit]
+            least[rows[last]] = bounds[last]
+            rows, ids, bounds = rows[kept], ids[kept], bounds[kept]
+        self._entries = rows, ids, bounds
+
+    def take(self) -> pa.RecordBatch:
+        """Hand over the entries, and start again without any."""
+        (rows, ids, bounds), self._entries = self._entries, self._EMPTY
+        return pa.record_batch({"query_id": self._query_ids[rows], "vec_id": ids, "bound": bounds})
+
+
+def _scan(file: DataFrame, pages: int, queries: DataFrame, count: int, dimension: int, limit: int | None) -> DataFrame:
+    """Per query, the first ``limit`` vectors by ``bound`` and id, of those that might displace its k-th so far.
+
+    The pages are dealt into shelves and the ``count`` queries into groups. Each shelf meets each group in one task.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in (tile for batch in batches for tile in batch.to_struct_array()):
-            ids, asked = tile["ids"].values.to_numpy(), tile["queries"].values
-            matrix = as_matrix(asked.field("embedding"), dimension)
-            bounds = _bounds(matrix, len(ids), tile["marks"].as_py(), tile["cells"].as_py())
-            chosen = []
-            for row, kth in zip(bounds, asked.field("kth").to_pylist()):
-                open_ = (row > kth["score"]) | (row == kth["score"]) & (ids <= kth["vec_id"]) if kth else True
-                cut = np.partition(row, -limit)[-limit] if limit and limit < len(ids) else -math.inf
-                best = np.flatnonzero(open_ & (row >= cut))
-                chosen.append(best[np.lexsort((ids[best], -row[best]))[:limit]])
-            rows, columns = np.repeat(np.arange(len(chosen)), list(map(len, chosen))), np.concatenate(chosen)
-            yield pa.record_batch(
-                {"query_id": asked.field("query_id").take(rows), "vec_id": ids[columns], "bound": bounds[rows, columns]}
-            )
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("block")
-    grouped = queries.groupBy(block).agg(F.collect_list(F.struct("query_id", "embedding", "kth")).alias("queries"))
-    for_each_page = grouped.withColumn("page", each_of(pages))
-    tiles = file.withColumn("block", each_of(blocks)).join(for_each_page, ["page", "block"])
-    bounded = tiles.mapInArrow(scan, "query_id bigint, vec_id bigint, bound double")
-    return first_rows(bounded, ["query_id"], [F.desc("bound"), "vec_id"], limit) if limit else bounded
+        tile = pa.Table.from_batches(list(batches))
+        asked = tile.filter(tile["query_id"].is_valid())
+        starts = range(0, len(asked), _BLOCK_QUERIES)
+        blocks = [_Shortlist(asked.slice(start, _BLOCK_QUERIES), dimension, limit) for start in starts]
+        shelf = tile.filter(tile["query_id"].is_null())
+        for ids, marks, cells in zip(shelf["ids"], shelf["marks"], shelf["cells"]):
+            page = ids.values.to_numpy(), *_cell_edges(len(ids), marks.as_py(), cells.as_py(), dimension)
+            for block in blocks:
+                block.add_page(*page)
+                if not limit:
+                    yield block.take()
+        yield from (block.take() for block in blocks)
+
+    def each_of(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    groups, cores = count // _TILE_QUERIES + 1, file.sparkSession.sparkContext.defaultParallelism
+    kth = "double(kth.score) AS kth_score", "kth.vec_id AS kth_id"
+    grouped = queries.selectExpr("query_id", "embedding", *kth, f"pmod(xxhash64(query_id), {groups}) AS group")
+
+    def scan_from(first: int) -> DataFrame:
+        copies = min(_FILE_COPIES, groups - first)
+        shelves = min(pages, max(math.ceil(pages / _TILE_PAGES), cores // copies))
+        shelved = file.select("ids", "marks", "cells", (F.col("page") % shelves).alias("shelf"))
+        asked = grouped.withColumn("group", F.col("group") - first).where(F.col("group").between(0, copies - 1))
+        dealt = shelved.withColumn("group", each_of(copies)).unionByName(
+            asked.withColumn("shelf", each_of(shelves)), allowMissingColumns=True
+        )
+        tiles = dealt.withColumn("tile", F.expr(f"int(group * {shelves} + shelf)"))
+        tiles = tiles.repartitionById(copies * shelves, "tile").groupBy("tile")
+        bounded = tiles.applyInArrow(scan, "query_id bigint, vec_id bigint, bound double")
+        return first_rows(bounded, ["query_id"], [F.desc("bound"), "vec_id"], limit) if limit else bounded
+
+    *earlier, last = map(scan_from, range(0, groups, _FILE_COPIES))
+    return functools.reduce(DataFrame.union, map(store, earlier), last)
 
 
 def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -110,29 +165,34 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame
         usable = usable_vectors(rows.where(squared_length < _MAX_SQUARED_LENGTH[number]), dimension)
         return usable.withColumn("embedding", F.col("embedding").cast(f"array<{number}>"))
 
+    def for_join(rows: DataFrame, count: int) -> DataFrame:
+        """Spark would broadcast by the size of the files, but vectors unpack to many times that."""
+        return rows.hint(join_hint(rows.sparkSession, count * (8 * dimension + 96)))
+
     # Equal vectors tie for every query, so only their first k ids, and one more in place of the query, can be results.
     exact, measures = store_measured(first_rows(prepared(vectors), ["embedding"], ["vec_id"], k + 1).drop("position"))
     pages = measures["rows"] // _PAGE_ROWS + 1
-    file = store(_approximation_file(exact, dimension, pages))
+    file, by_id = store(_approximation_file(exact, dimension, pages)), for_join(exact, measures["rows"])
     no_kth = F.lit(None).cast(f"struct<score {number}, vec_id bigint>").alias("kth")
     pending, measures = store_measured(prepared(queries).select(F.col("vec_id").alias("query_id"), "embedding", no_kth))
 
     score = F.expr(f"aggregate(zip_with(query, embedding, (a, b) -> a * b), {number}(0), (sum, x) -> sum + x)")
     results = []
     for limit in (*(k * reads for reads in _READS_PER_RESULT), None):
-        asked = pending.select("query_id", F.col("embedding").alias("query"))
-        wanted = _scan(file, pages, pending, measures["rows"] // _BLOCK_QUERIES + 1, dimension, limit)
-        read = wanted.join(exact, "vec_id").join(asked, "query_id").withColumn("score", score)
+        asked = for_join(pending.select("query_id", F.col("embedding").alias("query")), measures["rows"])
+        wanted = _scan(file, pages, pending, measures["rows"], dimension, limit)
+        read = wanted.join(by_id, "vec_id").join(asked, "query_id").withColumn("score", score)
         read = store(read.drop("query", "embedding"))
         best = ranked(read.where("vec_id != query_id"), [F.desc("score"), "vec_id"], k)
         if not limit:
             results.append(best)
             break
         kth = best.where(F.col("rank") == k).select("query_id", F.struct("score", "vec_id").alias("kth"))
-        last_read = read.where(F.col("position") == limit).join(kth, "query_id")
+        last_read = read.where(F.col("position") == limit).join(kth.hint("merge"), "query_id")
         uncertain = last_read.where("bound > kth.score OR bound = kth.score AND vec_id < kth.vec_id")
-        pending, measures = store_measured(pending.drop("kth").join(uncertain.select("query_id", "kth"), "query_id"))
-        results.append(best.join(pending, "query_id", "left_anti"))
+        again = uncertain.select("query_id", "kth").join(asked, "query_id").withColumnRenamed("query", "embedding")
+        pending, measures = store_measured(again)
+        results.append(best.join(for_join(pending, measures["rows"]), "query_id", "left_anti"))
         if not measures["rows"]:
             break
     return functools.reduce(DataFrame.unionByName, results)

@@ -5,11 +5,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from gridseries.llm import curve_search, exact_search, queries
+from gridseries.llm import curve_search, exact_search, queries, scratch
 from gridseries.llm.curve_search import CurveSearch, approximate_neighbours
 from gridseries.llm.exact_search import exact_top_k, to_fixed_point
 from gridseries.llm.hilbert import Curve, hilbert_index
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, settings
 
 UNUSABLE = [None, [], [1.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
 
@@ -91,6 +91,32 @@ def test_top_products_equal_brute_force_among_copies_and_near_copies(spark, monk
     assert_same_rows(rows_of(exact_top_k(table, table.where("vec_id % 25 = 0"))), expected)
 
 
+def test_top_products_broadcast_no_vectors_that_are_small_only_when_compressed(spark, monkeypatch):
+    steps, materialize = [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda df, **options: steps.append(df) or materialize(df, **options))
+    table = vectors(spark, [(n, [n % 17, n % 13, *[0] * 510]) for n in range(200)], "bigint")
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "64k", "spark.sql.adaptive.autoBroadcastJoinThreshold": "64k"}
+    with settings(spark, limits):
+        found = exact_top_k(table, table.where("vec_id % 10 = 0"))
+        plans = [df._jdf.queryExecution().executedPlan().toString() for df in steps if "score" in df.columns]
+    assert "Join" in plans[0] and "Broadcast" not in plans[0]
+    assert found.count() == 20 * 5
+
+
+@pytest.mark.parametrize(("rows", "page_rows", "tile_queries"), [(900, 100, 20), (12, 1, 1)])
+def test_top_products_equal_brute_force_across_tiles_even_if_some_are_empty(
+    spark, monkeypatch, rows, page_rows, tile_queries
+):
+    sizes = {"_PAGE_ROWS": page_rows, "_BLOCK_QUERIES": 7, "_TILE_PAGES": 3, "_TILE_QUERIES": tile_queries}
+    for name, value in {**sizes, "_FILE_COPIES": 4, "_READS_PER_RESULT": (2,)}.items():
+        monkeypatch.setattr(exact_search, name, value)
+    matrix = np.random.default_rng(3).integers(-2, 3, (rows, 6))
+    matrix[10] = 0
+    table = vectors(spark, enumerate(matrix.tolist()), "bigint")
+    expected = [(*row[:3], -row[3]) for row in brute_force(matrix, 10, 5, lambda query: -(matrix @ query))]
+    assert_same_rows(rows_of(exact_top_k(table, table.where("vec_id % 10 = 0"))), expected)
+
+
 def test_top_products_of_odd_rows(spark):
     rows = [(0, [1.0, -0.001]), *[(2, [0.5, 0.0])] * 2, (1, [0.5, 0.0]), (3, [0.0, 0.0]), (4, [-1.0, 1.0])]
     rows += [(None, [9.0, 9.0]), (5, [1e30, 1.0]), (6, [1e12, 1.0])]
