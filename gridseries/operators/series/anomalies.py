@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridseries.operators.series.points import (
     SERIES_KEY,
+    deal_series,
     follows_directly,
     in_time_order,
     months_around,
@@ -48,7 +49,8 @@ def _underlying_levels(tidy: DataFrame) -> DataFrame:
     ordered, series, season = in_time_order(), whole_series(), same_season()
     magnitude = F.log(F.abs("value"))
     single_step = F.when(follows_directly(), magnitude - F.lag(magnitude).over(ordered))
-    steps = series_points(tidy, ["value", "unit"]).where("value != 0").withColumn("change", single_step)
+    points = deal_series(series_points(tidy, ["value", "unit"]).where("value != 0"), tidy.count())
+    steps = points.withColumn("change", single_step)
     # Each season's usual step stands on one of its points, so that a sum over the series counts it once.
     seasons = steps.withColumns(
         {

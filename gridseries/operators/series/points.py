@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridseries.functions.periods import implied_frequency, month_index, months_per_period
 from gridseries.operators.tidy.rows import usable_rows
+from gridseries.storage.workspace import partitions_for
 
 SERIES_KEY = ("indicator", "frequency")
 
@@ -23,6 +24,11 @@ def series_points(tidy: DataFrame, columns: Sequence[str] = ("value",)) -> DataF
     return points.withColumns({"month": month_index(F.col("date")), "step": months_per_period(F.col("frequency"))})
 
 
+def deal_series(points: DataFrame, rows: int) -> DataFrame:
+    """Deal up to ``rows`` points into tasks of limited size, each series whole, ready for any number of windows."""
+    return points.repartition(partitions_for(points.sparkSession, rows), *SERIES_KEY)
+
+
 def whole_series() -> WindowSpec:
     """All points of a row's series."""
     return Window.partitionBy(*SERIES_KEY)
