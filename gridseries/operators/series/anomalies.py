@@ -151,5 +151,6 @@ def link_segments(tidy: DataFrame, shifts: DataFrame) -> DataFrame:
     factors = shifts.selectExpr(*SERIES_KEY, "break_date AS date", "link_factor")
     later_points = whole_series().orderBy(F.desc("month")).rowsBetween(Window.unboundedPreceding, -1)
     factor = F.coalesce(F.product("link_factor").over(later_points), F.lit(1.0))
-    points = series_points(tidy).join(factors, [*SERIES_KEY, "date"], "left").withColumn("factor", factor)
+    marked = series_points(tidy).join(factors, [*SERIES_KEY, "date"], "left")
+    points = deal_series(marked, tidy.count()).withColumn("factor", factor)
     return points.selectExpr("indicator", "date", "frequency", "value", "factor", "value * factor AS linked_value")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridseries.operators.series import anomalies
 from gridseries.storage import workspace
-from tests.support import observations, series_rows, settings
+from tests.support import frame, observations, series_rows, settings
 
 TASK_ROWS = 200
 
@@ -30,3 +30,9 @@ def rows_per_task(df) -> list[int]:
 def test_level_steps(tidy):
     sizes = rows_per_task(anomalies.level_steps(tidy))
     assert sum(sizes) == 1800 and max(sizes) <= 2 * TASK_ROWS
+
+
+def test_linked_segments(spark, tidy):
+    shifts = frame(spark, "indicator string, frequency string, break_date date, link_factor double", [])
+    sizes = rows_per_task(anomalies.link_segments(tidy, shifts))
+    assert sum(sizes) == 1800 and max(sizes) <= 2 * TASK_ROWS
