@@ -18,7 +18,7 @@ from gridseries.operators.sheets.cells import fill_right
 from gridseries.operators.sheets.panels import read_panels
 from gridseries.operators.sheets.placement import for_lookup, named_cells, place_layouts
 from gridseries.operators.tidy.rows import tidy_projection, union_series
-from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
+from gridseries.storage.workspace import join_hint, materialize_measured, partitions_for, size_in_memory
 
 _IS_PANEL = f"kind = '{QUARTERLY_PANEL}'"
 
@@ -82,6 +82,7 @@ def extract(
         placements,
         size=size_in_memory(placements),
         crosstab_sheets=F.expr(f"collect_set(if(reason IS NULL AND NOT {_IS_PANEL}, sheet, NULL))"),
+        crosstab_columns=F.expr(f"coalesce(sum(if(reason IS NULL AND NOT {_IS_PANEL}, row_cells, 0)), 0)"),
         panel_sheets=F.expr(f"collect_set(if(reason IS NULL AND {_IS_PANEL}, sheet, NULL))"),
         panel_columns=F.expr(f"collect_set(if(reason IS NULL AND {_IS_PANEL}, value_col, NULL))"),
     )
@@ -96,7 +97,7 @@ def extract(
         parts.append(_panel_figures(panel_cells, placed, found["panel_columns"], sheet_key, provisional_years))
     if found["crosstab_sheets"] or not parts:
         crosstab_cells = _in_sheets(cells, found["crosstab_sheets"])
-        parts.append(_crosstab_figures(crosstab_cells, placed, sheet_key, provisional_years))
+        parts.append(_crosstab_figures(crosstab_cells, placed, found["crosstab_columns"], sheet_key, provisional_years))
     names = for_lookup(layouts).select("layout_id", "indicator", "source", "unit", "frequency")
     pair_key = ["layout_id", *sheet_key]
     figures = tidy_projection(union_series(*parts).join(names, "layout_id"), keep=[*pair_key, "row_idx", "col_idx"])
@@ -107,8 +108,10 @@ def _in_sheets(cells: DataFrame, sheets: Sequence[str]) -> DataFrame:
     return cells.where(F.col("sheet").isin(sorted(sheets)))
 
 
-def _crosstab_figures(cells: DataFrame, placed: DataFrame, sheet_key: Sequence[str], provisional: bool) -> DataFrame:
-    """Pair each cell of a series row with the year and the month or quarter above it."""
+def _crosstab_figures(
+    cells: DataFrame, placed: DataFrame, n_columns: int, sheet_key: Sequence[str], provisional: bool
+) -> DataFrame:
+    """Pair each cell of the series rows, up to ``n_columns`` in all, with the year and month or quarter above it."""
     pair_key = [*sheet_key, "layout_id"]
     wanted_rows = placed.where(f"NOT {_IS_PANEL}").selectExpr(
         *pair_key,
@@ -121,9 +124,9 @@ def _crosstab_figures(cells: DataFrame, placed: DataFrame, sheet_key: Sequence[s
 
     text, part, monthly = F.col("text"), F.col("part"), F.col("monthly")
     period_number = F.when(monthly, month_number(strip_text(text))).otherwise(quarter_number(strip_text(text)))
-    # A pair has three rows of cells, so one small shuffle serves both groupings and the window.
+    # A pair has three rows of cells, so one shuffle into small tasks serves both groupings and the window.
     columns = (
-        picked.repartition(*pair_key)
+        picked.repartition(partitions_for(cells.sparkSession, 3 * n_columns), *pair_key)
         .groupBy(*pair_key, "coded", "monthly", "series_row", "col_idx")
         .agg(
             F.max(F.when(part == "year", year_number(text, provisional))).alias("year"),

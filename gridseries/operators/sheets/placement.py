@@ -69,7 +69,8 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
 
     The header is the first row that fits. The series is the first row with its label from two rows below the header,
     a row with the preferred description coming before the others. In a coded crosstab the search ends where the
-    header's first label is repeated, except in the very first row of the block.
+    header's first label is repeated, except in the very first row of the block. No row of the sheet has more than
+    ``row_cells`` cells.
     """
     described = layouts.selectExpr(
         "layout_id",
@@ -91,12 +92,14 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
     headers = landmarks.where("is_header").groupBy(*pair_key).agg(F.min("row_idx").alias("header_row"))
     # Measuring a width reads the text of every cell, so it is done only if some layout asks for one.
     width = extent("col_idx") if "min_width" in layouts.columns else F.lit(0)
-    widths = cells.groupBy(*sheet_key).agg(width.alias("width"))
+    row_cells = F.expr("least(count(*), bigint(max(col_idx)) - min(col_idx) + 1) AS row_cells")
+    widths = cells.groupBy(*sheet_key).agg(width.alias("width"), row_cells)
     every_pair = widths.join(rules.select("sheet", "rule"), "sheet")
 
     evidence = join_summary(landmarks, headers, pair_key).unionByName(every_pair, allowMissingColumns=True)
     found = evidence.groupBy(*pair_key).agg(
         F.max("width").alias("width"),
+        F.max("row_cells").alias("row_cells"),
         F.min("header_row").alias("header_row"),
         F.expr("min(row_idx) FILTER (WHERE ends_block AND row_idx - header_row > 2) AS block_end"),
         F.expr("min(row_idx) FILTER (WHERE is_series AND row_idx - header_row >= 2) AS first_row"),
@@ -107,7 +110,7 @@ def place_layouts(cells: DataFrame, layouts: DataFrame, sheet_key: Sequence[str]
         found.withColumn("series_row", F.expr(series_row))
         .join(for_lookup(described, like=layouts), ["sheet", "rule"])
         .withColumn("reason", F.expr(_REJECT_REASON))
-        .select(*sheet_key, "layout_id", "kind", "header_row", "series_row", "value_col", "reason")
+        .select(*sheet_key, "layout_id", "kind", "header_row", "series_row", "value_col", "row_cells", "reason")
     )
 
 

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gridseries.layouts import EMPLOYMENT
 from gridseries.operators.series import anomalies
+from gridseries.operators.sheets.extract import extract
 from gridseries.storage import workspace
-from tests.support import frame, observations, series_rows, settings
+from tests.support import frame, grid_cells, observations, series_rows, settings
 
 TASK_ROWS = 200
 
@@ -36,3 +38,10 @@ def test_linked_segments(spark, tidy):
     shifts = frame(spark, "indicator string, frequency string, break_date date, link_factor double", [])
     sizes = rows_per_task(anomalies.link_segments(tidy, shifts))
     assert sum(sizes) == 1800 and max(sizes) <= 2 * TASK_ROWS
+
+
+def test_crosstab_figures(spark):
+    grid = [["Concepto", *range(2010, 2020)], [None, *["Ene"] * 10], ["Construcción", *range(10)]]
+    cells = [cell for n in range(100) for cell in grid_cells(f"book {n}", EMPLOYMENT.sheet, grid)]
+    sizes = rows_per_task(extract(frame(spark, "sheet_cells", cells), [EMPLOYMENT]).figures)
+    assert sum(sizes) == 1000 and max(sizes) <= TASK_ROWS
