@@ -4,7 +4,7 @@ A *header* row is ``coded``, ``labelled`` or ``panel``. It starts a *block*, who
 to the next header. The first two kinds are crosstabs, with a row of years above a row of months or quarters.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from gridseries.functions.text import strip_text
 from gridseries.layouts import CODED_HEADER, LABELLED_HEADER, PANEL_HEADER, PANEL_QUARTER_COL, PANEL_YEAR_COL
 from gridseries.operators.sheets.cells import extent, fill_down, fill_right, name_columns
 from gridseries.operators.skew import join_summary
-from gridseries.schemas import ROW_KEY, SHEET_KEY
+from gridseries.schemas import CELL_KEY, ROW_KEY, SHEET_KEY
 from gridseries.storage.workspace import join_hint, materialize_measured, size_in_memory
 
 BLOCK_KEY = (*SHEET_KEY, "block_no")
@@ -157,10 +157,38 @@ def split_blocks(blocks: Blocks) -> DataFrame:
     return titled.select(*BLOCK_KEY, "kind", "header_row", "last_row", "n_rows", "title")
 
 
+def _axis_cells(blocks: Blocks) -> DataFrame:
+    """The cells that can date a column: years, months, quarters, and the strays of headers, which are written as 0.
+
+    A stray is a number that is no year. In a header it ends the year to its left, as 20188 does. But nearly all figures
+    of the bodies are strays too, so a row sends only the columns of its first and last one to the join with the
+    headers. The rare header with more than two is read whole.
+    """
+    text, zero = F.col("text"), F.lit("0")
+    is_year = periods.valid_year(text.try_cast("double")).isNotNull()
+    is_period = strip_text(text).isin(*periods.MONTH_LABELS, *periods.QUARTER_LABELS)
+
+    summary = F.expr("array(min(col_idx), max(col_idx)) AS ends"), F.expr("count(*) > 2 AS has_more")
+    per_row = blocks.cells.where(is_number(text) & ~is_year).groupBy(*ROW_KEY).agg(*summary)
+    strays = per_row.join(blocks.rows.where("row_idx = header_row").hint(blocks.header_join), [*ROW_KEY], "left_semi")
+    strays, sizes = materialize_measured(strays, read_whole=size_in_memory(strays, where="has_more"))
+    read_whole = strays.where("has_more").hint(join_hint(strays.sparkSession, sizes["read_whole"]))
+    if not sizes["read_whole"]:
+        # The limit tells the optimiser that there is no such header, so that the join disappears.
+        read_whole = read_whole.limit(0)
+
+    shortened = F.when(is_period, text).when(is_number(text), F.when(is_year, text).otherwise(zero))
+    marked = blocks.cells.withColumn("text", shortened).join(read_whole, [*ROW_KEY], "left")
+    wanted = marked.where(F.col("has_more") | (text != zero))
+    return wanted.select(*CELL_KEY, text).union(strays.select(*ROW_KEY, F.explode("ends"), zero))
+
+
 def period_axis(blocks: Blocks) -> DataFrame:
     """The dated period of every crosstab column. A year is filled rightwards before columns are dropped."""
     text, year, month, quarter = map(F.col, ("text", "year", "month", "quarter"))
     written_year = F.when(F.col("depth") == 0, coerce_number(text))
+    if blocks.header_join != "broadcast":
+        blocks = replace(blocks, cells=_axis_cells(blocks))
     columns = blocks.heading_cells().withColumn("year", fill_right(written_year, BLOCK_KEY)).where("depth = 1")
     label = strip_text(text)
     dated = columns.withColumns(

@@ -4,6 +4,7 @@ import contextlib
 import csv
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date
@@ -49,6 +50,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> list[int]:
+    """How many rows each stage of the action writes to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return [store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage)]
+
+
 def _arrow(schema: str, rows: Iterable[Sequence]) -> pa.Table:
     """Rows may stop short; their remaining columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
