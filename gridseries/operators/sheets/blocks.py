@@ -208,25 +208,24 @@ def period_axis(blocks: Blocks) -> DataFrame:
     )
 
 
-def dated_cells(blocks: Blocks) -> DataFrame:
-    """Every non-blank crosstab cell in a labelled row and a dated column, still as ``text``."""
-    return blocks.cells_at(blocks.series_rows(), period_axis(blocks), "date")
+def dated_cells(blocks: Blocks, cells: DataFrame | None = None) -> DataFrame:
+    """Every non-blank crosstab cell in a labelled row and a dated column, or those among the given ``cells``."""
+    body = blocks if cells is None else replace(blocks, cells=cells)
+    return body.cells_at(blocks.series_rows(), period_axis(blocks), "date")
 
 
 def melt_crosstabs(blocks: Blocks) -> DataFrame:
     """Every number in every crosstab as a dated figure, with its row's code and concept."""
     text = F.col("text")
-    return (
-        dated_cells(blocks)
-        .where(is_number(text))
-        .select(
-            *BLOCK_KEY,
-            "row_idx",
-            "col_idx",
-            "code",
-            "concept",
-            "date",
-            periods.implied_frequency(F.col("date")).alias("frequency"),
-            text.try_cast("double").alias("value"),
-        )
+    # A double is cheaper to shuffle than the up to 17 digits with which a workbook writes it.
+    numbers = blocks.cells.where(is_number(text)).select(*CELL_KEY, text.try_cast("double").alias("value"))
+    return dated_cells(blocks, numbers).select(
+        *BLOCK_KEY,
+        "row_idx",
+        "col_idx",
+        "code",
+        "concept",
+        "date",
+        periods.implied_frequency(F.col("date")).alias("frequency"),
+        "value",
     )
