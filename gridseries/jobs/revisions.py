Start the store of upsert_revisions with one shuffle

Symptom: upsert_revisions wrote and read 518 MB of shuffle for 41 MB of input.
Evidence: The starting table was shuffled whole to drop repeats (179 MB) and again to file it (146 MB), both times in hash order, in which its long names hardly compress.
Fix: Deal the rows by shard once, to a number of tasks that follows the row count, drop repeats there and write them series by series. Hot indicators, at most 1,000, still lose their repeats before that shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 617 -> 640 s, shuffle 5.21 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.31 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 537 -> 340 MB; at 6 GB of input CPU 2454 -> 2125 s, shuffle 31.39 -> 14.44 GB, spill 10.54 -> 4.23 GB, read 7.97 -> 7.83 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 973 -> 1040 MB; with hot keys, at 1 GB of input CPU 554 -> 590 s, shuffle 4.37 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.29 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 537 -> 340 MB.

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridseries.operators.skew import split_hot_keys
 from gridseries.operators.tidy import revisions
-from gridseries.operators.tidy.rows import with_year
+from gridseries.operators.tidy.rows import dedup_keep_first, with_year
 from gridseries.schemas import FIGURE_KEY, INPUT_TABLES
 from gridseries.storage import filesystem
-from gridseries.storage.store import Store, Table
+from gridseries.storage.store import DEALT_BY, Store, Table
 from gridseries.storage.workspace import estimated_bytes, materialize
 
 _YEAR_KEY = ("year", "indicator")
@@ -53,7 +54,10 @@ class FigureStore(Store):
             buckets = buckets or min(estimated_bytes(tidy) // _BUCKET_BYTES + 1, _MAX_BUCKETS)
             filesystem.write_text(self.spark, self._buckets_file, str(buckets))
             self._tables = _tables(buckets)
-            self.commit("start", figures=revisions.unrevised_figures(tidy))
+            # One shuffle brings repeats together and files them. Those of a hot indicator would swamp its shards.
+            usual, hot, partitions = split_hot_keys(tidy, "indicator")
+            dealt = self.deal("figures", usual.union(dedup_keep_first(hot)), partitions)
+            self.commit("start", figures=revisions.unrevised_figures(dealt, within=[*DEALT_BY, "indicator"]))
 
     def keep_annual_means(self) -> None:
         """Compute the annual means once. From then on every merge into this store updates them."""

@@ -109,8 +109,14 @@ def first_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Colu
     return df.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
-    """The first row of each group. ``dropDuplicates`` would keep an arbitrary one."""
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """The first row of each group. ``dropDuplicates`` would keep an arbitrary one.
+
+    ``within`` names columns that follow from the keys. Rows that are partitioned by any of them are not shuffled again,
+    and each task's result is sorted by them.
+    """
     # Leading with a hash lets the sorts tell groups apart by one number instead of by long, similar texts.
-    rank = F.row_number().over(Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by))
+    rank = F.row_number().over(Window.partitionBy(*within, F.xxhash64(*keys), *keys).orderBy(*order_by))
     return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")

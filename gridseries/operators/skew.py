@@ -1,10 +1,14 @@
-"""Joining rows to a summary of their group when one group may hold a large share of all rows."""
+"""Work on groups of rows when one group may hold a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridseries.storage.workspace import materialize_measured, partitions_for
+
+_MAX_HOT_KEYS = 1000
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate per ``keys`` in such a way that a hot key is split among tasks. Null keys are equal.
@@ -16,3 +20,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     group = F.struct(*keys)
     per_group = summary.withColumn("_group", group).drop(*keys)
     return rows.withColumn("_group", group).join(per_group, "_group", how).drop("_group")
+
+
+def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int]:
+    """The rows with a usual or null ``key``, those with a hot one, and a number of partitions that suits all rows.
+
+    A key is hot if it would fill more than half a partition. If very many do, only the largest count as hot.
+    """
+    spark, value = rows.sparkSession, F.col(key)
+    counts, measures = materialize_measured(rows.groupBy(key).count(), rows=F.sum("count"))
+    total = measures["rows"] or 0
+    partitions = max(partitions_for(spark, total), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    large = counts.where(value.isNotNull() & (F.col("count") > total / partitions / 2))
+    is_hot = value.isin([row[key] for row in large.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()])
+    return rows.where(value.isNull() | ~is_hot), rows.where(is_hot), partitions

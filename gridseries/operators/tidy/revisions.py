@@ -1,5 +1,6 @@
 """Messages that add, correct or withdraw figures. The release time orders them, never the time of arrival."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +29,13 @@ def unusable_messages(feed: DataFrame) -> DataFrame:
     return feed.where(~_is_usable()).distinct().withColumn("reason", reason)
 
 
-def unrevised_figures(tidy: DataFrame) -> DataFrame:
-    """The figures before any message: the first usable row of each date and indicator."""
-    return dedup_keep_first(tidy).selectExpr(
-        *TIDY_COLUMNS,
+def unrevised_figures(tidy: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The figures before any message: the first usable row of each date and indicator.
+
+    The columns ``within`` work as in ``keep_first``, and stay in the result.
+    """
+    return dedup_keep_first(tidy, within).selectExpr(
+        *dict.fromkeys([*TIDY_COLUMNS, *within]),
         "CAST(NULL AS bigint) AS revision_id",
         "CAST(NULL AS timestamp_ntz) AS released_at",
         "false AS withdrawn",

@@ -73,9 +73,9 @@ def usable_rows(tidy: DataFrame) -> DataFrame:
     return tidy.where("date IS NOT NULL AND indicator IS NOT NULL").where(is_finite(F.col("value")))
 
 
-def dedup_keep_first(tidy: DataFrame) -> DataFrame:
-    """Enforce the grain: the usable row with the lowest ``row_id`` of each date and indicator."""
-    return keep_first(usable_rows(tidy), FIGURE_KEY, ["row_id"])
+def dedup_keep_first(tidy: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Enforce the grain: the usable row with the lowest ``row_id`` of each date and indicator. See ``keep_first``."""
+    return keep_first(usable_rows(tidy), FIGURE_KEY, ["row_id"], within)
 
 
 def first_figures(tidy: DataFrame) -> DataFrame:
