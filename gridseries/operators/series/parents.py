Bring components and totals together once in growth_contributions

Symptom: growth_contributions wrote 354 MB of shuffle and read 355 MB for 31 MB of input.
Evidence: The annual changes were scanned three times and passed through four joins, 231 MB in all; every series was shuffled as a possible total.
Fix: Mark each series as component or total in one join, shuffle once by parent and sum each date in a window. Hot parents keep the summary join that Spark can split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 532 s, shuffle 4.52 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.96 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 436 -> 155 MB; at 6 GB of input CPU 3304 -> 1478 s, shuffle 31.01 -> 6.13 GB, spill 1.68 -> 0.00 GB, read 6.27 -> 5.63 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 975 -> 872 MB; with hot keys, at 1 GB of input CPU 566 -> 428 s, shuffle 3.48 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.91 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 336 -> 155 MB.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseries.operators.series.points import series_points, year_earlier
-from gridseries.operators.skew import join_summary
+from gridseries.operators.skew import with_summary
 from gridseries.storage.workspace import materialize
 
 
@@ -44,12 +44,23 @@ def growth_contributions(tidy: DataFrame, dictionary: DataFrame) -> DataFrame:
     A total whose earlier value is 0 has no growth rate and gives no rows.
     """
     points = series_points(tidy).withColumn("earlier", year_earlier("value")).where("earlier IS NOT NULL")
-    changes = materialize(points.selectExpr("indicator", "date", "value - earlier AS change", "abs(earlier) AS base"))
+    # An indicator has one role as a component of its parent, and another as the total of its own components.
+    links = _links(dictionary)
+    totals = links.selectExpr("parent_indicator AS indicator", "parent_indicator", "true AS is_total").distinct()
+    roles = links.withColumn("is_total", F.lit(False)).union(totals)
     key = ["parent_indicator", "date"]
-    totals = changes.where("base != 0").toDF(*key, "parent_change", "base")
-    components = changes.drop("base").join(_links(dictionary), "indicator")
-    explained = components.groupBy(*key).agg(F.sum("change").alias("explained"))
-    return join_summary(components, explained.join(totals, key), key).selectExpr(
+    changes = points.join(roles, "indicator").selectExpr(
+        "indicator", "is_total", *key, "value - earlier AS change", "if(is_total, abs(earlier), NULL) AS own_base"
+    )
+    families = with_summary(
+        materialize(changes),
+        key,
+        order_by="indicator",
+        explained=F.expr("sum(if(is_total, NULL, change))"),
+        parent_change=F.expr("max(if(is_total, change, NULL))"),
+        base=F.max("own_base"),
+    )
+    return families.where("NOT is_total AND base != 0").selectExpr(
         "indicator",
         "date",
         "parent_indicator",

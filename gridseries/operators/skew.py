@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridseries.storage.workspace import materialize_measured, partitions_for
@@ -34,3 +34,17 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int
     large = counts.where(value.isNotNull() & (F.col("count") > total / partitions / 2))
     is_hot = value.isin([row[key] for row in large.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()])
     return rows.where(value.isNull() | ~is_hot), rows.where(is_hot), partitions
+
+
+def with_summary(rows: DataFrame, keys: Sequence[str], order_by: str, **aggregates: Column) -> DataFrame:
+    """Add to each row the ``aggregates`` of its group. ``rows`` are read several times, so they should be stored.
+
+    Groups under a usual first key take one shuffle and a window, which sums them along ``order_by``. Those under a hot
+    one take the three shuffles of ``join_summary``, which no task has to hold whole.
+    """
+    usual, hot, partitions = split_hot_keys(rows, keys[0])
+    in_order = Window.partitionBy(*keys).orderBy(order_by)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    over_group = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+    summary = hot.groupBy(*keys).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return usual.repartition(partitions, keys[0]).withColumns(over_group).unionByName(join_summary(hot, summary, keys))

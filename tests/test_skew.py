@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridseries.operators.manifest import duplicate_files
+from gridseries.operators.series.parents import growth_contributions
 from gridseries.operators.sheets.blocks import find_blocks, melt_crosstabs
 from gridseries.operators.tidy.consistency import reconcile_deliveries, with_broken_rules
 from gridseries.operators.tidy.quality import duplicate_rows
@@ -68,3 +69,13 @@ def test_one_very_tall_crosstab(spark):
         "posexplode(array(md5(string(id)), '1')) AS (col_idx, text)",
     )
     assert rows_after_a_split_join(melt_crosstabs(find_blocks(heading.union(body)))) == N_ROWS
+
+
+def test_one_total_with_very_many_components(spark):
+    names = spark.range(N_ROWS, numPartitions=8).selectExpr("id", "md5(string(id)) AS indicator")
+    dictionary = names.withColumn("parent_indicator", F.expr("md5(string(if(id % 3 = 0, 0, id)))"))
+    points = names.selectExpr("*", "explode(array(1, 2)) AS n").selectExpr(
+        "2 * id + n AS row_id", "make_date(2020 + n, 1, 1) AS date", "double(n) AS value", "indicator"
+    )
+    monthly = points.withColumn("frequency", F.lit("Mensual"))
+    assert rows_after_a_split_join(growth_contributions(monthly, dictionary)) == N_ROWS
