Find the annual changes of growth_contributions in one shuffle

Symptom: growth_contributions still wrote and read 212 MB of shuffle for 31 MB of input.
Evidence: All points were shuffled to drop repeats (62 MB), to look a year back (61 MB) and to meet the dictionary (42 MB).
Fix: series_points can now deal rows by indicator once, to a number of tasks that follows the row count, and one sort serves all three steps. Hot indicators still lose their repeats first; a key of under 10,000 rows is never hot.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 680 -> 532 s, shuffle 4.52 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.96 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 436 -> 155 MB; at 6 GB of input CPU 3304 -> 1478 s, shuffle 31.01 -> 6.13 GB, spill 1.68 -> 0.00 GB, read 6.27 -> 5.63 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 975 -> 872 MB; with hot keys, at 1 GB of input CPU 566 -> 428 s, shuffle 3.48 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.91 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 336 -> 155 MB.

@@ -43,7 +43,8 @@ def growth_contributions(tidy: DataFrame, dictionary: DataFrame) -> DataFrame:
     ``parent_pct`` is that growth, and ``unexplained`` what is left of it after all components that report on the date.
     A total whose earlier value is 0 has no growth rate and gives no rows.
     """
-    points = series_points(tidy).withColumn("earlier", year_earlier("value")).where("earlier IS NOT NULL")
+    points = series_points(tidy, by_indicator=True)
+    points = points.withColumn("earlier", year_earlier("value")).where("earlier IS NOT NULL")
     # An indicator has one role as a component of its parent, and another as the total of its own components.
     links = _links(dictionary)
     totals = links.selectExpr("parent_indicator AS indicator", "parent_indicator", "true AS is_total").distinct()

@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridseries.functions.periods import implied_frequency, month_index, months_per_period
+from gridseries.operators.ordered import keep_first
+from gridseries.operators.skew import split_hot_keys
 from gridseries.operators.tidy.rows import usable_rows
+from gridseries.schemas import FIGURE_KEY
 from gridseries.storage.workspace import partitions_for
 
 SERIES_KEY = ("indicator", "frequency")
@@ -17,11 +20,27 @@ def regular_rows(tidy: DataFrame) -> DataFrame:
     return usable_rows(tidy).where(F.col("frequency") == implied_frequency(F.col("date")))
 
 
-def series_points(tidy: DataFrame, columns: Sequence[str] = ("value",)) -> DataFrame:
-    """The first regular row of each indicator and date, with its ``month`` index and the ``step`` between periods."""
+def _first_values(tidy: DataFrame, columns: Sequence[str]) -> DataFrame:
     of_first_row = (F.min_by(name, "row_id").alias(name) for name in columns)
-    points = regular_rows(tidy).groupBy(*SERIES_KEY, "date").agg(*of_first_row)
-    return points.withColumns({"month": month_index(F.col("date")), "step": months_per_period(F.col("frequency"))})
+    return regular_rows(tidy).groupBy(*SERIES_KEY, "date").agg(*of_first_row)
+
+
+def series_points(tidy: DataFrame, columns: Sequence[str] = ("value",), by_indicator: bool = False) -> DataFrame:
+    """The first regular row of each indicator and date, with its ``month`` index and the ``step`` between periods.
+
+    ``by_indicator`` finds them with one shuffle and one sort that also serve windows in time order and a join on the
+    indicator. A hot indicator loses its repeats beforehand, after which the calendar bounds it.
+    """
+    axis = {"month": month_index(F.col("date")), "step": months_per_period(F.col("frequency"))}
+    if not by_indicator:
+        return _first_values(tidy, columns).withColumns(axis)
+    usual, hot, partitions = split_hot_keys(tidy, "indicator")
+    # As in min_by, a row without an id gives no value.
+    values = (F.when(F.col("row_id").isNotNull(), F.col(name)).alias(name) for name in columns)
+    rows = regular_rows(usual).select("row_id", *SERIES_KEY, "date", *values)
+    rows = rows.unionByName(_first_values(hot, columns), allowMissingColumns=True)
+    dealt = rows.repartition(partitions, "indicator").withColumns(axis)
+    return keep_first(dealt, FIGURE_KEY, [F.asc_nulls_last("row_id")], within=[*SERIES_KEY, "month"]).drop("row_id")
 
 
 def deal_series(points: DataFrame, rows: int) -> DataFrame:

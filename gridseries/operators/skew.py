@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridseries.storage.workspace import materialize_measured, partitions_for
 
 _MAX_HOT_KEYS = 1000
+_MIN_HOT_ROWS = 10_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,13 +26,14 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame, int]:
     """The rows with a usual or null ``key``, those with a hot one, and a number of partitions that suits all rows.
 
-    A key is hot if it would fill more than half a partition. If very many do, only the largest count as hot.
+    A key is hot if it would fill more than half a partition, unless any task could take its rows with ease. If very
+    many are, only the largest count as hot.
     """
     spark, value = rows.sparkSession, F.col(key)
     counts, measures = materialize_measured(rows.groupBy(key).count(), rows=F.sum("count"))
     total = measures["rows"] or 0
     partitions = max(partitions_for(spark, total), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    large = counts.where(value.isNotNull() & (F.col("count") > total / partitions / 2))
+    large = counts.where(value.isNotNull() & (F.col("count") > max(total / partitions / 2, _MIN_HOT_ROWS)))
     is_hot = value.isin([row[key] for row in large.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()])
     return rows.where(value.isNull() | ~is_hot), rows.where(is_hot), partitions
 
